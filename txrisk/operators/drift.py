@@ -1,0 +1,91 @@
+"""Feature drift, measured by the population stability index over a baseline's exact deciles."""
+
+from dataclasses import dataclass
+from itertools import pairwise
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from txrisk.functions.values import literal, or_zero
+from txrisk.models.scaler import filled_values
+from txrisk.operators.running import Running, slice_evenly, with_running
+from txrisk.schemas import FEATURES
+
+BINS = 10
+
+# Shares are raised to this, so that an empty bin has a finite logarithm.
+MIN_SHARE = 0.0001
+
+
+@dataclass(frozen=True)
+class DecileBaseline:
+    """Per feature, in feature order: its bin edges, the share of each bin, and its mean.
+
+    A value's bin is the number of edges strictly below it. An empty baseline has no features.
+    """
+
+    edges: list[list[float]]
+    shares: list[list[float]]
+    means: list[float]
+
+    @classmethod
+    def fit(cls, records: DataFrame) -> "DecileBaseline":
+        """Find the edges by a distributed running count over each feature's distinct values."""
+        counts = filled_values(records).groupBy("feature_no", "value").count()
+        ranked = with_running(
+            slice_evenly(counts, ["feature_no"], ["value"]),
+            ["feature_no"],
+            ["value"],
+            reached=Running("count"),
+            total=Running("count", "all"),
+            value_sum=Running(F.col("value") * F.col("count"), "all"),
+        )
+
+        def deciles_within(rows: str) -> Column:
+            return F.expr(f"least(({rows}) * {BINS} DIV total, {BINS - 1})")
+
+        at_edge = ranked.where(deciles_within("reached") > deciles_within("reached - count"))
+        found = sorted(at_edge.collect(), key=lambda row: row["reached"])
+        baseline = cls([], [], [])
+        for feature_no in range(len(FEATURES) if found else 0):
+            edges = [row for row in found if row["feature_no"] == feature_no]
+            total = edges[0]["total"]
+            borders = [0, *(row["reached"] for row in edges), total]
+            baseline.edges.append([row["value"] for row in edges])
+            baseline.shares.append([(upper - lower) / total for lower, upper in pairwise(borders)])
+            baseline.means.append(edges[0]["value_sum"] / total)
+        return baseline
+
+    def drift(self, live: DataFrame, period: str) -> DataFrame:
+        """Per value of the column ``period`` and feature, how far live rows are from the baseline."""
+        feature_no = F.col("feature_no")
+        edges = literal(self.edges, "array<array<double>>")[feature_no]
+        shares = literal(self.shares, "array<array<double>>")[feature_no]
+        bin_no = F.size(F.filter(edges, lambda edge: edge < F.col("value")))
+        histograms = (
+            filled_values(live, period)
+            .where(feature_no < len(self.edges))
+            .groupBy(period, "feature_no", bin_no.alias("bin_no"))
+            .agg(F.count("*").alias("rows"), F.sum("value").alias("value_sum"))
+            .groupBy(period, "feature_no")
+            .agg(
+                F.sum("rows").alias("live_count"),
+                (F.sum("value_sum") / F.sum("rows")).alias("live_mean"),
+                F.map_from_entries(F.collect_list(F.struct("bin_no", "rows"))).alias("bins"),
+            )
+        )
+
+        def divergence(share: Column, no: Column) -> Column:
+            expected = F.greatest(share, F.lit(MIN_SHARE))
+            actual = F.greatest(or_zero(F.col("bins")[no]) / F.col("live_count"), F.lit(MIN_SHARE))
+            return (actual - expected) * F.log(actual / expected)
+
+        index = F.aggregate(F.transform(shares, divergence), F.lit(0.0), lambda a, b: a + b)
+        return histograms.select(
+            period,
+            F.lit(list(FEATURES))[feature_no].alias("feature"),
+            "live_count",
+            literal(self.means, "array<double>")[feature_no].alias("baseline_mean"),
+            "live_mean",
+            index.alias("stability_index"),
+        )

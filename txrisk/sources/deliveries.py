@@ -1,0 +1,20 @@
+"""Cutting a stored log into the consecutive deliveries in which it is reprocessed."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+_SIZE_TOLERANCE = 0.01
+
+
+def in_deliveries(log: DataFrame, position: Column, count: int) -> list[DataFrame]:
+    """All rows of a log in ``count`` parts of similar size, ordered by a never-null number.
+
+    Rows with the same position stay together.
+    """
+    if count == 1:
+        return [log]
+    position = position.cast("double")
+    shares = [part / count for part in range(1, count)]
+    borders = log.select(position.alias("at")).approxQuantile("at", shares, _SIZE_TOLERANCE)
+    part_no = sum(((position > border).cast("int") for border in borders), F.lit(0))
+    return [log.where(part_no == part) for part in range(count)]

@@ -1,0 +1,136 @@
+"""Parquet tables that grow in numbered batches and can be updated again after a stop.
+
+Each batch has a folder of its own and counts only once it is marked finished. Writing a finished
+batch again does nothing, which is what makes a replayed micro-batch or merge harmless. A table has
+one writer at a time.
+"""
+
+from collections.abc import Iterator, Sequence
+from itertools import takewhile
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from txrisk.operators.skew import lookup
+from txrisk.sources.folders import list_names
+from txrisk.sources.tables import is_finished, stage_schema, write_stage
+
+_BATCH = "batch_no"
+
+
+class NoBatchError(LookupError):
+    """Raised on reading a table before its first batch is finished."""
+
+
+class BatchLog:
+    """An append-only table, optionally partitioned by a date column that is never null."""
+
+    def __init__(self, spark: SparkSession, path: str, date_column: str | None = None):
+        self.spark = spark
+        self.path = path
+        self.date_column = date_column
+
+    def has(self, batch_no: int) -> bool:
+        """Whether the batch is finished."""
+        return is_finished(self.spark, self._folder(batch_no))
+
+    def newest_first(self, before: int | None = None) -> Iterator[int]:
+        """The numbers of the finished batches, or of those below ``before``."""
+        prefix = f"{_BATCH}="
+        names = [name for name in list_names(self.spark, self.path) if name.startswith(prefix)]
+        numbers = sorted((int(name.removeprefix(prefix)) for name in names), reverse=True)
+        return (no for no in numbers if (before is None or no < before) and self.has(no))
+
+    def append(self, rows: DataFrame, batch_no: int) -> None:
+        """Add the rows as the given batch, unless that batch is finished already."""
+        if not self.has(batch_no):
+            partition_by = [self.date_column] if self.date_column else []
+            write_stage(rows, self._folder(batch_no), partition_by)
+
+    def read(self, batches: Sequence[int] | None = None, numbered: bool = False) -> DataFrame:
+        """The rows of the given batches or of all; ``numbered`` adds their ``batch_no``."""
+        batches = list(self.newest_first()) if batches is None else batches
+        if not batches:
+            raise NoBatchError(f"no finished batch in {self.path}")
+        schema = stage_schema(self.spark, self._folder(max(batches)))
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        rows = reader.parquet(*map(self._folder, batches))
+        return rows.select(*schema.names, *([_BATCH] if numbered else []))
+
+    def earlier_on_same_dates(self, rows: DataFrame, batch_no: int) -> DataFrame:
+        """What was stored before a batch on the dates of ``rows``; no other partition is read."""
+        earlier = list(self.newest_first(before=batch_no))
+        if not earlier:
+            return rows.where(F.lit(False))
+        dates = [day for (day,) in rows.select(self.date_column).distinct().collect()]
+        return self.read(earlier).where(F.col(self.date_column).isin(dates))
+
+    def _folder(self, batch_no: int) -> str:
+        return f"{self.path}/{_BATCH}={batch_no}"
+
+
+class UpsertTable:
+    """A table with one row per key, kept as a full snapshot plus the rows changed since.
+
+    An upsert writes only the changed rows. Every ``snapshot_every`` upserts they are folded into a
+    new snapshot, so a read never merges more than that many batches.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, keys: Sequence[str], snapshot_every: int = 20
+    ):
+        self.keys = list(keys)
+        self.snapshot_every = snapshot_every
+        self._snapshots = BatchLog(spark, f"{path}/snapshots")
+        self._changes = BatchLog(spark, f"{path}/changes")
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The table as it stands, or as it stood when batch ``before`` began."""
+        snapshot, later = self._layers(before)
+        rows = self._snapshots.read(snapshot)
+        if not later:
+            return rows
+        changed = self._changes.read(later, numbered=True)
+        unchanged = lookup(rows, changed.select(self.keys), self.keys, "left_anti")
+        if len(later) > 1:
+            age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc(_BATCH)))
+            changed = changed.withColumn("_age", age).where("_age = 1")
+        return unchanged.unionByName(changed.select(*rows.columns))
+
+    def changed_in(self, batch_no: int) -> DataFrame:
+        """The rows that one batch inserted or replaced."""
+        log = self._changes if self._changes.has(batch_no) else self._snapshots
+        return log.read([batch_no])
+
+    def upsert(self, rows: DataFrame, batch_no: int) -> None:
+        """Insert or replace rows by key. Batch numbers must rise; a repeated one does nothing."""
+        if self._changes.has(batch_no) or self._snapshots.has(batch_no):
+            return
+        snapshot, later = self._layers(None)
+        if not snapshot:
+            self._snapshots.append(rows, batch_no)
+            return
+        if batch_no < max(snapshot + later):
+            raise ValueError(f"batch {batch_no} is older than batch {max(snapshot + later)}")
+        self._changes.append(rows, batch_no)
+        if len(later) + 1 >= self.snapshot_every:
+            self._snapshots.append(self.read(), batch_no)
+
+    def accumulate(self, increments: DataFrame, batch_no: int) -> None:
+        """Add increments, one row per key, to the stored values of all other columns."""
+        snapshot, _ = self._layers(batch_no)
+        if snapshot:
+            stored = self.read(before=batch_no)
+            touched = lookup(stored, increments.select(self.keys), self.keys, "left_semi")
+            sums = [F.sum(name).alias(name) for name in stored.columns if name not in self.keys]
+            both = touched.unionByName(increments, allowMissingColumns=True)
+            increments = both.groupBy(*self.keys).agg(*sums)
+        self.upsert(increments, batch_no)
+
+    def _layers(self, before: int | None) -> tuple[list[int], list[int]]:
+        """The batch of the latest snapshot, if there is one, and the batches of changes since."""
+        snapshot = next(self._snapshots.newest_first(before), None)
+        if snapshot is None:
+            return [], []
+        later = takewhile(lambda no: no > snapshot, self._changes.newest_first(before))
+        return [snapshot], list(later)

@@ -1,0 +1,109 @@
+"""Labelled synthetic payments of any size, identical however the work is divided."""
+
+import math
+from datetime import datetime, timezone
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from txrisk.functions.draws import DEFAULT_SEED, draw, integer_below, weighted_choice
+from txrisk.functions.times import DAY, wall_clock
+from txrisk.functions.values import flag
+from txrisk.operators import labelling
+
+SPAN_SECONDS = 30 * DAY
+
+# The population behind the uniform profile.
+UNIFORM_USERS = 100_000
+UNIFORM_MERCHANTS = 5_000
+UNIFORM_MAX_AMOUNT = 5_000
+UNIFORM_COUNTRIES = {"US": 0.2, "IN": 0.32, "UK": 0.288, "OTHER": 0.192}
+UNIFORM_DEVICES = {"mobile": 0.3, "web": 0.7}
+RISKY_USER_SHARE = 0.02
+RISKY_MERCHANT_SHARE = 0.015
+
+# The population behind the long-tailed profile.
+LONG_TAILED_USERS = 2_000
+LONG_TAILED_MERCHANTS = 300
+LONG_TAILED_MEAN_AMOUNT = 500
+LONG_TAILED_COUNTRIES = ("IN", "US", "UK", "SG", "AE")
+LONG_TAILED_DEVICES = ("mobile", "web", "pos")
+
+_ROWS_PER_TASK = 4_000_000
+
+
+def uniform_payments(
+    spark: SparkSession,
+    row_count: int,
+    anchor: datetime,
+    seed: int = DEFAULT_SEED,
+    watch_whole_accounts: bool = False,
+) -> DataFrame:
+    """Payments with numeric keys and even amounts in the 30 days up to ``anchor``.
+
+    They are labelled by the standard fraud rules. The watch-list flags are drawn per payment, or
+    once per user and merchant with ``watch_whole_accounts``.
+    """
+    uniform = partial(draw, "transaction_id", seed=seed)
+
+    def watched(account: str, share: float) -> Column:
+        key = account if watch_whole_accounts else "transaction_id"
+        return flag(draw(key, f"watched {account}", seed) < share)
+
+    payments = _numbered(spark, 0, row_count).withColumns(
+        {
+            "user_id": integer_below(uniform("user"), UNIFORM_USERS).cast("int"),
+            "merchant_id": integer_below(uniform("merchant"), UNIFORM_MERCHANTS).cast("int"),
+            "amount": uniform("amount") * UNIFORM_MAX_AMOUNT,
+            "country": weighted_choice(uniform("country"), UNIFORM_COUNTRIES),
+            "device_type": weighted_choice(uniform("device"), UNIFORM_DEVICES),
+        }
+    )
+    payments = payments.withColumns(
+        {
+            "is_risky_user": watched("user_id", RISKY_USER_SHARE),
+            "is_risky_merchant": watched("merchant_id", RISKY_MERCHANT_SHARE),
+        }
+    )
+    return labelling.with_rule_label(payments, labelling.fraud_rules(), seed=seed).select(
+        *payments.columns,
+        F.col("rule_label").alias("is_fraud"),
+        _time_text(anchor, -integer_below(uniform("age"), SPAN_SECONDS)).alias("tx_timestamp"),
+    )
+
+
+def long_tailed_payments(
+    spark: SparkSession, row_count: int, start: datetime, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Payments with text keys and exponential amounts in the 30 days from ``start``.
+
+    They are labelled by the standard additive risk.
+    """
+    uniform = partial(draw, "transaction_id", seed=seed)
+    user_no = integer_below(uniform("user"), LONG_TAILED_USERS)
+    merchant_no = integer_below(uniform("merchant"), LONG_TAILED_MERCHANTS)
+    countries = dict.fromkeys(LONG_TAILED_COUNTRIES, 1)
+    devices = dict.fromkeys(LONG_TAILED_DEVICES, 1)
+    payments = _numbered(spark, 1, row_count).withColumns(
+        {
+            "user_id": F.format_string("U%05d", user_no),
+            "merchant_id": F.format_string("M%04d", merchant_no),
+            "amount": F.round(-LONG_TAILED_MEAN_AMOUNT * F.log1p(-uniform("amount")), 2),
+            "country": weighted_choice(uniform("country"), countries),
+            "device_type": weighted_choice(uniform("device"), devices),
+            "tx_timestamp": _time_text(start, integer_below(uniform("age"), SPAN_SECONDS + 1)),
+        }
+    )
+    labelled = labelling.with_risk_label(payments, labelling.risk_increments(), seed=seed)
+    return labelled.select(*payments.columns, F.col("risk_label").alias("is_fraud"))
+
+
+def _numbered(spark: SparkSession, first_id: int, row_count: int) -> DataFrame:
+    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(row_count / _ROWS_PER_TASK))
+    return spark.range(first_id, first_id + row_count, numPartitions=tasks).toDF("transaction_id")
+
+
+def _time_text(origin: datetime, offset_seconds: Column) -> Column:
+    zoned = origin if origin.tzinfo else origin.replace(tzinfo=timezone.utc)
+    return wall_clock(offset_seconds + math.floor(zoned.timestamp())).cast("string")
