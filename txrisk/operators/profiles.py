@@ -52,7 +52,8 @@ def with_merchant_profile(payments: DataFrame, profile: DataFrame) -> DataFrame:
 def with_prior_profile(payments: DataFrame) -> DataFrame:
     """Add the merchant's profile over strictly earlier seconds to each cleaned payment."""
     placed = payments.dropna(subset=["merchant_id", "event_time"])
-    seconds = merchant_totals(placed, "event_time").withColumn(SLICE, period_no("event_time", DAY))
+    day = or_zero(period_no("event_time", DAY))
+    seconds = merchant_totals(placed, "event_time").withColumn(SLICE, day)
     earlier = {name: Running(name, "before") for name in TOTALS}
     past = with_running(seconds, ["merchant_id"], ["event_time"], **earlier).select(
         "event_time",

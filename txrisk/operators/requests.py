@@ -11,52 +11,47 @@ INCOMPLETE = "incomplete"
 INVALID = "invalid"
 MALFORMED = "malformed"
 
-# Features are read as text, since a typed read cannot tell "1.5" or a word from a null.
 _UNPARSED = "_unparsed"
-_PAYLOAD_SCHEMA = ", ".join(f"{name} string" for name in (*FEATURES, _UNPARSED))
 _STANDARD_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": _UNPARSED,
 }
-_JSON_SPACE = " \t\r\n"
+_LAST_BRACE = r"\}[ \t\r\n]*+\z"
 _JSON_NUMBER = r"\A-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?\z"
 
 
 def check_requests(requests: DataFrame) -> DataFrame:
     """Judge every request on its own. This works on streams too.
 
-    Adds the ``verdict``, the arrays ``absent_fields`` and ``invalid_fields`` (null if malformed)
-    and ``feature_values``, which is in feature order and null where there is no valid number. The
-    payload is kept only where it has a fault, so that later shuffles do not carry it.
+    Adds the ``verdict`` and three arrays that are null if it is malformed: ``absent_fields``,
+    ``invalid_fields``, and ``feature_values`` in feature order with nulls for those two. The
+    payload is kept only where it has a fault.
     """
-    fields, values, names = F.col("_fields"), F.col("feature_values"), F.lit(list(FEATURES))
-    texts = F.array(*(fields[name] for name in FEATURES))
-    unusable = F.filter(names, lambda _, feature_no: values[feature_no].isNull())
-    absent = F.when(F.size("_unusable") == 0, F.col("_unusable")).otherwise(
-        F.array_except("_unusable", F.json_object_keys("payload"))
-    )
+    values, unusable = F.col("feature_values"), F.col("_unusable")
+    without_value = F.filter(F.lit(list(FEATURES)), lambda _, no: values[no].isNull())
+    not_named = F.array_except(unusable, F.json_object_keys("payload"))
+    absent = F.when(F.size(unusable) > 0, not_named).otherwise(unusable)
     verdict = (
-        F.when(fields.isNull(), MALFORMED)
-        .when(F.size("invalid_fields") > 0, INVALID)
-        .when(F.size("absent_fields") > 0, INCOMPLETE)
+        F.when(values.isNull(), MALFORMED)
+        .when(F.size(unusable) > F.size("absent_fields"), INVALID)
+        .when(F.size(unusable) > 0, INCOMPLETE)
         .otherwise(COMPLETE)
     )
-    parsed = _with_fields(requests)
     return (
-        parsed.withColumn("feature_values", computed_once(F.transform(texts, _number)))
-        .withColumn("_unusable", computed_once(F.when(fields.isNotNull(), unusable)))
+        _with_feature_values(requests)
+        .withColumn("_unusable", computed_once(F.when(values.isNotNull(), without_value)))
         .withColumn("absent_fields", computed_once(absent))
-        .withColumn("invalid_fields", F.array_except("_unusable", "absent_fields"))
+        .withColumn("invalid_fields", F.array_except(unusable, "absent_fields"))
         .withColumn("verdict", verdict)
         .withColumn("payload", F.when(F.col("verdict") != COMPLETE, F.col("payload")))
-        .drop("_fields", "_unusable")
+        .drop("_unusable")
     )
 
 
 def distinct_requests(requests: DataFrame) -> DataFrame:
     """The result of ``check_requests`` with one row per ``request_id``."""
-    return check_requests(requests).dropDuplicates(["request_id"])
+    return check_requests(requests.dropDuplicates(["request_id"]))
 
 
 def is_accepted(lenient: bool) -> Column:
@@ -66,8 +61,9 @@ def is_accepted(lenient: bool) -> Column:
 
 def with_feature_columns(checked: DataFrame) -> DataFrame:
     """Spread ``feature_values`` into one column per feature, with 0 for an absent one."""
-    values = F.col("feature_values")
-    columns = {name: F.coalesce(values[no], F.lit(0.0)) for no, name in enumerate(FEATURES)}
+    columns = {
+        name: F.expr(f"coalesce(feature_values[{no}], 0D)") for no, name in enumerate(FEATURES)
+    }
     return checked.withColumns(columns).drop("feature_values")
 
 
@@ -76,22 +72,44 @@ def rejected_requests(checked: DataFrame, lenient: bool) -> DataFrame:
     return checked.where(~is_accepted(lenient)).drop("feature_values")
 
 
-def _with_fields(requests: DataFrame) -> DataFrame:
-    """Add ``_fields``, the features as text; null unless the payload is exactly one JSON object."""
-    body = F.btrim("payload", F.lit(_JSON_SPACE))
-    braced = body.startswith("{") & body.endswith("}")
-    parsed = requests.withColumn("_fields", computed_once(F.when(braced, _parse(body))))
+def _with_feature_values(requests: DataFrame) -> DataFrame:
+    """Most payloads are 13 bare numbers, which one typed read settles.
+
+    The others are read again as text, since a typed read cannot tell "1.5" or a word from a null.
+    """
+    payload, numbers, texts = F.col("payload"), F.col("_numbers"), F.col("_texts")
+
+    # Spark stops reading at the end of the first object. Nothing can follow it if the payload ends
+    # at its first closing brace. Otherwise something does if the last brace is not needed to parse.
+    is_flat = F.octet_length(F.substring_index(payload, "}", 1)) == F.octet_length(payload) - 1
+    runs_on = _parsed_cleanly(_parse(F.regexp_replace(payload, _LAST_BRACE, ""), "string"))
+
+    total = F.expr(" + ".join(f"_numbers.{name}" for name in FEATURES))
+    is_settled = _parsed_cleanly(numbers) & is_flat & finite(total).isNotNull()
+    values = F.when(F.col("_is_settled"), _in_feature_order("_numbers")).when(
+        _parsed_cleanly(texts) & (is_flat | ~runs_on),
+        F.transform(_in_feature_order("_texts"), _number),
+    )
+    return (
+        requests.withColumn("_numbers", computed_once(_parse(payload, "double")))
+        .withColumn("_is_settled", computed_once(is_settled))
+        .withColumn("_unsettled", F.when(~F.col("_is_settled"), payload))
+        .withColumn("_texts", computed_once(_parse(F.col("_unsettled"), "string")))
+        .select(*requests.columns, computed_once(values).alias("feature_values"))
+    )
+
+
+def _parse(text: Column, value_type: str) -> Column:
+    fields = [*(f"{name} {value_type}" for name in FEATURES), f"{_UNPARSED} string"]
+    return F.from_json(text, ", ".join(fields), _STANDARD_JSON)
+
 
-    # Spark stops reading at the end of the first object. Something follows that object exactly if
-    # the text still parses without its last brace, which takes a second brace to begin with.
-    shortened = F.substring(body, 1, F.length(body) - 1)
-    runs_on = shortened.contains("}") & _parse(shortened)[_UNPARSED].isNull()
-    sound = F.col("_fields").isNotNull() & F.col("_fields")[_UNPARSED].isNull() & ~runs_on
-    return parsed.withColumn("_fields", computed_once(F.when(sound, F.col("_fields"))))
+def _parsed_cleanly(fields: Column) -> Column:
+    return fields.isNotNull() & fields[_UNPARSED].isNull()
 
 
-def _parse(text: Column) -> Column:
-    return F.from_json(text, _PAYLOAD_SCHEMA, _STANDARD_JSON)
+def _in_feature_order(struct: str) -> Column:
+    return F.array(*(f"{struct}.{name}" for name in FEATURES))
 
 
 def _number(text: Column) -> Column:

@@ -4,13 +4,14 @@ A window of ``w`` seconds holds the rows of the same key whose ``event_time`` li
 ``[t - w, t]``, so it includes the row itself and its ties. Null keys form one group, and the rows
 of a key that have no time see only each other.
 
-Ordinary keys take one shuffle and a plain range frame. That would put a busy key into one task and
-cost rows times frame width, so busy keys are first reduced to one row per second, swept in blocks
-of time and joined back. A block's size is bounded by the clock, however many rows the key has.
+There are two ways to the same result. Ordinary keys are done in place, with one shuffle and one
+sort. That would put a busy key into one task, at a cost of rows times frame width, so busy keys are
+reduced to one row per second, swept in blocks of time and joined back. Such a block is bounded by
+the clock, however many rows the key has.
 """
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Literal
 
@@ -19,17 +20,17 @@ from pyspark.sql import functions as F
 
 from txrisk.functions.times import period_no
 from txrisk.functions.values import computed_once, or_zero
-from txrisk.operators.skew import find_busy_keys, lookup
+from txrisk.operators.skew import BusyKeys, find_busy_keys, lookup
 
 TIME = "event_time"
 
-# The rows from which a key is busy. A count takes linear time in a plain window; any other
+# The largest window partition that is done in place. A count takes linear time there; any other
 # statistic is recomputed whenever its frame moves, and so gives way much sooner.
 BUSY_ROWS_FOR_COUNTS = 50_000
 BUSY_ROWS_FOR_VALUES = 2_000
 
-# Counting blocks are this many windows long, so that only one second in eight is needed twice.
-_WINDOWS_PER_COUNT_BLOCK = 8
+# Counting blocks are this many windows long, so that only one row in twelve is needed twice.
+_WINDOWS_PER_COUNT_BLOCK = 12
 
 _FRAME_AGGREGATES = {"sum": F.sum, "mean": F.avg, "max": F.max}
 
@@ -62,47 +63,28 @@ def with_trailing(
     by_key = defaultdict(list)
     for window in windows:
         by_key[window.key].append(window)
-
-    keys = list(by_key)
-    sizes = {(key,): busy_rows or _default_busy_rows(group) for key, group in by_key.items()}
-    busy_keys = find_busy_keys(_stacked(rows, context, keys), sizes)
+    busy_keys = _find_busy(_stacked(rows, context, [*by_key, TIME]), by_key, busy_rows)
 
     result = rows
     for (key, group), busy in zip(by_key.items(), busy_keys):
         inputs = [key, TIME, *sorted({window.column for window in group} - {None})]
-        reach = max(window.seconds for window in group)
-        extra = None if context is None else near(context.select(*inputs), rows, key, reach)
+        extra = None if context is None else near(context.select(inputs), rows, key, _reach(group))
         if not busy:
-            result = _in_plain_frames(result, extra, group)
-        elif result is rows:
+            result = _in_place(result, extra, group)
+        elif result is rows and not _only_counts(group):
             is_busy = busy.condition
             quiet_extra = None if extra is None else extra.where(~is_busy)
-            quiet = _in_plain_frames(rows.where(~is_busy), quiet_extra, group)
+            quiet = _in_place(rows.where(~is_busy), quiet_extra, group)
             seconds = trailing_by_second(_stacked(rows, extra, inputs).where(is_busy), group)
             result = quiet.unionByName(lookup(rows.where(is_busy), seconds, [TIME, key]))
         else:
-            # Splitting the rows again would compute the windows before this one twice.
+            # All keys go by seconds: a count is cheap that way, and dividing a later key's rows
+            # would compute the windows before it twice.
             seconds = trailing_by_second(_stacked(rows, extra, inputs), group)
             result = lookup(result, seconds, [TIME, key])
     return result.select(*rows.columns, *(window.name for window in windows))
 
 
-def near(
-    rows: DataFrame, others: DataFrame, key: str, seconds: int, also_after: bool = False
-) -> DataFrame:
-    """Narrow ``rows`` down to those that may be up to ``seconds`` before one of ``others``.
-
-    Rows are matched by key and by coarse period, so every row in reach is kept, and a few more.
-    ``also_after`` reaches the same distance forwards too.
-    """
-    shifts = (-1, 0, 1) if also_after else (-1, 0)
-    period = period_no(TIME, seconds)
-    reached = F.array(*(period + shift for shift in shifts))
-    cells = others.select(key, F.explode(reached).alias("_period")).distinct()
-    located = rows.withColumn("_period", computed_once(period))
-    return lookup(located, cells, [key, "_period"], "left_semi").drop("_period")
-
-
 def trailing_by_second(
     events: DataFrame, windows: Sequence[Trailing], **totals: Column
 ) -> DataFrame:
@@ -118,19 +100,45 @@ def trailing_by_second(
         *(_partial_state(window).alias(window.name) for window in values),
         *(total.alias(name) for name, total in totals.items()),
     )
+    # One sweep per window length; a count joins the first one whose blocks are long enough.
+    for width in sorted({window.seconds for window in values}):
+        sweep = [w for w in values if w.seconds == width] + [w for w in counts if w.seconds <= width]
+        counts = [window for window in counts if window not in sweep]
+        seconds = _swept(seconds, sweep, width)
     if counts:
-        seconds = _count_in_blocks(seconds, counts)
-    for window in values:
-        seconds = _fold_in_blocks(seconds, window)
+        seconds = _swept(seconds, counts, _count_block_seconds(counts))
     for window in windows:
         if window.statistic == "distinct":
-            seconds = lookup(seconds, _distinct_in_blocks(events, window), [key, TIME])
+            seconds = lookup(seconds, _distinct_by_second(events, window), [TIME, key])
     return seconds.select(key, TIME, *(window.name for window in windows), *totals)
 
 
-def _default_busy_rows(windows: Sequence[Trailing]) -> int:
-    only_counts = all(window.statistic == "count" for window in windows)
-    return BUSY_ROWS_FOR_COUNTS if only_counts else BUSY_ROWS_FOR_VALUES
+def near(
+    rows: DataFrame, others: DataFrame, key: str, seconds: int, also_after: bool = False
+) -> DataFrame:
+    """Narrow ``rows`` down to those that may be up to ``seconds`` before one of ``others``.
+
+    Rows are matched by key and by coarse period, so every row in reach is kept, and a few more.
+    ``also_after`` reaches the same distance forwards too.
+    """
+    shifts = (-1, 0, 1) if also_after else (-1, 0)
+    period = period_no(TIME, seconds)
+    reached = F.array(*(period + shift for shift in shifts))
+    cells = others.select(key, F.explode(reached).alias("_period")).distinct()
+    located = rows.withColumn("_period", computed_once(period))
+    return lookup(located, cells, [key, "_period"], "left_semi").drop("_period")
+
+
+def _reach(windows: Sequence[Trailing]) -> int:
+    return max(window.seconds for window in windows)
+
+
+def _only_counts(windows: Sequence[Trailing]) -> bool:
+    return all(window.statistic == "count" for window in windows)
+
+
+def _count_block_seconds(windows: Sequence[Trailing]) -> int:
+    return _reach(windows) * _WINDOWS_PER_COUNT_BLOCK
 
 
 def _stacked(rows: DataFrame, context: DataFrame | None, columns: Sequence[str]) -> DataFrame:
@@ -138,15 +146,31 @@ def _stacked(rows: DataFrame, context: DataFrame | None, columns: Sequence[str])
     return own if context is None else own.unionByName(context.select(*columns))
 
 
-def _in_plain_frames(
-    rows: DataFrame, context: DataFrame | None, windows: Sequence[Trailing]
-) -> DataFrame:
-    timeline = Window.partitionBy(windows[0].key).orderBy(TIME)
-    columns = {window.name: _over_frame(window, timeline) for window in windows}
-    if context is None:
-        return rows.withColumns(columns)
-    both = rows.withColumn("_wanted", F.lit(True)).unionByName(context, allowMissingColumns=True)
-    return both.withColumns(columns).where("_wanted").drop("_wanted")
+def _find_busy(
+    events: DataFrame, by_key: dict[str, list[Trailing]], busy_rows: int | None
+) -> list[BusyKeys]:
+    """For each key, the window partitions that would be too large for ``_in_place``."""
+    limits = {}
+    for key, group in by_key.items():
+        if _only_counts(group):
+            block = f"_block_of_{key}"
+            events = events.withColumn(block, period_no(TIME, _count_block_seconds(group)))
+            limits[key, block] = busy_rows or BUSY_ROWS_FOR_COUNTS
+        else:
+            limits[(key,)] = busy_rows or BUSY_ROWS_FOR_VALUES
+    return find_busy_keys(events, limits)
+
+
+def _in_place(rows: DataFrame, context: DataFrame | None, windows: Sequence[Trailing]) -> DataFrame:
+    both = rows.withColumn("_wanted", F.lit(True))
+    if context is not None:
+        both = both.unionByName(context, allowMissingColumns=True)
+    if _only_counts(windows):
+        done = _swept(both, windows, _count_block_seconds(windows), weight=F.lit(1))
+    else:
+        timeline = Window.partitionBy(windows[0].key).orderBy(TIME)
+        done = both.withColumns({window.name: _over_frame(window, timeline) for window in windows})
+    return done.where("_wanted").drop("_wanted")
 
 
 def _over_frame(window: Trailing, timeline: WindowSpec) -> Column:
@@ -158,7 +182,7 @@ def _over_frame(window: Trailing, timeline: WindowSpec) -> Column:
     return _FRAME_AGGREGATES[window.statistic](window.column).over(frame)
 
 
-def _count_by_difference(weight: Column, timeline: WindowSpec, seconds: int) -> Column:
+def _count_by_difference(weight: Column | str, timeline: WindowSpec, seconds: int) -> Column:
     """All rows so far minus those that have left the window: two growing frames, linear time."""
     so_far = F.sum(weight).over(timeline.rangeBetween(Window.unboundedPreceding, 0))
     gone = F.sum(weight).over(timeline.rangeBetween(Window.unboundedPreceding, -seconds - 1))
@@ -167,23 +191,28 @@ def _count_by_difference(weight: Column, timeline: WindowSpec, seconds: int) ->
 
 def _in_blocks(rows: DataFrame, block_seconds: int, reach: int) -> DataFrame:
     """Put each row into its ``_block``, and a ``_carried`` copy into the next if it reaches it."""
-    home = period_no(TIME, block_seconds)
-    reaches_next = period_no(F.col(TIME) + reach, block_seconds) > home
+    reaches_next = F.pmod(TIME, F.lit(block_seconds)) >= block_seconds - reach
     copies = F.when(reaches_next, F.lit([False, True])).otherwise(F.lit([False]))
-    copied = rows.withColumn("_carried", F.explode(copies))
-    return copied.withColumn("_block", home + F.col("_carried").cast("int"))
+    block = period_no(TIME, block_seconds) + F.col("_carried").cast("int")
+    return rows.withColumn("_carried", F.explode(copies)).withColumn("_block", block)
 
 
-def _without_copies(blocks: DataFrame) -> DataFrame:
-    return blocks.where(~F.col("_carried")).drop("_block", "_carried")
-
-
-def _count_in_blocks(seconds: DataFrame, windows: Sequence[Trailing]) -> DataFrame:
-    reach = max(window.seconds for window in windows)
-    timeline = Window.partitionBy(windows[0].key, "_block").orderBy(TIME)
-    counts = {w.name: _count_by_difference(F.col("_rows"), timeline, w.seconds) for w in windows}
-    blocks = _in_blocks(seconds, reach * _WINDOWS_PER_COUNT_BLOCK, reach)
-    return _without_copies(blocks.withColumns(counts))
+def _swept(
+    rows: DataFrame, windows: Sequence[Trailing], block_seconds: int, weight: Column | str = "_rows"
+) -> DataFrame:
+    """Compute windows block by block. Any but counts must be exactly one block long."""
+    block = Window.partitionBy(windows[0].key, "_block")
+    columns = {
+        window.name: (
+            _count_by_difference(weight, block.orderBy(TIME), window.seconds)
+            if window.statistic == "count"
+            else _from_head_and_tail(window, block)
+        )
+        for window in windows
+    }
+    blocks = _in_blocks(rows, block_seconds, _reach(windows))
+    swept = blocks.withColumn("_offset", F.pmod(TIME, F.lit(block_seconds))).withColumns(columns)
+    return swept.where(~F.col("_carried")).drop("_block", "_carried", "_offset")
 
 
 def _partial_state(window: Trailing) -> Column:
@@ -191,19 +220,18 @@ def _partial_state(window: Trailing) -> Column:
     return F.struct(fold(window.column).alias("value"), F.count(window.column).alias("weight"))
 
 
-def _fold_in_blocks(seconds: DataFrame, window: Trailing) -> DataFrame:
-    """Turn the per-second state in the column ``window.name`` into the finished statistic.
+def _from_head_and_tail(window: Trailing, block: WindowSpec) -> Column:
+    """The finished statistic, given each second's ``_partial_state`` in the column ``window.name``.
 
     With blocks one window long, every window is the tail of one block plus the head of the next
     (van Herk, 1992). Both are running aggregates. Nothing is subtracted, so this works for maxima,
     and a huge amount leaves no rounding error behind once it is out of the window.
     """
-    block = Window.partitionBy(window.key, "_block")
     state, carried = F.col(window.name), F.col("_carried")
 
-    def head_and_tail(fold, field: str) -> tuple[Column, Column]:
+    def head_and_tail(fold: Callable[[Column], Column], field: str) -> tuple[Column, Column]:
         return (
-            fold(F.when(~carried, state[field])).over(block.orderBy(F.asc("_offset"))),
+            fold(F.when(~carried, state[field])).over(block.orderBy(TIME)),
             fold(F.when(carried, state[field])).over(block.orderBy(F.desc("_offset"))),
         )
 
@@ -212,17 +240,13 @@ def _fold_in_blocks(seconds: DataFrame, window: Trailing) -> DataFrame:
         return F.coalesce(head + tail, head, tail)
 
     if window.statistic == "max":
-        value = F.greatest(*head_and_tail(F.max, "value"))
-    elif window.statistic == "sum":
-        value = total("value")
-    else:
-        value = F.try_divide(total("value"), total("weight"))
-    blocks = _in_blocks(seconds, window.seconds, window.seconds)
-    blocks = blocks.withColumn("_offset", F.pmod(TIME, F.lit(window.seconds)))
-    return _without_copies(blocks.withColumn(window.name, value))
+        return F.greatest(*head_and_tail(F.max, "value"))
+    if window.statistic == "sum":
+        return total("value")
+    return F.try_divide(total("value"), total("weight"))
 
 
-def _distinct_in_blocks(events: DataFrame, window: Trailing) -> DataFrame:
+def _distinct_by_second(events: DataFrame, window: Trailing) -> DataFrame:
     """Exact distinct counts as a running sum of values entering and leaving the window.
 
     Within a block one window long, a value is present until its last sighting in the block before

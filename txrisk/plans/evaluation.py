@@ -10,11 +10,9 @@ from txrisk.models.releases import TREES, Registry, Release, decision
 from txrisk.models.scaler import SCALED
 from txrisk.operators import curves
 from txrisk.operators.features import feature_table
-from txrisk.operators.payments import winning_verdicts
 from txrisk.operators.running import Running, slice_evenly, with_running
-from txrisk.plans.scoring import incoming_decisions
 from txrisk.schemas import FEATURES
-from txrisk.sources.tables import read_table, small_table
+from txrisk.sources.tables import read_table, small_table, spread
 
 DECILES = 10
 
@@ -124,26 +122,6 @@ def segment_model_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     ).withColumnRenamed("record_count", "labelled_count")
 
 
-def live_model_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's live decisions against later verdicts; the unjudged are not assumed honest."""
-    verdicts = winning_verdicts(read_table(spark, data_dir, "label_updates"))
-    flagged = F.col("predicted_fraud") == 1
-    return (
-        incoming_decisions(spark, data_dir)
-        .join(verdicts, "transaction_id", "left")
-        .groupBy("arrival_date")
-        .agg(
-            F.count("*").alias("scored_count"),
-            F.count_if(flagged).alias("flagged_count"),
-            F.count("is_fraud").alias("judged_count"),
-            F.count_if(flagged & is_fraud()).alias("true_positives"),
-            F.count_if(flagged & ~is_fraud()).alias("false_positives"),
-            F.count_if(~flagged & is_fraud()).alias("false_negatives"),
-            F.avg((F.col("fraud_probability") - F.col("is_fraud")) ** 2).alias("brier_score"),
-        )
-    )
-
-
 def feature_ablation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the deployed trees lose when one feature at a time is held at its mean."""
     release = _newest(spark, data_dir)
@@ -210,7 +188,7 @@ def _newest(spark: SparkSession, data_dir: str) -> Release:
 
 
 def _labelled_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "feature_records").where(is_labelled())
+    return spread(read_table(spark, data_dir, "feature_records").where(is_labelled()))
 
 
 def _decided_history(spark: SparkSession, data_dir: str) -> DataFrame:

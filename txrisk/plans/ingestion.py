@@ -49,7 +49,8 @@ def ingest_csv_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def infer_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each dropped file's column types, which show the files that depart from the layout."""
-    return infer_column_types(read_table(spark, data_dir, "csv_lines"))
+    lines = csv_files.read_drop_lines(spark, table_path(data_dir, "csv_lines"))
+    return infer_column_types(lines)
 
 
 def export_transactions_csv(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,13 +7,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from txrisk.concurrency import map_concurrently
-from txrisk.functions.values import flag, is_labelled
+from txrisk.functions.values import flag, is_fraud, is_labelled
 from txrisk.models.releases import Registry, decision
 from txrisk.operators.curves import SCORE_DECIMALS, score_counts
+from txrisk.operators.payments import winning_verdicts
 from txrisk.plans.features import incoming_features
 from txrisk.sources.folders import new_work_folder
 from txrisk.sources.incremental import BatchLog
-from txrisk.sources.tables import overwrite_table, read_table, table_path
+from txrisk.sources.tables import overwrite_table, read_table, spread, table_path
 
 REVIEWS_PER_DAY = 50
 
@@ -35,7 +36,7 @@ def run_table_scoring(
 
 def run_payment_scoring(spark: SparkSession, data_dir: str, output_path: str) -> DataFrame:
     """Append a decision for each of the feed's new payments that has none yet."""
-    decisions = incoming_decisions(spark, data_dir).select(
+    decisions = _incoming_decisions(spark, data_dir).select(
         "transaction_id",
         "user_id",
         "merchant_id",
@@ -60,7 +61,7 @@ def run_calibration(
     The fit sees one weighted point per distinct score, which gives the same map as all records.
     """
     release = Registry(spark, model_path).newest()
-    records = spark.read.parquet(input_path).where(is_labelled())
+    records = spread(spark.read.parquet(input_path).where(is_labelled()))
 
     def calibrate(kind: str) -> DataFrame:
         scored = release.score(records, {kind: "probability"})
@@ -87,20 +88,6 @@ def with_calibration(scored: DataFrame, probability: str, map_path: str) -> Data
     return IsotonicRegressionModel.load(map_path).transform(rounded)
 
 
-def incoming_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feed's new payments with their features, ``arrival_date`` and the newest decision."""
-    release = Registry.in_data_dir(spark, data_dir).newest()
-    features = incoming_features(
-        read_table(spark, data_dir, "incoming_payments"), read_table(spark, data_dir, "payments")
-    )
-    return release.decide(features).withColumns(
-        {
-            "model_id": F.lit(release.model_id).cast("long"),
-            "arrival_date": F.col("arrived_at").cast("date"),
-        }
-    )
-
-
 def score_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both of the newest release's probabilities and decisions for every archived record."""
     return run_table_scoring(
@@ -121,7 +108,7 @@ def daily_review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     by_loss = F.round("expected_loss", _LOSS_DECIMALS).desc()
     queue = Window.partitionBy("arrival_date").orderBy(by_loss, "transaction_id")
     return (
-        incoming_decisions(spark, data_dir)
+        _incoming_decisions(spark, data_dir)
         .where(F.col("amount") > 0)
         .withColumn("expected_loss", F.col("fraud_probability") * F.col("amount"))
         .select(
@@ -136,6 +123,26 @@ def daily_review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def live_model_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's live decisions against later verdicts; the unjudged are not assumed honest."""
+    verdicts = winning_verdicts(read_table(spark, data_dir, "label_updates"))
+    flagged = F.col("predicted_fraud") == 1
+    return (
+        _incoming_decisions(spark, data_dir)
+        .join(verdicts, "transaction_id", "left")
+        .groupBy("arrival_date")
+        .agg(
+            F.count("*").alias("scored_count"),
+            F.count_if(flagged).alias("flagged_count"),
+            F.count("is_fraud").alias("judged_count"),
+            F.count_if(flagged & is_fraud()).alias("true_positives"),
+            F.count_if(flagged & ~is_fraud()).alias("false_positives"),
+            F.count_if(~flagged & is_fraud()).alias("false_negatives"),
+            F.avg((F.col("fraud_probability") - F.col("is_fraud")) ** 2).alias("brier_score"),
+        )
+    )
+
+
 def calibrate_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores mapped in order to observed fraud rates, as class weights inflate probabilities."""
     return run_calibration(
@@ -144,3 +151,17 @@ def calibrate_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
         table_path(data_dir, "saved_models"),
         new_work_folder(spark, "calibration"),
     )
+
+
+def _incoming_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed's new payments with their features, ``arrival_date`` and the newest decision."""
+    release = Registry.in_data_dir(spark, data_dir).newest()
+    features = incoming_features(
+        read_table(spark, data_dir, "incoming_payments"), read_table(spark, data_dir, "payments")
+    )
+    return release.decide(features).withColumns(
+        {
+            "model_id": F.lit(release.model_id).cast("long"),
+            "arrival_date": F.col("arrived_at").cast("date"),
+        }
+    )

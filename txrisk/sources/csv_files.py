@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from txrisk.functions.times import parse_time
 from txrisk.functions.values import finite
+from txrisk.sources.tables import spread
 
 # The columns of a drop, as its header line names them.
 DROP_COLUMNS = (
@@ -36,7 +37,7 @@ _DIALECT = {
 def read_drop_lines(spark: SparkSession, path: str) -> DataFrame:
     """``file_name`` and ``raw_line`` of CSV files, or of a ``.parquet`` archive of their lines."""
     if path.rstrip("/").endswith(".parquet"):
-        return spark.read.parquet(path)
+        return spread(spark.read.parquet(path))
     return spark.read.text(path).select(
         F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("raw_line")
     )

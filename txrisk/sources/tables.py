@@ -31,6 +31,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
+def spread(scan: DataFrame) -> DataFrame:
+    """Ahead of costly work per row, rebalance a scan that has fewer splits than there are cores.
+
+    A large table has splits enough and is returned as it is.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.hint("rebalance") if scan.rdd.getNumPartitions() < cores else scan
+
+
 def overwrite_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the Parquet table at ``path`` and return a scan of the written files."""
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")

@@ -41,6 +41,9 @@ class StreamJob(ABC):
     result_schema: ClassVar[str]
     output_mode: ClassVar[str] = "append"
 
+    # Whether ``transform`` uses Spark's state store.
+    is_stateful: ClassVar[bool] = True
+
     # Whether results are held back until the feeds' clocks have moved past them.
     waits_for_clock: ClassVar[bool] = False
 
@@ -68,7 +71,7 @@ class StreamJob(ABC):
             self.transform(*map(self._open, self.feeds))
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.output_dir}/checkpoint")
-            .foreachBatch(self._stage_and_write)
+            .foreachBatch(self._on_batch)
         )
         return (writer.trigger(**trigger) if trigger else writer).start()
 
@@ -109,10 +112,11 @@ class StreamJob(ABC):
         make_folder(self.spark, self.inbox(feed))
         return self.spark.readStream.schema(TABLES[feed.table]).parquet(self.inbox(feed))
 
-    def _stage_and_write(self, batch: DataFrame, batch_no: int) -> None:
-        # Stored first, so that stateful operators run exactly once per batch. Reading it back in
-        # the caller's session also restores adaptive execution, which a stateful query turns off.
-        overwrite_table(batch, self._staging)
-        staged = self.spark.read.schema(batch.schema.toDDL()).parquet(self._staging)
-        if not staged.isEmpty():
-            self.write_batch(staged, batch_no)
+    def _on_batch(self, batch: DataFrame, batch_no: int) -> None:
+        if self.is_stateful:
+            # Stored first, so that the state is updated exactly once per batch. Reading it back in
+            # the caller's session also restores adaptive execution, which such a query turns off.
+            overwrite_table(batch, self._staging)
+            batch = self.spark.read.schema(batch.schema.toDDL()).parquet(self._staging)
+        if not batch.isEmpty():
+            self.write_batch(batch, batch_no)

@@ -15,7 +15,7 @@ from txrisk.streaming.jobs import LIVE_PAYMENTS, VERDICTS, StreamJob
 from txrisk.streaming.replay import new_job, replay
 from txrisk.streaming.settling import SettledLog, SettledPaymentsJob
 
-VERDICT_WAIT = "168 hours"
+VERDICT_WAIT_DAYS = 7
 
 # How far the files of one feed may be out of arrival order.
 DELIVERY_DISORDER = "1 hour"
@@ -31,6 +31,7 @@ class PaymentLanding(StreamJob):
     """
 
     feeds = (LIVE_PAYMENTS,)
+    is_stateful = False
     result_schema = """
         transaction_id bigint, user_id bigint, merchant_id bigint, amount double, country string,
         device_type string, event_time bigint, tx_date date, delay_seconds bigint
@@ -130,9 +131,12 @@ class LabelMatching(StreamJob):
         payments = payments.select(_ID, "merchant_id", "arrived_at")
         updates = updates.drop("channel", "note").withColumnRenamed(_ID, "judged_id")
         verdicts = once_each(updates, "update_id", "reported_at", "reported").where(is_labelled())
+        # The range on the clocks lets Spark expire state. It is a day too wide, since their
+        # arithmetic follows daylight saving; the exact limit is set on the times themselves.
         match = F.expr(
             f"judged_id = {_ID} AND reported >= arrived"
-            f" AND reported <= arrived + INTERVAL {VERDICT_WAIT}"
+            f" AND reported <= arrived + INTERVAL {VERDICT_WAIT_DAYS + 1} DAYS"
+            f" AND reported_at <= arrived_at + INTERVAL {VERDICT_WAIT_DAYS} DAYS"
         )
         pairs = once_each(payments, _ID, "arrived_at", "arrived").join(verdicts, match, "left")
         return pairs.drop("judged_id", "arrived", "reported")

@@ -23,6 +23,7 @@ class RequestScoring(StreamJob):
     """
 
     feeds = (REQUESTS,)
+    is_stateful = False
     result_schema = """
         request_id bigint, verdict string, fraud_probability double, predicted_fraud int,
         model_id bigint, received_at timestamp_ntz
@@ -35,14 +36,14 @@ class RequestScoring(StreamJob):
         self.quarantine = BatchLog(spark, f"{output_dir}/quarantine")
 
     def transform(self, feed: DataFrame) -> DataFrame:
-        request_date = F.col("received_at").cast("date")
-        return requests.check_requests(feed).withColumn("request_date", request_date)
+        return feed.withColumn("request_date", F.col("received_at").cast("date"))
 
     def write_batch(self, batch: DataFrame, batch_no: int) -> None:
         release = self.registry.newest()
         answered = self.responses.earlier_on_same_dates(batch, batch_no)
         accepted = requests.is_accepted(lenient=True)
-        with cached(first_deliveries(batch, answered, "request_id")) as fresh:
+        unanswered = first_deliveries(batch, answered, "request_id")
+        with cached(requests.check_requests(unanswered)) as fresh:
             self.quarantine.append(requests.rejected_requests(fresh, lenient=True), batch_no)
             responses = release.decide(requests.with_feature_columns(fresh), lenient=True).select(
                 "request_id",
