@@ -18,6 +18,14 @@ from txrisk.sources.tables import read_table
 SCORED = "probability double, is_fraud int"
 
 
+@pytest.fixture
+def spark(spark):
+    """A session that keeps small slices apart, as it would large ones."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    return session
+
+
 def test_running_aggregates_match_brute_force(spark):
     rng = random.Random(5)
     rows = [(rng.choice(("hot", "hot", None, str(no % 40))), no, rng.randrange(9)) for no in range(400)]

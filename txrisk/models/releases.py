@@ -4,6 +4,7 @@ A registry is a Parquet table with one row per release. A release is a single ro
 so a reader sees all of it or none of it.
 """
 
+import uuid
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass
 from datetime import datetime, timezone
@@ -126,15 +127,16 @@ class Registry:
         return sorted(map(Release.from_row, self._table().collect()), key=lambda r: r.model_id)
 
     def publish(self, release: Release) -> None:
-        """Add a release. The earlier ones are not touched, so a stop leaves them usable."""
-        release.as_table(self.spark).write.mode("append").parquet(self.path)
+        """Add a release in a folder of its own, so a stop leaves the earlier ones usable."""
+        folder = f"{self.path}/release-{release.model_id}-{uuid.uuid4().hex}"
+        release.as_table(self.spark).write.parquet(folder)
 
     def replace_with(self, release: Release) -> None:
         """Make the release the only one at the path."""
         release.as_table(self.spark).write.mode("overwrite").parquet(self.path)
 
     def _table(self) -> DataFrame:
-        return self.spark.read.schema(SAVED_MODELS).parquet(self.path)
+        return self.spark.read.schema(SAVED_MODELS).parquet(self.path, recursiveFileLookup=True)
 
 
 def _tree_from_row(row: Row) -> Tree:

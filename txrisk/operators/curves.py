@@ -17,10 +17,13 @@ SCORE_DECIMALS = 9
 # With nine decimals, a slice of the unit interval holds fewer than 250,000 distinct scores.
 _SCORE_SLICES = 4096
 
-# Coarse curves are cut at quantiles of all scores and of the frauds' scores. The second set keeps
-# the recall steps small where frauds crowd together.
-_COARSE_GROUPS = 1000
-_COARSE_FRAUD_GROUPS = 250
+COARSE_GROUPS = 1000
+
+# A coarse curve is always cut at these many quantiles of all scores and of the frauds' scores,
+# which bounds its steps on both axes. Tied scores make cuts coincide; finer quantiles fill up.
+_RECORD_CUTS = 500
+_FRAUD_CUTS = 250
+_SPARE_CUTS = 10_000
 
 
 def score_counts(scored: DataFrame, groups: Sequence[str], **conditions: Column) -> DataFrame:
@@ -44,15 +47,15 @@ def coarse_score_counts(scored: DataFrame, scores: Sequence[str], group: str) ->
     """
 
     def quantiles(score: Column, count: int) -> Column:
-        shares = F.expr(f"array({', '.join(f'{no / count}D' for no in range(count))})")
-        return F.coalesce(F.percentile_approx(score, shares), F.array())
+        shares = F.split(F.lit(" ".join(str(no / count) for no in range(count))), " ")
+        return F.coalesce(F.percentile_approx(score, shares.cast("array<double>")), F.array())
 
-    def borders(score: Column) -> Column:
-        of_frauds = quantiles(F.when(is_fraud(), score), _COARSE_FRAUD_GROUPS)
-        return F.array_union(quantiles(score, _COARSE_GROUPS), of_frauds)
+    def sketch(score: Column) -> Column:
+        of_frauds = quantiles(F.when(is_fraud(), score), _FRAUD_CUTS)
+        return F.struct(quantiles(score, _SPARE_CUTS), of_frauds)
 
-    found = scored.agg(*(borders(F.col(name)) for name in scores)).first()
-    splits = [sorted({-math.inf, 0.0, *values, math.inf}) for values in found]
+    found = scored.agg(*(sketch(F.col(name)).alias(name) for name in scores)).first()
+    splits = [_coarse_splits(of_records, of_frauds) for of_records, of_frauds in found]
     places = {name: f"{name}_place" for name in scores}
     bucketizer = Bucketizer(splitsArray=splits, inputCols=scores, outputCols=list(places.values()))
     # Only the order of the cutoffs matters to a curve, so a group's number stands in for them.
@@ -108,5 +111,13 @@ def curve_areas(scored: DataFrame, groups: Sequence[str], **conditions: Column)
     return areas_from_counts(score_counts(scored, groups, **conditions), groups, *conditions)
 
 
+def _coarse_splits(of_records: list[float], of_frauds: list[float]) -> list[float]:
+    cuts = {*of_records[:: _SPARE_CUTS // _RECORD_CUTS], *of_frauds}
+    spare = sorted(set(of_records) - cuts)
+    room = min(len(spare), COARSE_GROUPS - len(cuts))
+    cuts.update(spare[no * len(spare) // room] for no in range(room))
+    return sorted({-math.inf, 0.0, *cuts, math.inf})
+
+
 def _class_counts() -> list[Column]:
     return [F.count("*").alias("records"), F.count_if(is_fraud()).alias("frauds")]
