@@ -3,6 +3,7 @@ from types import SimpleNamespace
 import pytest
 
 from tests.comparison import assert_same_rows
+from txrisk.concurrency import map_concurrently
 from txrisk.sources import folders
 from txrisk.sources.deliveries import in_deliveries
 from txrisk.sources.incremental import BatchLog, NoBatchError, UpsertTable
@@ -31,9 +32,16 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         folders.new_work_folder(SimpleNamespace(conf={}, sparkContext=context), "job")
 
 
-def test_materialized_rows_come_from_files(spark):
-    stored = materialize(spark.range(5), "test")
-    assert stored.inputFiles() and stored.count() == 5
+def test_temporary_work_removes_only_what_was_made_inside_it(spark):
+    def stored_file(_):
+        return materialize(spark.range(5), "test").inputFiles()[0]
+
+    before = stored_file(None)
+    with folders.temporary_work(spark):
+        inside = map_concurrently(spark, stored_file, range(2))
+        assert all(folders.exists(spark, file) for file in inside)
+    assert folders.exists(spark, before)
+    assert not any(folders.exists(spark, file) for file in inside)
 
 
 def test_a_stage_is_reused_only_if_it_was_finished(spark, counts, tmp_path):

@@ -83,7 +83,7 @@ def test_windows_are_right_with_more_busy_keys_than_can_be_listed(spark, monkeyp
 
 def test_busy_keys_are_found_from_a_sample(spark):
     rows = spark.range(90_000).selectExpr("CASE id % 3 WHEN 0 THEN -1 WHEN 1 THEN id END AS key")
-    (busy,) = skew.find_busy_keys(rows, {("key",): 5_000})
+    (busy,) = skew.find_busy_keys({("key",): 5_000}, rows)
     assert {key for (key,) in rows.where(busy.condition).distinct().collect()} == {-1, None}
 
 

@@ -11,8 +11,7 @@ from pyspark.ml.functions import vector_to_array
 from tests import by_hand, odd_tables
 from tests.comparison import assert_same_rows, rows_of
 from txrisk.models import fitting
-from txrisk.models.linear import LinearModel
-from txrisk.models.releases import TREES, Registry, decision
+from txrisk.models.releases import LINEAR, TREES, Registry, decision
 from txrisk.models.scaler import SCALED, SERVING_EPSILON, Scaler, filled
 from txrisk.plans import end_to_end, selection, training
 from txrisk.schemas import FEATURES
@@ -191,28 +190,34 @@ def test_a_stop_while_publishing_leaves_the_earlier_release(spark, odd_dir, tmp_
     assert registry.newest().model_id == 99
 
 
-def test_scores_equal_those_of_the_mllib_models(spark, odd_dir):
-    records = read_table(spark, odd_dir, "feature_records")
-    prepared = fitting.Preparation.fit(records).transform(records)
-    vectors = VectorAssembler(inputCols=[*SCALED.values()], outputCol="features").transform(prepared)
-    trees = GBTClassifier(labelCol="is_fraud", maxIter=4).fit(vectors)
-    linear = LogisticRegression(labelCol="is_fraud", maxIter=5).fit(vectors)
-    converted = {
-        trees: fitting.ensemble_from_mllib(spark, trees),
-        linear: LinearModel(linear.intercept, dict(zip(FEATURES, linear.coefficients))),
+@pytest.fixture
+def raw_vectors(spark, odd_dir):
+    records = read_table(spark, odd_dir, "feature_records").dropna(subset="is_fraud")
+    records = records.withColumns({name: filled(name) for name in FEATURES})
+    return VectorAssembler(inputCols=FEATURES, outputCol="raw").transform(records)
+
+
+def test_an_imported_release_scores_like_its_mllib_models(spark, raw_vectors, tmp_path):
+    scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=True).fit(raw_vectors)
+    vectors = scaler.transform(raw_vectors)
+    models = {
+        LINEAR: LogisticRegression(labelCol="is_fraud", maxIter=5).fit(vectors),
+        TREES: GBTClassifier(labelCol="is_fraud", maxIter=4).fit(vectors),
     }
-    for original, model in converted.items():
-        both = model.with_probability(original.transform(vectors), "own")
-        theirs = both.select("record_id", vector_to_array("probability")[1])
-        assert_same_rows(both.select("record_id", "own"), theirs)
-
-
-def test_the_scaler_equals_that_of_mllib(spark, odd_dir):
-    records = read_table(spark, odd_dir, "feature_records")
-    raw = records.select(*(filled(name).alias(name) for name in FEATURES))
-    vectors = VectorAssembler(inputCols=FEATURES, outputCol="raw").transform(raw)
-    model = StandardScaler(inputCol="raw", withMean=True).fit(vectors)
-    document = json.loads(Scaler.fit(records.repartition(7)).to_json())
+    paths = [f"{tmp_path}/{name}" for name in ("scaler", *models)]
+    for stage, path in zip((scaler, *models.values()), paths):
+        stage.save(path)
+    training.run_model_import(spark, *paths, f"{tmp_path}/release")
+
+    scored = Registry(spark, f"{tmp_path}/release").newest().score(vectors)
+    for kind, model in models.items():
+        theirs = model.transform(vectors).select("record_id", vector_to_array("probability")[1])
+        assert_same_rows(scored.select("record_id", f"{kind}_probability"), theirs)
+
+
+def test_the_scaler_equals_that_of_mllib(raw_vectors):
+    model = StandardScaler(inputCol="raw", withMean=True).fit(raw_vectors)
+    document = json.loads(Scaler.fit(raw_vectors.repartition(7)).to_json())
     assert np.allclose(document["mean"], model.mean) and np.allclose(document["std"], model.std)
     assert document["std"][FEATURES.index("merchant_fraud_rate")] == 0
 

@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 
 from txrisk import catalog
 from txrisk.session import build_session
+from txrisk.sources.folders import temporary_work
 from txrisk.sources.tables import overwrite_table
 
 _CONVERTERS = {date: date.fromisoformat, datetime: datetime.fromisoformat}
@@ -25,8 +26,9 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _run_batch(spark: SparkSession, job: Callable, save_to: str | None, **arguments) -> None:
-    result = job(spark, **arguments)
-    (overwrite_table(result, save_to) if save_to else result).show(truncate=40)
+    with temporary_work(spark):
+        result = job(spark, **arguments)
+        (overwrite_table(result, save_to) if save_to else result).show(truncate=40)
 
 
 def _run_stream(spark: SparkSession, job: Callable, once: bool, every: str, **arguments) -> None:

@@ -1,25 +1,23 @@
 """Fitting releases with MLlib."""
 
 import math
-from collections import defaultdict
 from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import ClassVar
 
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, LogisticRegression
+from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txrisk.concurrency import map_concurrently
 from txrisk.functions.draws import DEFAULT_SEED, portable_draw
 from txrisk.functions.values import is_fraud, is_labelled
+from txrisk.models import mllib
 from txrisk.models.linear import LinearModel
 from txrisk.models.releases import LINEAR, TREES, Release
 from txrisk.models.scaler import SCALED, Scaler
-from txrisk.models.trees import Node, Tree, TreeEnsemble
-from txrisk.schemas import FEATURES
-from txrisk.sources.folders import new_work_folder
+from txrisk.models.trees import TreeEnsemble
 from txrisk.sources.tables import cached
 
 TRAINING_SHARE = 0.8
@@ -119,8 +117,7 @@ class LinearLearner:
             maxIter=self.max_iterations,
             tol=self.tolerance,
         ).fit(vectors)
-        coefficients = model.coefficients.toArray().tolist()
-        return LinearModel(model.intercept, dict(zip(FEATURES, coefficients)))
+        return mllib.convert_linear(model)
 
 
 @dataclass(frozen=True)
@@ -147,7 +144,7 @@ class TreeLearner:
             maxBins=self.bins,
             seed=self.seed,
         ).fit(vectors)
-        return ensemble_from_mllib(vectors.sparkSession, model)
+        return mllib.convert_trees(vectors.sparkSession, model)
 
 
 Learners = Mapping[str, LinearLearner | TreeLearner]
@@ -180,29 +177,6 @@ def fit_release(
     return Release(preparation.scaler, dict(zip(learners, models)))
 
 
-def ensemble_from_mllib(spark: SparkSession, model: GBTClassificationModel) -> TreeEnsemble:
-    """Convert MLlib's boosted trees, whose nodes it exposes only through its saved form."""
-    folder = new_work_folder(spark, "mllib-trees")
-    model.write().save(folder)
-    nodes = defaultdict(dict)
-    for tree_no, node in spark.read.parquet(f"{folder}/data").select("treeID", "nodeData").collect():
-        nodes[tree_no][node["id"]] = _node_from_mllib(node)
-    return TreeEnsemble(tuple(Tree(w, nodes[no]) for no, w in enumerate(model.treeWeights)))
-
-
-def _node_from_mllib(node: Row) -> Node:
-    if node["leftChild"] < 0:
-        return Node(node["id"], node["prediction"])
-    return Node(
-        node["id"],
-        node["prediction"],
-        feature=FEATURES[node["split"]["featureIndex"]],
-        threshold=node["split"]["leftCategoriesOrThreshold"][0],
-        left_no=node["leftChild"],
-        right_no=node["rightChild"],
-    )
-
-
 def _task_count(spark: SparkSession, rows: int) -> int:
     worthwhile = min(spark.sparkContext.defaultParallelism, math.ceil(rows / _MIN_ROWS_PER_TASK))
     return max(worthwhile, math.ceil(rows / _MAX_ROWS_PER_TASK))

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txrisk.functions.values import sigmoid
+from txrisk.functions.values import computed_once, sigmoid
 from txrisk.models.scaler import SCALED
 from txrisk.schemas import FEATURES
 
@@ -20,5 +20,6 @@ class LinearModel:
 
     def with_probability(self, scaled: DataFrame, name: str) -> DataFrame:
         """Add the probability of fraud to standardised rows."""
-        terms = (F.col(SCALED[feature]) * self.coefficients[feature] for feature in FEATURES)
-        return scaled.withColumn(name, sigmoid(sum(terms, F.lit(self.intercept))))
+        terms = [f"{SCALED[feature]} * {self.coefficients[feature]}D" for feature in FEATURES]
+        log_odds = F.expr(" + ".join([f"{self.intercept}D", *terms]))
+        return scaled.withColumn(name, computed_once(sigmoid(log_odds)))

@@ -7,7 +7,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txrisk.functions.values import finite, or_zero
 from txrisk.schemas import FEATURES
 
 # What the request service divides by when a feature never varied in training.
@@ -19,7 +18,7 @@ SCALED = {name: f"scaled_{name}" for name in FEATURES}
 
 def filled(feature: str) -> Column:
     """A feature as the models see it: a double, with 0 for a null or non-finite value."""
-    return or_zero(finite(feature))
+    return F.expr(_filled_sql(feature))
 
 
 def filled_values(records: DataFrame, *keep: str) -> DataFrame:
@@ -76,8 +75,14 @@ class Scaler:
         A feature whose deviation is 0 is divided by ``epsilon``; without one it scales to 0.
         """
 
-        def scaled(name: str) -> Column:
-            divisor = self.std[name] or epsilon
-            return (filled(name) - self.mean[name]) / divisor if divisor else F.lit(0.0)
+        def scaled(name: str) -> str:
+            centred = f"{_filled_sql(name)} - double('{self.mean[name]}')"
+            divisor = f"double('{self.std[name] or epsilon}')"
+            return f"coalesce(try_divide({centred}, {divisor}), 0D) AS {SCALED[name]}"
 
-        return rows.withColumns({SCALED[name]: scaled(name) for name in FEATURES})
+        # A generator, like ``computed_once``, so that the models' code is compiled apart from this.
+        return rows.selectExpr("*", f"inline(array(struct({', '.join(map(scaled, FEATURES))})))")
+
+
+def _filled_sql(feature: str) -> str:
+    return f"IF(abs(double({feature})) < double('inf'), double({feature}), 0D)"

@@ -46,7 +46,7 @@ def slice_busy_groups(
     rows: DataFrame, groups: Sequence[str], order: Sequence, busy_rows: int = BUSY_ROWS
 ) -> DataFrame:
     """Cut only the groups that are too large for one task into slices."""
-    (busy,) = find_busy_keys(rows, {tuple(groups): busy_rows})
+    (busy,) = find_busy_keys({tuple(groups): busy_rows}, rows)
     whole = rows.where(~busy.condition).withColumn(SLICE, F.lit(None).cast("int"))
     if not busy:
         return whole

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,17 +37,18 @@ class BusyKeys:
         return F.expr(f"xxhash64({key}) IN ({', '.join(f'{value}L' for value in self.hashes)})")
 
 
-def find_busy_keys(rows: DataFrame, busy_rows: Mapping[tuple[str, ...], int]) -> list[BusyKeys]:
-    """For each tuple of key columns, the values that have about the given row count or more.
+def find_busy_keys(busy_rows: Mapping[tuple[str, ...], int], *tables: DataFrame) -> list[BusyKeys]:
+    """For each tuple of key columns, the values with about that many rows or more in the tables.
 
-    All keys share one scan, and only a sample of it is shuffled.
+    All keys share one scan of each table, and only a sample of it is shuffled.
     """
     fraction = min(1.0, _SAMPLE_HITS / min(busy_rows.values()))
-    hashes = F.array(*(F.xxhash64(*columns) for columns in busy_rows))
+    hashes = F.posexplode(F.array(*(F.xxhash64(*columns) for columns in busy_rows)))
+    samples = (table.sample(fraction, seed=0).select(hashes) for table in tables)
     hits_needed = F.lit([size * fraction for size in busy_rows.values()])[F.col("key_no")]
     found = (
-        rows.sample(fraction, seed=0)
-        .select(F.posexplode(hashes).alias("key_no", "hash"))
+        reduce(DataFrame.union, samples)
+        .toDF("key_no", "hash")
         .groupBy("key_no", "hash")
         .count()
         .where(F.col("count") >= hits_needed)

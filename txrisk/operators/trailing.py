@@ -63,7 +63,7 @@ def with_trailing(
     by_key = defaultdict(list)
     for window in windows:
         by_key[window.key].append(window)
-    busy_keys = _find_busy(_stacked(rows, context, [*by_key, TIME]), by_key, busy_rows)
+    busy_keys = _find_busy([rows] if context is None else [rows, context], by_key, busy_rows)
 
     result = rows
     for (key, group), busy in zip(by_key.items(), busy_keys):
@@ -147,18 +147,18 @@ def _stacked(rows: DataFrame, context: DataFrame | None, columns: Sequence[str])
 
 
 def _find_busy(
-    events: DataFrame, by_key: dict[str, list[Trailing]], busy_rows: int | None
+    tables: list[DataFrame], by_key: dict[str, list[Trailing]], busy_rows: int | None
 ) -> list[BusyKeys]:
     """For each key, the window partitions that would be too large for ``_in_place``."""
     limits = {}
     for key, group in by_key.items():
         if _only_counts(group):
-            block = f"_block_of_{key}"
-            events = events.withColumn(block, period_no(TIME, _count_block_seconds(group)))
-            limits[key, block] = busy_rows or BUSY_ROWS_FOR_COUNTS
+            block = period_no(TIME, _count_block_seconds(group))
+            tables = [table.withColumn(f"_block_of_{key}", block) for table in tables]
+            limits[key, f"_block_of_{key}"] = busy_rows or BUSY_ROWS_FOR_COUNTS
         else:
             limits[(key,)] = busy_rows or BUSY_ROWS_FOR_VALUES
-    return find_busy_keys(events, limits)
+    return find_busy_keys(limits, *tables)
 
 
 def _in_place(rows: DataFrame, context: DataFrame | None, windows: Sequence[Trailing]) -> DataFrame:

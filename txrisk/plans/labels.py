@@ -7,6 +7,7 @@ from txrisk.functions.times import since_epoch
 from txrisk.functions.values import flag, or_zero
 from txrisk.operators.payments import clean_payments, winning_verdicts
 from txrisk.operators.profiles import merchant_totals, profile_columns
+from txrisk.operators.skew import lookup
 from txrisk.plans.features import new_payments
 from txrisk.sources.deliveries import in_deliveries
 from txrisk.sources.folders import new_work_folder
@@ -43,7 +44,8 @@ class LabelledHistory:
         verdicts = winning_verdicts(updates).select("transaction_id", verdict.alias("offered"))
         named = updates.select("transaction_id").distinct()
         with cached(stored.join(named, "transaction_id", "left_semi")) as targets:
-            self.unmatched.append(updates.join(targets, "transaction_id", "left_anti"), batch_no)
+            unmatched = lookup(updates, targets, ["transaction_id"], "left_anti")
+            self.unmatched.append(unmatched, batch_no)
             outdated = targets.join(verdicts, "transaction_id").where(
                 F.col("update_id").isNull() | (F.col("offered") > verdict)
             )

@@ -1,13 +1,15 @@
 """Preparing training data, fitting the fraud models and saving what scoring needs."""
 
+from pyspark.ml.classification import GBTClassificationModel, LogisticRegressionModel
+from pyspark.ml.feature import StandardScalerModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txrisk.functions.draws import portable_draw
 from txrisk.functions.values import is_labelled
-from txrisk.models import fitting
+from txrisk.models import fitting, mllib
 from txrisk.models.fitting import Preparation, fit_release, is_training
-from txrisk.models.releases import LINEAR, Registry, Release
+from txrisk.models.releases import LINEAR, TREES, Registry, Release
 from txrisk.models.scaler import SCALED, Scaler
 from txrisk.operators.curves import curve_areas
 from txrisk.operators.features import with_features
@@ -98,6 +100,19 @@ def run_scaler_export(spark: SparkSession, input_path: str, output_path: str) ->
     return small_table(spark, rows, schema)
 
 
+def run_model_import(
+    spark: SparkSession, scaler_path: str, linear_path: str, trees_path: str, model_path: str
+) -> DataFrame:
+    """Turn a scaler, a logistic regression and boosted trees saved by MLlib into a release."""
+    models = {
+        LINEAR: mllib.convert_linear(LogisticRegressionModel.load(linear_path)),
+        TREES: mllib.convert_trees(spark, GBTClassificationModel.load(trees_path)),
+    }
+    release = Release(mllib.convert_scaler(StandardScalerModel.load(scaler_path)), models)
+    Registry(spark, model_path).replace_with(release)
+    return spark.read.parquet(model_path)
+
+
 def held_out_quality(release: Release, records: DataFrame) -> dict[str, dict]:
     """For each model of a release, the ``HELD_OUT_SCHEMA`` figures on the labelled records."""
     scored = release.score_by_kind(records.where(is_labelled()), "is_fraud")

@@ -2,15 +2,38 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_temporary_root: ContextVar[str | None] = ContextVar("temporary_root", default=None)
+
 
 def new_work_folder(spark: SparkSession, purpose: str) -> str:
     """A path that no run has used yet, under the shared folder of ``spark.checkpoint.dir``."""
-    return f"{_shared_folder(spark).rstrip('/')}/txrisk/{purpose}-{uuid.uuid4().hex}"
+    root = _temporary_root.get() or f"{_shared_folder(spark).rstrip('/')}/txrisk"
+    return f"{root}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def temporary_work(spark: SparkSession) -> Iterator[None]:
+    """Gather the work folders of a ``with`` block in one new folder, and remove that at the end.
+
+    DataFrames built in the block may read from there, so they must be used up inside it.
+    """
+    root = new_work_folder(spark, "temporary")
+    make_folder(spark, root)
+    token = _temporary_root.set(root)
+    try:
+        yield
+    finally:
+        _temporary_root.reset(token)
+        file_system, location = _locate(spark, root)
+        file_system.delete(location, True)
 
 
 def exists(spark: SparkSession, path: str) -> bool:

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from txrisk.schemas import TABLES
-from txrisk.sources.folders import make_folder, new_work_folder
+from txrisk.sources.folders import make_folder, new_work_folder, temporary_work
 from txrisk.sources.incremental import NoBatchError
-from txrisk.sources.tables import overwrite_table, small_table
+from txrisk.sources.tables import small_table
 
 END_OF_TIME = datetime(9999, 1, 1)
 
@@ -51,7 +51,6 @@ class StreamJob(ABC):
         self.spark = spark
         self.inbox_dir = inbox_dir
         self.output_dir = output_dir
-        self._staging = new_work_folder(spark, "micro-batch")
 
     @abstractmethod
     def transform(self, *streams: DataFrame) -> DataFrame:
@@ -113,10 +112,16 @@ class StreamJob(ABC):
         return self.spark.readStream.schema(TABLES[feed.table]).parquet(self.inbox(feed))
 
     def _on_batch(self, batch: DataFrame, batch_no: int) -> None:
-        if self.is_stateful:
-            # Stored first, so that the state is updated exactly once per batch. Reading it back in
-            # the caller's session also restores adaptive execution, which such a query turns off.
-            overwrite_table(batch, self._staging)
-            batch = self.spark.read.schema(batch.schema.toDDL()).parquet(self._staging)
-        if not batch.isEmpty():
-            self.write_batch(batch, batch_no)
+        with temporary_work(self.spark):
+            rows = self._staged(batch) if self.is_stateful else batch
+            if not rows.isEmpty():
+                self.write_batch(rows, batch_no)
+
+    def _staged(self, batch: DataFrame) -> DataFrame:
+        """Store a batch, so that the state is updated exactly once however often it is read.
+
+        It is read back in the job's own session, as a stateful query has no adaptive execution.
+        """
+        folder = new_work_folder(self.spark, "micro-batch")
+        batch.write.parquet(folder)
+        return self.spark.read.schema(batch.schema.toDDL()).parquet(folder)
