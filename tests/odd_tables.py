@@ -16,7 +16,8 @@ from txrisk.schemas import FEATURES, RISK_FLAGS
 from txrisk.sources.csv_files import DROP_COLUMNS
 from txrisk.sources.tables import table_path
 
-LONG, INT, DOUBLE, TEXT, TIME = pa.int64(), pa.int32(), pa.float64(), pa.string(), pa.timestamp("us")
+LONG, INT, DOUBLE, TEXT = pa.int64(), pa.int32(), pa.float64(), pa.string()
+TIME = pa.timestamp("us")
 
 _PAYMENT = {
     "transaction_id": LONG,

@@ -5,7 +5,6 @@ from collections import Counter
 from datetime import date, datetime
 
 import pytest
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tests.odd_tables import ODD_TIMES

@@ -39,11 +39,11 @@ def test_an_unknown_layout_can_be_inspected(spark, tmp_path):
 
 
 def test_any_text_and_amount_survives_the_csv_export(spark, tmp_path):
-    texts = ['"', '""', " ", "\t", "\n", "\r", "a\rb", "\r\n", '\\"', "#", "a\0b", "﻿", "null"]
+    texts = ['"', '""', " ", "\t", "\n", "\r", "a\rb", "\r\n", '\\"', "#", "a\0b", "\ufeff", "null"]
     texts += [HEADER, f"\n{HEADER}\n", ' "a" ', "😀," * 30_000]
     amounts = (0.1 + 0.2, 5e-324, -1.7976931348623157e308)
     payments = [
-        {"transaction_id": no, "amount": amounts[no % 3], "country": text, "device_type": text[::-1]}
+        {"transaction_id": no, "amount": amounts[no % 3], "country": text, "device_type": text * 2}
         for no, text in enumerate(texts)
     ]
     data_dir = odd_tables.write_tables(tmp_path, payments=payments)

@@ -6,26 +6,62 @@ import pytest
 
 from tests.comparison import assert_same_rows, duckdb_over
 from txrisk import definitions
+from txrisk.operators.features import WINDOW_COLUMNS
 from txrisk.plans import labels, maintenance, scoring
-from txrisk.sources.tables import read_table, table_path
+from txrisk.plans.backfill import run_backfill
+from txrisk.sources.tables import read_table, table_path, table_paths
 
 
 def defined(data_dir, name):
     return duckdb_over(data_dir).sql(definitions.sql(name))
 
 
-@pytest.mark.parametrize(
-    ("job", "definition"),
-    [
-        (labels.run_profile_refresh, "refresh_merchant_profile"),
-        (maintenance.run_window_repair, "repair_windows_after_late_rows"),
-        (maintenance.run_snapshot_refresh, "user_feature_snapshot"),
-        (scoring.run_payment_scoring, "score_incoming_payments"),
-    ],
-)
-def test_a_rerun_changes_nothing(spark, tiny_dir, tmp_path, job, definition):
-    job(spark, tiny_dir, str(tmp_path))
-    assert_same_rows(job(spark, tiny_dir, str(tmp_path)), defined(tiny_dir, definition))
+@pytest.fixture
+def history(spark, odd_dir):
+    return read_table(spark, odd_dir, "payments")
+
+
+@pytest.fixture
+def feed_batches(spark, odd_dir):
+    """Part of the feed, then all of it, and then that batch once more."""
+    feed = read_table(spark, odd_dir, "incoming_payments")
+    return [(feed.where("transaction_id % 2 = 0"), 1), (feed, 2), (feed, 2)]
+
+
+def test_a_profile_refreshed_in_batches_equals_a_rebuild(
+    spark, odd_dir, history, feed_batches, tmp_path
+):
+    updates = read_table(spark, odd_dir, "label_updates")
+    table = maintenance.MerchantProfileTable(history, str(tmp_path))
+    for incoming, batch_no in feed_batches:
+        table.refresh(incoming, updates.where(f"update_id % 2 = {batch_no - 1}"), batch_no)
+    assert_same_rows(table.profile(), defined(odd_dir, "refresh_merchant_profile"))
+
+
+def test_windows_repaired_in_batches_equal_a_rebuild(odd_dir, history, feed_batches, tmp_path):
+    windows = maintenance.WindowTable(history, str(tmp_path))
+    for incoming, batch_no in feed_batches:
+        windows.repair(incoming, batch_no)
+    columns = ["transaction_id", *WINDOW_COLUMNS]
+    rebuilt = duckdb_over(odd_dir).sql(
+        f"WITH subjects AS ({definitions.sql('all_payments')}) "
+        f"SELECT {', '.join(columns)} FROM ({definitions.sql('trailing_windows')}) WHERE NOT is_new"
+    )
+    assert_same_rows(windows.table.read().select(columns), rebuilt)
+
+
+def test_a_snapshot_refreshed_in_batches_equals_a_rebuild(odd_dir, history, feed_batches, tmp_path):
+    snapshot = maintenance.UserSnapshotTable(history, str(tmp_path))
+    for incoming, batch_no in feed_batches:
+        snapshot.refresh(incoming, batch_no)
+    assert_same_rows(snapshot.table.read(), defined(odd_dir, "user_feature_snapshot"))
+
+
+def test_scoring_the_feed_again_adds_no_decisions(spark, tiny_dir, tmp_path):
+    inputs = table_paths(tiny_dir, "payments", "incoming_payments", "saved_models")
+    scoring.run_payment_scoring(spark, *inputs, str(tmp_path))
+    decisions = scoring.run_payment_scoring(spark, *inputs, str(tmp_path))
+    assert_same_rows(decisions, defined(tiny_dir, "score_incoming_payments"))
 
 
 def test_verdicts_may_be_merged_backwards_and_twice(spark, odd_dir, tmp_path):
@@ -36,11 +72,12 @@ def test_verdicts_may_be_merged_backwards_and_twice(spark, odd_dir, tmp_path):
     history.create(payments)
     for batch_no, part in ((1, is_late), (2, ~is_late), (2, ~is_late)):
         history.merge(updates.where(part), batch_no)
-    unmatched = updates.join(payments, "transaction_id", "left_anti")
+    unmatched = updates.join(payments, "transaction_id", "left_anti").select(*updates.columns)
     assert_same_rows(history.unmatched.read(), unmatched)
 
-    history.merge(updates, 3)
-    merged, expected = history.table.read(), defined(odd_dir, "merge_label_updates")
+    inputs = table_paths(odd_dir, "payments", "label_updates")
+    merged = labels.run_label_merge(spark, *inputs, str(tmp_path), batch_no=3)
+    expected = defined(odd_dir, "merge_label_updates")
     assert_same_rows(merged.select(*expected.columns), expected)
     untouched = payments.drop("is_fraud")
     assert merged.select(*untouched.columns).exceptAll(untouched).isEmpty()
@@ -49,7 +86,7 @@ def test_verdicts_may_be_merged_backwards_and_twice(spark, odd_dir, tmp_path):
 def test_a_backfill_resumes_and_reruns_single_dates(spark, odd_dir, tmp_path):
     def backfill(*dates, **options):
         history = table_path(odd_dir, "payments")
-        summary = maintenance.run_backfill(spark, history, str(tmp_path), *dates, **options)
+        summary = run_backfill(spark, history, str(tmp_path), *dates, **options)
         return summary.toArrow(), set(tmp_path.glob("*/*.parquet"))
 
     first_range, first_files = backfill(date(2025, 3, 2), date(2025, 3, 4))

@@ -28,7 +28,9 @@ def spark(spark):
 
 def test_running_aggregates_match_brute_force(spark):
     rng = random.Random(5)
-    rows = [(rng.choice(("hot", "hot", None, str(no % 40))), no, rng.randrange(9)) for no in range(400)]
+    rows = [
+        (rng.choice(("hot", "hot", None, str(no % 40))), no, rng.randrange(9)) for no in range(400)
+    ]
     table = spark.createDataFrame(rows, "name string, no long, value long")
     sliced = slice_busy_groups(table, ["name"], ["no"], busy_rows=20)
     assert sliced.where("name = 'hot'").select(SLICE).distinct().count() > 1
@@ -97,5 +99,6 @@ def test_areas_match_mllib_without_binning(spark):
     evaluator = BinaryClassificationEvaluator(
         rawPredictionCol="probability", labelCol="is_fraud", numBins=0
     )
-    expected = [evaluator.setMetricName(m).evaluate(scored) for m in ("areaUnderROC", "areaUnderPR")]
+    metrics = ("areaUnderROC", "areaUnderPR")
+    expected = [evaluator.setMetricName(metric).evaluate(scored) for metric in metrics]
     assert_same_rows(curve_areas(scored, []).select("roc_auc", "pr_auc"), [expected])

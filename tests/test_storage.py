@@ -4,9 +4,9 @@ import pytest
 
 from tests.comparison import assert_same_rows
 from txrisk.concurrency import map_concurrently
+from txrisk.incremental import BatchLog, NoBatchError, UpsertTable
+from txrisk.operators.deliveries import in_deliveries
 from txrisk.sources import folders
-from txrisk.sources.deliveries import in_deliveries
-from txrisk.sources.incremental import BatchLog, NoBatchError, UpsertTable
 from txrisk.sources.tables import ensure_stage, materialize, small_table
 
 

@@ -37,6 +37,12 @@ def live_payments(spark, *timings):
     return small_table(spark, rows, INCOMING_PAYMENTS)
 
 
+def rows_in_state_after_catching_up(job):
+    query = job.start(availableNow=True)
+    query.awaitTermination()
+    return [operator["numRowsTotal"] for operator in query.lastProgress["stateOperators"]]
+
+
 def crash_after_writing(job, monkeypatch):
     """Let the next batch reach the job's tables, but not the checkpoint."""
     write_batch = job.write_batch
@@ -121,9 +127,7 @@ def test_settled_payments_leave_the_state(spark):
     job = new_job(spark, users.UserVelocity)
     hourly = [(hour, hour * 3600, hour * 3600) for hour in range(24 * 20)]
     job.deliver(LIVE_PAYMENTS, live_payments(spark, *hourly))
-    query = job.start(availableNow=True)
-    query.awaitTermination()
-    held = query.lastProgress["stateOperators"][0]["numRowsTotal"]
+    (held,) = rows_in_state_after_catching_up(job)
     assert held == 49
     assert job.result().count() == len(hourly) - held
 
@@ -142,10 +146,11 @@ def test_verdicts_may_run_ahead_of_their_payments(spark):
     job.deliver(VERDICTS, small_table(spark, updates, LABEL_UPDATES))
     job.catch_up()
     job.deliver(LIVE_PAYMENTS, live_payments(spark, (1, 0, 0), (2, 0, 0)))
-    job.heartbeat()
-    job.catch_up()
+    job.heartbeat(START + timedelta(days=90))
+    held = rows_in_state_after_catching_up(job)
     pairs = job.result().select("transaction_id", "update_id")
     assert_same_rows(pairs, [(1, 0), (1, 7), (2, None)])
+    assert held == [1, 1, 1], "each operator should hold nothing but a heartbeat"
 
 
 @pytest.mark.job("stream_model_hot_swap", "odd_dir")

@@ -7,7 +7,7 @@ import pytest
 
 from tests.comparison import assert_same_rows
 from txrisk.operators.labelling import fraud_rules, with_rule_label
-from txrisk.sources.synthetic import uniform_payments
+from txrisk.operators.synthetic import uniform_payments
 from txrisk.sources.tables import read_table, table_path
 
 RULE_CHANCES = (0.6, 0.5, 1.0, 0.2)

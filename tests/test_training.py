@@ -241,5 +241,6 @@ def test_exactly_one_half_is_not_fraud(spark):
 
 def test_training_on_one_class_fails_clearly(spark, tmp_path):
     honest = [{"record_id": no, "is_fraud": 0} for no in range(20)]
+    data_dir = odd_tables.write_tables(tmp_path, feature_records=honest)
     with pytest.raises(fitting.MissingClassError, match="0 of"):
-        training.train_fraud_models(spark, odd_tables.write_tables(tmp_path, feature_records=honest))
+        training.train_fraud_models(spark, data_dir)

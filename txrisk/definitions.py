@@ -1,7 +1,7 @@
 """Plain DuckDB SQL that states what the jobs return, for checking them on small data.
 
-The files lie in the ``sql`` folders beside the jobs and read the standard tables by name. In a file,
-``${name}`` stands for the query of the file ``name.sql``, as a subquery.
+The files lie in the ``sql`` folders beside the jobs and read the standard tables by name. In a
+file, ``${name}`` stands for the query of the file ``name.sql``, as a subquery.
 """
 
 import re

@@ -1,8 +1,7 @@
 """Parquet tables that grow in numbered batches and can be updated again after a stop.
 
-Each batch has a folder of its own and counts only once it is marked finished. Writing a finished
-batch again does nothing, which is what makes a replayed micro-batch or merge harmless. A table has
-one writer at a time.
+A batch counts only once it is marked finished. Writing a finished batch again does nothing, which
+is what makes a replayed micro-batch or merge harmless. A table has one writer at a time.
 """
 
 from collections.abc import Iterator, Sequence
@@ -10,25 +9,32 @@ from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from txrisk.operators.deliveries import first_deliveries
 from txrisk.operators.skew import lookup
-from txrisk.sources.folders import list_names
-from txrisk.sources.tables import is_finished, stage_schema, write_stage
+from txrisk.sources.folders import exists, partition_values
+from txrisk.sources.tables import (
+    is_finished,
+    mark_finished,
+    overwrite_partitions,
+    overwrite_table,
+    stage_schema,
+)
 
 _BATCH = "batch_no"
 
 
 class NoBatchError(LookupError):
-    """Raised on reading a table before its first batch is finished."""
+    """Raised, with the path, on reading a table before its first batch is finished."""
 
 
 class BatchLog:
-    """An append-only table, optionally partitioned by a date column that is never null."""
+    """An append-only table with one folder per batch."""
 
-    def __init__(self, spark: SparkSession, path: str, date_column: str | None = None):
+    def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        self.date_column = date_column
 
     def has(self, batch_no: int) -> bool:
         """Whether the batch is finished."""
@@ -36,39 +42,79 @@ class BatchLog:
 
     def newest_first(self, before: int | None = None) -> Iterator[int]:
         """The numbers of the finished batches, or of those below ``before``."""
-        prefix = f"{_BATCH}="
-        names = [name for name in list_names(self.spark, self.path) if name.startswith(prefix)]
-        numbers = sorted((int(name.removeprefix(prefix)) for name in names), reverse=True)
+        numbers = sorted(map(int, partition_values(self.spark, self.path, _BATCH)), reverse=True)
         return (no for no in numbers if (before is None or no < before) and self.has(no))
 
     def append(self, rows: DataFrame, batch_no: int) -> None:
         """Add the rows as the given batch, unless that batch is finished already."""
         if not self.has(batch_no):
-            partition_by = [self.date_column] if self.date_column else []
-            write_stage(rows, self._folder(batch_no), partition_by)
+            overwrite_table(rows, self._folder(batch_no))
+            self.mark_finished(batch_no, rows.schema)
+
+    def mark_finished(self, batch_no: int, schema: StructType) -> None:
+        """Record that a batch has been written in full."""
+        mark_finished(self.spark, self._folder(batch_no), schema)
+
+    def schema(self, batch_no: int) -> StructType:
+        """The columns of a finished batch."""
+        return stage_schema(self.spark, self._folder(batch_no))
 
     def read(self, batches: Sequence[int] | None = None, numbered: bool = False) -> DataFrame:
         """The rows of the given batches or of all; ``numbered`` adds their ``batch_no``."""
         batches = list(self.newest_first()) if batches is None else batches
         if not batches:
-            raise NoBatchError(f"no finished batch in {self.path}")
-        schema = stage_schema(self.spark, self._folder(max(batches)))
+            raise NoBatchError(self.path)
+        schema = self.schema(max(batches))
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         rows = reader.parquet(*map(self._folder, batches))
         return rows.select(*schema.names, *([_BATCH] if numbered else []))
 
-    def earlier_on_same_dates(self, rows: DataFrame, batch_no: int) -> DataFrame:
-        """What was stored before a batch on the dates of ``rows``; no other partition is read."""
-        earlier = list(self.newest_first(before=batch_no))
-        if not earlier:
-            return rows.where(F.lit(False))
-        dates = [day for (day,) in rows.select(self.date_column).distinct().collect()]
-        return self.read(earlier).where(F.col(self.date_column).isin(dates))
-
     def _folder(self, batch_no: int) -> str:
         return f"{self.path}/{_BATCH}={batch_no}"
 
 
+class DatedLog:
+    """An append-only table partitioned by a date that is never null, and within it by batch."""
+
+    def __init__(self, spark: SparkSession, path: str, date_column: str):
+        self.spark = spark
+        self.path = path
+        self.date_column = date_column
+        self._marks = BatchLog(spark, f"{path}/_batches")
+
+    def append(self, rows: DataFrame, batch_no: int) -> None:
+        """Add the rows as the given batch, unless that batch is finished already."""
+        if not self._marks.has(batch_no):
+            numbered = rows.withColumn(_BATCH, F.lit(batch_no))
+            overwrite_partitions(numbered, self.path, [self.date_column, _BATCH])
+            self._marks.mark_finished(batch_no, rows.schema)
+
+    def read(self, on_dates_of: DataFrame | None = None) -> DataFrame:
+        """The finished rows with their ``batch_no``, or only those on the dates of other rows.
+
+        The folders of other dates are not even listed, however long the table has been growing.
+        """
+        last = next(self._marks.newest_first(), None)
+        if last is None:
+            raise NoBatchError(self.path)
+        folders = [self.path]
+        if on_dates_of is not None:
+            dates = on_dates_of.select(F.col(self.date_column).cast("string")).distinct().collect()
+            wanted = (f"{self.path}/{self.date_column}={day}" for (day,) in dates)
+            folders = [folder for folder in wanted if exists(self.spark, folder)]
+        schema = self._marks.schema(last).add(_BATCH, "long")
+        rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
+        return rows.where(F.col(_BATCH) <= last).select(*schema.names)
+
+    def unseen(self, rows: DataFrame, key: str, batch_no: int) -> DataFrame:
+        """Once each, the rows whose key no earlier batch has stored under the same date."""
+        try:
+            stored = self.read(on_dates_of=rows).where(F.col(_BATCH) < batch_no)
+        except NoBatchError:
+            return rows.dropDuplicates([key])
+        return first_deliveries(rows, stored, key)
+
+
 class UpsertTable:
     """A table with one row per key, kept as a full snapshot plus the rows changed since.
 
@@ -84,6 +130,10 @@ class UpsertTable:
         self._snapshots = BatchLog(spark, f"{path}/snapshots")
         self._changes = BatchLog(spark, f"{path}/changes")
 
+    def has(self, batch_no: int) -> bool:
+        """Whether the batch has been applied."""
+        return self._changes.has(batch_no) or self._snapshots.has(batch_no)
+
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it stands, or as it stood when batch ``before`` began."""
         snapshot, later = self._layers(before)
@@ -104,7 +154,7 @@ class UpsertTable:
 
     def upsert(self, rows: DataFrame, batch_no: int) -> None:
         """Insert or replace rows by key. Batch numbers must rise; a repeated one does nothing."""
-        if self._changes.has(batch_no) or self._snapshots.has(batch_no):
+        if self.has(batch_no):
             return
         snapshot, later = self._layers(None)
         if not snapshot:
@@ -117,15 +167,15 @@ class UpsertTable:
             self._snapshots.append(self.read(), batch_no)
 
     def accumulate(self, increments: DataFrame, batch_no: int) -> None:
-        """Add increments, one row per key, to the stored values of all other columns."""
+        """Add increments to the stored values of every column that is not a key."""
         snapshot, _ = self._layers(batch_no)
+        rows = increments
         if snapshot:
-            stored = self.read(before=batch_no)
-            touched = lookup(stored, increments.select(self.keys), self.keys, "left_semi")
-            sums = [F.sum(name).alias(name) for name in stored.columns if name not in self.keys]
-            both = touched.unionByName(increments, allowMissingColumns=True)
-            increments = both.groupBy(*self.keys).agg(*sums)
-        self.upsert(increments, batch_no)
+            keys = increments.select(self.keys)
+            touched = lookup(self.read(before=batch_no), keys, self.keys, "left_semi")
+            rows = touched.unionByName(increments, allowMissingColumns=True)
+        sums = [F.sum(name).alias(name) for name in rows.columns if name not in self.keys]
+        self.upsert(rows.groupBy(*self.keys).agg(*sums), batch_no)
 
     def _layers(self, before: int | None) -> tuple[list[int], list[int]]:
         """The batch of the latest snapshot, if there is one, and the batches of changes since."""

@@ -57,7 +57,7 @@ class DecileBaseline:
         return baseline
 
     def drift(self, live: DataFrame, period: str) -> DataFrame:
-        """Per value of the column ``period`` and feature, how far live rows are from the baseline."""
+        """Per value of the column ``period`` and feature, how far the live rows have moved."""
         feature_no = F.col("feature_no")
         edges = literal(self.edges, "array<array<double>>")[feature_no]
         shares = literal(self.shares, "array<array<double>>")[feature_no]

@@ -57,7 +57,8 @@ class RarityModel:
     @classmethod
     def fit(cls, signals: DataFrame) -> "RarityModel":
         """Count the rows of ``with_signals`` in one pass."""
-        counts = signals.unpivot([], list(SIGNALS), "signal", "bin").groupBy("signal", "bin").count()
+        bins = signals.unpivot([], list(SIGNALS), "signal", "bin")
+        counts = bins.groupBy("signal", "bin").count()
         histograms = defaultdict(dict)
         for signal, bin_name, count in counts.collect():
             histograms[signal][bin_name] = count

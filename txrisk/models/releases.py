@@ -21,7 +21,6 @@ from txrisk.sources.tables import small_table, table_path
 
 LINEAR = "lr"
 TREES = "gbt"
-MODEL_KINDS = (LINEAR, TREES)
 
 DECISION_THRESHOLD = 0.5
 

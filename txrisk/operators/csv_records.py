@@ -1,4 +1,4 @@
-"""Turning the lines of CSV drops into typed payments. Lines are independent, so nothing shuffles."""
+"""Turning the lines of CSV drops into typed payments. Each line is judged on its own."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

@@ -1,4 +1,4 @@
-"""Cutting a stored log into the consecutive deliveries in which it is reprocessed."""
+"""Logs that arrive in deliveries: telling new rows from repeats, and cutting a stored log up."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -6,6 +6,17 @@ from pyspark.sql import functions as F
 _SIZE_TOLERANCE = 0.01
 
 
+def first_deliveries(delivered: DataFrame, known: DataFrame, key: str) -> DataFrame:
+    """One row for each key that was delivered and is not among the ``known`` rows.
+
+    The known side is usually far the larger. Narrowing it to the delivered keys first lets Spark
+    scan it without a shuffle whenever the delivery is small enough to broadcast.
+    """
+    distinct = delivered.dropDuplicates([key])
+    repeats = known.select(key).join(distinct.select(key), key, "left_semi")
+    return distinct.join(repeats, key, "left_anti").select(*delivered.columns)
+
+
 def in_deliveries(log: DataFrame, position: Column, count: int) -> list[DataFrame]:
     """All rows of a log in ``count`` parts of similar size, ordered by a never-null number.
 

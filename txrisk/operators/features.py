@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from txrisk.functions.times import DAY, HOUR
 from txrisk.functions.values import flag
-from txrisk.operators.payments import clean_payments
+from txrisk.operators.payments import clean_payments, new_payments
 from txrisk.operators.profiles import merchant_profile, with_merchant_profile
 from txrisk.operators.trailing import Trailing, with_trailing
 
@@ -53,6 +53,12 @@ def feature_table(
     return with_features(cleaned, merchant_profile(cleaned), limits=limits)
 
 
+def incoming_features(incoming: DataFrame, history: DataFrame) -> DataFrame:
+    """The features of new raw payments. The raw history supplies window context and profiles."""
+    past = clean_payments(history)
+    return with_features(new_payments(incoming, history), merchant_profile(past), past)
+
+
 def with_features(
     payments: DataFrame,
     profile: DataFrame,

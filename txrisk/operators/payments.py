@@ -6,6 +6,11 @@ from pyspark.sql.types import StringType
 
 from txrisk.functions.times import epoch_seconds, wall_clock
 from txrisk.functions.values import computed_once, finite, is_labelled
+from txrisk.operators.deliveries import first_deliveries
+from txrisk.sources.tables import materialize
+
+# Of two verdicts on a payment, the one that is greater in these columns wins.
+VERDICT_COLUMNS = ("reported_at", "update_id", "is_fraud")
 
 
 def clean_payments(payments: DataFrame, time_column: str = "tx_timestamp") -> DataFrame:
@@ -14,12 +19,17 @@ def clean_payments(payments: DataFrame, time_column: str = "tx_timestamp") -> Da
     return payments.withColumns({"amount": finite("amount"), "event_time": event_time})
 
 
-def timed_payments(payments: DataFrame, *required: str) -> DataFrame:
+def timed(cleaned: DataFrame, *required: str) -> DataFrame:
     """The cleaned payments that have an event time and a value in each required column."""
-    cleaned = clean_payments(payments).withColumn("event_time", computed_once(F.col("event_time")))
+    kept = cleaned.withColumn("event_time", computed_once(F.col("event_time")))
     for name in ("event_time", *required):
-        cleaned = cleaned.where(F.col(name).isNotNull())
-    return cleaned
+        kept = kept.where(F.isnotnull(name))
+    return kept
+
+
+def timed_payments(payments: DataFrame, *required: str) -> DataFrame:
+    """Clean raw payments and keep the ``timed`` ones."""
+    return timed(clean_payments(payments), *required)
 
 
 def payments_between(payments: DataFrame, first_time: int, last_time: int) -> DataFrame:
@@ -33,15 +43,10 @@ def payments_between(payments: DataFrame, first_time: int, last_time: int) -> Da
     return timed_payments(payments).where(F.col("event_time").between(first_time, last_time))
 
 
-def first_deliveries(delivered: DataFrame, known: DataFrame, key: str) -> DataFrame:
-    """One row for each key that was delivered and is not among the ``known`` rows.
-
-    The known side is usually far the larger. Narrowing it to the delivered keys first lets Spark
-    scan it without a shuffle whenever the delivery is small enough to broadcast.
-    """
-    distinct = delivered.dropDuplicates([key])
-    repeats = known.select(key).join(distinct.select(key), key, "left_semi")
-    return distinct.join(repeats, key, "left_anti").select(*delivered.columns)
+def new_payments(incoming: DataFrame, history: DataFrame) -> DataFrame:
+    """The feed's payments that the history lacks, once each, cleaned and stored for reuse."""
+    unseen = first_deliveries(incoming, history, "transaction_id")
+    return materialize(clean_payments(unseen).drop("tx_timestamp"), "new-payments")
 
 
 def winning_verdicts(updates: DataFrame) -> DataFrame:
@@ -49,6 +54,6 @@ def winning_verdicts(updates: DataFrame) -> DataFrame:
     return (
         updates.where(is_labelled() & F.col("transaction_id").isNotNull())
         .groupBy("transaction_id")
-        .agg(F.max(F.struct("reported_at", "update_id", "is_fraud")).alias("latest"))
+        .agg(F.max(F.struct(*VERDICT_COLUMNS)).alias("latest"))
         .select("transaction_id", "latest.*")
     )

@@ -102,8 +102,9 @@ def trailing_by_second(
     )
     # One sweep per window length; a count joins the first one whose blocks are long enough.
     for width in sorted({window.seconds for window in values}):
-        sweep = [w for w in values if w.seconds == width] + [w for w in counts if w.seconds <= width]
-        counts = [window for window in counts if window not in sweep]
+        sweep = [window for window in values if window.seconds == width]
+        sweep += [window for window in counts if window.seconds <= width]
+        counts = [window for window in counts if window.seconds > width]
         seconds = _swept(seconds, sweep, width)
     if counts:
         seconds = _swept(seconds, counts, _count_block_seconds(counts))

@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 
 from txrisk.models.fitting import TREES_ONLY, ClassCounts, fit_release
 from txrisk.models.releases import Release
-from txrisk.operators.features import feature_table
-from txrisk.plans.features import incoming_features
+from txrisk.operators.features import feature_table, incoming_features
 from txrisk.sources.folders import new_work_folder
-from txrisk.sources.tables import ensure_stage, table_path
+from txrisk.sources.tables import ensure_stage, table_paths
 
 
 def run_all_stages(
@@ -28,12 +27,8 @@ def run_all_stages(
 
 def raw_payments_to_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decisions on the feed's new payments by trees that were trained on the history just now."""
-    return run_all_stages(
-        spark,
-        table_path(data_dir, "payments"),
-        table_path(data_dir, "incoming_payments"),
-        new_work_folder(spark, "all-stages"),
-    )
+    inputs = table_paths(data_dir, "payments", "incoming_payments")
+    return run_all_stages(spark, *inputs, new_work_folder(spark, "all-stages"))
 
 
 def _train(features: DataFrame) -> DataFrame:

@@ -56,8 +56,8 @@ def approx_curve_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     release = _newest(spark, data_dir)
     kinds = list(release.models)
     scored = release.score(_labelled_records(spark, data_dir), {kind: kind for kind in kinds})
-    groups = curves.coarse_score_counts(scored, kinds, "model_kind")
-    areas = curves.areas_from_counts(groups.withColumn("points", F.lit(1)), ["model_kind"], "points")
+    groups = curves.coarse_score_counts(scored, kinds, "model_kind").withColumn("points", F.lit(1))
+    areas = curves.areas_from_counts(groups, ["model_kind"], "points")
     models = small_table(spark, [{"model_kind": kind} for kind in kinds], "model_kind string")
     figures = _for_each(models, areas).withColumn("points", F.col("points").cast("int"))
     return figures.withColumnRenamed("points", "curve_points")
@@ -156,7 +156,7 @@ def feature_ablation_importance(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def boosting_round_losses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The loss and the errors after each added tree of every release, to choose how many to keep."""
+    """Loss and errors after each added tree of every release, to choose how many to keep."""
     releases = Registry.in_data_dir(spark, data_dir).releases()
     records = _labelled_records(spark, data_dir)
 

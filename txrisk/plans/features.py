@@ -6,8 +6,8 @@ from txrisk.functions.times import DAY, MINUTE, WEEK
 from txrisk.models.fitting import fold_no
 from txrisk.operators import profiles
 from txrisk.operators.csv_records import check_lines
-from txrisk.operators.features import feature_table, with_features
-from txrisk.operators.payments import clean_payments, first_deliveries, timed_payments
+from txrisk.operators.features import feature_table, incoming_features
+from txrisk.operators.payments import clean_payments, timed_payments
 from txrisk.operators.trailing import Trailing, with_trailing
 from txrisk.sources.csv_files import read_drop_lines
 from txrisk.sources.folders import new_work_folder
@@ -62,18 +62,6 @@ def run_profile_build(spark: SparkSession, input_path: str, output_path: str) ->
     return overwrite_table(profiles.merchant_profile(payments), output_path)
 
 
-def new_payments(incoming: DataFrame, history: DataFrame) -> DataFrame:
-    """The feed's payments that the history lacks, once each, cleaned and stored for reuse."""
-    unseen = first_deliveries(incoming, history, "transaction_id")
-    return materialize(clean_payments(unseen).drop("tx_timestamp"), "new-payments")
-
-
-def incoming_features(incoming: DataFrame, history: DataFrame) -> DataFrame:
-    """The features of new raw payments. The raw history supplies window context and profiles."""
-    past = clean_payments(history)
-    return with_features(new_payments(incoming, history), profiles.merchant_profile(past), past)
-
-
 def build_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history with its trailing velocity and spend, merchant profile, ratios and risk flags."""
     output_path = new_work_folder(spark, "features")

@@ -1,17 +1,14 @@
-"""Bringing late and corrected fraud verdicts into the stored tables."""
+"""Merging late and corrected fraud verdicts into the stored payment history."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txrisk.functions.times import since_epoch
-from txrisk.functions.values import flag, or_zero
-from txrisk.operators.payments import clean_payments, winning_verdicts
-from txrisk.operators.profiles import merchant_totals, profile_columns
+from txrisk.incremental import BatchLog, UpsertTable
+from txrisk.operators.deliveries import in_deliveries
+from txrisk.operators.payments import VERDICT_COLUMNS, winning_verdicts
 from txrisk.operators.skew import lookup
-from txrisk.plans.features import new_payments
-from txrisk.sources.deliveries import in_deliveries
 from txrisk.sources.folders import new_work_folder
-from txrisk.sources.incremental import BatchLog, UpsertTable
 from txrisk.sources.tables import cached, read_table
 
 MERGE_BATCHES = 2
@@ -29,7 +26,7 @@ class LabelledHistory:
         self.unmatched = BatchLog(spark, f"{path}/unmatched_updates")
 
     def create(self, payments: DataFrame) -> None:
-        """Store the history as batch 0."""
+        """Store the history as batch 0, unless that has been done."""
         provenance = {
             "previous_is_fraud": F.col("is_fraud"),
             "reported_at": F.lit(None).cast("timestamp_ntz"),
@@ -40,7 +37,7 @@ class LabelledHistory:
     def merge(self, updates: DataFrame, batch_no: int) -> None:
         """Apply a batch of updates; those for unknown payments go to the side table."""
         stored = self.table.read(before=batch_no)
-        verdict = F.struct("reported_at", "update_id", "is_fraud")
+        verdict = F.struct(*VERDICT_COLUMNS)
         verdicts = winning_verdicts(updates).select("transaction_id", verdict.alias("offered"))
         named = updates.select("transaction_id").distinct()
         with cached(stored.join(named, "transaction_id", "left_semi")) as targets:
@@ -49,70 +46,20 @@ class LabelledHistory:
             outdated = targets.join(verdicts, "transaction_id").where(
                 F.col("update_id").isNull() | (F.col("offered") > verdict)
             )
-            relabelled = outdated.drop("reported_at", "update_id", "is_fraud")
-            self.table.upsert(relabelled.select("*", "offered.*").drop("offered"), batch_no)
-
-
-class StoredProfile:
-    """The merchant profile, stored as totals so that it can be corrected without a rebuild."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.table = UpsertTable(spark, path, ["merchant_id"])
-
-    def create(self, payments: DataFrame) -> None:
-        """Store the totals of the cleaned history as batch 0."""
-        totals = merchant_totals(payments.dropna(subset="merchant_id"))
-        self.table.upsert(totals.withColumn("initial_count", F.col("row_count")), batch_no=0)
-
-    def add_unlabelled(self, payments: DataFrame, batch_no: int) -> None:
-        """Count cleaned payments that the profile has not seen and that have no label yet."""
-        unlabelled = payments.withColumn("is_fraud", F.lit(None).cast("int"))
-        self.table.accumulate(merchant_totals(unlabelled.dropna(subset="merchant_id")), batch_no)
-
-    def relabel(self, changes: DataFrame, batch_no: int) -> None:
-        """Retract each payment's ``previous_is_fraud``, if any, and count its ``is_fraud``."""
-        increments = (
-            changes.dropna(subset="merchant_id")
-            .groupBy("merchant_id")
-            .agg(
-                F.count_if(F.col("previous_is_fraud").isNull()).alias("label_count"),
-                F.sum(F.col("is_fraud") - or_zero("previous_is_fraud")).alias("label_sum"),
-            )
-        )
-        self.table.accumulate(increments, batch_no)
-
-    def read(self) -> DataFrame:
-        """The profile; ``is_new`` marks the merchants that the initial history did not have."""
-        is_new = flag(F.col("initial_count").isNull())
-        return self.table.read().select("merchant_id", *profile_columns(), is_new.alias("is_new"))
+            relabelled = outdated.drop(*VERDICT_COLUMNS).select("*", "offered.*").drop("offered")
+            self.table.upsert(relabelled, batch_no)
 
 
 def run_label_merge(
-    spark: SparkSession, history_path: str, updates_path: str, table_path: str, batch_no: int
+    spark: SparkSession, history_path: str, updates_path: str, output_path: str, batch_no: int = 1
 ) -> DataFrame:
     """Merge one numbered batch of verdicts into the stored history, creating it on first use."""
-    history = LabelledHistory(spark, table_path)
+    history = LabelledHistory(spark, output_path)
     history.create(spark.read.parquet(history_path))
     history.merge(spark.read.parquet(updates_path), batch_no)
     return history.table.read()
 
 
-def run_profile_refresh(spark: SparkSession, data_dir: str, table_path: str) -> DataFrame:
-    """Store the history's merchant profile, then upsert the feed's payments and the verdicts."""
-    history = read_table(spark, data_dir, "payments")
-    added = new_payments(read_table(spark, data_dir, "incoming_payments"), history)
-    verdicts = winning_verdicts(read_table(spark, data_dir, "label_updates"))
-    counted = history.withColumnRenamed("is_fraud", "previous_is_fraud").unionByName(
-        added, allowMissingColumns=True
-    )
-
-    profile = StoredProfile(spark, table_path)
-    profile.create(clean_payments(history))
-    profile.add_unlabelled(added, batch_no=1)
-    profile.relabel(counted.join(verdicts, "transaction_id"), batch_no=2)
-    return profile.read()
-
-
 def merge_label_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every payment's label before and after all verdicts are merged, batch by batch."""
     history = LabelledHistory(spark, new_work_folder(spark, "labelled-history"))
@@ -123,8 +70,3 @@ def merge_label_updates(spark: SparkSession, data_dir: str) -> DataFrame:
         history.merge(batch, batch_no)
     merged = history.table.read()
     return merged.select("transaction_id", "previous_is_fraud", "is_fraud", "update_id")
-
-
-def refresh_merchant_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The merchant profile after incremental updates; it equals a rebuild from scratch."""
-    return run_profile_refresh(spark, data_dir, new_work_folder(spark, "refreshed-profile"))

@@ -1,199 +1,240 @@
-"""Keeping stored window features right: backfills, repairs after late payments, user snapshots."""
+"""Tables that are built from the history once and then kept current from the feed, batch by batch.
 
-from collections.abc import Collection
-from datetime import date
+Batch 0 is the history. Each later batch needs a higher number, and repeating one changes nothing.
+"""
+
+from abc import ABC, abstractmethod
+from typing import ClassVar
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txrisk.functions.times import utc_date
-from txrisk.functions.values import computed_once
+from txrisk.functions.values import flag, or_zero
+from txrisk.incremental import BatchLog, UpsertTable
 from txrisk.operators import features
+from txrisk.operators.deliveries import first_deliveries
 from txrisk.operators.features import MERCHANT_COUNT_1H, USER_COUNT_1H, USER_MEAN_24H
-from txrisk.operators.payments import clean_payments, timed_payments
+from txrisk.operators.payments import VERDICT_COLUMNS, clean_payments, timed, winning_verdicts
+from txrisk.operators.profiles import merchant_totals, profile_columns
 from txrisk.operators.skew import lookup
 from txrisk.operators.trailing import Trailing, near, with_trailing
-from txrisk.plans.features import new_payments
-from txrisk.sources.folders import list_names, new_work_folder
-from txrisk.sources.incremental import UpsertTable
-from txrisk.sources.tables import materialize, read_table
-
-_DAILY_SCHEMA = """
-    transaction_id bigint, tx_count_user_1h bigint, avg_amount_user_24h double,
-    tx_count_merchant_1h bigint, tx_date date
-"""
-_DATE_FOLDER = "tx_date="
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-
-# Stored beside the features, because it rises exactly when a late payment enters the user's window.
-_USER_COUNT_24H = Trailing("tx_count_user_24h", "user_id", USER_MEAN_24H.seconds)
-_TRACKED_WINDOWS = {
-    "user_id": (*features.USER_WINDOWS, _USER_COUNT_24H),
-    "merchant_id": (MERCHANT_COUNT_1H,),
-}
-
-
-class DailyFeatures:
-    """The window features of raw payments, partitioned by UTC date; None is the date of no time."""
-
-    def __init__(self, payments: DataFrame, path: str):
-        self.spark = payments.sparkSession
-        self.payments = payments
-        self.path = path
-
-    def payment_dates(self) -> set[date | None]:
-        """The dates that have payments."""
-        dates = clean_payments(self.payments).select(utc_date("event_time")).distinct()
-        return {day for (day,) in dates.collect()}
-
-    def stored_dates(self) -> set[date | None]:
-        """The dates that are written. A partition appears only once it is whole."""
-        folders = [name for name in list_names(self.spark, self.path) if _DATE_FOLDER in name]
-        values = (name.removeprefix(_DATE_FOLDER) for name in folders)
-        return {None if value == _NULL_PARTITION else date.fromisoformat(value) for value in values}
-
-    def write(self, dates: Collection[date | None]) -> None:
-        """Compute the dates, with the day before each as context, and replace their partitions."""
-        dated = clean_payments(self.payments.where(_may_matter_for(dates))).withColumn(
-            "event_time", computed_once(F.col("event_time"))
+from txrisk.sources.folders import new_work_folder
+from txrisk.sources.tables import materialize, table_paths
+
+_ID = "transaction_id"
+_PAYMENT_COLUMNS = (_ID, *features.WINDOW_INPUTS)
+
+
+class MaintainedTable(ABC):
+    """A table with one row per ``key``, stored beside the feed payments that it has taken in."""
+
+    key: ClassVar[str]
+
+    def __init__(self, history: DataFrame, path: str):
+        self.history = clean_payments(history)
+        self.table = UpsertTable(history.sparkSession, f"{path}/table", [self.key])
+        self.added = BatchLog(history.sparkSession, f"{path}/added_payments")
+
+    @abstractmethod
+    def initial_rows(self) -> DataFrame:
+        """The table as it follows from the history alone."""
+
+    def take_in(self, incoming: DataFrame, batch_no: int) -> DataFrame:
+        """Create the table if need be, and record and return the payments that are new to it."""
+        if batch_no < 1:
+            raise ValueError("batches of the feed are numbered from 1")
+        if not self.table.has(0):
+            self.table.upsert(self.initial_rows(), 0)
+        known = self.history.select(_ID)
+        if earlier := list(self.added.newest_first(before=batch_no)):
+            known = known.union(self.added.read(earlier).select(_ID))
+        delivered = clean_payments(incoming).select(*_PAYMENT_COLUMNS)
+        self.added.append(first_deliveries(delivered, known, _ID), batch_no)
+        return self.added.read([batch_no])
+
+
+class MerchantProfileTable(MaintainedTable):
+    """The merchant profile, stored as totals so that it can be corrected without a rebuild."""
+
+    key = "merchant_id"
+
+    def __init__(self, history: DataFrame, path: str):
+        super().__init__(history, path)
+        self.verdicts = BatchLog(history.sparkSession, f"{path}/verdicts")
+
+    def initial_rows(self) -> DataFrame:
+        totals = merchant_totals(self.history.where(F.isnotnull(self.key)))
+        return totals.withColumn("initial_count", F.col("row_count"))
+
+    def refresh(self, incoming: DataFrame, updates: DataFrame, batch_no: int) -> None:
+        """Count the new payments, and swap the labels that newer verdicts have replaced."""
+        added = self.take_in(incoming, batch_no)
+        self.verdicts.append(winning_verdicts(updates), batch_no)
+
+        verdict, is_earlier = F.struct(*VERDICT_COLUMNS), F.col("batch_no") < batch_no
+        labels = (
+            self.verdicts.read(numbered=True)
+            .groupBy(_ID)
+            .agg(
+                F.max(verdict)["is_fraud"].alias("verdict"),
+                F.max(F.when(is_earlier, verdict))["is_fraud"].alias("previous_verdict"),
+            )
+        )
+        labelled = added.join(labels, _ID, "left").withColumnRenamed("verdict", "is_fraud")
+
+        counted = self.history.unionByName(
+            self.added.read(numbered=True).where(is_earlier), allowMissingColumns=True
         )
-        day = utc_date("event_time")
-        needed = dated.where(_is_among(day, dates) | _is_among(F.date_add(day, 1), dates))
-        rows = with_trailing(needed, features.FEATURE_WINDOWS).where(_is_among(day, dates))
-        rows = rows.select("transaction_id", *features.WINDOW_COLUMNS, day.alias("tx_date"))
-        writer = rows.hint("rebalance", "tx_date").write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path, mode="overwrite", partitionBy="tx_date")
-
-    def summary(self) -> DataFrame:
-        """Control totals per stored date."""
-        stored = self.spark.read.schema(_DAILY_SCHEMA).parquet(self.path)
-        return stored.groupBy("tx_date").agg(
-            F.count("*").alias("row_count"),
-            F.sum(USER_COUNT_1H.name).alias("user_count_sum"),
-            F.sum(MERCHANT_COUNT_1H.name).alias("merchant_count_sum"),
-            F.avg(USER_MEAN_24H.name).alias("mean_user_avg"),
+        counted_label = F.coalesce("previous_verdict", "is_fraud")
+        corrections = (
+            counted.join(labels.where("verdict IS DISTINCT FROM previous_verdict"), _ID)
+            .groupBy(self.key)
+            .agg(
+                F.count_if(counted_label.isNull()).alias("label_count"),
+                F.sum(F.col("verdict") - or_zero(counted_label)).alias("label_sum"),
+            )
         )
+        increments = merchant_totals(labelled).unionByName(corrections, allowMissingColumns=True)
+        increments = materialize(increments.where(F.isnotnull(self.key)), "profile-increments")
+        self.table.accumulate(increments, batch_no)
 
+    def profile(self) -> DataFrame:
+        """The current profile; ``is_new`` marks the merchants that the history does not have."""
+        is_new = flag(F.col("initial_count").isNull())
+        return self.table.read().select(self.key, *profile_columns(), is_new.alias("is_new"))
 
-def run_backfill(
-    spark: SparkSession,
-    input_path: str,
-    output_path: str,
-    first_date: date = date.min,
-    last_date: date = date.max,
-    rerun: bool = False,
-) -> DataFrame:
-    """Write the missing daily partitions of a date range, or all of them with ``rerun``.
-
-    Payments without a time belong to every range that has no first date.
-    """
-    table = DailyFeatures(spark.read.parquet(input_path), output_path)
-    dates = {day for day in table.payment_dates() if first_date <= (day or date.min) <= last_date}
-    table.write(dates if rerun else dates - table.stored_dates())
-    return table.summary()
-
-
-def run_window_repair(spark: SparkSession, data_dir: str, table_path: str) -> DataFrame:
-    """Store the history's windows and upsert the rows that the feed's payments make stale."""
-    history = read_table(spark, data_dir, "payments")
-    table = UpsertTable(spark, table_path, ["transaction_id"])
-    inputs = clean_payments(history).select("transaction_id", *features.WINDOW_INPUTS)
-    tracked = [window for windows in _TRACKED_WINDOWS.values() for window in windows]
-    table.upsert(with_trailing(inputs, tracked), batch_no=0)
-
-    stored = table.read(before=1)
-    late = new_payments(read_table(spark, data_dir, "incoming_payments"), history)
-    table.upsert(repaired_rows(stored, late), batch_no=1)
-
-    old = [F.col(name).alias(f"old_{name}") for name in features.WINDOW_COLUMNS]
-    new = table.changed_in(1).select("transaction_id", *features.WINDOW_COLUMNS)
-    return stored.select("transaction_id", *old).join(new, "transaction_id")
-
-
-def run_snapshot_refresh(spark: SparkSession, data_dir: str, table_path: str) -> DataFrame:
-    """Store the history's user snapshot and recompute it for the users that the feed touches."""
-    history = read_table(spark, data_dir, "payments")
-    past = timed_payments(history, "user_id")
-    table = UpsertTable(spark, table_path, ["user_id"])
-    table.upsert(latest_user_state(past), batch_no=0)
-
-    columns = ["transaction_id", "user_id", "event_time", "amount"]
-    added = new_payments(read_table(spark, data_dir, "incoming_payments"), history)
-    added = added.dropna(subset=["user_id", "event_time"]).select(columns)
-    touched = lookup(past, added.select("user_id").distinct(), ["user_id"], "left_semi")
-    table.upsert(latest_user_state(touched.select(columns).union(added)), batch_no=1)
-    return table.read()
-
-
-def repaired_rows(stored: DataFrame, late: DataFrame) -> DataFrame:
-    """The stored rows with a late payment in one of their windows, recomputed.
-
-    Only rows near a late payment are recomputed. One whose own window is cut short by that choice
-    has no late payment in it, so its count cannot have risen and it is left alone.
-    """
-    repairs = None
-    for key, windows in _TRACKED_WINDOWS.items():
+
+class WindowTable(MaintainedTable):
+    """The window features of the history's payments, repaired as late payments come in."""
+
+    key = _ID
+
+    # The last window of each key is a count that rises whenever a payment enters any of them.
+    _WINDOWS: ClassVar[dict[str, tuple[Trailing, ...]]] = {
+        "user_id": (
+            *features.USER_WINDOWS,
+            Trailing("tx_count_user_24h", "user_id", USER_MEAN_24H.seconds),
+        ),
+        "merchant_id": (MERCHANT_COUNT_1H,),
+    }
+
+    def initial_rows(self) -> DataFrame:
+        windows = [window for of_key in self._WINDOWS.values() for window in of_key]
+        return with_trailing(self.history.select(*_PAYMENT_COLUMNS), windows)
+
+    def repair(self, incoming: DataFrame, batch_no: int) -> None:
+        """Upsert the rows that have one of the new payments in a window."""
+        late = self.take_in(incoming, batch_no)
+        stored = self.table.read(before=batch_no)
+        by_user, by_merchant = (self._recomputed(stored, late, key) for key in self._WINDOWS)
+        fresh = {
+            window.name: F.coalesce(f"by_{key}.{window.name}", window.name)
+            for key, windows in self._WINDOWS.items()
+            for window in windows
+        }
+        repaired = stored.join(by_user.join(by_merchant, _ID, "full"), _ID).withColumns(fresh)
+        self.table.upsert(repaired.select(*stored.columns), batch_no)
+
+    def repairs(self, batch_no: int) -> DataFrame:
+        """The rows that a batch repaired, with their windows before and after."""
+        old = [F.col(name).alias(f"old_{name}") for name in features.WINDOW_COLUMNS]
+        new = self.table.changed_in(batch_no).select(_ID, *features.WINDOW_COLUMNS)
+        return self.table.read(before=batch_no).select(_ID, *old).join(new, _ID)
+
+    def _recomputed(self, stored: DataFrame, late: DataFrame, key: str) -> DataFrame:
+        """One key's new windows, for the stored rows in which they are stale.
+
+        Only rows near a late payment are recomputed. One whose own window is cut short by that
+        choice has no late payment in it, so its count cannot have risen and it is left alone.
+        """
+        windows = self._WINDOWS[key]
         witness = windows[-1]
         candidates = near(stored, late, key, witness.seconds, also_after=True).select(
-            "transaction_id", *features.WINDOW_INPUTS, F.col(witness.name).alias("stored_count")
+            *_PAYMENT_COLUMNS, F.col(witness.name).alias("stored_count")
         )
-        stale = (
-            with_trailing(materialize(candidates, "repair-candidates"), windows, context=late)
+        return (
+            with_trailing(materialize(candidates, "repair-candidates"), windows, self.added.read())
             .where(F.col(witness.name) > F.col("stored_count"))
-            .select("transaction_id", F.struct(*(w.name for w in windows)).alias(f"by_{key}"))
+            .select(_ID, F.struct(*(window.name for window in windows)).alias(f"by_{key}"))
         )
-        repairs = stale if repairs is None else repairs.join(stale, "transaction_id", "full")
-    fresh = {
-        window.name: F.coalesce(f"by_{key}.{window.name}", window.name)
-        for key, windows in _TRACKED_WINDOWS.items()
-        for window in windows
-    }
-    return stored.join(repairs, "transaction_id").withColumns(fresh).select(*stored.columns)
-
-
-def latest_user_state(payments: DataFrame) -> DataFrame:
-    """One row per user of timed payments, with the windows as of the user's last payment."""
-    latest = payments.groupBy("user_id").agg(F.max("event_time").alias("last_event_time"))
-    age = F.col("last_event_time") - F.col("event_time")
-    return (
-        lookup(payments, latest, ["user_id"])
-        .groupBy("user_id", "last_event_time")
-        .agg(
-            F.max(F.when(age == 0, F.col("transaction_id"))).alias("last_transaction_id"),
-            F.count("*").alias("payment_count"),
-            F.count_if(age <= USER_COUNT_1H.seconds).alias(USER_COUNT_1H.name),
-            F.avg(F.when(age <= USER_MEAN_24H.seconds, F.col("amount"))).alias(USER_MEAN_24H.name),
+
+
+class UserSnapshotTable(MaintainedTable):
+    """One row per user, with the user's windows as of their last payment."""
+
+    key = "user_id"
+
+    def initial_rows(self) -> DataFrame:
+        return self._latest_state(timed(self.history, self.key))
+
+    def refresh(self, incoming: DataFrame, batch_no: int) -> None:
+        """Recompute and upsert the users that have a new payment."""
+        touched = timed(self.take_in(incoming, batch_no), self.key).select(self.key).distinct()
+        payments = self.history.select(*_PAYMENT_COLUMNS).unionByName(self.added.read())
+        theirs = lookup(timed(payments, self.key), touched, [self.key], "left_semi")
+        self.table.upsert(self._latest_state(theirs), batch_no)
+
+    def _latest_state(self, payments: DataFrame) -> DataFrame:
+        latest = payments.groupBy(self.key).agg(F.max("event_time").alias("last_event_time"))
+        age = F.col("last_event_time") - F.col("event_time")
+        recent_amount = F.when(age <= USER_MEAN_24H.seconds, F.col("amount"))
+        return (
+            lookup(payments, latest, [self.key])
+            .groupBy(self.key, "last_event_time")
+            .agg(
+                F.max(F.when(age == 0, F.col(_ID))).alias("last_transaction_id"),
+                F.count("*").alias("payment_count"),
+                F.count_if(age <= USER_COUNT_1H.seconds).alias(USER_COUNT_1H.name),
+                F.avg(recent_amount).alias(USER_MEAN_24H.name),
+            )
         )
-    )
 
 
-def backfill_daily_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily control totals of a backfill that does the earlier dates, stops and resumes."""
-    payments = read_table(spark, data_dir, "payments")
-    table = DailyFeatures(payments, new_work_folder(spark, "daily-features"))
-    dates = sorted(table.payment_dates(), key=lambda day: day or date.min)
-    table.write(dates[: len(dates) // 2])
-    table.write(set(dates) - table.stored_dates())
-    return table.summary()
+def run_profile_refresh(
+    spark: SparkSession,
+    history_path: str,
+    incoming_path: str,
+    updates_path: str,
+    output_path: str,
+    batch_no: int = 1,
+) -> DataFrame:
+    """Upsert the stored merchant profile with one batch of feed payments and verdicts."""
+    table = MerchantProfileTable(spark.read.parquet(history_path), output_path)
+    table.refresh(spark.read.parquet(incoming_path), spark.read.parquet(updates_path), batch_no)
+    return table.profile()
 
 
-def repair_windows_after_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The old and new windows of every stored payment that a late payment has made stale."""
-    return run_window_repair(spark, data_dir, new_work_folder(spark, "window-features"))
+def run_window_repair(
+    spark: SparkSession, history_path: str, incoming_path: str, output_path: str, batch_no: int = 1
+) -> DataFrame:
+    """Repair the stored windows that one batch of feed payments makes stale, and list them."""
+    table = WindowTable(spark.read.parquet(history_path), output_path)
+    table.repair(spark.read.parquet(incoming_path), batch_no)
+    return table.repairs(batch_no)
 
 
-def user_feature_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's current behaviour, from which callers can fill their scoring requests."""
-    return run_snapshot_refresh(spark, data_dir, new_work_folder(spark, "user-snapshot"))
+def run_snapshot_refresh(
+    spark: SparkSession, history_path: str, incoming_path: str, output_path: str, batch_no: int = 1
+) -> DataFrame:
+    """Upsert the stored user snapshot with one batch of feed payments."""
+    snapshot = UserSnapshotTable(spark.read.parquet(history_path), output_path)
+    snapshot.refresh(spark.read.parquet(incoming_path), batch_no)
+    return snapshot.table.read()
+
 
+def refresh_merchant_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The merchant profile after upserting new payments and labels; it equals a full rebuild."""
+    inputs = table_paths(data_dir, "payments", "incoming_payments", "label_updates")
+    return run_profile_refresh(spark, *inputs, new_work_folder(spark, "refreshed-profile"))
 
-def _is_among(day: Column, dates: Collection[date | None]) -> Column:
-    return F.when(day.isNull(), None in dates).otherwise(day.isin(list(filter(None, dates))))
 
+def repair_windows_after_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The old and new windows of every stored payment that a late payment has made stale."""
+    inputs = table_paths(data_dir, "payments", "incoming_payments")
+    return run_window_repair(spark, *inputs, new_work_folder(spark, "window-features"))
 
-def _may_matter_for(dates: Collection[date | None]) -> Column:
-    """A filter on the time text that Parquet can push down, since valid times sort as text."""
-    if None in dates or not dates:
-        return F.lit(bool(dates))
-    day_before = date.fromordinal(max(min(dates).toordinal() - 1, 1))
-    return F.col("tx_timestamp").between(f"{day_before} 00:00:00", f"{max(dates)} 23:59:59")
+
+def user_feature_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's current behaviour, from which callers can fill their scoring requests."""
+    inputs = table_paths(data_dir, "payments", "incoming_payments")
+    return run_snapshot_refresh(spark, *inputs, new_work_folder(spark, "user-snapshot"))

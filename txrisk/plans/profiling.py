@@ -1,10 +1,8 @@
-"""Distributions of features, amounts and traffic, mostly from sketches that merge on the map side."""
+"""Distributions of features, amounts and traffic, mostly from mergeable sketches."""
 
-from itertools import combinations
+from itertools import combinations, starmap
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.stat import Correlation
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from txrisk.functions.times import utc_date
@@ -13,7 +11,7 @@ from txrisk.models.fitting import TreeLearner
 from txrisk.models.scaler import SCALED, Scaler, filled_values
 from txrisk.operators.payments import timed_payments
 from txrisk.schemas import FEATURES
-from txrisk.sources.tables import read_table, small_table
+from txrisk.sources.tables import read_table
 
 AMOUNT_QUANTILES = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
 DOMINANT_PERCENT = 1
@@ -28,25 +26,28 @@ _SKETCH_BITS = 13
 
 
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The Pearson correlation of each pair among the features and the label; null if undefined."""
+    """The Pearson correlation of each pair among the features and the label; null if undefined.
+
+    Once the features are standardised, a correlation is a single sum of products.
+    """
     records = read_table(spark, data_dir, "feature_records").where(is_labelled())
-    names = (*FEATURES, "is_fraud")
-    matrix = None
-    if records.count() > 1:
-        # Standardised first, because MLlib takes any very small variance for none.
-        assembler = VectorAssembler(inputCols=[*SCALED.values(), "is_fraud"], outputCol="vector")
-        vectors = assembler.transform(Scaler.fit(records).transform(records))
-        matrix = Correlation.corr(vectors, "vector").first()[0].toArray().clip(-1, 1)
-    pairs = [
-        {
-            "first_name": names[first],
-            "second_name": names[second],
-            "correlation": None if matrix is None else matrix[first, second],
-        }
-        for first, second in combinations(range(len(names)), 2)
-    ]
-    table = small_table(spark, pairs, "first_name string, second_name string, correlation double")
-    return table.withColumn("correlation", finite("correlation"))
+    scaler = Scaler.fit(records)
+    columns = SCALED | {"is_fraud": "is_fraud"}
+    deviations = {name: "1" if scaler.std[name] else "0" for name in FEATURES}
+    deviations["is_fraud"] = "IF(min(is_fraud) < max(is_fraud), stddev_samp(is_fraud), 0)"
+
+    def pair(first: str, second: str) -> Column:
+        scale = f"(count(*) - 1) * {deviations[first]} * {deviations[second]}"
+        return F.expr(
+            f"struct('{first}' AS first_name, '{second}' AS second_name,"
+            f" try_divide(sum({columns[first]} * {columns[second]}), {scale}) AS correlation)"
+        )
+
+    pairs = F.array(*starmap(pair, combinations(columns, 2))).alias("pairs")
+    correlations = scaler.transform(records).agg(pairs).select(F.inline("pairs"))
+    correlation = F.col("correlation")
+    clipped = F.when(F.abs(correlation) > 1, F.signum(correlation)).otherwise(correlation)
+    return correlations.withColumn("correlation", clipped)
 
 
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,13 +4,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txrisk.functions.values import computed_once
+from txrisk.models.drift import DecileBaseline
 from txrisk.models.releases import TREES, Registry, decision
 from txrisk.models.scaler import SCALED, SERVING_EPSILON
 from txrisk.operators import requests
-from txrisk.operators.drift import DecileBaseline
 from txrisk.schemas import FEATURES, SCORING_REQUESTS
 from txrisk.sources.folders import new_work_folder
-from txrisk.sources.tables import cached, overwrite_table, read_table, table_path
+from txrisk.sources.tables import cached, overwrite_table, read_table, table_paths
 
 REASONS_PER_REQUEST = 3
 
@@ -146,14 +146,8 @@ def request_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _score_request_log(spark: SparkSession, data_dir: str, lenient: bool) -> DataFrame:
     work = new_work_folder(spark, "responses")
-    return run_request_scoring(
-        spark,
-        table_path(data_dir, "scoring_requests"),
-        table_path(data_dir, "saved_models"),
-        f"{work}/responses",
-        f"{work}/quarantine",
-        lenient,
-    )
+    inputs = table_paths(data_dir, "scoring_requests", "saved_models")
+    return run_request_scoring(spark, *inputs, f"{work}/responses", f"{work}/quarantine", lenient)
 
 
 def _checked_requests(spark: SparkSession, data_dir: str) -> DataFrame:

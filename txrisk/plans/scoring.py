@@ -8,17 +8,18 @@ from pyspark.sql import functions as F
 
 from txrisk.concurrency import map_concurrently
 from txrisk.functions.values import flag, is_fraud, is_labelled
+from txrisk.incremental import BatchLog
 from txrisk.models.releases import Registry, decision
 from txrisk.operators.curves import SCORE_DECIMALS, score_counts
+from txrisk.operators.features import incoming_features
 from txrisk.operators.payments import winning_verdicts
-from txrisk.plans.features import incoming_features
 from txrisk.sources.folders import new_work_folder
-from txrisk.sources.incremental import BatchLog
-from txrisk.sources.tables import overwrite_table, read_table, spread, table_path
+from txrisk.sources.tables import overwrite_table, read_table, spread, table_paths
 
 REVIEWS_PER_DAY = 50
 
 _LOSS_DECIMALS = 6
+_LIVE_INPUTS = ("payments", "incoming_payments", "saved_models")
 
 
 def run_table_scoring(
@@ -34,9 +35,11 @@ def run_table_scoring(
     return overwrite_table(release.score(records).select(columns), output_path)
 
 
-def run_payment_scoring(spark: SparkSession, data_dir: str, output_path: str) -> DataFrame:
+def run_payment_scoring(
+    spark: SparkSession, history_path: str, incoming_path: str, model_path: str, output_path: str
+) -> DataFrame:
     """Append a decision for each of the feed's new payments that has none yet."""
-    decisions = _incoming_decisions(spark, data_dir).select(
+    decisions = _incoming_decisions(spark, history_path, incoming_path, model_path).select(
         "transaction_id",
         "user_id",
         "merchant_id",
@@ -90,17 +93,14 @@ def with_calibration(scored: DataFrame, probability: str, map_path: str) -> Data
 
 def score_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both of the newest release's probabilities and decisions for every archived record."""
-    return run_table_scoring(
-        spark,
-        table_path(data_dir, "feature_records"),
-        table_path(data_dir, "saved_models"),
-        new_work_folder(spark, "scores"),
-    )
+    inputs = table_paths(data_dir, "feature_records", "saved_models")
+    return run_table_scoring(spark, *inputs, new_work_folder(spark, "scores"))
 
 
 def score_incoming_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """A fraud decision for each new raw payment, even one without a user, amount or time."""
-    return run_payment_scoring(spark, data_dir, new_work_folder(spark, "decisions"))
+    inputs = table_paths(data_dir, *_LIVE_INPUTS)
+    return run_payment_scoring(spark, *inputs, new_work_folder(spark, "decisions"))
 
 
 def daily_review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,7 +108,7 @@ def daily_review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     by_loss = F.round("expected_loss", _LOSS_DECIMALS).desc()
     queue = Window.partitionBy("arrival_date").orderBy(by_loss, "transaction_id")
     return (
-        _incoming_decisions(spark, data_dir)
+        _incoming_decisions(spark, *table_paths(data_dir, *_LIVE_INPUTS))
         .where(F.col("amount") > 0)
         .withColumn("expected_loss", F.col("fraud_probability") * F.col("amount"))
         .select(
@@ -128,7 +128,7 @@ def live_model_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     verdicts = winning_verdicts(read_table(spark, data_dir, "label_updates"))
     flagged = F.col("predicted_fraud") == 1
     return (
-        _incoming_decisions(spark, data_dir)
+        _incoming_decisions(spark, *table_paths(data_dir, *_LIVE_INPUTS))
         .join(verdicts, "transaction_id", "left")
         .groupBy("arrival_date")
         .agg(
@@ -145,20 +145,17 @@ def live_model_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def calibrate_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores mapped in order to observed fraud rates, as class weights inflate probabilities."""
-    return run_calibration(
-        spark,
-        table_path(data_dir, "feature_records"),
-        table_path(data_dir, "saved_models"),
-        new_work_folder(spark, "calibration"),
-    )
+    inputs = table_paths(data_dir, "feature_records", "saved_models")
+    return run_calibration(spark, *inputs, new_work_folder(spark, "calibration"))
 
 
-def _incoming_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
+def _incoming_decisions(
+    spark: SparkSession, history_path: str, incoming_path: str, model_path: str
+) -> DataFrame:
     """The feed's new payments with their features, ``arrival_date`` and the newest decision."""
-    release = Registry.in_data_dir(spark, data_dir).newest()
-    features = incoming_features(
-        read_table(spark, data_dir, "incoming_payments"), read_table(spark, data_dir, "payments")
-    )
+    release = Registry(spark, model_path).newest()
+    history, incoming = spark.read.parquet(history_path), spark.read.parquet(incoming_path)
+    features = incoming_features(incoming, history)
     return release.decide(features).withColumns(
         {
             "model_id": F.lit(release.model_id).cast("long"),

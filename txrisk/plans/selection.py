@@ -61,7 +61,8 @@ def run_cross_validation(
         for fold_no, fold in enumerate(folds)
         for name, figures in fold.items()
     ]
-    return small_table(spark, rows, f"candidate string, fold_no int, {HELD_OUT_SCHEMA}, is_best int")
+    schema = f"candidate string, fold_no int, {HELD_OUT_SCHEMA}, is_best int"
+    return small_table(spark, rows, schema)
 
 
 def run_promotion(

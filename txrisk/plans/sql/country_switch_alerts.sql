@@ -1,4 +1,5 @@
-SELECT transaction_id, user_id, country, lag(transaction_id) OVER by_user AS previous_transaction_id,
+SELECT transaction_id, user_id, country,
+       lag(transaction_id) OVER by_user AS previous_transaction_id,
        lag(country) OVER by_user AS previous_country,
        event_time - lag(event_time) OVER by_user AS gap_seconds
 FROM ${cleaned_history}

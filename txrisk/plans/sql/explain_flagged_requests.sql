@@ -8,7 +8,8 @@ contributions AS (
     FROM (FROM flagged, ${feature_names}) LEFT JOIN credits USING (id, feature)
 )
 SELECT id AS request_id,
-       row_number() OVER (PARTITION BY id ORDER BY contribution DESC, feature)::INTEGER AS reason_rank,
+       row_number() OVER (PARTITION BY id ORDER BY contribution DESC, feature)::INTEGER
+           AS reason_rank,
        feature, contribution
 FROM contributions
 QUALIFY reason_rank <= 3

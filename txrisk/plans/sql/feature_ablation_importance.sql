@@ -10,7 +10,8 @@ variants AS (
     SELECT 'none' AS feature
 ), inputs AS MATERIALIZED (
     SELECT row_number() OVER () AS id, record_id, is_fraud, feature AS curve, lenient,
-           list_transform(vector, lambda value, place: if(place = feature_no + 1, mean, value)) AS vector
+           list_transform(vector, lambda value, place: if(place = feature_no + 1, mean, value))
+               AS vector
     FROM ${record_vectors}, variants
     WHERE is_fraud IN (0, 1)
 ), ranked AS (

@@ -1,4 +1,5 @@
-SELECT arrival_date, count(*) AS scored_count, count(*) FILTER (predicted_fraud = 1) AS flagged_count,
+SELECT arrival_date, count(*) AS scored_count,
+       count(*) FILTER (predicted_fraud = 1) AS flagged_count,
        count(verdict) AS judged_count,
        count(*) FILTER (predicted_fraud = 1 AND verdict = 1) AS true_positives,
        count(*) FILTER (predicted_fraud = 1 AND verdict = 0) AS false_positives,

@@ -10,6 +10,6 @@ WITH weeks AS (
     WINDOW last_week AS (PARTITION BY merchant_id ORDER BY tx_date RANGE INTERVAL 6 DAYS PRECEDING)
 )
 SELECT * EXCLUDE (risky),
-       (risky AND NOT lag(risky, 1, false) OVER (PARTITION BY merchant_id ORDER BY tx_date))::INTEGER
-           AS turned_risky
+       (risky AND NOT lag(risky, 1, false) OVER by_merchant)::INTEGER AS turned_risky
 FROM weeks
+WINDOW by_merchant AS (PARTITION BY merchant_id ORDER BY tx_date)

@@ -1,6 +1,7 @@
 WITH folded AS (
-    SELECT *, floor(('0x' || md5('42:split:' || transaction_id)[:13])::BIGINT / 2 ** 52 * 5)::INTEGER
-              AS fold_no
+    SELECT *,
+           floor(('0x' || md5('42:split:' || transaction_id)[:13])::BIGINT / 2 ** 52 * 5)::INTEGER
+               AS fold_no
     FROM ${cleaned_history}
 ), peers AS (
     SELECT merchant_id, target AS fold_no, count(*) AS peers, avg(is_fraud) AS merchant_fraud_rate,

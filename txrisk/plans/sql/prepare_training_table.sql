@@ -3,7 +3,8 @@ WITH scaled AS (
     FROM ${record_values} JOIN ${export_scaler_json} USING (feature)
 ), weighted AS (
     SELECT record_id, is_fraud,
-           if(is_fraud = 1, count(*) OVER () / count(*) FILTER (is_fraud = 1) OVER (), 1) AS class_weight
+           if(is_fraud = 1, count(*) OVER () / count(*) FILTER (is_fraud = 1) OVER (), 1)
+               AS class_weight
     FROM feature_records
 )
 SELECT record_id, wide.* EXCLUDE (id), is_fraud, class_weight

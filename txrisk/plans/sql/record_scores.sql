@@ -1,7 +1,8 @@
 -- Both probabilities of every archived record under each of `models`.
 WITH inputs AS ${record_vectors},
 linear AS (
-    SELECT model_id, id, 1 / (1 + exp(-(lr_intercept + sum(coefficient * z ORDER BY feature)))) AS lr
+    SELECT model_id, id,
+           1 / (1 + exp(-(lr_intercept + sum(coefficient * z ORDER BY feature)))) AS lr
     FROM ${scaled_inputs}
     JOIN (
         SELECT model_id, lr_intercept, unnest(lr_coefficients, recursive := true) FROM models

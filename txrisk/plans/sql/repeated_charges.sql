@@ -14,5 +14,7 @@ SELECT transaction_id, user_id, merchant_id, amount,
        first_value(transaction_id) OVER in_run AS first_transaction_id,
        row_number() OVER in_run - 1 AS repeat_no, gap_seconds
 FROM numbered
-WINDOW in_run AS (PARTITION BY user_id, merchant_id, amount, run ORDER BY event_time, transaction_id)
+WINDOW in_run AS (
+    PARTITION BY user_id, merchant_id, amount, run ORDER BY event_time, transaction_id
+)
 QUALIFY repeat_no > 0

@@ -4,7 +4,8 @@ WITH baseline AS (
     FROM ${record_values}
 ), edges AS (
     SELECT feature, avg(value) AS baseline_mean,
-           list(DISTINCT value) FILTER (place IN [(k * total + 9) // 10 FOR k IN range(1, 10)]) AS cuts
+           list(DISTINCT value) FILTER (place IN [(k * total + 9) // 10 FOR k IN range(1, 10)])
+               AS cuts
     FROM baseline
     GROUP BY feature
 ), live AS (

@@ -1,7 +1,9 @@
 -- Every node that a row of `inputs` visits in the trees of `models`, and the step that led there.
 WITH RECURSIVE nodes AS MATERIALIZED (
     SELECT model_id, tree_no, tree.tree_weight, unnest(tree.nodes, recursive := true)
-    FROM (SELECT model_id, generate_subscripts(trees, 1) AS tree_no, unnest(trees) AS tree FROM models)
+    FROM (
+        SELECT model_id, generate_subscripts(trees, 1) AS tree_no, unnest(trees) AS tree FROM models
+    )
 ), standardised AS MATERIALIZED ${scaled_inputs},
 visits AS (
     SELECT id, nodes.*, NULL::VARCHAR AS credited_feature, 0::DOUBLE AS credit

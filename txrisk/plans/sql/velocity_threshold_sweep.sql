@@ -14,5 +14,6 @@ SELECT entity_type, velocity_limit, coalesce(sum(payments) OVER above, 0)::BIGIN
        flagged_frauds / nullif(sum(frauds) OVER (PARTITION BY entity_type), 0) AS flag_recall
 FROM levels
 WINDOW above AS (
-    PARTITION BY entity_type ORDER BY velocity_limit ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING
+    PARTITION BY entity_type ORDER BY velocity_limit
+    ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING
 )

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from txrisk.functions.draws import DEFAULT_SEED
 from txrisk.operators import labelling
+from txrisk.operators.synthetic import long_tailed_payments, uniform_payments
 from txrisk.sources.csv_files import read_written_drop, write_drop
 from txrisk.sources.folders import new_work_folder
-from txrisk.sources.synthetic import long_tailed_payments, uniform_payments
 from txrisk.sources.tables import overwrite_table, read_table
 
 DEFAULT_ANCHOR = datetime(2025, 3, 31)

@@ -152,7 +152,7 @@ def train_fraud_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_sampled_serving_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Held-out decisions of the light serving model, which is fitted on a quarter of the records."""
+    """Held-out decisions of the light serving model, fitted on a quarter of the records."""
     model_path = new_work_folder(spark, "serving-model")
     return run_sampled_training(spark, table_path(data_dir, "feature_records"), model_path)
 

@@ -9,10 +9,9 @@ from txrisk.concurrency import map_concurrently
 from txrisk.functions.values import or_zero
 from txrisk.models.rarity import RarityModel, with_signals
 from txrisk.operators.features import with_features
-from txrisk.operators.payments import clean_payments
+from txrisk.operators.payments import clean_payments, new_payments
 from txrisk.operators.profiles import merchant_profile
 from txrisk.operators.running import SLICE, Running, slice_evenly, with_running
-from txrisk.plans.features import new_payments
 from txrisk.sources.tables import materialize, read_table
 
 PEER_GROUPS = 8

@@ -10,6 +10,8 @@ from pyspark.sql import SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 _temporary_root: ContextVar[str | None] = ContextVar("temporary_root", default=None)
 
 
@@ -48,12 +50,13 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names of a folder's entries; none if the folder does not exist."""
+def partition_values(spark: SparkSession, folder: str, column: str) -> list[str | None]:
+    """The values in a folder's ``column=value`` entries; none if the folder does not exist."""
     file_system, location = _locate(spark, folder)
-    if not file_system.exists(location):
-        return []
-    return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
+    entries = file_system.listStatus(location) if file_system.exists(location) else []
+    names = (entry.getPath().getName().partition("=") for entry in entries)
+    values = [value for name, _, value in names if name == column]
+    return [None if value == _NULL_PARTITION else value for value in values]
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:

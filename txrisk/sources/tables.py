@@ -26,6 +26,11 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def table_paths(data_dir: str, *names: str) -> list[str]:
+    """Where several standard tables lie."""
+    return [table_path(data_dir, name) for name in names]
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A standard table, read with its declared schema."""
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
@@ -47,6 +52,12 @@ def overwrite_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()
     return _scan(rows.sparkSession, path, rows.schema)
 
 
+def overwrite_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+    """Replace the partitions of a Parquet table that the rows fall into, and no others."""
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(*partition_by).parquet(path)
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute the rows once into the shared work area, so that losing an executor loses nothing."""
     return overwrite_table(rows, folders.new_work_folder(rows.sparkSession, purpose))
@@ -62,20 +73,19 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def write_stage(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Write a table and then mark it finished, so that a half-written one is recognised."""
-    overwrite_table(rows, path, partition_by)
-    folders.write_text(rows.sparkSession, f"{path}/{_SCHEMA_FILE}", rows.schema.json())
-    folders.write_text(rows.sparkSession, f"{path}/{_FINISHED_FILE}", "")
+def mark_finished(spark: SparkSession, path: str, schema: StructType) -> None:
+    """Mark a table as written in full, so that it can be told from a half-written one."""
+    folders.write_text(spark, f"{path}/{_SCHEMA_FILE}", schema.json())
+    folders.write_text(spark, f"{path}/{_FINISHED_FILE}", "")
 
 
 def is_finished(spark: SparkSession, path: str) -> bool:
-    """Whether ``write_stage`` ran to its end at this path."""
+    """Whether ``mark_finished`` ran to its end at this path."""
     return folders.exists(spark, f"{path}/{_FINISHED_FILE}")
 
 
 def stage_schema(spark: SparkSession, path: str) -> StructType:
-    """The schema of a finished stage, which is known even if it has no rows."""
+    """The schema of a finished table, which is known even if it has no rows."""
     return StructType.fromJson(json.loads(folders.read_text(spark, f"{path}/{_SCHEMA_FILE}")))
 
 
@@ -83,7 +93,7 @@ def ensure_stage(spark: SparkSession, path: str, build: Callable[[], DataFrame])
     """The table of a stage, which is built and written only if it is not finished yet."""
     if not is_finished(spark, path):
         logger.info("building %s", path)
-        write_stage(build(), path)
+        mark_finished(spark, path, overwrite_table(build(), path).schema)
     return _scan(spark, path, stage_schema(spark, path))
 
 

@@ -1,5 +1,5 @@
 """Structured Streaming jobs over feeds of Parquet files.
 
-Each job is a ``StreamJob`` that can run without end. A function of ``(spark, data_dir)`` replays the
-stored tables of ``data_dir`` through one job and returns its final table.
+Each job is a ``StreamJob`` that can run without end. A function of ``(spark, data_dir)`` replays
+the stored tables of ``data_dir`` through one job and returns its final table.
 """

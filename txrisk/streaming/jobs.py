@@ -8,9 +8,9 @@ from typing import ClassVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from txrisk.incremental import NoBatchError
 from txrisk.schemas import TABLES
 from txrisk.sources.folders import make_folder, new_work_folder, temporary_work
-from txrisk.sources.incremental import NoBatchError
 from txrisk.sources.tables import small_table
 
 END_OF_TIME = datetime(9999, 1, 1)

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txrisk.functions.values import or_zero
+from txrisk.incremental import UpsertTable
 from txrisk.operators.features import DEFAULT_LIMITS
 from txrisk.operators.payments import clean_payments, timed_payments
 from txrisk.operators.profiles import merchant_profile
-from txrisk.sources.incremental import UpsertTable
 from txrisk.streaming.jobs import LABELLED_PAYMENTS, LIVE_PAYMENTS, StreamJob
 from txrisk.streaming.replay import new_job, replay
 from txrisk.streaming.settling import WATERMARK_DELAY, is_timely

@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from txrisk.functions.times import since_epoch, utc_date
 from txrisk.functions.values import is_labelled
+from txrisk.incremental import BatchLog, DatedLog
 from txrisk.models.releases import Registry
+from txrisk.operators.deliveries import first_deliveries
 from txrisk.operators.features import LONGEST_WINDOW, WINDOW_INPUTS, with_features
-from txrisk.operators.payments import clean_payments, first_deliveries, payments_between
+from txrisk.operators.payments import clean_payments, payments_between
 from txrisk.operators.profiles import merchant_profile
-from txrisk.sources.incremental import BatchLog
 from txrisk.sources.tables import ensure_stage, materialize, table_path
 from txrisk.streaming.jobs import LIVE_PAYMENTS, VERDICTS, StreamJob
 from txrisk.streaming.replay import new_job, replay
@@ -40,8 +41,8 @@ class PaymentLanding(StreamJob):
     def __init__(self, spark: SparkSession, inbox_dir: str, output_dir: str, history_path: str):
         super().__init__(spark, inbox_dir, output_dir)
         self.history = spark.read.parquet(history_path)
-        self.landed = BatchLog(spark, f"{output_dir}/payments", "tx_date")
-        self.quarantine = BatchLog(spark, f"{output_dir}/quarantine", "arrival_date")
+        self.landed = DatedLog(spark, f"{output_dir}/payments", "tx_date")
+        self.quarantine = DatedLog(spark, f"{output_dir}/quarantine", "arrival_date")
 
     def transform(self, feed: DataFrame) -> DataFrame:
         delay = F.floor(since_epoch("arrived_at")).cast("long") - F.col("event_time")
@@ -57,9 +58,7 @@ class PaymentLanding(StreamJob):
         unknown = materialize(first_deliveries(batch, self.history, _ID), "unknown-payments")
         timed = F.isnotnull("event_time")
         for table, belongs in ((self.quarantine, ~timed), (self.landed, timed)):
-            rows = unknown.where(belongs)
-            stored = table.earlier_on_same_dates(rows, batch_no)
-            table.append(first_deliveries(rows, stored, _ID), batch_no)
+            table.append(table.unseen(unknown.where(belongs), _ID, batch_no), batch_no)
 
     def read_output(self) -> DataFrame:
         return self.landed.read()
@@ -132,12 +131,14 @@ class LabelMatching(StreamJob):
         updates = updates.drop("channel", "note").withColumnRenamed(_ID, "judged_id")
         verdicts = once_each(updates, "update_id", "reported_at", "reported").where(is_labelled())
         # The range on the clocks lets Spark expire state. It is a day too wide, since their
-        # arithmetic follows daylight saving; the exact limit is set on the times themselves.
-        match = F.expr(
-            f"judged_id = {_ID} AND reported >= arrived"
-            f" AND reported <= arrived + INTERVAL {VERDICT_WAIT_DAYS + 1} DAYS"
-            f" AND reported_at <= arrived_at + INTERVAL {VERDICT_WAIT_DAYS} DAYS"
-        )
+        # arithmetic follows daylight saving, so the exact limit is set on the times themselves.
+        wait = F.expr(f"INTERVAL {VERDICT_WAIT_DAYS} DAYS")
+        expiry = F.col("arrived") + F.expr(f"INTERVAL {VERDICT_WAIT_DAYS + 1} DAYS")
+        match = [
+            F.col("judged_id") == F.col(_ID),
+            F.col("reported").between(F.col("arrived"), expiry),
+            F.least("reported_at", F.col("arrived_at") + wait) == F.col("reported_at"),
+        ]
         pairs = once_each(payments, _ID, "arrived_at", "arrived").join(verdicts, match, "left")
         return pairs.drop("judged_id", "arrived", "reported")
 

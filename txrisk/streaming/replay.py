@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from txrisk.functions.times import epoch_seconds
-from txrisk.sources.deliveries import in_deliveries
+from txrisk.operators.deliveries import in_deliveries
 from txrisk.sources.folders import new_work_folder
 from txrisk.sources.tables import read_table
 from txrisk.streaming.jobs import Feed, StreamJob

@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txrisk.functions.times import HOUR, period_no, since_epoch, wall_clock
+from txrisk.incremental import BatchLog, DatedLog, UpsertTable
 from txrisk.models.releases import Registry
 from txrisk.operators import requests
-from txrisk.operators.payments import first_deliveries
 from txrisk.sources.folders import new_work_folder
-from txrisk.sources.incremental import BatchLog, UpsertTable
 from txrisk.sources.tables import cached, table_path
 from txrisk.streaming.jobs import REQUESTS, StreamJob
 from txrisk.streaming.replay import new_job, replay, stored_deliveries
@@ -32,7 +31,7 @@ class RequestScoring(StreamJob):
     def __init__(self, spark: SparkSession, inbox_dir: str, output_dir: str, model_path: str):
         super().__init__(spark, inbox_dir, output_dir)
         self.registry = Registry(spark, model_path)
-        self.responses = BatchLog(spark, f"{output_dir}/responses", "request_date")
+        self.responses = DatedLog(spark, f"{output_dir}/responses", "request_date")
         self.quarantine = BatchLog(spark, f"{output_dir}/quarantine")
 
     def transform(self, feed: DataFrame) -> DataFrame:
@@ -40,9 +39,8 @@ class RequestScoring(StreamJob):
 
     def write_batch(self, batch: DataFrame, batch_no: int) -> None:
         release = self.registry.newest()
-        answered = self.responses.earlier_on_same_dates(batch, batch_no)
         accepted = requests.is_accepted(lenient=True)
-        unanswered = first_deliveries(batch, answered, "request_id")
+        unanswered = self.responses.unseen(batch, "request_id", batch_no)
         with cached(requests.check_requests(unanswered)) as fresh:
             self.quarantine.append(requests.rejected_requests(fresh, lenient=True), batch_no)
             responses = release.decide(requests.with_feature_columns(fresh), lenient=True).select(
@@ -76,8 +74,8 @@ class MonitoredScoring(RequestScoring):
     def write_batch(self, batch: DataFrame, batch_no: int) -> None:
         super().write_batch(batch, batch_no)
         hour_start = wall_clock(period_no(since_epoch("received_at"), HOUR) * HOUR)
-        hours = self.responses.read([batch_no]).groupBy(hour_start.alias("hour_start"), "caller")
-        increments = hours.agg(
+        answered = self.responses.read(on_dates_of=batch).where(F.col("batch_no") == batch_no)
+        increments = answered.groupBy(hour_start.alias("hour_start"), "caller").agg(
             F.count("*").alias("request_count"),
             F.count_if(F.isnull("fraud_probability")).alias("rejected_count"),
             F.count_if(F.col("predicted_fraud") == 1).alias("flagged_count"),

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from txrisk.functions.times import DAY, since_epoch
 from txrisk.functions.values import computed_once
+from txrisk.incremental import BatchLog
 from txrisk.operators.features import LONGEST_WINDOW
 from txrisk.operators.payments import clean_payments
 from txrisk.sources.folders import read_text, write_text
-from txrisk.sources.incremental import BatchLog
 from txrisk.streaming.jobs import LIVE_PAYMENTS, StreamJob
 
 # A payment is timely if its event time is at most this far from its arrival, either way.

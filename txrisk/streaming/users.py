@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from txrisk.functions.times import MINUTE, period_no
 from txrisk.functions.values import flag
+from txrisk.incremental import BatchLog, UpsertTable
 from txrisk.operators.features import DEFAULT_LIMITS, USER_COUNT_1H, USER_WINDOWS
 from txrisk.operators.sequences import with_run_bounds
 from txrisk.operators.skew import lookup
 from txrisk.operators.trailing import with_trailing
-from txrisk.sources.incremental import BatchLog, UpsertTable
 from txrisk.streaming.replay import new_job, replay
 from txrisk.streaming.settling import SettledLog, SettledPaymentsJob
 
