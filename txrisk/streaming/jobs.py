@@ -1,6 +1,7 @@
 """What all streaming jobs share: their feeds, their checkpoint and the way they write."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import datetime
 from typing import ClassVar
@@ -10,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from txrisk.incremental import NoBatchError
 from txrisk.schemas import TABLES
+from txrisk.session import overridden
 from txrisk.sources.folders import make_folder, new_work_folder, temporary_work
 from txrisk.sources.tables import small_table
 
@@ -64,19 +66,23 @@ class StreamJob(ABC):
     def read_output(self) -> DataFrame:
         """The job's main table, with at least the columns of ``result_schema``."""
 
-    def start(self, **trigger) -> StreamingQuery:
-        """Start or resume the job; ``trigger`` is as for ``DataStreamWriter.trigger``."""
+    def start(self, settings: Mapping[str, object] | None = None, **trigger) -> StreamingQuery:
+        """Start or resume the job.
+
+        ``settings`` apply to this query alone; ``trigger`` is as for ``DataStreamWriter.trigger``.
+        """
         writer = (
             self.transform(*map(self._open, self.feeds))
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.output_dir}/checkpoint")
             .foreachBatch(self._on_batch)
         )
-        return (writer.trigger(**trigger) if trigger else writer).start()
+        with overridden(self.spark, settings or {}):
+            return (writer.trigger(**trigger) if trigger else writer).start()
 
-    def catch_up(self) -> None:
+    def catch_up(self, settings: Mapping[str, object] | None = None) -> None:
         """Process everything that has been delivered, then stop."""
-        query = self.start(availableNow=True)
+        query = self.start(settings, availableNow=True)
         try:
             query.awaitTermination()
         finally:

@@ -10,6 +10,8 @@ from txrisk.streaming.jobs import Feed, StreamJob
 
 DELIVERIES = 3
 
+_ROWS_PER_STATE_PARTITION = 25_000
+
 
 def new_job(spark: SparkSession, job_type: type[StreamJob], **paths: str) -> StreamJob:
     """A job whose inbox and output lie in a new work folder."""
@@ -32,10 +34,20 @@ def replay(job: StreamJob, data_dir: str, deliveries: int = DELIVERIES) -> DataF
     The job stops after every delivery and resumes from its checkpoint for the next one.
     """
     parts = {feed: stored_deliveries(job.spark, data_dir, feed, deliveries) for feed in job.feeds}
+    sizing = _state_sizing(job, data_dir) if job.is_stateful else {}
     for delivery_no in range(deliveries):
         for feed in job.feeds:
             job.deliver(feed, parts[feed][delivery_no])
-        if delivery_no == deliveries - 1:
+        is_closing = job.waits_for_clock and delivery_no == deliveries - 1
+        if is_closing:
             job.heartbeat()
-        job.catch_up()
+        # Until then, the next delivery releases what is due, without an extra batch for it.
+        job.catch_up(sizing | {"spark.sql.streaming.noDataMicroBatches.enabled": is_closing})
     return job.result()
+
+
+def _state_sizing(job: StreamJob, data_dir: str) -> dict[str, int]:
+    """No more state partitions than the tables can fill, as Spark never merges small ones."""
+    setting = "spark.sql.shuffle.partitions"
+    rows = sum(read_table(job.spark, data_dir, feed.table).count() for feed in job.feeds)
+    return {setting: min(int(job.spark.conf.get(setting)), 1 + rows // _ROWS_PER_STATE_PARTITION)}
