@@ -3,6 +3,7 @@ import hashlib
 import math
 from collections import Counter
 from datetime import date, datetime
+from itertools import combinations, product
 
 import pytest
 from pyspark.sql import types as T
@@ -32,6 +33,18 @@ def test_only_exactly_written_real_times_have_an_event_time(spark):
     assert parsed == list(map(strict_epoch, texts))
 
 
+def test_garbled_times_are_judged_like_a_strict_parser_does(spark):
+    # Made up: every change of one or two characters in a valid time.
+    valid, characters = "2024-02-19 13:05:59", "0139-+:. TZ\t"
+    texts = [
+        f"{valid[:first]}{one}{valid[first + 1 : second]}{other}{valid[second + 1 :]}"
+        for first, second in combinations(range(len(valid)), 2)
+        for one, other in product(characters + valid[first], characters + valid[second])
+    ]
+    parsed = values_of(spark, texts, "string", epoch_seconds("x", T.StringType()))
+    assert [text for text, time in zip(texts, parsed) if time != strict_epoch(text)] == []
+
+
 @pytest.mark.parametrize(
     ("literal", "seconds"),
     [

@@ -11,15 +11,23 @@ HOUR = 3600
 DAY = 86400
 WEEK = 604800
 
-# yyyy-MM-dd HH:mm:ss. Whether the calendar and the clock have such a time is left to the cast.
-_TIME_TEXT = r"\A\d\d\d\d-\d\d-\d\d \d\d:\d\d:\d\d\z"
-_FIRST_YEAR = "0001"
+_TIME_LAYOUT = "yyyy-MM-dd HH:mm:ss"
 
 
 def parse_time(text: Column | str) -> Column:
-    """Text as ``timestamp_ntz``; null unless it is a real time written yyyy-MM-dd HH:mm:ss."""
+    """Text as ``timestamp_ntz``; null unless it is a real time written yyyy-MM-dd HH:mm:ss.
+
+    The cast checks digits and calendar, but also takes short fields, fractions, zones and year 0.
+    Those are ruled out byte by byte, at a fraction of the cost of a regular expression.
+    """
     text = as_column(text)
-    return F.when(text.rlike(_TIME_TEXT) & (text > _FIRST_YEAR), text.try_cast("timestamp_ntz"))
+    encoded, length = text.cast("binary"), len(_TIME_LAYOUT)
+    has_layout = (F.octet_length(text) == length) & (text > "0001")
+    has_layout &= F.substring(encoded, length, 1).between(b"0", b"9")
+    for place, mark in enumerate(_TIME_LAYOUT, start=1):
+        if not mark.isalpha():
+            has_layout &= F.substring(encoded, place, 1) == mark.encode()
+    return F.when(has_layout, text.try_cast("timestamp_ntz"))
 
 
 def since_epoch(wall_clock: Column | str) -> Column:
