@@ -73,7 +73,7 @@ def test_verdicts_may_be_merged_backwards_and_twice(spark, odd_dir, tmp_path):
     for batch_no, part in ((1, is_late), (2, ~is_late), (2, ~is_late)):
         history.merge(updates.where(part), batch_no)
     unmatched = updates.join(payments, "transaction_id", "left_anti").select(*updates.columns)
-    assert_same_rows(history.unmatched.read(), unmatched)
+    assert_same_rows(history.unmatched.read(), unmatched.distinct())
 
     inputs = table_paths(odd_dir, "payments", "label_updates")
     merged = labels.run_label_merge(spark, *inputs, str(tmp_path), batch_no=3)

@@ -11,7 +11,8 @@ from tests.comparison import assert_same_rows, duckdb_over
 from txrisk import definitions
 from txrisk.operators import sequences
 from txrisk.operators.curves import curve_areas
-from txrisk.operators.payments import timed_payments
+from txrisk.operators.payments import clean_payments, timed_payments
+from txrisk.operators.profiles import with_prior_profile
 from txrisk.operators.running import SLICE, Running, slice_busy_groups, with_running
 from txrisk.sources.tables import read_table
 
@@ -64,6 +65,12 @@ def test_country_switches_are_found_across_slices(spark, odd_dir):
     )
 
 
+def test_prior_profiles_of_busy_merchants(spark, odd_dir):
+    payments = clean_payments(read_table(spark, odd_dir, "payments"))
+    expected = duckdb_over(odd_dir).sql(definitions.sql("point_in_time_merchant_profile"))
+    assert_same_rows(with_prior_profile(payments, busy_rows=30).select(*expected.columns), expected)
+
+
 def test_a_chain_of_charges_may_span_many_slices(spark):
     times = [0] * 150 + [60] * 150 + [121] * 100
     payments = spark.createDataFrame(

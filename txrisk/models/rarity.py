@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txrisk.functions.times import HOUR, period_no
-from txrisk.functions.values import finite, literal
+from txrisk.functions.values import finite, literal, or_zero
 from txrisk.schemas import KNOWN_COUNTRIES, KNOWN_DEVICES
 
 SIGNALS = (
@@ -22,37 +22,36 @@ SIGNALS = (
     "hour_of_day",
 )
 
-_MISSING = "missing"
+# The bin of a missing value, below that of any number.
+_MISSING = -9999
 
 
 def with_signals(features: DataFrame, *keep: str) -> DataFrame:
-    """The kept columns of a feature table and, for each of ``SIGNALS``, the name of a bin.
+    """The kept columns of a feature table and, for each of ``SIGNALS``, the number of a bin.
 
     Magnitudes are binned by doubling and text by its known values, so a signal has a few thousand
     bins at the very most.
     """
+    hourly_percent = F.try_divide(100 * (F.col("tx_count_merchant_1h") - 1), "tx_count_merchant")
+    country, device = _place("country", KNOWN_COUNTRIES), _place("device_type", KNOWN_DEVICES)
     bins = {
         "amount": _doublings("amount"),
         "amount_for_user": _doublings("amount_vs_user_avg_24h"),
         "amount_for_merchant": _doublings("amount_vs_merchant_avg"),
         "user_velocity": _doublings("tx_count_user_1h"),
-        "merchant_surge": _doublings(
-            F.try_divide(100 * (F.col("tx_count_merchant_1h") - 1), "tx_count_merchant")
-        ),
-        "channel": F.concat_ws(
-            "/", _if_known("country", KNOWN_COUNTRIES), _if_known("device_type", KNOWN_DEVICES)
-        ),
+        "merchant_surge": _doublings(hourly_percent),
+        "channel": country * (len(KNOWN_DEVICES) + 1) + device,
         "hour_of_day": F.pmod(period_no("event_time", HOUR), F.lit(24)),
     }
-    names = (F.coalesce(bins[name].cast("string"), F.lit(_MISSING)).alias(name) for name in SIGNALS)
-    return features.select(*keep, *names)
+    numbers = (F.coalesce(bins[name].cast("int"), F.lit(_MISSING)).alias(name) for name in SIGNALS)
+    return features.select(*keep, *numbers)
 
 
 @dataclass(frozen=True)
 class RarityModel:
     """How many ordinary payments fell into each bin of each signal."""
 
-    histograms: Mapping[str, Mapping[str, int]]
+    histograms: Mapping[str, Mapping[int, int]]
 
     @classmethod
     def fit(cls, signals: DataFrame) -> "RarityModel":
@@ -60,8 +59,8 @@ class RarityModel:
         bins = signals.unpivot([], list(SIGNALS), "signal", "bin")
         counts = bins.groupBy("signal", "bin").count()
         histograms = defaultdict(dict)
-        for signal, bin_name, count in counts.collect():
-            histograms[signal][bin_name] = count
+        for signal, bin_no, count in counts.collect():
+            histograms[signal][bin_no] = count
         return cls({signal: histograms[signal] for signal in SIGNALS})
 
     def score(self, signals: DataFrame) -> DataFrame:
@@ -79,8 +78,11 @@ class RarityModel:
         counts = self.histograms[signal]
         total = sum(counts.values())
         typical = math.fsum(count / total * math.log1p(count) for count in counts.values())
-        by_bin = {name: typical - math.log1p(count) for name, count in counts.items()}
-        return F.coalesce(literal(by_bin, "map<string, double>")[F.col(signal)], F.lit(typical))
+        excess = [typical - math.log1p(count) for count in counts.values()]
+        by_bin = F.map_from_arrays(
+            literal(list(counts), "array<int>"), literal(excess, "array<double>")
+        )
+        return F.coalesce(by_bin[F.col(signal)], F.lit(typical))
 
 
 def _doublings(value: Column | str) -> Column:
@@ -88,5 +90,6 @@ def _doublings(value: Column | str) -> Column:
     return F.signum(number).cast("int") * F.ceil(F.log2(F.abs(number) + 1))
 
 
-def _if_known(name: str, known: Sequence[str]) -> Column:
-    return F.when(F.col(name).isin(*known), F.col(name)).otherwise("unknown")
+def _place(name: str, known: Sequence[str]) -> Column:
+    """A value's place among the known ones, from 1; any other value is 0."""
+    return or_zero(F.array_position(F.lit(list(known)), F.col(name)))

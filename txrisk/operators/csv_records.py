@@ -16,14 +16,16 @@ _PARSERS = {
 }
 
 
-def check_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Divide lines into typed payments and rejected lines, which get a ``reject_reason``.
+def check_lines(lines: DataFrame) -> DataFrame:
+    """Give each line either a typed ``payment`` or a ``reject_reason``.
 
-    Empty lines and header lines are in neither. Only the id is mandatory in a line.
+    Empty lines and header lines are dropped. Only the id is mandatory in a line, and only a
+    rejected line keeps its text.
     """
-    fields = F.col("_fields")
+    fields, payment, rejected = F.col("_fields"), F.col("payment"), F.isnotnull("reject_reason")
     text = {name: F.nullif(F.get(fields, no), F.lit("")) for no, name in enumerate(DROP_COLUMNS)}
     typed = text | {name: parse(text[name]) for name, parse in _PARSERS.items()}
+    parsed = F.struct(*(value.alias(name) for name, value in typed.items()))
 
     reason = (
         F.when(fields.isNull(), "bad_quoting")
@@ -31,13 +33,26 @@ def check_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
         .when(text["transaction_id"].isNull(), "missing_transaction_id")
     )
     for name in _PARSERS:
-        reason = reason.when(text[name].isNotNull() & typed[name].isNull(), f"bad_{name}")
-    checked = _with_fields(lines).withColumn("reject_reason", computed_once(reason))
+        reason = reason.when(text[name].isNotNull() & payment[name].isNull(), f"bad_{name}")
+    return (
+        _with_fields(lines)
+        .withColumn("payment", computed_once(parsed))
+        .withColumn("reject_reason", reason)
+        .withColumn("raw_line", F.when(rejected, F.col("raw_line")))
+        .withColumn("payment", F.when(~rejected, payment))
+        .drop("_fields")
+    )
+
+
+def accepted_payments(checked: DataFrame) -> DataFrame:
+    """The payments among the result of ``check_lines``."""
+    payments = checked.where(F.isnull("reject_reason")).select("payment.*")
+    return payments.withColumnRenamed("timestamp", "tx_timestamp")
+
 
-    accepted = checked.where(F.col("reject_reason").isNull())
-    payments = accepted.select(*(value.alias(name) for name, value in typed.items()))
-    rejected = checked.where(F.col("reject_reason").isNotNull()).drop("_fields")
-    return payments.withColumnRenamed("timestamp", "tx_timestamp"), rejected
+def rejected_lines(checked: DataFrame) -> DataFrame:
+    """The unreadable lines among the result of ``check_lines``."""
+    return checked.where(F.isnotnull("reject_reason")).drop("payment")
 
 
 def infer_column_types(lines: DataFrame) -> DataFrame:

@@ -4,26 +4,29 @@ Every profile is derived from additive totals, which combine on the map side and
 over folds, accumulated over time or corrected later.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txrisk.functions.times import DAY, period_no
 from txrisk.functions.values import or_zero
-from txrisk.operators.running import SLICE, Running, with_running
-from txrisk.operators.skew import lookup
+from txrisk.operators.payments import timed
+from txrisk.operators.running import BUSY_ROWS, SLICE, Running, with_running
+from txrisk.operators.skew import find_busy_keys, lookup
 
-TOTALS = ("row_count", "label_count", "label_sum", "amount_count", "amount_sum")
+# Each total with the aggregate that takes it, and the column that it is taken of.
+TOTALS = {
+    "row_count": (F.count, "*"),
+    "label_count": (F.count, "is_fraud"),
+    "label_sum": (F.sum, "is_fraud"),
+    "amount_count": (F.count, "amount"),
+    "amount_sum": (F.sum, "amount"),
+}
 
 
 def merchant_totals(payments: DataFrame, *also_by: str) -> DataFrame:
     """The ``TOTALS`` of cleaned payments per merchant; a null merchant has a row too."""
-    return payments.groupBy("merchant_id", *also_by).agg(
-        F.count("*").alias("row_count"),
-        F.count("is_fraud").alias("label_count"),
-        F.sum("is_fraud").alias("label_sum"),
-        F.count("amount").alias("amount_count"),
-        F.sum("amount").alias("amount_sum"),
-    )
+    totals = (aggregate(column).alias(name) for name, (aggregate, column) in TOTALS.items())
+    return payments.groupBy("merchant_id", *also_by).agg(*totals)
 
 
 def profile_columns(
@@ -49,18 +52,30 @@ def with_merchant_profile(payments: DataFrame, profile: DataFrame) -> DataFrame:
     return lookup(payments, profile.where(F.col("merchant_id").isNotNull()), ["merchant_id"])
 
 
-def with_prior_profile(payments: DataFrame) -> DataFrame:
-    """Add the merchant's profile over strictly earlier seconds to each cleaned payment."""
-    placed = payments.dropna(subset=["merchant_id", "event_time"])
-    day = or_zero(period_no("event_time", DAY))
-    seconds = merchant_totals(placed, "event_time").withColumn(SLICE, day)
-    earlier = {name: Running(name, "before") for name in TOTALS}
-    past = with_running(seconds, ["merchant_id"], ["event_time"], **earlier).select(
-        "event_time",
-        "merchant_id",
-        *profile_columns("prior_count", "prior_fraud_rate", "prior_avg_amount"),
+def with_prior_profile(payments: DataFrame, busy_rows: int = BUSY_ROWS) -> DataFrame:
+    """Add the merchant's profile over strictly earlier seconds to each cleaned payment.
+
+    It is null for a payment without a merchant or a time. Ordinary merchants take a running
+    window; busy ones are totalled per second, accumulated day by day and joined back.
+    """
+    (busy,) = find_busy_keys({("merchant_id",): busy_rows}, payments)
+    timeline = Window.partitionBy("merchant_id").orderBy(F.asc_nulls_last("event_time"))
+    past = timeline.rangeBetween(Window.unboundedPreceding, -1)
+    totalled = payments.where(~busy.condition).withColumns(
+        {name: aggregate(column).over(past) for name, (aggregate, column) in TOTALS.items()}
     )
-    return lookup(payments, past, ["event_time", "merchant_id"])
+    if busy:
+        crowded = payments.where(busy.condition)
+        day = or_zero(period_no("event_time", DAY))
+        seconds = merchant_totals(timed(crowded), "event_time").withColumn(SLICE, day)
+        earlier = {name: Running(name, "before") for name in TOTALS}
+        seconds = with_running(seconds, ["merchant_id"], ["event_time"], **earlier).drop(SLICE)
+        totalled = totalled.unionByName(lookup(crowded, seconds, ["event_time", "merchant_id"]))
+
+    profile = F.struct(*profile_columns("prior_count", "prior_fraud_rate", "prior_avg_amount"))
+    is_placed = F.isnotnull("merchant_id") & F.isnotnull("event_time")
+    profiled = totalled.withColumn("_prior", F.when(is_placed, profile))
+    return profiled.select(*payments.columns, "_prior.*")
 
 
 def with_out_of_fold_profile(payments: DataFrame, test_fold: int) -> DataFrame:

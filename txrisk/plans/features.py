@@ -5,13 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from txrisk.functions.times import DAY, MINUTE, WEEK
 from txrisk.models.fitting import fold_no
 from txrisk.operators import profiles
-from txrisk.operators.csv_records import check_lines
 from txrisk.operators.features import feature_table, incoming_features
 from txrisk.operators.payments import clean_payments, timed_payments
 from txrisk.operators.trailing import Trailing, with_trailing
-from txrisk.sources.csv_files import read_drop_lines
+from txrisk.plans.ingestion import run_csv_ingest
 from txrisk.sources.folders import new_work_folder
-from txrisk.sources.tables import materialize, overwrite_table, preview, read_table, table_path
+from txrisk.sources.tables import overwrite_table, preview, read_table, table_path
 
 PROFILE_FOLDS = 5
 
@@ -51,9 +50,8 @@ def run_csv_feature_build(
     spark: SparkSession, input_path: str, output_path: str, quarantine_path: str
 ) -> DataFrame:
     """Turn CSV drops into a stored feature table, quarantining unreadable lines."""
-    payments, rejected = check_lines(read_drop_lines(spark, input_path))
-    overwrite_table(rejected, quarantine_path)
-    return overwrite_table(feature_table(materialize(payments, "csv-payments")), output_path)
+    payments = run_csv_ingest(spark, input_path, new_work_folder(spark, "typed"), quarantine_path)
+    return overwrite_table(feature_table(payments), output_path)
 
 
 def run_profile_build(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:

@@ -7,20 +7,21 @@ from pyspark.sql import functions as F
 
 from txrisk.functions.times import parse_time
 from txrisk.functions.values import finite, flag
-from txrisk.operators.csv_records import check_lines, infer_column_types
+from txrisk.operators import csv_records
 from txrisk.schemas import KNOWN_COUNTRIES, KNOWN_DEVICES
 from txrisk.sources import csv_files
 from txrisk.sources.folders import new_work_folder
-from txrisk.sources.tables import overwrite_table, preview, read_table, table_path
+from txrisk.sources.tables import cached, overwrite_table, preview, read_table, table_path
 
 
 def run_csv_ingest(
     spark: SparkSession, input_path: str, output_path: str, quarantine_path: str
 ) -> DataFrame:
     """Turn CSV drops into a typed Parquet table, quarantining unreadable lines with a reason."""
-    payments, rejected = check_lines(csv_files.read_drop_lines(spark, input_path))
-    overwrite_table(rejected, quarantine_path)
-    table = overwrite_table(payments, output_path)
+    lines = csv_files.read_drop_lines(spark, input_path)
+    with cached(csv_records.check_lines(lines)) as checked:
+        table = overwrite_table(csv_records.accepted_payments(checked), output_path)
+        overwrite_table(csv_records.rejected_lines(checked), quarantine_path)
     preview(table, f"ingested {input_path} into {output_path}")
     return table
 
@@ -50,7 +51,7 @@ def ingest_csv_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 def infer_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each dropped file's column types, which show the files that depart from the layout."""
     lines = csv_files.read_drop_lines(spark, table_path(data_dir, "csv_lines"))
-    return infer_column_types(lines)
+    return csv_records.infer_column_types(lines)
 
 
 def export_transactions_csv(spark: SparkSession, data_dir: str) -> DataFrame:

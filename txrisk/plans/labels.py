@@ -42,7 +42,7 @@ class LabelledHistory:
         named = updates.select("transaction_id").distinct()
         with cached(stored.join(named, "transaction_id", "left_semi")) as targets:
             unmatched = lookup(updates, targets, ["transaction_id"], "left_anti")
-            self.unmatched.append(unmatched, batch_no)
+            self.unmatched.append(unmatched.dropDuplicates(["update_id"]), batch_no)
             outdated = targets.join(verdicts, "transaction_id").where(
                 F.col("update_id").isNull() | (F.col("offered") > verdict)
             )

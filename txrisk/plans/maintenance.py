@@ -165,27 +165,35 @@ class UserSnapshotTable(MaintainedTable):
     key = "user_id"
 
     def initial_rows(self) -> DataFrame:
-        return self._latest_state(timed(self.history, self.key))
+        payments = timed(self.history, self.key)
+        return self._snapshot(self._activity(payments), payments)
 
     def refresh(self, incoming: DataFrame, batch_no: int) -> None:
-        """Recompute and upsert the users that have a new payment."""
-        touched = timed(self.take_in(incoming, batch_no), self.key).select(self.key).distinct()
+        """Upsert the users that have a new payment."""
+        new = self._activity(timed(self.take_in(incoming, batch_no), self.key))
+        stored = self.table.read(before=batch_no).select(*new.columns)
+        old = stored.join(new.select(self.key).distinct(), self.key, "left_semi")
         payments = self.history.select(*_PAYMENT_COLUMNS).unionByName(self.added.read())
-        theirs = lookup(timed(payments, self.key), touched, [self.key], "left_semi")
-        self.table.upsert(self._latest_state(theirs), batch_no)
+        self.table.upsert(self._snapshot(old.union(new), timed(payments, self.key)), batch_no)
 
-    def _latest_state(self, payments: DataFrame) -> DataFrame:
-        latest = payments.groupBy(self.key).agg(F.max("event_time").alias("last_event_time"))
+    def _activity(self, payments: DataFrame) -> DataFrame:
+        return payments.selectExpr(self.key, "event_time AS last_event_time", "1 AS payment_count")
+
+    def _snapshot(self, activity: DataFrame, payments: DataFrame) -> DataFrame:
+        """Total each user's activity, and take the windows at its end from the payments."""
+        users = activity.groupBy(self.key).agg(
+            F.max("last_event_time").alias("last_event_time"), F.sum("payment_count").alias("total")
+        )
         age = F.col("last_event_time") - F.col("event_time")
-        recent_amount = F.when(age <= USER_MEAN_24H.seconds, F.col("amount"))
         return (
-            lookup(payments, latest, [self.key])
+            lookup(payments, users, [self.key], "inner")
+            .where(age <= USER_MEAN_24H.seconds)
             .groupBy(self.key, "last_event_time")
             .agg(
                 F.max(F.when(age == 0, F.col(_ID))).alias("last_transaction_id"),
-                F.count("*").alias("payment_count"),
+                F.max("total").alias("payment_count"),
                 F.count_if(age <= USER_COUNT_1H.seconds).alias(USER_COUNT_1H.name),
-                F.avg(recent_amount).alias(USER_MEAN_24H.name),
+                F.avg("amount").alias(USER_MEAN_24H.name),
             )
         )
 
