@@ -67,11 +67,6 @@ def with_feature_columns(checked: DataFrame) -> DataFrame:
     return checked.withColumns(columns).drop("feature_values")
 
 
-def rejected_requests(checked: DataFrame, lenient: bool) -> DataFrame:
-    """The requests that cannot be scored, with their payloads and what is wrong with them."""
-    return checked.where(~is_accepted(lenient)).drop("feature_values")
-
-
 def _with_feature_values(requests: DataFrame) -> DataFrame:
     """Most payloads are 13 bare numbers, which one typed read settles.
 

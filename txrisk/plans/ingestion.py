@@ -11,7 +11,7 @@ from txrisk.operators import csv_records
 from txrisk.schemas import KNOWN_COUNTRIES, KNOWN_DEVICES
 from txrisk.sources import csv_files
 from txrisk.sources.folders import new_work_folder
-from txrisk.sources.tables import cached, overwrite_table, preview, read_table, table_path
+from txrisk.sources.tables import materialize, overwrite_table, preview, read_table, table_path
 
 
 def run_csv_ingest(
@@ -19,9 +19,9 @@ def run_csv_ingest(
 ) -> DataFrame:
     """Turn CSV drops into a typed Parquet table, quarantining unreadable lines with a reason."""
     lines = csv_files.read_drop_lines(spark, input_path)
-    with cached(csv_records.check_lines(lines)) as checked:
-        table = overwrite_table(csv_records.accepted_payments(checked), output_path)
-        overwrite_table(csv_records.rejected_lines(checked), quarantine_path)
+    checked = materialize(csv_records.check_lines(lines), "checked-lines")
+    overwrite_table(csv_records.rejected_lines(checked), quarantine_path)
+    table = overwrite_table(csv_records.accepted_payments(checked), output_path)
     preview(table, f"ingested {input_path} into {output_path}")
     return table
 

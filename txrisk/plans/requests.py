@@ -5,15 +5,16 @@ from pyspark.sql import functions as F
 
 from txrisk.functions.values import computed_once
 from txrisk.models.drift import DecileBaseline
-from txrisk.models.releases import TREES, Registry, decision
+from txrisk.models.releases import TREES, Registry, Release, decision
 from txrisk.models.scaler import SCALED, SERVING_EPSILON
 from txrisk.operators import requests
 from txrisk.schemas import FEATURES, SCORING_REQUESTS
 from txrisk.sources.folders import new_work_folder
-from txrisk.sources.tables import cached, overwrite_table, read_table, table_paths
+from txrisk.sources.tables import materialize, overwrite_table, read_table, table_paths
 
 REASONS_PER_REQUEST = 3
 
+_ANSWER_COLUMNS = ("fraud_probability", "predicted_fraud")
 _CONTRIBUTION_DECIMALS = 9
 
 
@@ -32,16 +33,27 @@ def run_request_scoring(
     """
     release = Registry(spark, model_path).newest()
     log = spark.read.load(requests_path, input_format, SCORING_REQUESTS)
-    with cached(requests.distinct_requests(log)) as checked:
-        overwrite_table(requests.rejected_requests(checked, lenient), quarantine_path)
-        accepted = requests.with_feature_columns(checked.where(requests.is_accepted(lenient)))
-        responses = release.decide(accepted, lenient).select(
-            "request_id",
-            F.size("absent_fields").alias("defaulted_count"),
-            "fraud_probability",
-            "predicted_fraud",
-        )
-        return overwrite_table(responses, output_path)
+    answers = answer_requests(release, requests.distinct_requests(log), lenient)
+    overwrite_table(rejections(answers), quarantine_path)
+    responses = answers.where(requests.is_accepted(lenient)).select(
+        "request_id", F.size("absent_fields").alias("defaulted_count"), *_ANSWER_COLUMNS
+    )
+    return overwrite_table(responses, output_path)
+
+
+def answer_requests(release: Release, checked: DataFrame, lenient: bool) -> DataFrame:
+    """Checked requests with their probability and decision, which are null for a rejected one.
+
+    The result is stored, so that responses and quarantine come from a single parse.
+    """
+    decided = release.decide(requests.with_feature_columns(checked), lenient).drop(*FEATURES)
+    answer = {name: F.when(requests.is_accepted(lenient), F.col(name)) for name in _ANSWER_COLUMNS}
+    return materialize(decided.withColumns(answer), "answers")
+
+
+def rejections(answers: DataFrame) -> DataFrame:
+    """The requests that got no score, with their payloads and what is wrong with them."""
+    return answers.where(F.isnull("fraud_probability")).drop(*_ANSWER_COLUMNS)
 
 
 def score_requests_strict(spark: SparkSession, data_dir: str) -> DataFrame:

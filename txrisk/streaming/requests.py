@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from txrisk.functions.times import HOUR, period_no, since_epoch, wall_clock
 from txrisk.incremental import BatchLog, DatedLog, UpsertTable
 from txrisk.models.releases import Registry
-from txrisk.operators import requests
+from txrisk.operators.requests import check_requests
+from txrisk.plans.requests import answer_requests, rejections
 from txrisk.sources.folders import new_work_folder
-from txrisk.sources.tables import cached, table_path
+from txrisk.sources.tables import table_path
 from txrisk.streaming.jobs import REQUESTS, StreamJob
 from txrisk.streaming.replay import new_job, replay, stored_deliveries
 
@@ -39,21 +40,11 @@ class RequestScoring(StreamJob):
 
     def write_batch(self, batch: DataFrame, batch_no: int) -> None:
         release = self.registry.newest()
-        accepted = requests.is_accepted(lenient=True)
         unanswered = self.responses.unseen(batch, "request_id", batch_no)
-        with cached(requests.check_requests(unanswered)) as fresh:
-            self.quarantine.append(requests.rejected_requests(fresh, lenient=True), batch_no)
-            responses = release.decide(requests.with_feature_columns(fresh), lenient=True).select(
-                "request_id",
-                "request_date",
-                "received_at",
-                "caller",
-                "verdict",
-                F.lit(release.model_id).cast("long").alias("model_id"),
-                F.when(accepted, F.col("fraud_probability")).alias("fraud_probability"),
-                F.when(accepted, F.col("predicted_fraud")).alias("predicted_fraud"),
-            )
-            self.responses.append(responses, batch_no)
+        answers = answer_requests(release, check_requests(unanswered), lenient=True)
+        self.quarantine.append(rejections(answers), batch_no)
+        model_id = F.lit(release.model_id).cast("long")
+        self.responses.append(answers.drop("payload").withColumn("model_id", model_id), batch_no)
 
     def read_output(self) -> DataFrame:
         return self.responses.read()
