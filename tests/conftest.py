@@ -20,6 +20,7 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/Los_Angeles",
+            "spark.sql.artifact.isolation.enabled": "false",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
         }
@@ -52,6 +53,12 @@ def empty_dir(tmp_path_factory):
     return odd_tables.write_tables(folder, saved_models=odd_tables.saved_models())
 
 
+@pytest.fixture
+def data_dir(request):
+    """The folder of the data fixture that the test is parametrized with."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="module")
 def started_jobs(request, spark):
     """The jobs that the module's selected tests name in their ``job`` marks, run side by side."""

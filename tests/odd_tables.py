@@ -200,16 +200,18 @@ def _payment(rng, transaction_id, paid_at, accounts=200):
         return _sometimes(rng, [None], 1 if rng.random() < 0.36 else rng.randrange(accounts), 0.03)
 
     amount = rng.choice((20.0, 20.0, 3100.25, round(rng.expovariate(1 / 1500), 2)))
+    country, device = rng.choice(("US", "IN", "OTHER")), rng.choice(("mobile", "web"))
+    risk = 0.9 if amount > 3000 and (country, device) == ("OTHER", "mobile") else 0.01
     return {
         "transaction_id": transaction_id,
         "user_id": account(),
         "merchant_id": account(),
         "amount": _sometimes(rng, ODD_AMOUNTS, amount, 0.02),
-        "country": _sometimes(rng, ODD_TEXTS, rng.choice(("US", "IN", "OTHER"))),
-        "device_type": _sometimes(rng, ODD_TEXTS, rng.choice(("mobile", "web"))),
+        "country": _sometimes(rng, ODD_TEXTS, country),
+        "device_type": _sometimes(rng, ODD_TEXTS, device),
         "is_risky_user": rng.choice((None, 0, 0, 1)),
         "is_risky_merchant": rng.choice((None, 0, 0, 1)),
-        "is_fraud": _sometimes(rng, [None], int(rng.random() < 0.06)),
+        "is_fraud": _sometimes(rng, [None], int(rng.random() < risk)),
         "tx_timestamp": _sometimes(rng, ODD_TIMES, str(paid_at)),
     }
 
@@ -230,7 +232,8 @@ def _update(rng, update_id, feed):
     return {
         "update_id": update_id,
         "transaction_id": _sometimes(rng, others, payment["transaction_id"], 0.5),
-        "is_fraud": rng.choice((None, 0, 0, 1, 1)),
+        "is_fraud": _sometimes(rng, (None, 0, 1), payment["is_fraud"], 0.5),
+        "channel": rng.choice((None, "analyst", "chargeback")),
         "reported_at": payment["arrived_at"] + timedelta(seconds=wait),
     }
 
@@ -259,11 +262,13 @@ def _feature_value(rng, name):
 
 def _record(rng, record_id):
     source = random.Random(0) if record_id % 3 == 0 else rng
-    record = {"record_id": record_id, "is_fraud": _sometimes(rng, [None], int(rng.random() < 0.2))}
+    record = {"record_id": record_id}
     for name in FEATURES:
         unusable = (None, math.nan, -math.inf) if _FEATURE_TYPES[name] == DOUBLE else [None]
         record[name] = _sometimes(source, unusable, _feature_value(source, name))
-    return record | {"merchant_fraud_rate": 0.1}
+    risk = 0.9 if record["is_high_amount"] and record["foreign_high_amount"] else 0.03
+    label = _sometimes(rng, [None], int(rng.random() < risk))
+    return record | {"merchant_fraud_rate": 0.1, "is_fraud": label}
 
 
 def _requests(rng):

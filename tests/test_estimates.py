@@ -6,24 +6,13 @@ import numpy as np
 import pytest
 
 from tests import by_hand, odd_tables
+from tests.marks import on_both_data_sets
 from txrisk.models.rarity import SIGNALS
 from txrisk.plans import unsupervised
 
 COORDINATES = ["volume_z", "fraud_z", "amount_z"]
 
 
-def on_both_data_sets(name):
-    """Run the test on the job's result for the sample and for the odd tables."""
-    data_sets = ("sample_dir", "odd_dir")
-    cases = [pytest.param(data, marks=pytest.mark.job(name, data)) for data in data_sets]
-    return pytest.mark.parametrize("data_dir", cases, indirect=True)
-
-
-@pytest.fixture
-def data_dir(request):
-    return request.getfixturevalue(request.param)
-
-
 def assert_near_quantile(value, values, share, tolerance):
     assert (values == value).any()
     assert (values < value).sum() <= (share + tolerance) * len(values) + 1

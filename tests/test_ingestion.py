@@ -8,9 +8,10 @@ from tests.comparison import assert_same_rows
 from txrisk.operators.requests import check_requests
 from txrisk.plans import ingestion
 from txrisk.plans.requests import run_request_scoring
+from txrisk.plans.scoring import run_table_scoring
 from txrisk.schemas import FEATURES
 from txrisk.sources.csv_files import DROP_COLUMNS
-from txrisk.sources.tables import table_path
+from txrisk.sources.tables import table_path, table_paths
 
 HEADER = ",".join(DROP_COLUMNS)
 
@@ -85,3 +86,12 @@ def test_a_json_request_log_is_scored_or_quarantined(spark, odd_dir, tmp_path):
     (complete,), strictly_rejected = score(lenient=False)
     assert complete.request_id == 1
     assert strictly_rejected == rejected | {"{}": "incomplete"}
+
+
+def test_json_records_score_like_the_same_records_in_parquet(spark, odd_dir, tmp_path):
+    records, models = table_paths(odd_dir, "feature_records", "saved_models")
+    spark.read.parquet(records).write.json(f"{tmp_path}/json")
+    assert_same_rows(
+        run_table_scoring(spark, f"{tmp_path}/json", models, f"{tmp_path}/a", input_format="json"),
+        run_table_scoring(spark, records, models, f"{tmp_path}/b"),
+    )

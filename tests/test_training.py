@@ -1,6 +1,6 @@
 import json
 from dataclasses import replace
-from datetime import timedelta
+from datetime import date, timedelta
 
 import numpy as np
 import pytest
@@ -10,6 +10,7 @@ from pyspark.ml.functions import vector_to_array
 
 from tests import by_hand, odd_tables
 from tests.comparison import assert_same_rows, rows_of
+from tests.marks import on_both_data_sets
 from txrisk.models import fitting
 from txrisk.models.releases import LINEAR, TREES, Registry, decision
 from txrisk.models.scaler import SCALED, SERVING_EPSILON, Scaler, filled
@@ -24,12 +25,12 @@ def labelled(data_dir, name, key):
     return rows.assign(draw=by_hand.draws(rows[key], "split"))
 
 
-@pytest.fixture(scope="module")
-def records(sample_dir):
-    return labelled(sample_dir, "feature_records", "record_id")
+@pytest.fixture
+def records(data_dir):
+    return labelled(data_dir, "feature_records", "record_id")
 
 
-@pytest.mark.job("train_fraud_models", "sample_dir")
+@on_both_data_sets("train_fraud_models")
 def test_both_models_rank_held_out_records_well(result, records):
     report = result.to_pandas()
     test = records[records.draw >= 0.8]
@@ -41,7 +42,7 @@ def test_both_models_rank_held_out_records_well(result, records):
     assert (report.pr_auc >= 2 * test.is_fraud.mean()).all()
 
 
-@pytest.mark.job("train_sampled_serving_model", "sample_dir")
+@on_both_data_sets("train_sampled_serving_model")
 def test_the_serving_model_learns_from_its_sample(result, records):
     rows = result.to_pandas()
     sampled = (records.draw < 0.8) & (by_hand.draws(records.record_id, "sample") < 0.25)
@@ -51,23 +52,17 @@ def test_the_serving_model_learns_from_its_sample(result, records):
     assert by_hand.roc_area(rows.fraud_probability, rows.is_fraud) >= 0.65
 
 
-@pytest.mark.job("train_leak_free_models", "sample_dir")
-def test_leak_free_models_rank_held_out_payments_well(result, sample_dir):
-    rows, payments = result.to_pandas(), labelled(sample_dir, "payments", "transaction_id")
+@on_both_data_sets("train_leak_free_models")
+def test_leak_free_models_rank_held_out_payments_well(result, data_dir):
+    rows, payments = result.to_pandas(), labelled(data_dir, "payments", "transaction_id")
     assert sorted(rows.transaction_id) == sorted(payments.transaction_id[payments.draw >= 0.8])
     assert by_hand.roc_area(rows.lr_probability, rows.is_fraud) >= 0.72
     assert by_hand.roc_area(rows.gbt_probability, rows.is_fraud) >= 0.72
 
 
-@pytest.mark.parametrize(
-    "data",
-    [
-        pytest.param(data, marks=pytest.mark.job("fit_logistic_coefficients", data))
-        for data in ("sample_dir", "odd_dir")
-    ],
-)
-def test_the_scorecard_minimises_the_penalised_loss(request, result, data):
-    rows = by_hand.defined(request.getfixturevalue(data), "prepare_training_table")
+@on_both_data_sets("fit_logistic_coefficients")
+def test_the_scorecard_minimises_the_penalised_loss(result, data_dir):
+    rows = by_hand.defined(data_dir, "prepare_training_table")
     inputs = rows[list(FEATURES)].assign(intercept=1.0)
     x, y, weights = inputs.to_numpy(), rows.is_fraud.to_numpy(), rows.class_weight.to_numpy()
     weights = weights / weights.sum()
@@ -87,7 +82,7 @@ def test_the_scorecard_minimises_the_penalised_loss(request, result, data):
     assert (fitted[(inputs == 0).all()] == 0).all()
 
 
-@pytest.mark.job("cross_validate_models", "sample_dir")
+@on_both_data_sets("cross_validate_models")
 def test_cross_validation_marks_the_best_candidate(result, records):
     report = result.to_pandas()
     folds = records.groupby((records.draw * 3).astype(int)).is_fraud
@@ -111,9 +106,17 @@ def test_the_backtest_trains_on_the_past_and_tests_on_the_next_week(result, samp
     assert report.roc_auc.mean() >= 0.65
 
 
-@pytest.mark.job("retrain_and_promote_model", "sample_dir")
-def test_promotion_follows_the_held_out_areas(result, sample_dir):
-    rows = result.to_pandas().merge(by_hand.defined(sample_dir, "score_feature_table"))
+def test_a_backtest_week_without_both_classes_has_no_areas(spark, odd_dir):
+    cutoffs = [date(2025, 3, 4), date(2025, 6, 1)]
+    usable, empty = selection.backtest(read_table(spark, odd_dir, "payments"), cutoffs).collect()
+    assert usable.roc_auc >= 0.72
+    assert (empty.test_rows, empty.roc_auc, empty.pr_auc) == (0, None, None)
+    assert empty.train_rows == usable.train_rows + usable.test_rows
+
+
+@on_both_data_sets("retrain_and_promote_model")
+def test_promotion_follows_the_held_out_areas(result, data_dir):
+    rows = result.to_pandas().merge(by_hand.defined(data_dir, "score_feature_table"))
     assert len(rows) == result.num_rows
     assert np.allclose(rows.incumbent_probability, rows.gbt_probability)
     roc_auc, challenger = by_hand.areas(rows.challenger_probability, rows.is_fraud)
@@ -122,12 +125,12 @@ def test_promotion_follows_the_held_out_areas(result, sample_dir):
     assert (rows.promoted == int(challenger > incumbent)).all()
 
 
-@pytest.mark.job("raw_payments_to_decisions", "sample_dir")
-def test_end_to_end_decisions_agree_with_later_verdicts(result, sample_dir):
-    rows, feed = result.to_pandas(), by_hand.defined(sample_dir, "cleaned_feed")
+@on_both_data_sets("raw_payments_to_decisions")
+def test_end_to_end_decisions_agree_with_later_verdicts(result, data_dir):
+    rows, feed = result.to_pandas(), by_hand.defined(data_dir, "cleaned_feed")
     assert sorted(rows.transaction_id) == sorted(feed.transaction_id[feed.is_new])
-    assert (rows.train_rows == by_hand.table(sample_dir, "payments").is_fraud.count()).all()
-    judged = rows.merge(by_hand.defined(sample_dir, "winning_verdicts"))
+    assert (rows.train_rows == by_hand.table(data_dir, "payments").is_fraud.count()).all()
+    judged = rows.merge(by_hand.defined(data_dir, "winning_verdicts"))
     assert by_hand.roc_area(judged.fraud_probability, judged.verdict) >= 0.6
 
 

@@ -1,10 +1,13 @@
 """Building feature tables and merchant profiles from payments."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from txrisk.functions.times import DAY, MINUTE, WEEK
+from txrisk.functions.values import is_labelled, or_zero
 from txrisk.models.fitting import fold_no
 from txrisk.operators import profiles
+from txrisk.operators.curves import curve_areas
 from txrisk.operators.features import feature_table, incoming_features
 from txrisk.operators.payments import clean_payments, timed_payments
 from txrisk.operators.trailing import Trailing, with_trailing
@@ -115,3 +118,28 @@ def out_of_fold_merchant_profile(spark: SparkSession, data_dir: str) -> DataFram
         "merchant_fraud_rate",
         "merchant_avg_amount",
     )
+
+
+def merchant_rate_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the merchant's fraud rate alone ranks payments, by the profile that it comes from.
+
+    The whole-history rate includes each payment's own label. What it gains over the two honest
+    profiles is leakage, and will not be there in live scoring.
+    """
+    payments = clean_payments(read_table(spark, data_dir, "payments"))
+    folded = payments.withColumn("fold_no", fold_no("transaction_id", PROFILE_FOLDS))
+    whole_history = profiles.with_merchant_profile(payments, profiles.merchant_profile(payments))
+    out_of_fold = profiles.with_out_of_fold_profile(folded, test_fold=PROFILE_FOLDS - 1)
+    point_in_time = profiles.with_prior_profile(payments)
+
+    def as_scores(profiled: DataFrame, kind: str, rate: str) -> DataFrame:
+        return profiled.where(is_labelled()).select(
+            F.lit(kind).alias("profile_kind"), or_zero(rate).alias("probability"), "is_fraud"
+        )
+
+    scores = (
+        as_scores(whole_history, "whole_history", "merchant_fraud_rate")
+        .union(as_scores(out_of_fold, "out_of_fold", "merchant_fraud_rate"))
+        .union(as_scores(point_in_time, "point_in_time", "prior_fraud_rate"))
+    )
+    return curve_areas(scores, ["profile_kind"])

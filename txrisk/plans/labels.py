@@ -1,12 +1,13 @@
-"""Merging late and corrected fraud verdicts into the stored payment history."""
+"""Late and corrected fraud verdicts: merging them into the history, and how long they take."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from txrisk.functions.times import since_epoch
+from txrisk.functions.times import DAY, period_no, since_epoch
+from txrisk.functions.values import is_fraud, is_labelled
 from txrisk.incremental import BatchLog, UpsertTable
-from txrisk.operators.deliveries import in_deliveries
-from txrisk.operators.payments import VERDICT_COLUMNS, winning_verdicts
+from txrisk.operators.deliveries import first_deliveries, in_deliveries
+from txrisk.operators.payments import VERDICT_COLUMNS, timed_payments, winning_verdicts
 from txrisk.operators.skew import lookup
 from txrisk.sources.folders import new_work_folder
 from txrisk.sources.tables import cached, read_table
@@ -70,3 +71,29 @@ def merge_label_updates(spark: SparkSession, data_dir: str) -> DataFrame:
         history.merge(batch, batch_no)
     merged = history.table.read()
     return merged.select("transaction_id", "previous_is_fraud", "is_fraud", "update_id")
+
+
+def verdict_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many whole days the conclusive verdicts of each channel take to come in.
+
+    ``share_reported`` is the part of a channel's verdicts that is in by that day. It tells how long
+    a payment must be left to age before its label is fit for training.
+    """
+    history = read_table(spark, data_dir, "payments")
+    incoming = read_table(spark, data_dir, "incoming_payments")
+    payments = history.unionByName(
+        first_deliveries(incoming, history, "transaction_id"), allowMissingColumns=True
+    )
+    verdicts = read_table(spark, data_dir, "label_updates").where(is_labelled())
+    verdicts = verdicts.dropDuplicates(["update_id"])
+    paid = timed_payments(payments).select("transaction_id", "event_time")
+
+    delay = period_no(since_epoch("reported_at") - F.col("event_time"), DAY).cast("long")
+    channel, reported = Window.partitionBy("channel"), F.sum("verdict_count")
+    share_reported = reported.over(channel.orderBy("delay_days")) / reported.over(channel)
+    return (
+        lookup(verdicts, paid, ["transaction_id"], "inner")
+        .groupBy("channel", delay.alias("delay_days"))
+        .agg(F.count("*").alias("verdict_count"), F.count_if(is_fraud()).alias("fraud_count"))
+        .withColumn("share_reported", share_reported)
+    )

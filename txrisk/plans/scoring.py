@@ -14,7 +14,13 @@ from txrisk.operators.curves import SCORE_DECIMALS, score_counts
 from txrisk.operators.features import incoming_features
 from txrisk.operators.payments import winning_verdicts
 from txrisk.sources.folders import new_work_folder
-from txrisk.sources.tables import overwrite_table, read_table, spread, table_paths
+from txrisk.sources.tables import (
+    overwrite_table,
+    read_feature_records,
+    read_table,
+    spread,
+    table_paths,
+)
 
 REVIEWS_PER_DAY = 50
 
@@ -23,11 +29,16 @@ _LIVE_INPUTS = ("payments", "incoming_payments", "saved_models")
 
 
 def run_table_scoring(
-    spark: SparkSession, input_path: str, model_path: str, output_path: str, key: str = "record_id"
+    spark: SparkSession,
+    input_path: str,
+    model_path: str,
+    output_path: str,
+    key: str = "record_id",
+    input_format: str = "parquet",
 ) -> DataFrame:
-    """Score a Parquet feature table with every model of the newest release, keeping its label."""
+    """Score a feature table with every model of the newest release, keeping its label."""
     release = Registry(spark, model_path).newest()
-    records = spark.read.parquet(input_path)
+    records = read_feature_records(spark, input_path, input_format, key)
     columns = [key, "is_fraud"] if "is_fraud" in records.columns else [key]
     for kind in release.models:
         probability = f"{kind}_probability"

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from txrisk.functions.values import literal
-from txrisk.schemas import TABLES
+from txrisk.schemas import FEATURES, TABLES
 from txrisk.sources import folders
 
 PREVIEW_ROWS = 5
@@ -36,6 +36,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
+def read_feature_records(spark: SparkSession, path: str, file_format: str, key: str) -> DataFrame:
+    """Records with the 13 features, from ``parquet`` files or from ``json`` lines."""
+    if file_format == "parquet":
+        return spark.read.parquet(path)
+    if file_format == "json":
+        features = ", ".join(f"{name} double" for name in FEATURES)
+        return spark.read.json(path, f"{key} bigint, {features}, is_fraud int", mode="FAILFAST")
+    raise ValueError(f"feature records cannot be read from {file_format} files")
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Ahead of costly work per row, rebalance a scan that has fewer splits than there are cores.
 
