@@ -169,12 +169,13 @@ def odd_rows(seed=7):
     rng = random.Random(seed)
     history = [_payment(rng, no, _moment(rng, HISTORY_START, 10)) for no in range(-50, 9000)]
     feed = [_live_payment(rng, no) for no in range(8980, 10500)]
+    judged = feed[:200] + [payment for payment in feed[200:] if payment["is_fraud"]]
     return {
         "payments": history,
         "incoming_payments": _with_copies(rng, feed),
-        "label_updates": _with_copies(rng, [_update(rng, no, feed) for no in range(1500)]),
+        "label_updates": _with_copies(rng, [_update(rng, no, judged) for no in range(1500)]),
         "csv_lines": _csv_lines(rng),
-        "feature_records": [_record(rng, no) for no in range(-20, 600)],
+        "feature_records": [_record(rng, no) for no in range(-20, 2400)],
         "scoring_requests": _with_copies(rng, _requests(rng)),
         "saved_models": saved_models(),
     }
@@ -225,14 +226,14 @@ def _live_payment(rng, transaction_id):
     return _payment(rng, transaction_id, paid_at, accounts=220) | {"arrived_at": paid_at + delay}
 
 
-def _update(rng, update_id, feed):
-    payment = rng.choice(feed[:400])
+def _update(rng, update_id, judged):
+    payment = rng.choice(judged)
     wait = rng.choice((-1e-6, 0, 3600, 3600, 7 * 86400, 7 * 86400 + 1e-6, 20 * 86400))
     others = (None, 99_999, 5, rng.randrange(300))
     return {
         "update_id": update_id,
         "transaction_id": _sometimes(rng, others, payment["transaction_id"], 0.5),
-        "is_fraud": _sometimes(rng, (None, 0, 1), payment["is_fraud"], 0.5),
+        "is_fraud": _sometimes(rng, (None, 0, 1), payment["is_fraud"], 0.3),
         "channel": rng.choice((None, "analyst", "chargeback")),
         "reported_at": payment["arrived_at"] + timedelta(seconds=wait),
     }
