@@ -81,10 +81,13 @@ ODD_TIMES = (
     " 2025-03-09 10:00:00",
     "2025-3-9 10:00:00.5",
     "0000-00-00 00:00:00",
+    "0001-01-01 00:00:00",
+    "1582-10-10 12:00:00",
     "1969-12-31 23:30:00",
     "1970-01-01 00:10:00",
     "2025-03-09 02:30:00",
     "2045-03-09 10:00:00",
+    "9999-12-31 23:59:59",
 )
 
 _TIME = "2025-03-09 02:30:00"

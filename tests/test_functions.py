@@ -28,7 +28,7 @@ def strict_epoch(text):
 
 
 def test_only_exactly_written_real_times_have_an_event_time(spark):
-    texts = [*ODD_TIMES, "0000-01-01 00:00:00", "0001-01-01 00:00:00", "2024-02-29 23:59:59"]
+    texts = [*ODD_TIMES, "0000-01-01 00:00:00", "2024-02-29 23:59:59"]
     parsed = values_of(spark, texts, "string", epoch_seconds("x", T.StringType()))
     assert parsed == list(map(strict_epoch, texts))
 

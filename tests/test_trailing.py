@@ -10,6 +10,7 @@ from txrisk.operators.trailing import Trailing, with_trailing
 from txrisk.schemas import RISK_FLAGS
 
 SCHEMA = "id long, user long, shop string, event_time long, amount double"
+CONTEXT_SCHEMA = SCHEMA.replace("user long", "user int")
 WINDOWS = (
     Trailing("short_count", "user", 3),
     Trailing("long_count", "user", 40),
@@ -59,7 +60,7 @@ def assert_windows_match(spark, wanted, context, busy_rows):
     result = with_trailing(
         spark.createDataFrame(wanted, SCHEMA),
         WINDOWS,
-        spark.createDataFrame(context, SCHEMA) if context else None,
+        spark.createDataFrame(context, CONTEXT_SCHEMA) if context else None,
         busy_rows,
     )
     expected = [
@@ -83,7 +84,7 @@ def test_windows_are_right_with_more_busy_keys_than_can_be_listed(spark, monkeyp
 
 def test_busy_keys_are_found_from_a_sample(spark):
     rows = spark.range(90_000).selectExpr("CASE id % 3 WHEN 0 THEN -1 WHEN 1 THEN id END AS key")
-    (busy,) = skew.find_busy_keys({("key",): 5_000}, rows)
+    (busy,) = skew.find_busy_keys(rows, {("key",): 5_000})
     assert {key for (key,) in rows.where(busy.condition).distinct().collect()} == {-1, None}
 
 

@@ -58,7 +58,7 @@ def with_prior_profile(payments: DataFrame, busy_rows: int = BUSY_ROWS) -> DataF
     It is null for a payment without a merchant or a time. Ordinary merchants take a running
     window; busy ones are totalled per second, accumulated day by day and joined back.
     """
-    (busy,) = find_busy_keys({("merchant_id",): busy_rows}, payments)
+    (busy,) = find_busy_keys(payments, {("merchant_id",): busy_rows})
     timeline = Window.partitionBy("merchant_id").orderBy(F.asc_nulls_last("event_time"))
     past = timeline.rangeBetween(Window.unboundedPreceding, -1)
     totalled = payments.where(~busy.condition).withColumns(

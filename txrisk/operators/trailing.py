@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from txrisk.functions.times import period_no
 from txrisk.functions.values import computed_once, or_zero
 from txrisk.operators.skew import BusyKeys, find_busy_keys, lookup
+from txrisk.sources.tables import materialize
 
 TIME = "event_time"
 
@@ -60,28 +61,31 @@ def with_trailing(
     The rows of ``context`` count in the windows but are not returned. ``busy_rows`` overrides the
     size from which a key is busy; it changes the plan, never the result.
     """
-    by_key = defaultdict(list)
-    for window in windows:
-        by_key[window.key].append(window)
-    busy_keys = _find_busy([rows] if context is None else [rows, context], by_key, busy_rows)
+    by_key = _by_key(windows)
+    inputs = sorted({TIME, *by_key, *(window.column for window in windows if window.column)})
+    events = rows.select(inputs)
+    if context is not None:
+        # The context is often a whole history. Its useful part is kept, to scan it only once.
+        context = materialize(near(context.select(inputs), rows, windows), "window-context")
+        events = events.unionByName(context)
+        # Busy keys are told by their hash, which depends on the type.
+        same_types = {key: F.col(key).cast(events.schema[key].dataType) for key in by_key}
+        rows, context = rows.withColumns(same_types), context.withColumns(same_types)
 
     result = rows
-    for (key, group), busy in zip(by_key.items(), busy_keys):
-        inputs = [key, TIME, *sorted({window.column for window in group} - {None})]
-        extra = None if context is None else near(context.select(inputs), rows, key, _reach(group))
+    for (key, group), busy in zip(by_key.items(), _find_busy(events, by_key, busy_rows)):
         if not busy:
-            result = _in_place(result, extra, group)
+            result = _in_place(result, context, group)
         elif result is rows and not _only_counts(group):
             is_busy = busy.condition
-            quiet_extra = None if extra is None else extra.where(~is_busy)
-            quiet = _in_place(rows.where(~is_busy), quiet_extra, group)
-            seconds = trailing_by_second(_stacked(rows, extra, inputs).where(is_busy), group)
+            quiet_context = None if context is None else context.where(~is_busy)
+            quiet = _in_place(rows.where(~is_busy), quiet_context, group)
+            seconds = trailing_by_second(events.where(is_busy), group)
             result = quiet.unionByName(lookup(rows.where(is_busy), seconds, [TIME, key]))
         else:
             # All keys go by seconds: a count is cheap that way, and dividing a later key's rows
             # would compute the windows before it twice.
-            seconds = trailing_by_second(_stacked(rows, extra, inputs), group)
-            result = lookup(result, seconds, [TIME, key])
+            result = lookup(result, trailing_by_second(events, group), [TIME, key])
     return result.select(*rows.columns, *(window.name for window in windows))
 
 
@@ -115,19 +119,29 @@ def trailing_by_second(
 
 
 def near(
-    rows: DataFrame, others: DataFrame, key: str, seconds: int, also_after: bool = False
+    rows: DataFrame, others: DataFrame, windows: Sequence[Trailing], also_after: bool = False
 ) -> DataFrame:
-    """Narrow ``rows`` down to those that may be up to ``seconds`` before one of ``others``.
+    """Narrow ``rows`` down to those that may lie in a window of one of ``others``.
 
     Rows are matched by key and by coarse period, so every row in reach is kept, and a few more.
     ``also_after`` reaches the same distance forwards too.
     """
     shifts = (-1, 0, 1) if also_after else (-1, 0)
-    period = period_no(TIME, seconds)
-    reached = F.array(*(period + shift for shift in shifts))
-    cells = others.select(key, F.explode(reached).alias("_period")).distinct()
-    located = rows.withColumn("_period", computed_once(period))
-    return lookup(located, cells, [key, "_period"], "left_semi").drop("_period")
+    marked = rows.withColumn(TIME, computed_once(F.col(TIME))).withColumn("_near", F.lit(False))
+    for key, group in _by_key(windows).items():
+        period = period_no(TIME, _reach(group))
+        reached = F.explode(F.array(*(period + shift for shift in shifts))).alias("_period")
+        cells = others.select(key, reached).distinct().withColumn("_found", F.lit(True))
+        marked = lookup(marked.withColumn("_period", period), cells, [key, "_period"])
+        marked = marked.withColumn("_near", F.col("_near") | F.col("_found")).drop("_found")
+    return marked.where("_near").select(*rows.columns)
+
+
+def _by_key(windows: Sequence[Trailing]) -> dict[str, list[Trailing]]:
+    by_key = defaultdict(list)
+    for window in windows:
+        by_key[window.key].append(window)
+    return by_key
 
 
 def _reach(windows: Sequence[Trailing]) -> int:
@@ -142,24 +156,19 @@ def _count_block_seconds(windows: Sequence[Trailing]) -> int:
     return _reach(windows) * _WINDOWS_PER_COUNT_BLOCK
 
 
-def _stacked(rows: DataFrame, context: DataFrame | None, columns: Sequence[str]) -> DataFrame:
-    own = rows.select(*columns)
-    return own if context is None else own.unionByName(context.select(*columns))
-
-
 def _find_busy(
-    tables: list[DataFrame], by_key: dict[str, list[Trailing]], busy_rows: int | None
+    events: DataFrame, by_key: dict[str, list[Trailing]], busy_rows: int | None
 ) -> list[BusyKeys]:
     """For each key, the window partitions that would be too large for ``_in_place``."""
     limits = {}
     for key, group in by_key.items():
         if _only_counts(group):
-            block = period_no(TIME, _count_block_seconds(group))
-            tables = [table.withColumn(f"_block_of_{key}", block) for table in tables]
-            limits[key, f"_block_of_{key}"] = busy_rows or BUSY_ROWS_FOR_COUNTS
+            block = f"_block_of_{key}"
+            events = events.withColumn(block, period_no(TIME, _count_block_seconds(group)))
+            limits[key, block] = busy_rows or BUSY_ROWS_FOR_COUNTS
         else:
             limits[(key,)] = busy_rows or BUSY_ROWS_FOR_VALUES
-    return find_busy_keys(limits, *tables)
+    return find_busy_keys(events, limits)
 
 
 def _in_place(rows: DataFrame, context: DataFrame | None, windows: Sequence[Trailing]) -> DataFrame:

@@ -14,6 +14,7 @@ from txrisk.operators.trailing import with_trailing
 from txrisk.sources.folders import new_work_folder, partition_values
 from txrisk.sources.tables import overwrite_partitions, read_table
 
+_EPOCH = date(1970, 1, 1)
 _SCHEMA = """
     transaction_id bigint, tx_count_user_1h bigint, avg_amount_user_24h double,
     tx_count_merchant_1h bigint, tx_date date
@@ -88,7 +89,8 @@ def backfill_daily_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _is_among(day: Column, dates: Collection[date | None]) -> Column:
-    return F.when(day.isNull(), None in dates).otherwise(day.isin(list(filter(None, dates))))
+    numbers = [(other - _EPOCH).days for other in dates if other]
+    return F.when(day.isNull(), None in dates).otherwise(F.unix_date(day).isin(numbers))
 
 
 def _may_matter_for(dates: Collection[date | None]) -> Column:

@@ -4,6 +4,8 @@ Batch 0 is the history. Each later batch needs a higher number, and repeating on
 """
 
 from abc import ABC, abstractmethod
+from functools import reduce
+from operator import or_
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +25,7 @@ from txrisk.sources.tables import materialize, table_paths
 
 _ID = "transaction_id"
 _PAYMENT_COLUMNS = (_ID, *features.WINDOW_INPUTS)
+_USER_COUNT_24H = Trailing("tx_count_user_24h", "user_id", USER_MEAN_24H.seconds)
 
 
 class MaintainedTable(ABC):
@@ -109,31 +112,40 @@ class WindowTable(MaintainedTable):
 
     key = _ID
 
-    # The last window of each key is a count that rises whenever a payment enters any of them.
-    _WINDOWS: ClassVar[dict[str, tuple[Trailing, ...]]] = {
-        "user_id": (
-            *features.USER_WINDOWS,
-            Trailing("tx_count_user_24h", "user_id", USER_MEAN_24H.seconds),
-        ),
-        "merchant_id": (MERCHANT_COUNT_1H,),
+    # Each window with a count that rises whenever a payment enters that window.
+    _WITNESSES: ClassVar[dict[Trailing, Trailing]] = {
+        USER_COUNT_1H: _USER_COUNT_24H,
+        USER_MEAN_24H: _USER_COUNT_24H,
+        _USER_COUNT_24H: _USER_COUNT_24H,
+        MERCHANT_COUNT_1H: MERCHANT_COUNT_1H,
     }
 
     def initial_rows(self) -> DataFrame:
-        windows = [window for of_key in self._WINDOWS.values() for window in of_key]
-        return with_trailing(self.history.select(*_PAYMENT_COLUMNS), windows)
+        return with_trailing(self.history.select(*_PAYMENT_COLUMNS), list(self._WITNESSES))
 
     def repair(self, incoming: DataFrame, batch_no: int) -> None:
-        """Upsert the rows that have one of the new payments in a window."""
+        """Upsert the rows that have one of the new payments in a window.
+
+        Only rows near a new payment are recomputed. A window that is cut short by that choice has
+        no new payment in it, so its witness cannot have risen and it keeps its stored value.
+        """
+        windows = list(self._WITNESSES)
         late = self.take_in(incoming, batch_no)
-        stored = self.table.read(before=batch_no)
-        by_user, by_merchant = (self._recomputed(stored, late, key) for key in self._WINDOWS)
-        fresh = {
-            window.name: F.coalesce(f"by_{key}.{window.name}", window.name)
-            for key, windows in self._WINDOWS.items()
-            for window in windows
+        candidates = near(self.table.read(before=batch_no), late, windows, also_after=True).select(
+            *_PAYMENT_COLUMNS, F.struct(*(window.name for window in windows)).alias("stored")
+        )
+        candidates = materialize(candidates, "repair-candidates")
+        is_stale = {
+            window.name: F.col(witness.name) > F.col("stored")[witness.name]
+            for window, witness in self._WITNESSES.items()
         }
-        repaired = stored.join(by_user.join(by_merchant, _ID, "full"), _ID).withColumns(fresh)
-        self.table.upsert(repaired.select(*stored.columns), batch_no)
+        values = {
+            name: F.when(stale, F.col(name)).otherwise(F.col("stored")[name])
+            for name, stale in is_stale.items()
+        }
+        recomputed = with_trailing(candidates, windows, context=self.added.read())
+        repaired = recomputed.where(reduce(or_, is_stale.values())).withColumns(values)
+        self.table.upsert(repaired.drop("stored"), batch_no)
 
     def repairs(self, batch_no: int) -> DataFrame:
         """The rows that a batch repaired, with their windows before and after."""
@@ -141,23 +153,6 @@ class WindowTable(MaintainedTable):
         new = self.table.changed_in(batch_no).select(_ID, *features.WINDOW_COLUMNS)
         return self.table.read(before=batch_no).select(_ID, *old).join(new, _ID)
 
-    def _recomputed(self, stored: DataFrame, late: DataFrame, key: str) -> DataFrame:
-        """One key's new windows, for the stored rows in which they are stale.
-
-        Only rows near a late payment are recomputed. One whose own window is cut short by that
-        choice has no late payment in it, so its count cannot have risen and it is left alone.
-        """
-        windows = self._WINDOWS[key]
-        witness = windows[-1]
-        candidates = near(stored, late, key, witness.seconds, also_after=True).select(
-            *_PAYMENT_COLUMNS, F.col(witness.name).alias("stored_count")
-        )
-        return (
-            with_trailing(materialize(candidates, "repair-candidates"), windows, self.added.read())
-            .where(F.col(witness.name) > F.col("stored_count"))
-            .select(_ID, F.struct(*(window.name for window in windows)).alias(f"by_{key}"))
-        )
-
 
 class UserSnapshotTable(MaintainedTable):
     """One row per user, with the user's windows as of their last payment."""

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txrisk.concurrency import map_concurrently
-from txrisk.functions.values import or_zero
+from txrisk.functions.values import finite, or_zero
 from txrisk.models.rarity import RarityModel, with_signals
 from txrisk.operators.features import with_features
 from txrisk.operators.payments import clean_payments, new_payments
@@ -27,7 +27,7 @@ def merchant_peer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     coordinates = {
         "volume_z": F.log("tx_count_merchant"),
         "fraud_z": or_zero("merchant_fraud_rate"),
-        "amount_z": F.log1p(F.greatest("merchant_avg_amount", F.lit(0.0))),
+        "amount_z": F.log1p(F.greatest(finite("merchant_avg_amount"), F.lit(0.0))),
     }
     profile = merchant_profile(payments.where(F.isnotnull("merchant_id")))
     points = profile.withColumns(coordinates).select("merchant_id", *coordinates)
