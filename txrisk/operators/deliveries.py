@@ -6,15 +6,19 @@ from pyspark.sql import functions as F
 _SIZE_TOLERANCE = 0.01
 
 
-def first_deliveries(delivered: DataFrame, known: DataFrame, key: str) -> DataFrame:
-    """One row for each key that was delivered and is not among the ``known`` rows.
+def without_known(rows: DataFrame, known: DataFrame, key: str) -> DataFrame:
+    """Of rows with distinct keys, those whose key is not among the ``known`` rows.
 
-    The known side is usually far the larger. Narrowing it to the delivered keys first lets Spark
-    scan it without a shuffle whenever the delivery is small enough to broadcast.
+    The known side is usually far the larger. Narrowing it to the keys of the rows first lets Spark
+    scan it without a shuffle whenever the rows are few enough to broadcast.
     """
-    distinct = delivered.dropDuplicates([key])
-    repeats = known.select(key).join(distinct.select(key), key, "left_semi")
-    return distinct.join(repeats, key, "left_anti").select(*delivered.columns)
+    repeats = known.select(key).join(rows.select(key), key, "left_semi")
+    return rows.join(repeats, key, "left_anti").select(*rows.columns)
+
+
+def first_deliveries(delivered: DataFrame, known: DataFrame, key: str) -> DataFrame:
+    """One row for each key that was delivered, however often, and is not among the known ones."""
+    return without_known(delivered.dropDuplicates([key]), known, key)
 
 
 def in_deliveries(log: DataFrame, position: Column, count: int) -> list[DataFrame]:

@@ -7,7 +7,7 @@ from txrisk.functions.times import since_epoch, utc_date
 from txrisk.functions.values import is_labelled
 from txrisk.incremental import BatchLog, DatedLog
 from txrisk.models.releases import Registry
-from txrisk.operators.deliveries import first_deliveries
+from txrisk.operators.deliveries import first_deliveries, without_known
 from txrisk.operators.features import LONGEST_WINDOW, WINDOW_INPUTS, with_features
 from txrisk.operators.payments import clean_payments, payments_between
 from txrisk.operators.profiles import merchant_profile
@@ -100,7 +100,7 @@ class PaymentScoring(SettledPaymentsJob):
         if (streamed := self.decisions.context(times, batch_no)) is not None:
             context = context.unionByName(streamed.select(*WINDOW_INPUTS))
 
-        unknown = materialize(first_deliveries(payments, self.history, _ID), "unknown-payments")
+        unknown = materialize(without_known(payments, self.history, _ID), "unknown-payments")
         decided = self.release.decide(with_features(unknown, profile, context))
         self.decisions.append_settled(decided, times, batch_no)
 
