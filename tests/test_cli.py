@@ -18,6 +18,12 @@ def test_the_help_describes_every_job(capsys):
         assert name.replace("_", "-") in printed
 
 
+def test_an_output_may_not_replace_the_input(tmp_path, capsys):
+    with pytest.raises(SystemExit):
+        run(f"run-feature-build --input-path {tmp_path} --output-path {tmp_path}/")
+    assert "same path" in capsys.readouterr().err
+
+
 def test_from_synthetic_payments_to_scores(spark, tmp_path, capsys):
     raw, features, models, scores = (tmp_path / name for name in ("raw", "features", "m", "scores"))
     run(f"run-synthesis --row-count 3000 --anchor 2025-06-01T12:00 --seed 1 --output-path {raw}")

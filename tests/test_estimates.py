@@ -1,7 +1,5 @@
 """Jobs whose result is approximate or fitted, against exact computations on the same tables."""
 
-from datetime import timedelta
-
 import numpy as np
 import pytest
 
@@ -53,10 +51,11 @@ def test_merchant_amount_quantiles(result, data_dir):
 @on_both_data_sets("approx_merchant_distinct_users")
 def test_distinct_payers(result, data_dir):
     days = by_hand.defined(data_dir, "cleaned_history").groupby(["merchant_id", "tx_date"]).user_id
-    payers, sizes = {day: set(users.dropna()) for day, users in days}, days.size().to_dict()
+    payers = {(merchant, day.toordinal()): set(users.dropna()) for (merchant, day), users in days}
+    sizes = days.size().to_dict()
     assert result.num_rows == len(payers)
     for merchant, day, payment_count, users_1d, users_7d in result.to_pandas().to_numpy():
-        week = [payers.get((merchant, day - timedelta(back)), set()) for back in range(7)]
+        week = [payers.get((merchant, day.toordinal() - back), set()) for back in range(7)]
         assert payment_count == sizes[merchant, day]
         assert users_1d == pytest.approx(len(week[0]), rel=0.05, abs=2)
         assert users_7d == pytest.approx(len(set.union(*week)), rel=0.05, abs=2)

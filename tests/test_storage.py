@@ -1,10 +1,11 @@
+from datetime import date
 from types import SimpleNamespace
 
 import pytest
 
 from tests.comparison import assert_same_rows
 from txrisk.concurrency import map_concurrently
-from txrisk.incremental import BatchLog, NoBatchError, UpsertTable
+from txrisk.incremental import BatchLog, DatedLog, NoBatchError, UpsertTable
 from txrisk.operators.deliveries import in_deliveries
 from txrisk.sources import folders
 from txrisk.sources.tables import ensure_stage, materialize, small_table
@@ -63,6 +64,22 @@ def test_a_log_ignores_replayed_and_half_written_batches(spark, counts, tmp_path
     assert_same_rows(log.read(), [("a", 1), ("b", 2)])
 
 
+def test_a_dated_log_looks_for_repeats_on_their_own_dates_only(spark, tmp_path):
+    def on_days(*pairs):
+        rows = [{"key": key, "day": date(2025, 3, day)} for key, day in pairs]
+        return small_table(spark, rows, "key string, day date")
+
+    log = DatedLog(spark, str(tmp_path), "day")
+    log.append(on_days(("a", 1), ("b", 2)), 0)
+    delivery = on_days(("b", 2), ("c", 2), ("c", 2), ("d", 3))
+    assert all("day=2025-03-02" in file for file in log.read(on_dates_of=delivery).inputFiles())
+    for _ in range(2):
+        log.append(log.unseen(delivery, "key", 1), 1)
+    log.append(log.unseen(on_days(("e", 9)), "key", 2), 2)
+    expected = [("a", 0), ("b", 0), ("c", 1), ("d", 1), ("e", 2)]
+    assert_same_rows(log.read().select("key", "batch_no"), expected)
+
+
 @pytest.mark.parametrize("snapshot_every", [2, 20])
 def test_upserts_keep_the_latest_row_of_each_key(spark, counts, tmp_path, snapshot_every):
     table = UpsertTable(spark, str(tmp_path), ["key"], snapshot_every)

@@ -127,10 +127,12 @@ def test_features_at_window_borders_and_limits(spark):
     }
 
 
-def test_limits_can_be_changed(spark):
+def test_a_feature_table_can_be_rebuilt_with_other_limits(spark):
     payments = spark.createDataFrame(BORDER_PAYMENTS, BORDER_SCHEMA)
+    built = feature_table(payments, time_column="paid_at")
     limits = RiskLimits(foreign_countries=("UK", "IN"), merchant_payments_per_hour=2)
-    rows = feature_table(payments, limits, "paid_at").collect()
+    rows = feature_table(built, limits, "paid_at").collect()
+    assert sorted(rows[0].asDict()) == sorted(built.columns)
     assert {row["id"] for row in rows if row["foreign_high_amount"]} == {4, 6}
     assert {row["id"] for row in rows if row["merchant_velocity_spike"]} == {3}
 

@@ -15,11 +15,16 @@ from txrisk.sources.folders import temporary_work
 from txrisk.sources.tables import overwrite_table
 
 _CONVERTERS = {date: date.fromisoformat, datetime: datetime.fromisoformat}
+_PATHS = ("_path", "_dir", "save_to")
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name."""
-    options = vars(_parser().parse_args(argv))
+    parser = _parser()
+    options = vars(parser.parse_args(argv))
+    paths = [value.rstrip("/") for key, value in options.items() if key.endswith(_PATHS) and value]
+    if len(set(paths)) < len(paths):
+        parser.error("two options name the same path, so one table would overwrite another")
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("txrisk").setLevel(logging.INFO)
     options.pop("runner")(SparkSession.getActiveSession() or build_session(), **options)

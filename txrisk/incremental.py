@@ -85,7 +85,7 @@ class DatedLog:
     def append(self, rows: DataFrame, batch_no: int) -> None:
         """Add the rows as the given batch, unless that batch is finished already."""
         if not self._marks.has(batch_no):
-            numbered = rows.withColumn(_BATCH, F.lit(batch_no))
+            numbered = rows.hint("rebalance", self.date_column).withColumn(_BATCH, F.lit(batch_no))
             overwrite_partitions(numbered, self.path, [self.date_column, _BATCH])
             self._marks.mark_finished(batch_no, rows.schema)
 

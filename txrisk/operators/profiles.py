@@ -49,7 +49,8 @@ def merchant_profile(payments: DataFrame) -> DataFrame:
 
 def with_merchant_profile(payments: DataFrame, profile: DataFrame) -> DataFrame:
     """Add the merchant's statistics to each payment; null for a null or unknown merchant."""
-    return lookup(payments, profile.where(F.col("merchant_id").isNotNull()), ["merchant_id"])
+    unprofiled = payments.drop(*(name for name in profile.columns if name != "merchant_id"))
+    return lookup(unprofiled, profile.where(F.isnotnull("merchant_id")), ["merchant_id"])
 
 
 def with_prior_profile(payments: DataFrame, busy_rows: int = BUSY_ROWS) -> DataFrame:

@@ -56,11 +56,12 @@ def with_trailing(
     context: DataFrame | None = None,
     busy_rows: int | None = None,
 ) -> DataFrame:
-    """Add one column per window to ``rows``.
+    """Add or replace one column per window in ``rows``.
 
     The rows of ``context`` count in the windows but are not returned. ``busy_rows`` overrides the
     size from which a key is busy; it changes the plan, never the result.
     """
+    rows = rows.drop(*(window.name for window in windows))
     by_key = _by_key(windows)
     inputs = sorted({TIME, *by_key, *(window.column for window in windows if window.column)})
     events = rows.select(inputs)

@@ -6,28 +6,31 @@ from threading import RLock
 
 from pyspark.sql import SparkSession
 
-RECOMMENDED_SETTINGS = {
-    # Joins to per-key tables count on adaptive execution to broadcast or to split hot keys.
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    # The streams hold days of payments in state, which is too much for the executors' heap.
+STARTUP_SETTINGS = {
+    # One micro-batch of payment scoring generates more classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Recording the Python call site of every expression slows down the building of wide plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# The streams hold days of payments in state, which is too much for the executors' heap.
+STATE_STORE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # One micro-batch of payment scoring generates more classes than the default cache holds.
-    "spark.sql.codegen.cache.maxEntries": "1000",
-    # Recording the Python call site of every expression triples the time it takes to build a plan.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 _override_lock = RLock()
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session with the recommended settings, overridden by the given ones."""
-    chosen = RECOMMENDED_SETTINGS | dict(settings or {})
-    return SparkSession.builder.appName("txrisk").config(map=chosen).getOrCreate()
+    """Start a session with the given settings. A state store chosen by the cluster is respected."""
+    chosen = STARTUP_SETTINGS | dict(settings or {})
+    spark = SparkSession.builder.appName("txrisk").config(map=chosen).getOrCreate()
+    for key, value in STATE_STORE_DEFAULTS.items():
+        spark.conf.set(key, spark.conf.get(key, value))
+    return spark
 
 
 @contextmanager
