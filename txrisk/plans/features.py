@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txrisk.functions.times import DAY, MINUTE, WEEK
-from txrisk.functions.values import is_labelled, or_zero
+from txrisk.functions.values import computed_once, is_labelled, or_zero
 from txrisk.models.fitting import fold_no
 from txrisk.operators import profiles
 from txrisk.operators.curves import curve_areas
@@ -109,8 +109,7 @@ def point_in_time_merchant_profile(spark: SparkSession, data_dir: str) -> DataFr
 def out_of_fold_merchant_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each payment's merchant profile from the other training folds; the last fold is held out."""
     payments = clean_payments(read_table(spark, data_dir, "payments"))
-    folded = payments.withColumn("fold_no", fold_no("transaction_id", PROFILE_FOLDS))
-    return profiles.with_out_of_fold_profile(folded, test_fold=PROFILE_FOLDS - 1).select(
+    return _with_out_of_fold_profile(payments).select(
         "transaction_id",
         "merchant_id",
         "fold_no",
@@ -127,9 +126,8 @@ def merchant_rate_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
     profiles is leakage, and will not be there in live scoring.
     """
     payments = clean_payments(read_table(spark, data_dir, "payments"))
-    folded = payments.withColumn("fold_no", fold_no("transaction_id", PROFILE_FOLDS))
     whole_history = profiles.with_merchant_profile(payments, profiles.merchant_profile(payments))
-    out_of_fold = profiles.with_out_of_fold_profile(folded, test_fold=PROFILE_FOLDS - 1)
+    out_of_fold = _with_out_of_fold_profile(payments)
     point_in_time = profiles.with_prior_profile(payments)
 
     def as_scores(profiled: DataFrame, kind: str, rate: str) -> DataFrame:
@@ -143,3 +141,8 @@ def merchant_rate_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
         .union(as_scores(point_in_time, "point_in_time", "prior_fraud_rate"))
     )
     return curve_areas(scores, ["profile_kind"])
+
+
+def _with_out_of_fold_profile(payments: DataFrame) -> DataFrame:
+    folded = payments.withColumn("fold_no", computed_once(fold_no("transaction_id", PROFILE_FOLDS)))
+    return profiles.with_out_of_fold_profile(folded, test_fold=PROFILE_FOLDS - 1)
