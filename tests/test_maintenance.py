@@ -57,6 +57,18 @@ def test_a_snapshot_refreshed_in_batches_equals_a_rebuild(odd_dir, history, feed
     assert_same_rows(snapshot.table.read(), defined(odd_dir, "user_feature_snapshot"))
 
 
+def test_a_stopped_batch_cannot_be_skipped(odd_dir, history, feed_batches, tmp_path):
+    feed, _ = feed_batches[-1]
+    snapshot = maintenance.UserSnapshotTable(history, str(tmp_path))
+    snapshot.take_in(feed, 2)
+    with pytest.raises(ValueError, match="run again"):
+        snapshot.refresh(feed, 3)
+    with pytest.raises(ValueError, match="above 2"):
+        snapshot.refresh(feed, 1)
+    snapshot.refresh(feed, 2)
+    assert_same_rows(snapshot.table.read(), defined(odd_dir, "user_feature_snapshot"))
+
+
 def test_scoring_the_feed_again_adds_no_decisions(spark, tiny_dir, tmp_path):
     inputs = table_paths(tiny_dir, "payments", "incoming_payments", "saved_models")
     scoring.run_payment_scoring(spark, *inputs, str(tmp_path))

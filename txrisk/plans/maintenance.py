@@ -44,12 +44,17 @@ class MaintainedTable(ABC):
 
     def take_in(self, incoming: DataFrame, batch_no: int) -> DataFrame:
         """Create the table if need be, and record and return the payments that are new to it."""
-        if batch_no < 1:
-            raise ValueError("batches of the feed are numbered from 1")
+        taken = list(self.added.newest_first())
+        last = max(taken, default=0)
+        if batch_no <= last and batch_no not in taken:
+            raise ValueError(f"a new batch needs a number above {last}")
+        if batch_no > last > 0 and not self.table.has(last):
+            raise ValueError(f"batch {last} was stopped midway and has to be run again first")
         if not self.table.has(0):
             self.table.upsert(self.initial_rows(), 0)
+
         known = self.history.select(_ID)
-        if earlier := list(self.added.newest_first(before=batch_no)):
+        if earlier := [no for no in taken if no < batch_no]:
             known = known.union(self.added.read(earlier).select(_ID))
         delivered = clean_payments(incoming).select(*_PAYMENT_COLUMNS)
         self.added.append(first_deliveries(delivered, known, _ID), batch_no)

@@ -36,6 +36,9 @@ CANDIDATES: fitting.Learners = {
 BACKTEST_CUTOFFS = (date(2025, 3, 10), date(2025, 3, 17), date(2025, 3, 24))
 BACKTEST_HORIZON = timedelta(days=7)
 
+# Equal areas can differ by this much, from the order in which their terms are summed.
+_AREA_NOISE = 1e-12
+
 
 def run_cross_validation(
     spark: SparkSession, input_path: str, model_path: str, key: str = "record_id"
@@ -88,7 +91,7 @@ def run_promotion(
     areas = curve_areas(scored.unpivot("is_fraud", [old, new], "side", "probability"), ["side"])
     pr_auc = dict(areas.select("side", "pr_auc").dropna().collect())
 
-    promoted = bool(pr_auc) and pr_auc[new] > pr_auc[old]
+    promoted = bool(pr_auc) and pr_auc[new] > pr_auc[old] + _AREA_NOISE
     if promoted:
         registry.publish(challenger)
     return scored.withColumn("promoted", F.lit(int(promoted)))
