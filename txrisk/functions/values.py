@@ -8,6 +8,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 
+def quoted(name: str) -> str:
+    """A column name that is safe to look up even if it holds dots or backticks."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def as_column(value: Column | str) -> Column:
     """A column given either as an expression or by name."""
     return F.col(value) if isinstance(value, str) else value

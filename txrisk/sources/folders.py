@@ -38,6 +38,12 @@ def temporary_work(spark: SparkSession) -> Iterator[None]:
         file_system.delete(location, True)
 
 
+def full_address(spark: SparkSession, path: str) -> str:
+    """The path as an absolute URI, which means the same to every process."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
     file_system, location = _locate(spark, path)

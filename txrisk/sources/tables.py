@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from txrisk.functions.values import literal
+from txrisk.functions.values import literal, quoted
 from txrisk.schemas import FEATURES, TABLES
 from txrisk.sources import folders
 
@@ -121,4 +121,4 @@ def preview(rows: DataFrame, title: str) -> None:
 
 
 def _scan(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    return spark.read.schema(schema).parquet(path).select(*schema.names)
+    return spark.read.schema(schema).parquet(path).select(*map(quoted, schema.names))
