@@ -40,6 +40,7 @@ _FEATURE_TYPES = {
     for name in FEATURES
 }
 SCHEMAS = {
+    "model_deployments": {"deployment_id": pa.int64(), "model_id": pa.int64(), "deployed_at": TIME},
     "payments": _PAYMENT
     | {"is_risky_user": INT, "is_risky_merchant": INT, "is_fraud": INT, "tx_timestamp": TEXT},
     "incoming_payments": _PAYMENT | {"tx_timestamp": TEXT, "arrived_at": TIME},
@@ -181,6 +182,7 @@ def odd_rows(seed=7):
         "feature_records": [_record(rng, no) for no in range(-20, 2400)],
         "scoring_requests": _with_copies(rng, _requests(rng)),
         "saved_models": saved_models(),
+        "model_deployments": _deployments(),
     }
 
 
@@ -190,6 +192,15 @@ def saved_models():
     return [_release(rng, model_id) for model_id in (12, 5)]
 
 
+def _deployments():
+    """A late first deployment, a tie right at midnight, unusable ones and a rollback."""
+    changes = [(12, 1.5), (12, 4), (5, 4), (None, 4.5), (99, 5), (12, 6 + 1e-9), (5, 90)]
+    return [
+        {"deployment_id": no, "model_id": model_id, "deployed_at": FEED_START + timedelta(days)}
+        for no, (model_id, days) in enumerate(changes)
+    ]
+
+
 def _sometimes(rng, odd_values, usual, share=0.08):
     return rng.choice(odd_values) if rng.random() < share else usual
 

@@ -1,7 +1,6 @@
 """The CSV lines and payloads in these tests are made up, and many are broken on purpose."""
 
 import json
-import logging
 
 from tests import odd_tables
 from tests.comparison import assert_same_rows
@@ -11,18 +10,17 @@ from txrisk.plans.requests import run_request_scoring
 from txrisk.plans.scoring import run_table_scoring
 from txrisk.schemas import FEATURES
 from txrisk.sources.csv_files import DROP_COLUMNS
-from txrisk.sources.tables import table_path, table_paths
+from txrisk.sources.tables import read_table, table_path, table_paths
 
 HEADER = ",".join(DROP_COLUMNS)
 
 
-def test_every_csv_line_is_skipped_accepted_or_quarantined(spark, tmp_path, caplog):
+def test_every_csv_line_is_skipped_accepted_or_quarantined(spark, tmp_path, capsys):
     drops = tmp_path / "drops"
     drops.mkdir()
     (drops / "first.csv").write_text("\r\n".join([HEADER, "", *odd_tables.CSV_LINES, HEADER]))
     (drops / "empty.csv").write_text("")
-    with caplog.at_level(logging.INFO, "txrisk"):
-        table = ingestion.run_csv_ingest(spark, str(drops), f"{tmp_path}/out", f"{tmp_path}/bad")
+    table = ingestion.run_csv_ingest(spark, str(drops), f"{tmp_path}/out", f"{tmp_path}/bad")
 
     rejected = [(line, reason) for line, reason in odd_tables.CSV_LINES.items() if reason]
     quarantine = spark.read.parquet(f"{tmp_path}/bad")
@@ -30,7 +28,7 @@ def test_every_csv_line_is_skipped_accepted_or_quarantined(spark, tmp_path, capl
     assert table.count() + len(rejected) == len(odd_tables.CSV_LINES)
     quoted = table.where("transaction_id = -2").first()
     assert (quoted.amount, quoted.country, quoted.device_type) == (-0.25, None, 'pos, "lane 4"')
-    assert "tx_timestamp: timestamp_ntz" in caplog.text
+    assert "tx_timestamp: timestamp_ntz" in capsys.readouterr().out
 
 
 def test_an_unknown_layout_can_be_inspected(spark, tmp_path):
@@ -95,3 +93,44 @@ def test_json_records_score_like_the_same_records_in_parquet(spark, odd_dir, tmp
         run_table_scoring(spark, f"{tmp_path}/json", models, f"{tmp_path}/a", input_format="json"),
         run_table_scoring(spark, records, models, f"{tmp_path}/b"),
     )
+
+
+def test_an_export_can_be_ingested_with_all_its_digits(spark, tmp_path):
+    amounts = [12_500_000.0, 0.0005, 1e22, -1.2345678901234567e-9, 5e-324, 1.7976931348623157e308]
+    payments = [{"transaction_id": no, "amount": amount} for no, amount in enumerate(amounts)]
+    data_dir = odd_tables.write_tables(tmp_path, payments=payments)
+    ingestion.run_csv_export(spark, table_path(data_dir, "payments"), f"{tmp_path}/csv")
+    table = ingestion.run_csv_ingest(spark, f"{tmp_path}/csv", f"{tmp_path}/out", f"{tmp_path}/bad")
+    assert [row.amount for row in table.orderBy("transaction_id").collect()] == amounts
+
+
+def test_an_archive_is_read_by_its_format_and_five_rows_are_shown(spark, odd_dir, tmp_path, capsys):
+    read_table(spark, odd_dir, "csv_lines").write.parquet(f"{tmp_path}/archive")
+    paths = (f"{tmp_path}/{name}" for name in ("archive", "out", "bad"))
+    assert ingestion.run_csv_ingest(spark, *paths, input_format="parquet").count() > 5
+    header, *rows = [line for line in capsys.readouterr().out.splitlines() if line.startswith("|")]
+    assert "transaction_id" in header and len(rows) == 5
+
+
+def test_payloads_beyond_the_limits_of_the_parser_are_judged_exactly(spark):
+    payload, digits, deep = odd_tables.payload, "3" * 1_200, '[{"a": ' * 550 + "1" + "}]" * 550
+    verdicts = {
+        payload(f"0.{digits}"): "complete",
+        payload(extra=f', "{"k" * 60_000}" : "[{digits}"'): "complete",
+        payload(extra=f', "more": {deep}'): "complete",
+        f'{{"more": {deep}}}': "incomplete",
+        payload(deep): "invalid",
+        payload(digits): "invalid",
+        payload(f"0{digits}"): "malformed",
+        payload(extra=f", {digits}: 1"): "malformed",
+        payload(extra=f', "{"k" * 60_000}\\q": 1'): "malformed",
+        payload(extra=f', "more": {deep.replace("1", "1,")}'): "malformed",
+        payload(extra=f', "more": {deep[:-1]}'): "malformed",
+        payload(extra=f', "more": {deep[:-1]}}}'): "malformed",
+        payload(f"0.{digits}") + " {}": "malformed",
+        deep: "malformed",
+    }
+    log = spark.createDataFrame(list(enumerate(verdicts)), "request_id long, payload string")
+    checked = check_requests(log).orderBy("request_id").collect()
+    assert [row.verdict for row in checked] == list(verdicts.values())
+    assert checked[0].feature_values[0] == 1 / 3

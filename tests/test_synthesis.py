@@ -8,6 +8,7 @@ import pytest
 from tests.comparison import assert_same_rows
 from txrisk.operators.labelling import fraud_rules, with_rule_label
 from txrisk.operators.synthetic import uniform_payments
+from txrisk.plans.synthesis import run_drop_synthesis
 from txrisk.sources.tables import read_table, table_path
 
 RULE_CHANCES = (0.6, 0.5, 1.0, 0.2)
@@ -63,9 +64,8 @@ def test_uniform_payments_follow_their_distributions(result, sample_dir):
         assert_drawn_with(group.is_fraud, chance)
 
 
-@pytest.mark.job("synthesize_csv_drop", "sample_dir")
-def test_long_tailed_payments_follow_their_distributions(result):
-    rows = result.to_pandas()
+def test_long_tailed_payments_follow_their_distributions(spark, tmp_path):
+    rows = run_drop_synthesis(spark, 4_000, str(tmp_path)).toArrow().to_pandas()
     assert sorted(rows.transaction_id) == list(range(1, len(rows) + 1))
     assert rows.user_id.str.fullmatch(r"U0[01]\d{3}").all()
     assert rows.merchant_id.str.fullmatch(r"M0[012]\d\d").all()

@@ -1,5 +1,7 @@
 """Event time as UTC epoch seconds. No result here depends on the session's time zone."""
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -54,6 +56,13 @@ def wall_clock(seconds: Column | str) -> Column:
     return _epoch() + as_column(seconds).cast("interval second")
 
 
+def time_text(seconds: int) -> str:
+    """Epoch seconds as valid time text; a time outside the years 1 to 9999 as the nearest one."""
+    epoch = datetime(1970, 1, 1)
+    since = min(max(timedelta(seconds=seconds), datetime.min - epoch), datetime.max - epoch)
+    return (epoch + since).isoformat(" ", "seconds")
+
+
 def period_no(seconds: Column | str, width: int) -> Column:
     """The number of the ``width``-second period, counted from 1970, that holds a time."""
     return F.floor(as_column(seconds) / width)

@@ -44,9 +44,9 @@ def check_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def accepted_payments(checked: DataFrame) -> DataFrame:
-    """The payments among the result of ``check_lines``."""
-    payments = checked.where(F.isnull("reject_reason")).select("payment.*")
+def accepted_payments(checked: DataFrame, *keep: str) -> DataFrame:
+    """The payments among the result of ``check_lines``, followed by the kept columns."""
+    payments = checked.where(F.isnull("reject_reason")).select("payment.*", *keep)
     return payments.withColumnRenamed("timestamp", "tx_timestamp")
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from txrisk.functions.json_text import JSON_NUMBER, STANDARD_JSON, UNPARSED, within_parser_limits
 from txrisk.functions.values import computed_once, finite
 from txrisk.schemas import FEATURES
 
@@ -11,14 +12,7 @@ INCOMPLETE = "incomplete"
 INVALID = "invalid"
 MALFORMED = "malformed"
 
-_UNPARSED = "_unparsed"
-_STANDARD_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": _UNPARSED,
-}
 _LAST_BRACE = r"\}[ \t\r\n]*+\z"
-_JSON_NUMBER = r"\A-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?\z"
 
 
 def check_requests(requests: DataFrame) -> DataFrame:
@@ -30,7 +24,7 @@ def check_requests(requests: DataFrame) -> DataFrame:
     """
     values, unusable = F.col("feature_values"), F.col("_unusable")
     without_value = F.filter(F.lit(list(FEATURES)), lambda _, no: values[no].isNull())
-    not_named = F.array_except(unusable, F.json_object_keys("payload"))
+    not_named = F.array_except(unusable, F.json_object_keys("_unsettled"))
     absent = F.when(F.size(unusable) > 0, not_named).otherwise(unusable)
     verdict = (
         F.when(values.isNull(), MALFORMED)
@@ -45,7 +39,7 @@ def check_requests(requests: DataFrame) -> DataFrame:
         .withColumn("invalid_fields", F.array_except(unusable, "absent_fields"))
         .withColumn("verdict", verdict)
         .withColumn("payload", F.when(F.col("verdict") != COMPLETE, F.col("payload")))
-        .drop("_unusable")
+        .drop("_unusable", "_unsettled")
     )
 
 
@@ -73,34 +67,40 @@ def _with_feature_values(requests: DataFrame) -> DataFrame:
     The others are read again as text, since a typed read cannot tell "1.5" or a word from a null.
     """
     payload, numbers, texts = F.col("payload"), F.col("_numbers"), F.col("_texts")
+    unsettled = F.col("_unsettled")
 
-    # Spark stops reading at the end of the first object. Nothing can follow it if the payload ends
-    # at its first closing brace. Otherwise something does if the last brace is not needed to parse.
-    is_flat = F.octet_length(F.substring_index(payload, "}", 1)) == F.octet_length(payload) - 1
-    runs_on = _parsed_cleanly(_parse(F.regexp_replace(payload, _LAST_BRACE, ""), "string"))
+    # Spark stops reading at the end of the first object. Something follows that object if the last
+    # brace is not needed to parse.
+    runs_on = _parsed_cleanly(_parse(F.regexp_replace(unsettled, _LAST_BRACE, ""), "string"))
 
     total = F.expr(" + ".join(f"_numbers.{name}" for name in FEATURES))
-    is_settled = _parsed_cleanly(numbers) & is_flat & finite(total).isNotNull()
+    is_settled = _parsed_cleanly(numbers) & _is_flat(payload) & finite(total).isNotNull()
     values = F.when(F.col("_is_settled"), _in_feature_order("_numbers")).when(
-        _parsed_cleanly(texts) & (is_flat | ~runs_on),
+        _parsed_cleanly(texts) & (_is_flat(unsettled) | ~runs_on),
         F.transform(_in_feature_order("_texts"), _number),
     )
+    reread = F.when(~F.col("_is_settled"), within_parser_limits(payload))
     return (
         requests.withColumn("_numbers", computed_once(_parse(payload, "double")))
         .withColumn("_is_settled", computed_once(is_settled))
-        .withColumn("_unsettled", F.when(~F.col("_is_settled"), payload))
-        .withColumn("_texts", computed_once(_parse(F.col("_unsettled"), "string")))
-        .select(*requests.columns, computed_once(values).alias("feature_values"))
+        .withColumn("_unsettled", computed_once(reread))
+        .withColumn("_texts", computed_once(_parse(unsettled, "string")))
+        .select(*requests.columns, unsettled, computed_once(values).alias("feature_values"))
     )
 
 
+def _is_flat(text: Column) -> Column:
+    """Whether the text ends at its first closing brace, so that nothing can follow its object."""
+    return F.octet_length(F.substring_index(text, "}", 1)) == F.octet_length(text) - 1
+
+
 def _parse(text: Column, value_type: str) -> Column:
-    fields = [*(f"{name} {value_type}" for name in FEATURES), f"{_UNPARSED} string"]
-    return F.from_json(text, ", ".join(fields), _STANDARD_JSON)
+    fields = [*(f"{name} {value_type}" for name in FEATURES), f"{UNPARSED} string"]
+    return F.from_json(text, ", ".join(fields), STANDARD_JSON)
 
 
 def _parsed_cleanly(fields: Column) -> Column:
-    return fields.isNotNull() & fields[_UNPARSED].isNull()
+    return fields.isNotNull() & fields[UNPARSED].isNull()
 
 
 def _in_feature_order(struct: str) -> Column:
@@ -108,4 +108,4 @@ def _in_feature_order(struct: str) -> Column:
 
 
 def _number(text: Column) -> Column:
-    return F.when(text.rlike(_JSON_NUMBER), finite(text))
+    return F.when(text.rlike(JSON_NUMBER), finite(text))

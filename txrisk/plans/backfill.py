@@ -11,8 +11,8 @@ from txrisk.functions.values import computed_once
 from txrisk.operators.features import FEATURE_WINDOWS, WINDOW_COLUMNS
 from txrisk.operators.payments import clean_payments
 from txrisk.operators.trailing import with_trailing
-from txrisk.sources.folders import new_work_folder, partition_values
-from txrisk.sources.tables import overwrite_partitions, read_table
+from txrisk.sources.folders import cleans_up, new_work_folder, partition_values
+from txrisk.sources.tables import overwrite_partitions, read_payments, read_table
 
 _EPOCH = date(1970, 1, 1)
 _SCHEMA = """
@@ -41,7 +41,8 @@ class DailyFeatures:
 
     def write(self, dates: Collection[date | None]) -> None:
         """Compute the dates, with the day before each as context, and replace their partitions."""
-        cleaned = clean_payments(self.payments.where(_may_matter_for(dates)))
+        has_text_times = ("tx_timestamp", "string") in self.payments.dtypes
+        cleaned = clean_payments(self.payments.where(_may_matter_for(dates, has_text_times)))
         cleaned = cleaned.withColumn("event_time", computed_once(F.col("event_time")))
         day = utc_date("event_time")
         needed = cleaned.where(_is_among(day, dates) | _is_among(F.date_add(day, 1), dates))
@@ -60,6 +61,7 @@ class DailyFeatures:
         )
 
 
+@cleans_up
 def run_backfill(
     spark: SparkSession,
     input_path: str,
@@ -72,7 +74,7 @@ def run_backfill(
 
     Payments without a time belong to every range that has no first date.
     """
-    table = DailyFeatures(spark.read.parquet(input_path), output_path)
+    table = DailyFeatures(read_payments(spark, input_path), output_path)
     dates = {day for day in table.payment_dates() if first_date <= (day or date.min) <= last_date}
     table.write(dates if rerun else dates - table.stored_dates())
     return table.summary()
@@ -93,9 +95,9 @@ def _is_among(day: Column, dates: Collection[date | None]) -> Column:
     return F.when(day.isNull(), None in dates).otherwise(F.unix_date(day).isin(numbers))
 
 
-def _may_matter_for(dates: Collection[date | None]) -> Column:
+def _may_matter_for(dates: Collection[date | None], has_text_times: bool) -> Column:
     """A filter on the time text that Parquet can push down, since valid times sort as text."""
-    if None in dates or not dates:
+    if None in dates or not dates or not has_text_times:
         return F.lit(bool(dates))
     day_before = date.fromordinal(max(min(dates).toordinal() - 1, 1))
     return F.col("tx_timestamp").between(f"{day_before} 00:00:00", f"{max(dates)} 23:59:59")

@@ -10,15 +10,27 @@ from txrisk.functions.values import finite, flag
 from txrisk.operators import csv_records
 from txrisk.schemas import KNOWN_COUNTRIES, KNOWN_DEVICES
 from txrisk.sources import csv_files
-from txrisk.sources.folders import new_work_folder
-from txrisk.sources.tables import materialize, overwrite_table, preview, read_table, table_path
-
-
+from txrisk.sources.folders import cleans_up, new_work_folder
+from txrisk.sources.tables import (
+    materialize,
+    overwrite_table,
+    preview,
+    read_payments,
+    read_table,
+    table_path,
+)
+
+
+@cleans_up
 def run_csv_ingest(
-    spark: SparkSession, input_path: str, output_path: str, quarantine_path: str
+    spark: SparkSession,
+    input_path: str,
+    output_path: str,
+    quarantine_path: str,
+    input_format: str = "csv",
 ) -> DataFrame:
     """Turn CSV drops into a typed Parquet table, quarantining unreadable lines with a reason."""
-    lines = csv_files.read_drop_lines(spark, input_path)
+    lines = csv_files.read_drop_lines(spark, input_path, input_format)
     checked = materialize(csv_records.check_lines(lines), "checked-lines")
     overwrite_table(csv_records.rejected_lines(checked), quarantine_path)
     table = overwrite_table(csv_records.accepted_payments(checked), output_path)
@@ -35,7 +47,7 @@ def run_csv_inspection(spark: SparkSession, input_path: str) -> DataFrame:
 
 def run_csv_export(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
     """Export Parquet payments as CSV files in the drop layout, and read the files back."""
-    payments = spark.read.parquet(input_path)
+    payments = read_payments(spark, input_path)
     csv_files.write_drop(payments, output_path)
     key_type = payments.schema["user_id"].dataType.simpleString()
     return csv_files.read_written_drop(spark, output_path, key_type)
@@ -45,12 +57,12 @@ def ingest_csv_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed payments of the archived CSV drops. Repeated lines and ids are kept."""
     work = new_work_folder(spark, "csv-ingest")
     lines_path = table_path(data_dir, "csv_lines")
-    return run_csv_ingest(spark, lines_path, f"{work}/payments", f"{work}/quarantine")
+    return run_csv_ingest(spark, lines_path, f"{work}/payments", f"{work}/quarantine", "parquet")
 
 
 def infer_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each dropped file's column types, which show the files that depart from the layout."""
-    lines = csv_files.read_drop_lines(spark, table_path(data_dir, "csv_lines"))
+    lines = csv_files.read_drop_lines(spark, table_path(data_dir, "csv_lines"), "parquet")
     return csv_records.infer_column_types(lines)
 
 

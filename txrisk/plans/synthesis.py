@@ -44,12 +44,6 @@ def synthesize_labelled_transactions(spark: SparkSession, data_dir: str) -> Data
     return run_synthesis(spark, row_count, new_work_folder(spark, "synthetic-payments"))
 
 
-def synthesize_csv_drop(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A synthetic CSV drop with as many payments as the archived drops have lines."""
-    row_count = read_table(spark, data_dir, "csv_lines").count()
-    return run_drop_synthesis(spark, row_count, new_work_folder(spark, "synthetic-drop"))
-
-
 def label_by_fraud_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the ordered fraud rules make of each payment, regardless of its real label."""
     payments = read_table(spark, data_dir, "payments")

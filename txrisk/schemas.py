@@ -31,6 +31,9 @@ RISK_FLAGS = (
 KNOWN_COUNTRIES = ("US", "IN", "UK", "OTHER")
 KNOWN_DEVICES = ("mobile", "web", "pos")
 
+# The shorter names by which a payment table may call these columns.
+SHORT_NAMES = {"transaction_id": "id", "tx_timestamp": "timestamp"}
+
 PAYMENTS = """
     transaction_id bigint, user_id bigint, merchant_id bigint, amount double, country string,
     device_type string, is_risky_user int, is_risky_merchant int, is_fraud int, tx_timestamp string
@@ -66,6 +69,8 @@ SAVED_MODELS = """
         left_no: int, right_no: int, node_value: double>>>>
 """
 
+MODEL_DEPLOYMENTS = "deployment_id bigint, model_id bigint, deployed_at timestamp_ntz"
+
 TABLES = {
     "payments": PAYMENTS,
     "incoming_payments": INCOMING_PAYMENTS,
@@ -74,4 +79,5 @@ TABLES = {
     "feature_records": FEATURE_RECORDS,
     "scoring_requests": SCORING_REQUESTS,
     "saved_models": SAVED_MODELS,
+    "model_deployments": MODEL_DEPLOYMENTS,
 }

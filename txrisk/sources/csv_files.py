@@ -1,6 +1,6 @@
 """CSV files in the layout in which payment processors drop them."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txrisk.functions.times import parse_time
@@ -24,6 +24,9 @@ _EXPORT_SCHEMA = """
     country string, device_type string, timestamp string, is_fraud int
 """
 
+# No double needs more decimal places to be told from its neighbours.
+_MOST_DECIMALS = 325
+
 # RFC 4180 quoting, with no trimming and no translation of line breaks inside a field.
 _DIALECT = {
     "header": True,
@@ -34,13 +37,24 @@ _DIALECT = {
 }
 
 
-def read_drop_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``file_name`` and ``raw_line`` of CSV files, or of a ``.parquet`` archive of their lines."""
-    if path.rstrip("/").endswith(".parquet"):
+def read_drop_lines(
+    spark: SparkSession, path: str, input_format: str, numbered: bool = False
+) -> DataFrame:
+    """``file_name`` and ``raw_line`` of ``csv`` files, or of a ``parquet`` archive of their lines.
+
+    ``numbered`` makes sure of ``line_no`` and ``line_id``, for which a CSV file is read in one
+    piece.
+    """
+    if input_format == "parquet":
         return spread(spark.read.parquet(path))
-    return spark.read.text(path).select(
-        F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("raw_line")
-    )
+    if input_format != "csv":
+        raise ValueError(f"drops cannot be read from {input_format} files")
+    file_name = F.col("_metadata.file_path").alias("file_name")
+    if not numbered:
+        return spark.read.text(path).select(file_name, F.col("value").alias("raw_line"))
+    lines = F.posexplode(F.split("value", r"\r\n?|\n")).alias("line_id", "raw_line")
+    files = spark.read.text(path, wholetext=True)
+    return files.select(file_name, lines).withColumn("line_no", F.col("line_id") + 1)
 
 
 def read_unchecked_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -52,7 +66,7 @@ def write_drop(payments: DataFrame, path: str) -> None:
     """Replace a folder with CSV files of the payments; unusable times and amounts stay empty."""
     cleaned = payments.withColumns(
         {
-            "amount": finite("amount"),
+            "amount": _plain_decimal(finite("amount")),
             "country": F.nullif("country", F.lit("")),
             "device_type": F.nullif("device_type", F.lit("")),
             "timestamp": parse_time(F.col("tx_timestamp").cast("string")).cast("string"),
@@ -67,3 +81,11 @@ def read_written_drop(spark: SparkSession, path: str, key_type: str = "bigint")
     rows = reader.csv(path, multiLine=True, mode="FAILFAST")
     typed = rows.withColumn("timestamp", parse_time("timestamp"))
     return typed.withColumnRenamed("timestamp", "tx_timestamp")
+
+
+def _plain_decimal(number: Column) -> Column:
+    """A double with all its digits and no exponent, as the drop layout demands."""
+    shortest = number.cast("string")
+    expanded = F.format_string(f"%.{_MOST_DECIMALS}f", number)
+    trimmed = F.rtrim(F.rtrim(expanded, F.lit("0")), F.lit("."))
+    return F.when(shortest.contains("E"), trimmed).otherwise(shortest)

@@ -2,11 +2,12 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache, wraps
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -38,6 +39,17 @@ def temporary_work(spark: SparkSession) -> Iterator[None]:
         file_system.delete(location, True)
 
 
+def cleans_up(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Run a job inside ``temporary_work``. Its result must not depend on a work folder."""
+
+    @wraps(job)
+    def run(spark: SparkSession, *arguments, **options) -> DataFrame:
+        with temporary_work(spark):
+            return job(spark, *arguments, **options)
+
+    return run
+
+
 def full_address(spark: SparkSession, path: str) -> str:
     """The path as an absolute URI, which means the same to every process."""
     file_system, location = _locate(spark, path)
@@ -50,6 +62,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def modified_at(spark: SparkSession, path: str) -> int:
+    """When a file or folder last changed, in epoch milliseconds."""
+    file_system, location = _locate(spark, path)
+    return file_system.getFileStatus(location).getModificationTime()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, unless they exist."""
     file_system, location = _locate(spark, path)
@@ -92,10 +110,16 @@ def _shared_folder(spark: SparkSession) -> str:
         return folder
     if not context.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="txrisk-"))
+    context.setCheckpointDir(_single_machine_folder().name)
     return context.getCheckpointDir()
 
 
+@cache
+def _single_machine_folder() -> tempfile.TemporaryDirectory:
+    """A folder for sessions without a cluster, which is removed when the process ends."""
+    return tempfile.TemporaryDirectory(prefix="txrisk-", ignore_cleanup_errors=True)
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

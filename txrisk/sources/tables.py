@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from txrisk.functions.values import literal, quoted
-from txrisk.schemas import FEATURES, TABLES
+from txrisk.schemas import FEATURES, SHORT_NAMES, TABLES
 from txrisk.sources import folders
 
 PREVIEW_ROWS = 5
@@ -36,6 +36,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
+def name_in(rows: DataFrame, standard_name: str) -> str:
+    """What a payment table calls one of the columns in ``SHORT_NAMES``."""
+    short_name = SHORT_NAMES[standard_name]
+    is_short = standard_name not in rows.columns and short_name in rows.columns
+    return short_name if is_short else standard_name
+
+
+def read_payments(spark: SparkSession, path: str) -> DataFrame:
+    """Parquet payments under the standard column names, whichever names they are stored with."""
+    payments = spark.read.parquet(path)
+    return payments.withColumnsRenamed({name_in(payments, name): name for name in SHORT_NAMES})
+
+
 def read_feature_records(spark: SparkSession, path: str, file_format: str, key: str) -> DataFrame:
     """Records with the 13 features, from ``parquet`` files or from ``json`` lines."""
     if file_format == "parquet":
@@ -114,10 +127,10 @@ def small_table(spark: SparkSession, rows: Sequence[Mapping], schema: str) -> Da
 
 
 def preview(rows: DataFrame, title: str) -> None:
-    """Log a table's schema and five of its rows."""
-    if logger.isEnabledFor(logging.INFO):
-        sample = "\n".join(str(row.asDict()) for row in rows.take(PREVIEW_ROWS))
-        logger.info("%s\n%s%s", title, rows.schema.treeString(), sample)
+    """Print a table's schema and five of its rows."""
+    print(title)
+    rows.printSchema()
+    rows.show(PREVIEW_ROWS)
 
 
 def _scan(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
