@@ -1,11 +1,18 @@
 import json
+import os
 from dataclasses import replace
 from datetime import date, timedelta
 
 import numpy as np
 import pytest
-from pyspark.ml.classification import GBTClassifier, LogisticRegression
-from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark import SparkContext
+from pyspark.ml.classification import (
+    GBTClassificationModel,
+    GBTClassifier,
+    LogisticRegression,
+    LogisticRegressionModel,
+)
+from pyspark.ml.feature import StandardScaler, StandardScalerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 
 from tests import by_hand, odd_tables
@@ -15,7 +22,8 @@ from txrisk.models import fitting
 from txrisk.models.releases import LINEAR, TREES, Registry, decision
 from txrisk.models.scaler import SCALED, SERVING_EPSILON, Scaler, filled
 from txrisk.plans import end_to_end, selection, training
-from txrisk.schemas import FEATURES
+from txrisk.plans.requests import run_request_scoring
+from txrisk.schemas import FEATURES, SHORT_NAMES
 from txrisk.sources.tables import read_table, table_path
 
 
@@ -135,15 +143,20 @@ def test_end_to_end_decisions_agree_with_later_verdicts(result, data_dir):
 
 
 def test_a_stopped_run_resumes_with_its_finished_stages(spark, tiny_dir, tmp_path, monkeypatch):
-    def run(folder):
-        inputs = table_path(tiny_dir, "payments"), table_path(tiny_dir, "incoming_payments")
+    tables = "payments", "incoming_payments"
+    for name in tables:
+        renamed = read_table(spark, tiny_dir, name).withColumnsRenamed(SHORT_NAMES)
+        renamed.write.parquet(table_path(tmp_path, name))
+
+    def run(folder, data_dir=tiny_dir):
+        inputs = (table_path(data_dir, name) for name in tables)
         return end_to_end.run_all_stages(spark, *inputs, f"{tmp_path}/{folder}")
 
     def stop(*_):
         spark.range(1).write.parquet(f"{tmp_path}/stopped/decisions")
         raise InterruptedError
 
-    unbroken = run("unbroken")
+    unbroken = run("unbroken with short column names", tmp_path)
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(end_to_end, "incoming_features", stop)
         run("stopped")
@@ -210,7 +223,10 @@ def test_an_imported_release_scores_like_its_mllib_models(spark, raw_vectors, tm
     paths = [f"{tmp_path}/{name}" for name in ("scaler", *models)]
     for stage, path in zip((scaler, *models.values()), paths):
         stage.save(path)
-    training.run_model_import(spark, *paths, f"{tmp_path}/release")
+    scaler_path, linear_path, trees_path = paths
+    for linear in ("", linear_path):
+        training.run_model_import(spark, scaler_path, trees_path, f"{tmp_path}/release", linear)
+    assert list(Registry(spark, f"{tmp_path}/release").release(1).models) == [TREES]
 
     scored = Registry(spark, f"{tmp_path}/release").newest().score(vectors)
     for kind, model in models.items():
@@ -247,3 +263,56 @@ def test_training_on_one_class_fails_clearly(spark, tmp_path):
     data_dir = odd_tables.write_tables(tmp_path, feature_records=honest)
     with pytest.raises(fitting.MissingClassError, match="0 of"):
         training.train_fraud_models(spark, data_dir)
+
+
+def test_the_core_count_changes_no_model_and_mllib_loads_its_stages(spark, tmp_path, monkeypatch):
+    path = table_path(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1"), "feature_records")
+    for cores in (1, 4):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        report = training.run_training(spark, path, str(tmp_path)).toPandas()
+        assert (report.train_rows + report.test_rows >= 70_000).all()
+        assert (report.roc_auc >= 0.8).all()
+
+    registry = Registry(spark, str(tmp_path))
+    records = spark.read.parquet(path).where("record_id % 20 = 0")
+    first, second = (release.score(records) for release in registry.releases())
+    vectors = records.withColumns({name: filled(name) for name in FEATURES})
+    for name, stage in (("assembler", VectorAssembler), ("scaler", StandardScalerModel)):
+        vectors = stage.load(f"{registry.stages_path}/{name}").transform(vectors)
+    for kind, stage in ((LINEAR, LogisticRegressionModel), (TREES, GBTClassificationModel)):
+        by_mllib = stage.load(f"{registry.stages_path}/{kind}").transform(vectors)
+        expected = rows_of(by_mllib.select("record_id", vector_to_array("probability")[1]))
+        for scored in (first, second):
+            assert_same_rows(scored.select("record_id", f"{kind}_probability"), expected)
+
+
+def test_a_release_without_trees_serves_requests(spark, odd_dir, tmp_path):
+    release = Registry.in_data_dir(spark, odd_dir).newest()
+    registry = Registry(spark, f"{tmp_path}/models")
+    registry.publish_next(replace(release, models={LINEAR: release.models[LINEAR]}))
+    paths = table_path(odd_dir, "scoring_requests"), registry.path, f"{tmp_path}/a", f"{tmp_path}/b"
+    responses = run_request_scoring(spark, *paths).toPandas()
+    assert len(responses) == len(by_hand.defined(odd_dir, "score_requests_strict"))
+    assert responses.fraud_probability.between(0, 1).all()
+
+
+@pytest.mark.job("train_export_and_serve", "sample_dir")
+def test_exported_files_and_stages_score_alike(result, sample_dir):
+    deployed = by_hand.defined(sample_dir, "score_requests_lenient")
+    rows = result.to_pandas().merge(
+        deployed, on=["request_id", "defaulted_count"], suffixes=("", "_0")
+    )
+    assert len(rows) == len(deployed) == result.num_rows
+    assert (rows.stage_probability.isna() == (rows.defaulted_count > 0)).all()
+    assert (abs(rows.stage_probability - rows.fraud_probability).dropna() < 1e-9).mean() >= 0.98
+    assert rows.fraud_probability.corr(rows.fraud_probability_0) >= 0.6
+
+
+@pytest.mark.job("planted_rule_recovery", "sample_dir")
+def test_the_models_recover_the_planted_rules(result, sample_dir):
+    rows, ids = result.to_pandas(), by_hand.table(sample_dir, "payments").transaction_id
+    assert sorted(rows.id) == sorted(ids[by_hand.draws(ids, "split") >= 0.8])
+    assert by_hand.roc_area(rows.lr_probability, rows.rule_label) >= 0.9
+    assert by_hand.roc_area(rows.gbt_probability, rows.rule_label) >= 0.9
+    assert rows.gbt_probability[rows.fired_rule == 3].mean() >= 0.6
+    assert rows.gbt_probability[rows.fraud_chance == 0].mean() <= 0.15

@@ -3,11 +3,12 @@
 import math
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import partial
 from typing import ClassVar
 
 from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txrisk.concurrency import map_concurrently
@@ -18,6 +19,7 @@ from txrisk.models.linear import LinearModel
 from txrisk.models.releases import LINEAR, TREES, Release
 from txrisk.models.scaler import SCALED, Scaler
 from txrisk.models.trees import TreeEnsemble
+from txrisk.sources.folders import new_work_folder, temporary_work
 from txrisk.sources.tables import cached
 
 TRAINING_SHARE = 0.8
@@ -25,6 +27,7 @@ TRAINING_SHARE = 0.8
 # A fit runs dozens of jobs over the same rows, so its tasks should be neither tiny nor huge.
 _MIN_ROWS_PER_TASK = 20_000
 _MAX_ROWS_PER_TASK = 1_000_000
+_MAX_SMALL_TASKS = 32
 
 
 class MissingClassError(ValueError):
@@ -57,8 +60,13 @@ class ClassCounts:
     @classmethod
     def of(cls, records: DataFrame) -> "ClassCounts":
         """Count in one pass."""
-        counts = records.agg(F.count("*"), F.count_if(is_labelled()), F.count_if(is_fraud()))
-        return cls(*counts.first())
+        return cls(*records.agg(cls.aggregate()).first()[0])
+
+    @staticmethod
+    def aggregate(among: Column | None = None) -> Column:
+        """The three counts, of all records or of some, for taking beside other aggregates."""
+        among = F.lit(True) if among is None else among
+        return F.array(*map(F.count_if, (among, among & is_labelled(), among & is_fraud())))
 
     @property
     def prior(self) -> float:
@@ -88,8 +96,9 @@ class Preparation:
 
     @classmethod
     def fit(cls, records: DataFrame) -> "Preparation":
-        """Measure the records, labelled or not."""
-        return cls(Scaler.fit(records), ClassCounts.of(records).prior)
+        """Measure the records, labelled or not, in one pass."""
+        moments, counts = records.agg(Scaler.moments(), ClassCounts.aggregate()).first()
+        return cls(Scaler.from_moments(moments), ClassCounts(*counts).prior)
 
     def transform(self, records: DataFrame) -> DataFrame:
         """The labelled records, standardised, with a ``class_weight`` of 1 / prior for frauds."""
@@ -108,8 +117,8 @@ class LinearLearner:
     max_iterations: int = 30
     tolerance: float = 1e-6
 
-    def fit(self, vectors: DataFrame) -> LinearModel:
-        """Fit on rows of ``features``, ``is_fraud`` and ``class_weight``."""
+    def fit(self, vectors: DataFrame, stage_path: str | None = None) -> LinearModel:
+        """Fit on ``features``, ``is_fraud`` and ``class_weight``; save the stage if asked to."""
         model = LogisticRegression(
             labelCol="is_fraud",
             weightCol="class_weight",
@@ -117,6 +126,8 @@ class LinearLearner:
             maxIter=self.max_iterations,
             tol=self.tolerance,
         ).fit(vectors)
+        if stage_path:
+            model.write().overwrite().save(stage_path)
         return mllib.convert_linear(model)
 
 
@@ -133,8 +144,8 @@ class TreeLearner:
     bins: int = 32
     seed: int = DEFAULT_SEED
 
-    def fit(self, vectors: DataFrame) -> TreeEnsemble:
-        """Fit on rows of ``features`` and ``is_fraud``."""
+    def fit(self, vectors: DataFrame, stage_path: str | None = None) -> TreeEnsemble:
+        """Fit on ``features`` and ``is_fraud``; keep MLlib's stage if asked to."""
         model = GBTClassifier(
             labelCol="is_fraud",
             maxIter=self.tree_count,
@@ -144,7 +155,12 @@ class TreeLearner:
             maxBins=self.bins,
             seed=self.seed,
         ).fit(vectors)
-        return mllib.convert_trees(vectors.sparkSession, model)
+        # MLlib exposes the nodes only in their saved form.
+        spark = vectors.sparkSession
+        with temporary_work(spark):
+            path = stage_path or new_work_folder(spark, "trees")
+            model.write().overwrite().save(path)
+            return mllib.load_trees(spark, path, model.treeWeights)
 
 
 Learners = Mapping[str, LinearLearner | TreeLearner]
@@ -157,26 +173,38 @@ def fit_release(
     records: DataFrame,
     key: str,
     learners: Learners = BOTH_MODELS,
-    preparation: Preparation | None = None,
+    training: Column | None = None,
+    stages_path: str | None = None,
 ) -> Release:
-    """Fit every learner on the labelled records, which are cached once for all of them.
+    """Fit every learner on the labelled records, or on those that also meet ``training``.
 
-    The preparation is measured on ``records`` unless one is given. Rows are placed and ordered by
-    their unique ``key``, so a rerun or a recomputed partition draws the same subsamples.
+    The scaler and the share of frauds are measured on all ``records``, in one pass. Rows are placed
+    and ordered by their unique ``key``, so any cluster, a rerun or a recomputed partition draws the
+    same subsamples. ``stages_path`` is a folder for stages that MLlib can load by itself.
     """
-    spark = records.sparkSession
-    counts = ClassCounts.of(records)
+    training = is_labelled() if training is None else training & is_labelled()
+    aggregates = Scaler.moments(), ClassCounts.aggregate(), ClassCounts.aggregate(training)
+    moments, of_all, of_training = records.agg(*aggregates).first()
+    counts = ClassCounts(*of_training)
     counts.require_both("the training records")
-    preparation = preparation or Preparation(Scaler.fit(records), counts.prior)
+    preparation = Preparation(Scaler.from_moments(moments), ClassCounts(*of_all).prior)
 
-    placed = records.repartition(_task_count(spark, counts.labelled), key).sortWithinPartitions(key)
+    placed = records.where(training).repartition(_task_count(counts.labelled), key)
     assembler = VectorAssembler(inputCols=list(SCALED.values()), outputCol="features")
-    assembled = assembler.transform(preparation.transform(placed))
+    assembled = assembler.transform(preparation.transform(placed.sortWithinPartitions(key)))
+    spark = records.sparkSession
     with cached(assembled.select("features", "is_fraud", "class_weight")) as vectors:
-        models = map_concurrently(spark, lambda learner: learner.fit(vectors), learners.values())
-    return Release(preparation.scaler, dict(zip(learners, models)))
-
-
-def _task_count(spark: SparkSession, rows: int) -> int:
-    worthwhile = min(spark.sparkContext.defaultParallelism, math.ceil(rows / _MIN_ROWS_PER_TASK))
-    return max(worthwhile, math.ceil(rows / _MAX_ROWS_PER_TASK))
+        steps = [
+            partial(learner.fit, vectors, stages_path and f"{stages_path}/{name}")
+            for name, learner in learners.items()
+        ]
+        if stages_path:
+            steps.append(partial(mllib.save_scaling_stages, spark, preparation.scaler, stages_path))
+        models = map_concurrently(spark, lambda step: step(), steps)
+    return Release(preparation.scaler, dict(zip(learners, models)), train_rows=counts.labelled)
+
+
+def _task_count(rows: int) -> int:
+    """MLlib seeds its subsamples by partition, so this must depend on nothing but the rows."""
+    small_tasks = min(_MAX_SMALL_TASKS, math.ceil(rows / _MIN_ROWS_PER_TASK))
+    return max(small_tasks, math.ceil(rows / _MAX_ROWS_PER_TASK))

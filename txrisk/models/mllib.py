@@ -1,16 +1,33 @@
-"""Converting MLlib's fitted stages, whose vectors are in feature order, into a release's parts."""
+"""Between a release's parts and MLlib's stages, whose vectors are in feature order."""
 
 from collections import defaultdict
 
 from pyspark.ml.classification import GBTClassificationModel, LogisticRegressionModel
-from pyspark.ml.feature import StandardScalerModel
+from pyspark.ml.feature import StandardScalerModel, VectorAssembler
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import Row, SparkSession
 
 from txrisk.models.linear import LinearModel
 from txrisk.models.scaler import Scaler
 from txrisk.models.trees import Node, Tree, TreeEnsemble
 from txrisk.schemas import FEATURES
-from txrisk.sources.folders import new_work_folder, temporary_work
+from txrisk.sources.folders import write_text
+
+
+def save_scaling_stages(spark: SparkSession, scaler: Scaler, folder: str) -> None:
+    """Overwrite the stages ``assembler`` and ``scaler``, and the document ``scaler.json``.
+
+    Applied in that order to filled features, the stages give the ``features`` that the models read.
+    """
+    assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="raw_features")
+    std, mean = (Vectors.dense([of[name] for name in FEATURES]) for of in (scaler.std, scaler.mean))
+    stage = StandardScalerModel._create_from_java_class(
+        "org.apache.spark.ml.feature.StandardScalerModel", "scaler", std, mean
+    )
+    stage.setInputCol("raw_features").setOutputCol("features").set(stage.withMean, True)
+    assembler.write().overwrite().save(f"{folder}/assembler")
+    stage.write().overwrite().save(f"{folder}/scaler")
+    write_text(spark, f"{folder}/scaler.json", scaler.to_json())
 
 
 def convert_scaler(model: StandardScalerModel) -> Scaler:
@@ -25,16 +42,13 @@ def convert_linear(model: LogisticRegressionModel) -> LinearModel:
     return LinearModel(model.intercept, _by_feature(model.coefficients))
 
 
-def convert_trees(spark: SparkSession, model: GBTClassificationModel) -> TreeEnsemble:
-    """The trees of a fitted ``GBTClassifier``, which exposes its nodes only in its saved form."""
-    with temporary_work(spark):
-        folder = new_work_folder(spark, "trees")
-        model.write().save(folder)
-        saved = spark.read.parquet(f"{folder}/data").select("treeID", "nodeData").collect()
+def load_trees(spark: SparkSession, path: str, weights: list[float] | None = None) -> TreeEnsemble:
+    """The trees of a saved ``GBTClassificationModel``, whose weights may be known already."""
+    weights = weights or GBTClassificationModel.load(path).treeWeights
     nodes = defaultdict(dict)
-    for tree_no, node in saved:
+    for tree_no, node in spark.read.parquet(f"{path}/data").select("treeID", "nodeData").collect():
         nodes[tree_no][node["id"]] = _convert_node(node)
-    return TreeEnsemble(tuple(Tree(w, nodes[no]) for no, w in enumerate(model.treeWeights)))
+    return TreeEnsemble(tuple(Tree(weight, nodes[no]) for no, weight in enumerate(weights)))
 
 
 def _by_feature(vector) -> dict[str, float]:

@@ -5,8 +5,8 @@ so a reader sees all of it or none of it.
 """
 
 import uuid
-from collections.abc import Mapping
-from dataclasses import asdict, dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -17,6 +17,7 @@ from txrisk.models.linear import LinearModel
 from txrisk.models.scaler import SCALED, SERVING_EPSILON, Scaler
 from txrisk.models.trees import Node, Tree, TreeEnsemble
 from txrisk.schemas import SAVED_MODELS
+from txrisk.sources.folders import exists
 from txrisk.sources.tables import small_table, table_path
 
 LINEAR = "lr"
@@ -32,11 +33,15 @@ def decision(probability: Column | str, threshold: float = DECISION_THRESHOLD) -
 
 @dataclass(frozen=True)
 class Release:
-    """A scaler and its models by kind. A greater ``model_id`` is newer."""
+    """A scaler and its models by kind. A greater ``model_id`` is newer.
+
+    ``train_rows`` is known only right after fitting, and is not saved.
+    """
 
     scaler: Scaler
     models: Mapping[str, LinearModel | TreeEnsemble]
     model_id: int = 1
+    train_rows: int | None = field(default=None, compare=False)
 
     def score(
         self, rows: DataFrame, outputs: Mapping[str, str] | None = None, lenient: bool = False
@@ -66,8 +71,12 @@ class Release:
     def decide(
         self, rows: DataFrame, lenient: bool = False, threshold: float = DECISION_THRESHOLD
     ) -> DataFrame:
-        """Add the trees' ``fraud_probability`` and the ``predicted_fraud`` that follows from it."""
-        scored = self.score(rows, {TREES: "fraud_probability"}, lenient)
+        """Add the ``fraud_probability`` and the ``predicted_fraud`` that follows from it.
+
+        The trees decide, or the linear model in a release without trees.
+        """
+        kind = TREES if TREES in self.models else LINEAR
+        scored = self.score(rows, {kind: "fraud_probability"}, lenient)
         return scored.withColumn("predicted_fraud", decision("fraud_probability", threshold))
 
     def as_table(self, spark: SparkSession) -> DataFrame:
@@ -102,12 +111,23 @@ class Release:
         return cls(Scaler.from_json(row["scaler_json"]), models, row["model_id"])
 
 
+def score_by_model(releases: Sequence[Release], rows: DataFrame, *keep: str) -> DataFrame:
+    """Like ``Release.score_by_kind`` with a ``model_id``, for several releases in one pass."""
+    scores = []
+    for no, release in enumerate(releases):
+        rows = release.score(rows, {kind: f"_{kind}_{no}" for kind in release.models})
+        scores += [f"{release.model_id}L, '{kind}', _{kind}_{no}" for kind in release.models]
+    stacked = f"stack({len(scores)}, {', '.join(scores)}) AS (model_id, model_kind, probability)"
+    return rows.selectExpr(*keep, stacked)
+
+
 class Registry:
-    """The releases stored at a path."""
+    """The releases stored at a path. The latest MLlib stages lie in ``stages_path``."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
+        self.stages_path = f"{path}/_stages"
 
     @classmethod
     def in_data_dir(cls, spark: SparkSession, data_dir: str) -> "Registry":
@@ -116,25 +136,37 @@ class Registry:
 
     def newest(self) -> Release:
         """The release with the greatest ``model_id``."""
-        row = self._table().orderBy(F.desc("model_id")).first()
+        row = self.table().orderBy(F.desc("model_id")).first()
         if row is None:
             raise LookupError(f"no release has been saved in {self.path}")
         return Release.from_row(row)
 
+    def release(self, model_id: int) -> Release:
+        """The release with the given id."""
+        row = self.table().where(F.col("model_id") == model_id).first()
+        if row is None:
+            raise LookupError(f"{self.path} holds no release {model_id}")
+        return Release.from_row(row)
+
     def releases(self) -> list[Release]:
         """All releases, oldest first. Each takes some tens of kilobytes."""
-        return sorted(map(Release.from_row, self._table().collect()), key=lambda r: r.model_id)
+        return sorted(map(Release.from_row, self.table().collect()), key=lambda r: r.model_id)
 
     def publish(self, release: Release) -> None:
         """Add a release in a folder of its own, so a stop leaves the earlier ones usable."""
         folder = f"{self.path}/release-{release.model_id}-{uuid.uuid4().hex}"
         release.as_table(self.spark).write.parquet(folder)
 
-    def replace_with(self, release: Release) -> None:
-        """Make the release the only one at the path."""
-        release.as_table(self.spark).write.mode("overwrite").parquet(self.path)
+    def publish_next(self, release: Release) -> Release:
+        """Add a release under the next id and read it back. Live scorers are not disturbed."""
+        last_id = None
+        if exists(self.spark, self.path):
+            (last_id,) = self.table().agg(F.max("model_id")).first()
+        self.publish(replace(release, model_id=(last_id or 0) + 1))
+        return self.newest()
 
-    def _table(self) -> DataFrame:
+    def table(self) -> DataFrame:
+        """One row per release."""
         return self.spark.read.schema(SAVED_MODELS).parquet(self.path, recursiveFileLookup=True)
 
 

@@ -36,16 +36,25 @@ class Scaler:
 
     @classmethod
     def fit(cls, records: DataFrame) -> "Scaler":
-        """Measure all records in one pass. A constant feature gets a deviation of exactly 0."""
-        varies = F.min("value") < F.max("value")
-        moments = filled_values(records).groupBy("feature_no").agg(
-            F.when(varies, F.avg("value")).otherwise(F.min("value")).alias("mean"),
-            F.when(varies, F.stddev_samp("value")).otherwise(0.0).alias("std"),
+        """Measure all records in one pass."""
+        return cls.from_moments(records.agg(cls.moments()).first()[0])
+
+    @staticmethod
+    def moments() -> Column:
+        """The aggregate that ``from_moments`` reads, for taking beside other aggregates."""
+        folds = ("min", "max", "avg", "stddev_samp")
+        per_feature = (
+            ", ".join(f"{fold}({_filled_sql(name)})" for fold in folds) for name in FEATURES
         )
-        mean, std = dict.fromkeys(FEATURES, 0.0), dict.fromkeys(FEATURES, 0.0)
-        for row in moments.collect():
-            name = FEATURES[row["feature_no"]]
-            mean[name], std[name] = row["mean"], row["std"]
+        return F.array(*(F.expr(f"array({moments})") for moments in per_feature))
+
+    @classmethod
+    def from_moments(cls, moments: list[list[float | None]]) -> "Scaler":
+        """A constant feature gets a deviation of exactly 0, and one without values a mean of 0."""
+        mean, std = {}, {}
+        for name, (least, greatest, average, deviation) in zip(FEATURES, moments):
+            varies = least != greatest
+            mean[name], std[name] = (average, deviation) if varies else (least or 0.0, 0.0)
         return cls(mean, std)
 
     @classmethod

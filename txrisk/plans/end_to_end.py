@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txrisk.models.fitting import TREES_ONLY, ClassCounts, fit_release
+from txrisk.models.fitting import TREES_ONLY, fit_release
 from txrisk.models.releases import Release
 from txrisk.operators.features import feature_table, incoming_features
-from txrisk.sources.folders import new_work_folder
-from txrisk.sources.tables import ensure_stage, table_paths
+from txrisk.sources.folders import cleans_up, new_work_folder
+from txrisk.sources.tables import ensure_stage, read_payments, table_paths
 
 
+@cleans_up
 def run_all_stages(
     spark: SparkSession, history_path: str, incoming_path: str, work_path: str
 ) -> DataFrame:
@@ -18,8 +19,8 @@ def run_all_stages(
     Each stage reads the files of the one before. A finished stage is reused and a half-written one
     is redone, so new inputs need a new work folder.
     """
-    history = spark.read.parquet(history_path)
-    incoming = spark.read.parquet(incoming_path)
+    history = read_payments(spark, history_path)
+    incoming = read_payments(spark, incoming_path)
     features = ensure_stage(spark, f"{work_path}/features", lambda: feature_table(history))
     model = ensure_stage(spark, f"{work_path}/model", lambda: _train(features))
     return ensure_stage(spark, f"{work_path}/decisions", lambda: _decide(model, incoming, history))
@@ -33,7 +34,7 @@ def raw_payments_to_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _train(features: DataFrame) -> DataFrame:
     release = fit_release(features, "transaction_id", TREES_ONLY)
-    train_rows = F.lit(ClassCounts.of(features).labelled).cast("long")
+    train_rows = F.lit(release.train_rows).cast("long")
     return release.as_table(features.sparkSession).withColumn("train_rows", train_rows)
 
 

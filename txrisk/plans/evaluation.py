@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from txrisk.functions.values import flag, is_fraud, is_labelled, sigmoid, sum_if
-from txrisk.models.releases import TREES, Registry, Release, decision
+from txrisk.models.releases import TREES, Registry, Release, decision, score_by_model
 from txrisk.models.scaler import SCALED
 from txrisk.operators import curves
 from txrisk.operators.features import feature_table
@@ -21,11 +21,8 @@ def evaluate_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact ROC and precision-recall areas of every saved model on all labelled records."""
     releases = Registry.in_data_dir(spark, data_dir).releases()
     records = _labelled_records(spark, data_dir)
-    scored = [
-        release.score_by_kind(records, "is_fraud").withColumn("model_id", F.lit(release.model_id))
-        for release in releases
-    ]
-    areas = curves.curve_areas(reduce(DataFrame.unionByName, scored), ["model_id", "model_kind"])
+    scored = score_by_model(releases, records, "is_fraud")
+    areas = curves.curve_areas(scored, ["model_id", "model_kind"])
     models = [
         {"model_id": release.model_id, "model_kind": kind}
         for release in releases

@@ -4,12 +4,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txrisk.functions.values import computed_once
+from txrisk.models import mllib
 from txrisk.models.drift import DecileBaseline
 from txrisk.models.releases import TREES, Registry, Release, decision
-from txrisk.models.scaler import SCALED, SERVING_EPSILON
+from txrisk.models.scaler import SCALED, SERVING_EPSILON, Scaler
 from txrisk.operators import requests
 from txrisk.schemas import FEATURES, SCORING_REQUESTS
-from txrisk.sources.folders import new_work_folder
+from txrisk.sources.folders import cleans_up, new_work_folder, read_text
 from txrisk.sources.tables import materialize, overwrite_table, read_table, table_paths
 
 REASONS_PER_REQUEST = 3
@@ -18,6 +19,7 @@ _ANSWER_COLUMNS = ("fraud_probability", "predicted_fraud")
 _CONTRIBUTION_DECIMALS = 9
 
 
+@cleans_up
 def run_request_scoring(
     spark: SparkSession,
     requests_path: str,
@@ -27,12 +29,36 @@ def run_request_scoring(
     lenient: bool = False,
     input_format: str = "parquet",
 ) -> DataFrame:
-    """Answer each logged request with the newest trees, or quarantine it with its faults.
+    """Answer each logged request with the newest release, or quarantine it with its faults.
 
     Strict scoring needs all 13 features. Lenient scoring takes an absent feature as 0.
     """
     release = Registry(spark, model_path).newest()
     log = spark.read.load(requests_path, input_format, SCORING_REQUESTS)
+    return respond(release, log, output_path, quarantine_path, lenient)
+
+
+@cleans_up
+def run_exported_model_scoring(
+    spark: SparkSession,
+    requests_path: str,
+    scaler_path: str,
+    trees_path: str,
+    output_path: str,
+    quarantine_path: str,
+    input_format: str = "parquet",
+) -> DataFrame:
+    """Answer logged requests leniently from just a scaler's JSON file and trees saved by MLlib."""
+    scaler = Scaler.from_json(read_text(spark, scaler_path))
+    release = Release(scaler, {TREES: mllib.load_trees(spark, trees_path)})
+    log = spark.read.load(requests_path, input_format, SCORING_REQUESTS)
+    return respond(release, log, output_path, quarantine_path, lenient=True)
+
+
+def respond(
+    release: Release, log: DataFrame, output_path: str, quarantine_path: str, lenient: bool
+) -> DataFrame:
+    """Overwrite the tables of responses and of rejected requests, and return the former."""
     answers = answer_requests(release, requests.distinct_requests(log), lenient)
     overwrite_table(rejections(answers), quarantine_path)
     responses = answers.where(requests.is_accepted(lenient)).select(

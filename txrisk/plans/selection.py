@@ -1,7 +1,6 @@
 """Choosing between models: cross-validation, backtests and promotion of a challenger."""
 
 from collections.abc import Sequence
-from dataclasses import replace
 from datetime import date, timedelta
 from statistics import fmean
 
@@ -21,8 +20,8 @@ from txrisk.operators.profiles import merchant_profile
 from txrisk.operators.trailing import with_trailing
 from txrisk.plans.training import HELD_OUT_SCHEMA, held_out_quality
 from txrisk.schemas import FEATURES
-from txrisk.sources.folders import new_work_folder
-from txrisk.sources.tables import materialize, read_table, small_table, table_path
+from txrisk.sources.folders import cleans_up, new_work_folder
+from txrisk.sources.tables import materialize, overwrite_table, read_table, small_table, table_path
 
 FOLDS = 3
 CANDIDATES: fitting.Learners = {
@@ -40,6 +39,7 @@ BACKTEST_HORIZON = timedelta(days=7)
 _AREA_NOISE = 1e-12
 
 
+@cleans_up
 def run_cross_validation(
     spark: SparkSession, input_path: str, model_path: str, key: str = "record_id"
 ) -> DataFrame:
@@ -57,7 +57,9 @@ def run_cross_validation(
     folds = map_concurrently(spark, validate, range(FOLDS))
     best = max(sorted(CANDIDATES), key=lambda name: fmean(fold[name]["pr_auc"] for fold in folds))
     winner = CANDIDATES[best]
-    Registry(spark, model_path).replace_with(fit_release(records, key, {winner.kind: winner}))
+    registry = Registry(spark, model_path)
+    refitted = fit_release(records, key, {winner.kind: winner}, stages_path=registry.stages_path)
+    registry.publish_next(refitted)
 
     rows = [
         {"candidate": name, "fold_no": fold_no, "is_best": int(name == best)} | figures
@@ -68,6 +70,7 @@ def run_cross_validation(
     return small_table(spark, rows, schema)
 
 
+@cleans_up
 def run_promotion(
     spark: SparkSession,
     input_path: str,
@@ -75,25 +78,26 @@ def run_promotion(
     challenger_path: str,
     key: str = "record_id",
 ) -> DataFrame:
-    """Retrain the trees, and publish them if their held-out PR area beats the deployed trees'."""
+    """Retrain the trees, and publish them if their held-out PR area beats the deployed trees'.
+
+    ``challenger_path`` gets the challenger in ``models`` and the held-out scores in ``contest``.
+    """
     records = spark.read.parquet(input_path)
-    registry, staging = Registry(spark, registry_path), Registry(spark, challenger_path)
+    registry, staging = Registry(spark, registry_path), Registry(spark, f"{challenger_path}/models")
     incumbent = registry.newest()
-    preparation = fitting.Preparation.fit(records)
-    trained = fit_release(records.where(is_training(key)), key, fitting.TREES_ONLY, preparation)
-    staging.replace_with(replace(trained, model_id=incumbent.model_id + 1))
-    challenger = staging.newest()
+    trained = fit_release(records, key, fitting.TREES_ONLY, is_training(key), staging.stages_path)
+    challenger = staging.publish_next(trained)
 
     old, new = "incumbent_probability", "challenger_probability"
     held_out = records.where(is_labelled() & ~is_training(key))
     scored = challenger.score(incumbent.score(held_out, {TREES: old}), {TREES: new})
-    scored = materialize(scored.select(key, "is_fraud", old, new), "contest")
+    scored = overwrite_table(scored.select(key, "is_fraud", old, new), f"{challenger_path}/contest")
     areas = curve_areas(scored.unpivot("is_fraud", [old, new], "side", "probability"), ["side"])
     pr_auc = dict(areas.select("side", "pr_auc").dropna().collect())
 
     promoted = bool(pr_auc) and pr_auc[new] > pr_auc[old] + _AREA_NOISE
     if promoted:
-        registry.publish(challenger)
+        registry.publish_next(challenger)
     return scored.withColumn("promoted", F.lit(int(promoted)))
 
 
@@ -129,6 +133,7 @@ def cross_validate_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_cross_validation(spark, table_path(data_dir, "feature_records"), model_path)
 
 
+@cleans_up
 def walk_forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality to expect live from weekly retraining, measured on the history."""
     return backtest(read_table(spark, data_dir, "payments"), BACKTEST_CUTOFFS)

@@ -1,6 +1,6 @@
 """Preparing training data, fitting the fraud models and saving what scoring needs."""
 
-from pyspark.ml.classification import GBTClassificationModel, LogisticRegressionModel
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.feature import StandardScalerModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,8 +16,15 @@ from txrisk.operators.features import with_features
 from txrisk.operators.payments import clean_payments
 from txrisk.operators.profiles import merchant_profile
 from txrisk.schemas import FEATURES
-from txrisk.sources.folders import new_work_folder, read_text, write_text
-from txrisk.sources.tables import materialize, overwrite_table, read_table, small_table, table_path
+from txrisk.sources.folders import cleans_up, new_work_folder, read_text, write_text
+from txrisk.sources.tables import (
+    materialize,
+    overwrite_table,
+    read_payments,
+    read_table,
+    small_table,
+    table_path,
+)
 
 SERVING_SAMPLE_SHARE = 0.25
 
@@ -26,18 +33,19 @@ HELD_OUT_SCHEMA = "test_rows bigint, test_frauds bigint, roc_auc double, pr_auc
 _TO_CONVERGENCE = fitting.LinearLearner(max_iterations=500, tolerance=1e-8)
 
 
+@cleans_up
 def run_training(
     spark: SparkSession, input_path: str, model_path: str, key: str = "record_id"
 ) -> DataFrame:
     """Fit both models on 80% of a feature table, save them and compare them on the rest."""
     records = spark.read.parquet(input_path)
-    training = records.where(is_labelled() & is_training(key))
     registry = Registry(spark, model_path)
-    registry.replace_with(fit_release(training, key, preparation=Preparation.fit(records)))
-
-    train_rows = training.count()
-    quality = held_out_quality(registry.newest(), records.where(~is_training(key)))
-    rows = [{"model_kind": kind, "train_rows": train_rows} | row for kind, row in quality.items()]
+    fitted = fit_release(records, key, fitting.BOTH_MODELS, is_training(key), registry.stages_path)
+    quality = held_out_quality(registry.publish_next(fitted), records.where(~is_training(key)))
+    rows = [
+        {"model_kind": kind, "train_rows": fitted.train_rows} | figures
+        for kind, figures in quality.items()
+    ]
     return small_table(spark, rows, f"model_kind string, train_rows bigint, {HELD_OUT_SCHEMA}")
 
 
@@ -50,23 +58,23 @@ def run_sampled_training(
 ) -> DataFrame:
     """Fit and save trees on a sample of the training records, then score the held-out ones."""
     records = spark.read.parquet(input_path)
-    labelled = records.where(is_labelled())
-    sample = labelled.where(is_training(key) & (portable_draw(key, "sample") < sample_share))
+    is_sampled = is_training(key) & (portable_draw(key, "sample") < sample_share)
     registry = Registry(spark, model_path)
-    registry.replace_with(fit_release(sample, key, fitting.TREES_ONLY, Preparation.fit(records)))
+    fitted = fit_release(records, key, fitting.TREES_ONLY, is_sampled, registry.stages_path)
 
-    sample_rows = F.lit(sample.count()).cast("long").alias("sample_rows")
-    decided = registry.newest().decide(labelled.where(~is_training(key)))
+    sample_rows = F.lit(fitted.train_rows).cast("long").alias("sample_rows")
+    decided = registry.publish_next(fitted).decide(records.where(is_labelled() & ~is_training(key)))
     return decided.select(key, "is_fraud", sample_rows, "fraud_probability", "predicted_fraud")
 
 
+@cleans_up
 def run_leak_free_training(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
     """Fit both models from raw payments so that no test label reaches a feature or a statistic.
 
-    Saves ``models`` and the ``merchant_profile`` they rely on, and scores the held-out payments.
+    Saves ``models``, the ``merchant_profile`` they rely on, and the ``held_out_scores``.
     """
     key = "transaction_id"
-    payments = clean_payments(spark.read.parquet(input_path))
+    payments = clean_payments(read_payments(spark, input_path))
     profile = overwrite_table(
         merchant_profile(payments.where(is_training(key))), f"{output_path}/merchant_profile"
     )
@@ -75,9 +83,9 @@ def run_leak_free_training(spark: SparkSession, input_path: str, output_path: st
     features = materialize(features, "leak-free-features")
 
     registry = Registry(spark, f"{output_path}/models")
-    registry.replace_with(fit_release(features.where("is_training"), key))
-    scored = registry.newest().score(features.where("NOT is_training"))
-    return scored.drop(*FEATURES, "is_training")
+    fitted = fit_release(features.where("is_training"), key, stages_path=registry.stages_path)
+    scored = registry.publish_next(fitted).score(features.where("NOT is_training"))
+    return overwrite_table(scored.drop(*FEATURES, "is_training"), f"{output_path}/held_out_scores")
 
 
 def run_scaler_export(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
@@ -101,16 +109,14 @@ def run_scaler_export(spark: SparkSession, input_path: str, output_path: str) ->
 
 
 def run_model_import(
-    spark: SparkSession, scaler_path: str, linear_path: str, trees_path: str, model_path: str
+    spark: SparkSession, scaler_path: str, trees_path: str, model_path: str, linear_path: str = ""
 ) -> DataFrame:
-    """Turn a scaler, a logistic regression and boosted trees saved by MLlib into a release."""
-    models = {
-        LINEAR: mllib.convert_linear(LogisticRegressionModel.load(linear_path)),
-        TREES: mllib.convert_trees(spark, GBTClassificationModel.load(trees_path)),
-    }
+    """Publish a scaler and boosted trees saved by MLlib, and optionally a linear model."""
+    models = {TREES: mllib.load_trees(spark, trees_path)}
+    if linear_path:
+        models[LINEAR] = mllib.convert_linear(LogisticRegressionModel.load(linear_path))
     release = Release(mllib.convert_scaler(StandardScalerModel.load(scaler_path)), models)
-    Registry(spark, model_path).replace_with(release)
-    return spark.read.parquet(model_path)
+    return Registry(spark, model_path).publish_next(release).as_table(spark)
 
 
 def held_out_quality(release: Release, records: DataFrame) -> dict[str, dict]:
