@@ -5,10 +5,14 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from tests.comparison import assert_same_rows, duckdb_over
+from txrisk import definitions
 from txrisk.models.releases import Registry
+from txrisk.operators import trailing
 from txrisk.operators.features import feature_table
-from txrisk.operators.payments import clean_payments, payments_between
+from txrisk.operators.payments import clean_payments, payments_within
 from txrisk.operators.profiles import merchant_profile, with_merchant_profile
+from txrisk.operators.reach import Reach
 from txrisk.plans import reports
 from txrisk.sources.tables import read_table
 
@@ -46,13 +50,29 @@ def test_the_feature_table_shuffles_its_rows_twice(spark, tiny_dir, plan_of):
     assert not re.search("Python|Cartesian|NestedLoop|SinglePartition", plan)
 
 
+def test_busy_keys_add_no_scan_and_no_join_of_all_payments(spark, odd_dir, plan_of, monkeypatch):
+    monkeypatch.setattr(trailing, "BUSY_ROWS_FOR_VALUES", 500)
+    monkeypatch.setattr(trailing, "BUSY_ROWS_FOR_COUNTS", 40)
+    features = feature_table(read_table(spark, odd_dir, "payments"))
+    details, plan = plan_of(features, "formatted"), plan_of(features)
+    assert len(re.findall(r"Location.*payments.parquet", details)) == 2
+    assert len(re.findall(r"Location.*busy-rows", details)) == 3
+    assert len(re.findall(r"hashpartitioning\(merchant_id\S+, _block\S+, _shard#", plan)) == 1
+    joins = re.findall(r"Join \[.*", plan)
+    assert sorted("user_id" in join for join in joins) == [False, True]
+    assert plan.count("Exchange hashpartitioning") == 6
+    assert_same_rows(features, duckdb_over(odd_dir).sql(definitions.sql("build_feature_table")))
+
+
 def test_the_profile_reads_three_columns(spark, tiny_dir, plan_of):
     profile = merchant_profile(clean_payments(read_table(spark, tiny_dir, "payments")))
     assert "struct<merchant_id:bigint,amount:double,is_fraud:int>" in plan_of(profile, "formatted")
 
 
 def test_a_time_range_reaches_the_scan(spark, tiny_dir, plan_of):
-    plan = plan_of(payments_between(read_table(spark, tiny_dir, "payments"), 0, 59), "formatted")
+    times = Reach(((0, 59), (86_400, 90_000)), has_null=False)
+    plan = plan_of(payments_within(read_table(spark, tiny_dir, "payments"), times), "formatted")
+    assert "GreaterThanOrEqual(tx_timestamp,1970-01-02 00:00:00)" in plan
     assert "LessThanOrEqual(tx_timestamp,1970-01-01 00:00:59)" in plan
 
 

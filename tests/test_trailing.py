@@ -3,11 +3,16 @@ import random
 
 import pytest
 
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, duckdb_over
+from txrisk import definitions
 from txrisk.operators import skew
+from txrisk.operators.arrivals import with_trailing_on_arrival
 from txrisk.operators.features import RiskLimits, feature_table
+from txrisk.operators.novelty import with_novelty
+from txrisk.operators.payments import clean_payments
 from txrisk.operators.trailing import Trailing, with_trailing
 from txrisk.schemas import RISK_FLAGS
+from txrisk.sources.tables import read_table
 
 SCHEMA = "id long, user long, shop string, event_time long, amount double"
 CONTEXT_SCHEMA = SCHEMA.replace("user long", "user int")
@@ -141,3 +146,25 @@ def test_missing_columns_are_named(spark):
     payments = spark.createDataFrame(BORDER_PAYMENTS, BORDER_SCHEMA).drop("country")
     with pytest.raises(ValueError, match="country, tx_timestamp"):
         feature_table(payments)
+
+
+@pytest.mark.parametrize("busy_rows", [20, 10_000], ids=["some busy", "none busy"])
+def test_windows_on_arrival_match_brute_force(spark, busy_rows):
+    events, windows = random_events(600), [*WINDOWS[:3], WINDOWS[-1]]
+    context, feed = events[:200], sorted(events[200:], key=lambda row: (row["id"] % 7, row["id"]))
+    payments = spark.createDataFrame(feed, SCHEMA)
+    payments = payments.selectExpr("*", "id AS transaction_id", "id % 7 AS arrived_at")
+    result = with_trailing_on_arrival(
+        payments, windows, spark.createDataFrame(context, SCHEMA), busy_rows
+    )
+    expected = [
+        (row["id"], *(brute_force(row, context + feed[: place + 1], window) for window in windows))
+        for place, row in enumerate(feed)
+    ]
+    assert_same_rows(result.select("id", *(window.name for window in windows)), expected)
+
+
+def test_novelty_is_the_same_for_busy_users(spark, odd_dir):
+    expected = duckdb_over(odd_dir).sql(definitions.sql("user_novelty_features"))
+    result = with_novelty(clean_payments(read_table(spark, odd_dir, "payments")), busy_rows=40)
+    assert_same_rows(result.select(*expected.columns), expected)

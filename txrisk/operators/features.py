@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from txrisk.functions.times import DAY, HOUR
 from txrisk.functions.values import flag
-from txrisk.operators.payments import clean_payments, new_payments
+from txrisk.operators.payments import clean_payments, new_payments, payments_within
 from txrisk.operators.profiles import merchant_profile, with_merchant_profile
+from txrisk.operators.reach import Reach
 from txrisk.operators.trailing import Trailing, with_trailing
 
 USER_COUNT_1H = Trailing("tx_count_user_1h", "user_id", HOUR)
@@ -53,10 +54,23 @@ def feature_table(
     return with_features(cleaned, merchant_profile(cleaned), limits=limits)
 
 
-def incoming_features(incoming: DataFrame, history: DataFrame) -> DataFrame:
-    """The features of new raw payments. The raw history supplies window context and profiles."""
-    past = clean_payments(history)
-    return with_features(new_payments(incoming, history), merchant_profile(past), past)
+def incoming_features(
+    incoming: DataFrame, history: DataFrame, profile: DataFrame | None = None
+) -> DataFrame:
+    """The features of new raw payments.
+
+    The raw history supplies window context, and the merchant profile unless one is given.
+    """
+    payments = new_payments(incoming, history)
+    context = payments_within(history, window_reach(payments))
+    if profile is None:
+        profile = merchant_profile(clean_payments(history))
+    return with_features(payments, profile, context)
+
+
+def window_reach(payments: DataFrame) -> Reach:
+    """The event times that can lie in a window of one of the cleaned payments."""
+    return Reach.of(payments, "event_time").widened(LONGEST_WINDOW)
 
 
 def with_features(

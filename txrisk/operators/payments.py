@@ -1,12 +1,16 @@
 """The first steps of every job on payments: clean them, and tell new ones from known ones."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from txrisk.functions.times import epoch_seconds, wall_clock
+from txrisk.functions.times import epoch_seconds, time_text
 from txrisk.functions.values import computed_once, finite, is_labelled
 from txrisk.operators.deliveries import first_deliveries
+from txrisk.operators.reach import Reach
 from txrisk.sources.tables import materialize
 
 # Of two verdicts on a payment, the one that is greater in these columns wins.
@@ -32,20 +36,23 @@ def timed_payments(payments: DataFrame, *required: str) -> DataFrame:
     return timed(clean_payments(payments), *required)
 
 
-def payments_between(payments: DataFrame, first_time: int, last_time: int) -> DataFrame:
-    """The cleaned payments with an event time in a closed range of epoch seconds.
+def payments_within(payments: DataFrame, times: Reach) -> DataFrame:
+    """The raw payments with an event time within reach, cleaned.
 
-    Valid time texts sort like their times, so for those the filter reaches the Parquet scan.
+    Valid time texts sort like their times, so the ranges reach the Parquet scan. Invalid ones can
+    be anywhere, and where they are wanted every text has to be looked at.
     """
-    if isinstance(payments.schema["tx_timestamp"].dataType, StringType):
-        first, last = (wall_clock(F.lit(time)).cast("string") for time in (first_time, last_time))
-        payments = payments.where(F.col("tx_timestamp").between(first, last))
-    return timed_payments(payments).where(F.col("event_time").between(first_time, last_time))
+    if isinstance(payments.schema["tx_timestamp"].dataType, StringType) and not times.has_null:
+        in_ranges = (F.col("tx_timestamp").between(*map(time_text, ends)) for ends in times.ranges)
+        payments = payments.where(reduce(or_, in_ranges, F.lit(False)))
+    cleaned = clean_payments(payments).withColumn("event_time", computed_once(F.col("event_time")))
+    return cleaned.where(times.holds("event_time"))
 
 
 def new_payments(incoming: DataFrame, history: DataFrame) -> DataFrame:
     """The feed's payments that the history lacks, once each, cleaned and stored for reuse."""
-    unseen = first_deliveries(incoming, history, "transaction_id")
+    known = history.where(Reach.of(incoming, "transaction_id").holds("transaction_id"))
+    unseen = first_deliveries(incoming, known, "transaction_id")
     return materialize(clean_payments(unseen).drop("tx_timestamp"), "new-payments")
 
 

@@ -1,11 +1,13 @@
 """Tools for keys that hold a large share of all rows."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from txrisk.functions.values import quoted
+
 MAX_LISTED_KEYS = 20_000
 
 # A key of exactly the busy size shows up at least this often in the sample, on average. One of
@@ -19,10 +21,12 @@ class BusyKeys:
 
     They are listed by hash; ``hashes`` is None if there are too many to list, and then every value
     counts as busy. Callers compute the same result on either side, so the list only steers cost.
+    ``shards`` tells for each hash, as a power of two, how many times the busy size it has.
     """
 
     columns: tuple[str, ...]
     hashes: tuple[int, ...] | None
+    shards: tuple[int, ...] = ()
 
     def __bool__(self) -> bool:
         return self.hashes != ()
@@ -32,8 +36,15 @@ class BusyKeys:
         """True for the rows of a busy key, and never null."""
         if not self.hashes:
             return F.lit(self.hashes is None)
-        key = ", ".join(f"`{name}`" for name in self.columns)
-        return F.expr(f"xxhash64({key}) IN ({', '.join(f'{value}L' for value in self.hashes)})")
+        return _is_listed(map(quoted, self.columns), self.hashes)
+
+    def shards_of(self, *key_sql: str) -> Column:
+        """The ``shards`` of the key that these SQL expressions give; 1 if it is not listed."""
+        shard_count = F.lit(1)
+        for count in sorted(set(self.shards) - {1}):
+            hashes = [value for value, own in zip(self.hashes, self.shards) if own == count]
+            shard_count = F.when(_is_listed(key_sql, hashes), count).otherwise(shard_count)
+        return shard_count
 
 
 def find_busy_keys(rows: DataFrame, busy_rows: Mapping[tuple[str, ...], int]) -> list[BusyKeys]:
@@ -55,12 +66,15 @@ def find_busy_keys(rows: DataFrame, busy_rows: Mapping[tuple[str, ...], int]) ->
     )
     fully_listed = len(busy_rows) if len(found) <= MAX_LISTED_KEYS else found[-1]["key_no"]
 
-    def listing(key_no: int) -> tuple[int, ...] | None:
+    def listing(key_no: int, columns: tuple[str, ...]) -> BusyKeys:
         if key_no >= fully_listed:
-            return None
-        return tuple(row["hash"] for row in found if row["key_no"] == key_no)
+            return BusyKeys(columns, None)
+        own = [row for row in found if row["key_no"] == key_no]
+        multiples = (max(round(row["count"] / fraction / busy_rows[columns]), 1) for row in own)
+        shards = tuple(1 << multiple.bit_length() - 1 for multiple in multiples)
+        return BusyKeys(columns, tuple(row["hash"] for row in own), shards)
 
-    return [BusyKeys(columns, listing(key_no)) for key_no, columns in enumerate(busy_rows)]
+    return [listing(key_no, columns) for key_no, columns in enumerate(busy_rows)]
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -74,3 +88,8 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     renamed = {key: f"_lookup_{key}" for key in keys}
     same_key = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return rows.join(table.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
+
+
+def _is_listed(key_sql: Iterable[str], hashes: Iterable[int]) -> Column:
+    listed = ", ".join(f"{value}L" for value in hashes)
+    return F.expr(f"xxhash64({', '.join(key_sql)}) IN ({listed})")

@@ -4,22 +4,28 @@ A window of ``w`` seconds holds the rows of the same key whose ``event_time`` li
 ``[t - w, t]``, so it includes the row itself and its ties. Null keys form one group, and the rows
 of a key that have no time see only each other.
 
-There are two ways to the same result. Ordinary keys are done in place, with one shuffle and one
-sort. That would put a busy key into one task, at a cost of rows times frame width, so busy keys are
-reduced to one row per second, swept in blocks of time and joined back. Such a block is bounded by
-the clock, however many rows the key has.
+Ordinary keys are done in place, with one shuffle and one sort. That would put a busy key into one
+task, so the rows of busy keys are stored once and reduced to one row per second. A block of such
+seconds is bounded by the clock, however many rows the key has.
+
+- For counts, the rows of a busy block are dealt over shards, and each shard gets the block's
+  seconds. They share the shuffle of the ordinary rows, and nothing is joined.
+- Other statistics cost rows times frame width in place. They are swept over the seconds instead,
+  and joined back to the busy rows alone.
 """
 
 from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from txrisk.functions.times import period_no
-from txrisk.functions.values import computed_once, or_zero
+from txrisk.functions.values import computed_once, or_zero, quoted
 from txrisk.operators.skew import BusyKeys, find_busy_keys, lookup
 from txrisk.sources.tables import materialize
 
@@ -27,7 +33,7 @@ TIME = "event_time"
 
 # The largest window partition that is done in place. A count takes linear time there; any other
 # statistic is recomputed whenever its frame moves, and so gives way much sooner.
-BUSY_ROWS_FOR_COUNTS = 50_000
+BUSY_ROWS_FOR_COUNTS = 200_000
 BUSY_ROWS_FOR_VALUES = 2_000
 
 # Counting blocks are this many windows long, so that only one row in twelve is needed twice.
@@ -64,30 +70,33 @@ def with_trailing(
     rows = rows.drop(*(window.name for window in windows))
     by_key = _by_key(windows)
     inputs = sorted({TIME, *by_key, *(window.column for window in windows if window.column)})
-    events = rows.select(inputs)
+    events = rows.withColumn("_wanted", F.lit(True))
     if context is not None:
         # The context is often a whole history. Its useful part is kept, to scan it only once.
         context = materialize(near(context.select(inputs), rows, windows), "window-context")
-        events = events.unionByName(context)
-        # Busy keys are told by their hash, which depends on the type.
-        same_types = {key: F.col(key).cast(events.schema[key].dataType) for key in by_key}
-        rows, context = rows.withColumns(same_types), context.withColumns(same_types)
-
-    result = rows
-    for (key, group), busy in zip(by_key.items(), _find_busy(events, by_key, busy_rows)):
-        if not busy:
-            result = _in_place(result, context, group)
-        elif result is rows and not _only_counts(group):
-            is_busy = busy.condition
-            quiet_context = None if context is None else context.where(~is_busy)
-            quiet = _in_place(rows.where(~is_busy), quiet_context, group)
-            seconds = trailing_by_second(events.where(is_busy), group)
-            result = quiet.unionByName(lookup(rows.where(is_busy), seconds, [TIME, key]))
-        else:
-            # All keys go by seconds: a count is cheap that way, and dividing a later key's rows
-            # would compute the windows before it twice.
-            result = lookup(result, trailing_by_second(events, group), [TIME, key])
-    return result.select(*rows.columns, *(window.name for window in windows))
+        events = events.unionByName(context, allowMissingColumns=True)
+
+    busy_keys, busy_blocks = _find_busy(events, by_key, busy_rows)
+    if busy_keys:
+        is_crowded = reduce(or_, (busy.condition for busy in busy_keys.values()))
+        crowded = materialize(events.where(is_crowded), "busy-rows")
+
+    result = events
+    for key, group in by_key.items():
+        if key not in busy_keys:
+            result = _in_place(result, group)
+            continue
+        is_busy = busy_keys[key].condition
+        if key in busy_blocks:
+            result = _counted_in_shards(result, crowded.where(is_busy), group, busy_blocks[key])
+            continue
+        if result is not events:
+            # Dividing these rows would otherwise compute the windows before this key twice.
+            result = materialize(result, "windows")
+        busy = (crowded if result is events else result).where(is_busy)
+        by_seconds = lookup(busy, trailing_by_second(busy, group), [TIME, key])
+        result = _in_place(result.where(~is_busy), group).unionByName(by_seconds)
+    return result.where("_wanted").select(*rows.columns, *(window.name for window in windows))
 
 
 def trailing_by_second(
@@ -159,29 +168,62 @@ def _count_block_seconds(windows: Sequence[Trailing]) -> int:
 
 def _find_busy(
     events: DataFrame, by_key: dict[str, list[Trailing]], busy_rows: int | None
-) -> list[BusyKeys]:
-    """For each key, the window partitions that would be too large for ``_in_place``."""
+) -> tuple[dict[str, BusyKeys], dict[str, BusyKeys]]:
+    """By key column, the values too large for ``_in_place``; and for counts, the blocks that are.
+
+    A key column is left out of the latter if it has too many busy blocks to list.
+    """
     limits = {}
     for key, group in by_key.items():
+        usual_limit = BUSY_ROWS_FOR_COUNTS if _only_counts(group) else BUSY_ROWS_FOR_VALUES
+        limits[(key,)] = busy_rows or usual_limit
         if _only_counts(group):
             block = f"_block_of_{key}"
             events = events.withColumn(block, period_no(TIME, _count_block_seconds(group)))
-            limits[key, block] = busy_rows or BUSY_ROWS_FOR_COUNTS
-        else:
-            limits[(key,)] = busy_rows or BUSY_ROWS_FOR_VALUES
-    return find_busy_keys(events, limits)
+            limits[key, block] = limits[(key,)]
+    found = find_busy_keys(events, limits)
+    keys, blocks = ({b.columns[0]: b for b in found if len(b.columns) == n} for n in (1, 2))
+    return (
+        {key: busy for key, busy in keys.items() if busy and blocks.get(key, True)},
+        {key: busy for key, busy in blocks.items() if busy.hashes},
+    )
 
 
-def _in_place(rows: DataFrame, context: DataFrame | None, windows: Sequence[Trailing]) -> DataFrame:
-    both = rows.withColumn("_wanted", F.lit(True))
-    if context is not None:
-        both = both.unionByName(context, allowMissingColumns=True)
+def _in_place(rows: DataFrame, windows: Sequence[Trailing]) -> DataFrame:
     if _only_counts(windows):
-        done = _swept(both, windows, _count_block_seconds(windows), weight=F.lit(1))
-    else:
-        timeline = Window.partitionBy(windows[0].key).orderBy(TIME)
-        done = both.withColumns({window.name: _over_frame(window, timeline) for window in windows})
-    return done.where("_wanted").drop("_wanted")
+        return _swept(rows, windows, _count_block_seconds(windows), weight=F.lit(1))
+    timeline = Window.partitionBy(windows[0].key).orderBy(TIME)
+    return rows.withColumns({window.name: _over_frame(window, timeline) for window in windows})
+
+
+def _counted_in_shards(
+    rows: DataFrame, busy_events: DataFrame, windows: Sequence[Trailing], busy_blocks: BusyKeys
+) -> DataFrame:
+    """Count in place. In a sharded block the rows weigh nothing, and its seconds weigh for them."""
+    key, shards = windows[0].key, F.col("_shards")
+
+    def in_blocks(events: DataFrame) -> DataFrame:
+        # A block also holds the end of the one before it.
+        own, carried = (busy_blocks.shards_of(quoted(key), f"_block - {back}") for back in (0, 1))
+        blocks = _in_blocks(events, _count_block_seconds(windows), _reach(windows))
+        return blocks.withColumn("_shards", F.greatest(own, carried))
+
+    seconds = (
+        in_blocks(busy_events)
+        .where(shards > 1)
+        .groupBy(key, "_block", "_shards", TIME)
+        .agg(F.count("*").alias("_rows"))
+        .withColumn("_shard", F.explode(F.sequence(F.lit(0), shards - 1)))
+    )
+    # Sums of doubles may differ when a task is run again, so they must not steer a row.
+    steady = [quoted(name) for name, kind in rows.dtypes if kind in ("bigint", "int", "string")]
+    shard = F.when(shards > 1, F.pmod(F.hash(*steady), shards)).otherwise(0)
+    dealt = in_blocks(rows).withColumns({"_shard": shard, "_rows": (shards == 1).cast("long")})
+
+    timeline = Window.partitionBy(key, "_block", "_shard").orderBy(TIME)
+    counts = {w.name: _count_by_difference("_rows", timeline, w.seconds) for w in windows}
+    counted = dealt.unionByName(seconds, allowMissingColumns=True).withColumns(counts)
+    return counted.where(~F.col("_carried")).select(*rows.columns, *counts)
 
 
 def _over_frame(window: Trailing, timeline: WindowSpec) -> Column:

@@ -9,11 +9,19 @@ from txrisk.models.fitting import fold_no
 from txrisk.operators import profiles
 from txrisk.operators.curves import curve_areas
 from txrisk.operators.features import feature_table, incoming_features
+from txrisk.operators.novelty import NOVELTY_COLUMNS, with_novelty
 from txrisk.operators.payments import clean_payments, timed_payments
 from txrisk.operators.trailing import Trailing, with_trailing
 from txrisk.plans.ingestion import run_csv_ingest
-from txrisk.sources.folders import new_work_folder
-from txrisk.sources.tables import overwrite_table, preview, read_table, table_path
+from txrisk.sources.folders import cleans_up, new_work_folder
+from txrisk.sources.tables import (
+    name_in,
+    overwrite_table,
+    preview,
+    read_payments,
+    read_table,
+    table_path,
+)
 
 PROFILE_FOLDS = 5
 
@@ -39,27 +47,38 @@ USER_HORIZONS = (
 )
 
 
+@cleans_up
 def run_feature_build(
-    spark: SparkSession, input_path: str, output_path: str, time_column: str = "tx_timestamp"
+    spark: SparkSession, input_path: str, output_path: str, time_column: str = ""
 ) -> DataFrame:
-    """Turn a Parquet payment history into the stored feature table."""
-    features = feature_table(spark.read.parquet(input_path), time_column=time_column)
+    """Turn a Parquet payment history into the stored feature table, keeping its column names.
+
+    The time is taken from ``tx_timestamp`` or ``timestamp`` unless another column is named.
+    """
+    payments = spark.read.parquet(input_path)
+    features = feature_table(payments, time_column=time_column or name_in(payments, "tx_timestamp"))
     table = overwrite_table(features, output_path)
     preview(table.select(*PREVIEW_COLUMNS), f"built {output_path}")
     return table
 
 
+@cleans_up
 def run_csv_feature_build(
-    spark: SparkSession, input_path: str, output_path: str, quarantine_path: str
+    spark: SparkSession,
+    input_path: str,
+    output_path: str,
+    quarantine_path: str,
+    input_format: str = "csv",
 ) -> DataFrame:
     """Turn CSV drops into a stored feature table, quarantining unreadable lines."""
-    payments = run_csv_ingest(spark, input_path, new_work_folder(spark, "typed"), quarantine_path)
+    typed_path = new_work_folder(spark, "typed")
+    payments = run_csv_ingest(spark, input_path, typed_path, quarantine_path, input_format)
     return overwrite_table(feature_table(payments), output_path)
 
 
 def run_profile_build(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
     """Turn a Parquet payment history into the stored merchant profile."""
-    payments = clean_payments(spark.read.parquet(input_path))
+    payments = clean_payments(read_payments(spark, input_path))
     return overwrite_table(profiles.merchant_profile(payments), output_path)
 
 
@@ -73,7 +92,8 @@ def csv_to_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same features for the archived CSV drops, whose keys are text."""
     work = new_work_folder(spark, "csv-features")
     lines_path = table_path(data_dir, "csv_lines")
-    return run_csv_feature_build(spark, lines_path, f"{work}/features", f"{work}/quarantine")
+    outputs = f"{work}/features", f"{work}/quarantine"
+    return run_csv_feature_build(spark, lines_path, *outputs, input_format="parquet")
 
 
 def featurize_incoming_payments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,6 +112,12 @@ def multi_horizon_user_velocity(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
+def user_novelty_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How familiar each payment's merchant, country and device are, and its user's idle time."""
+    payments = clean_payments(read_table(spark, data_dir, "payments"))
+    return with_novelty(payments).select("transaction_id", "user_id", *NOVELTY_COLUMNS)
+
+
 def merchant_risk_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each merchant's volume, fraud rate and mean amount over all history."""
     output_path = new_work_folder(spark, "merchant-profile")

@@ -13,10 +13,11 @@ from txrisk.models.releases import Registry, decision
 from txrisk.operators.curves import SCORE_DECIMALS, score_counts
 from txrisk.operators.features import incoming_features
 from txrisk.operators.payments import winning_verdicts
-from txrisk.sources.folders import new_work_folder
+from txrisk.sources.folders import cleans_up, new_work_folder
 from txrisk.sources.tables import (
     overwrite_table,
     read_feature_records,
+    read_payments,
     read_table,
     spread,
     table_paths,
@@ -46,11 +47,21 @@ def run_table_scoring(
     return overwrite_table(release.score(records).select(columns), output_path)
 
 
+@cleans_up
 def run_payment_scoring(
-    spark: SparkSession, history_path: str, incoming_path: str, model_path: str, output_path: str
+    spark: SparkSession,
+    history_path: str,
+    incoming_path: str,
+    model_path: str,
+    output_path: str,
+    profile_path: str = "",
 ) -> DataFrame:
-    """Append a decision for each of the feed's new payments that has none yet."""
-    decisions = _incoming_decisions(spark, history_path, incoming_path, model_path).select(
+    """Append a decision for each of the feed's new payments that has none yet.
+
+    With the merchant profile of ``run_profile_build``, the history is not aggregated again.
+    """
+    profile = spark.read.parquet(profile_path) if profile_path else None
+    decisions = _incoming_decisions(spark, history_path, incoming_path, model_path, profile).select(
         "transaction_id",
         "user_id",
         "merchant_id",
@@ -161,12 +172,16 @@ def calibrate_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _incoming_decisions(
-    spark: SparkSession, history_path: str, incoming_path: str, model_path: str
+    spark: SparkSession,
+    history_path: str,
+    incoming_path: str,
+    model_path: str,
+    profile: DataFrame | None = None,
 ) -> DataFrame:
     """The feed's new payments with their features, ``arrival_date`` and the newest decision."""
     release = Registry(spark, model_path).newest()
-    history, incoming = spark.read.parquet(history_path), spark.read.parquet(incoming_path)
-    features = incoming_features(incoming, history)
+    history, incoming = read_payments(spark, history_path), read_payments(spark, incoming_path)
+    features = incoming_features(incoming, history, profile)
     return release.decide(features).withColumns(
         {
             "model_id": F.lit(release.model_id).cast("long"),

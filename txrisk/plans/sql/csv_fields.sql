@@ -1,5 +1,5 @@
 -- The eight unquoted fields of each well-formed line; an empty field is null.
-SELECT file_name,
+SELECT file_name, line_no, line_id,
        [nullif(if(field LIKE '"%', replace(field[2:-2], '""', '"'), field), '')
         FOR field IN regexp_extract_all(raw_line || ',', '("(?:[^"]|"")*"|[^",]*),', 1)] AS fields
 FROM csv_lines
