@@ -1,14 +1,19 @@
 """Stored tables stay right when their updates are reordered, repeated or resumed."""
 
 from datetime import date
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
 from tests.comparison import assert_same_rows, duckdb_over
 from txrisk import definitions
+from txrisk.concurrency import map_concurrently
 from txrisk.operators.features import WINDOW_COLUMNS
-from txrisk.plans import labels, maintenance, scoring
+from txrisk.plans import corrections, daily, labels, maintenance, scoring
 from txrisk.plans.backfill import run_backfill
+from txrisk.sources.csv_files import DROP_COLUMNS
+from txrisk.sources.folders import new_work_folder
 from txrisk.sources.tables import read_table, table_path, table_paths
 
 
@@ -88,7 +93,7 @@ def test_verdicts_may_be_merged_backwards_and_twice(spark, odd_dir, tmp_path):
     assert_same_rows(history.unmatched.read(), unmatched.distinct())
 
     inputs = table_paths(odd_dir, "payments", "label_updates")
-    merged = labels.run_label_merge(spark, *inputs, str(tmp_path), batch_no=3)
+    merged = labels.run_label_merge(spark, *inputs, str(tmp_path))
     expected = defined(odd_dir, "merge_label_updates")
     assert_same_rows(merged.select(*expected.columns), expected)
     untouched = payments.drop("is_fraud")
@@ -109,3 +114,71 @@ def test_a_backfill_resumes_and_reruns_single_dates(spark, odd_dir, tmp_path):
     summary, files = backfill(date(2025, 3, 3), date(2025, 3, 3), rerun=True)
     assert {file.parent.name for file in files ^ all_files} == {"tx_date=2025-03-03"}
     assert_same_rows(summary, defined(odd_dir, "backfill_daily_features"))
+
+
+def test_the_jobs_take_in_new_input_ignore_a_repeat_and_clean_up(spark, odd_dir, tmp_path):
+    keys = {"incoming_payments": "transaction_id", "label_updates": "update_id"}
+    for name, key in keys.items():
+        for half in (0, 1):
+            rows = read_table(spark, odd_dir, name).where(f"pmod({key}, 2) = {half}")
+            rows.write.parquet(f"{tmp_path}/{name}-{half}")
+    jobs = {
+        "merge_label_updates": (labels.run_label_merge, ["label_updates"]),
+        "refresh_merchant_profile": (maintenance.run_profile_refresh, list(keys)),
+        "user_feature_snapshot": (maintenance.run_snapshot_refresh, ["incoming_payments"]),
+        "repair_windows_after_late_rows": (maintenance.run_window_repair, ["incoming_payments"]),
+    }
+
+    def run_halves(name):
+        (job, tables), history = jobs[name], table_path(odd_dir, "payments")
+        for half in (0, 1, 0):
+            inputs = (f"{tmp_path}/{table}-{half}" for table in tables)
+            result = job(spark, history, *inputs, f"{tmp_path}/{name}")
+        return result
+
+    work_area = Path(urlparse(new_work_folder(spark, "unused")).path).parent
+    folders_before = set(work_area.glob("*"))
+    results = dict(zip(jobs, map_concurrently(spark, run_halves, jobs)))
+    assert set(work_area.glob("*")) == folders_before
+
+    history, repair = read_table(spark, odd_dir, "payments"), "repair_windows_after_late_rows"
+    results[repair] = maintenance.WindowTable(history, f"{tmp_path}/{repair}").table.read()
+    stale_ids = [row[0] for row in defined(odd_dir, repair).fetchall()]
+    results[repair] = results[repair].where(f"transaction_id IN {tuple(stale_ids)}")
+    for name, result in results.items():
+        columns = [column for column in defined(odd_dir, name).columns if column in result.columns]
+        assert_same_rows(result.select(columns), defined(odd_dir, name).select(*columns))
+
+
+def test_the_daily_cycle_resumes_and_reruns_single_days(spark, odd_dir, tmp_path):
+    def cycle(first_day, last_day, **options):
+        days = date(2025, 3, first_day), date(2025, 3, last_day)
+        decisions = daily.run_daily_cycle(spark, odd_dir, str(tmp_path), *days, **options)
+        return decisions.toArrow(), set(tmp_path.glob("decisions/*/*.parquet"))
+
+    _, first_files = cycle(8, 8)
+    _, all_files = cycle(1, 9)
+    decisions, files = cycle(8, 8, rerun=True)
+    assert first_files < all_files and all_files - files == first_files
+    expected = defined(odd_dir, "daily_refresh_and_score").filter("run_date <= '2025-03-09'")
+    assert_same_rows(decisions, expected)
+
+
+def test_csv_corrections_merge_in_any_order_and_across_a_stop(spark, tmp_path, monkeypatch):
+    def drop_and_merge(name, *lines):
+        (tmp_path / "drops" / name).write_text("\r\n".join([",".join(DROP_COLUMNS), *lines, ""]))
+        merged = corrections.run_csv_merge(spark, f"{tmp_path}/drops", f"{tmp_path}/out")
+        return merged.select("amount", "line_no", "line_count", "version_count", "first_amount")
+
+    def stop(*_):
+        raise InterruptedError
+
+    (tmp_path / "drops").mkdir()
+    merged = drop_and_merge("b.csv", "7,u,m,2.0,,,,", "007,u,m,2,,,,", "7,u,m,oops,,,,")
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(corrections, "_latest_versions", stop)
+        drop_and_merge("a.csv", "7,u,m,,,,,")
+    assert_same_rows(merged, [(2.0, 3, 2, 1, 2.0)])
+    for _ in range(2):
+        merged = drop_and_merge("c.csv", "7,u,m,-0.0,,,,", "7,u,m,0,,,,")
+        assert_same_rows(merged, [(0.0, 3, 5, 3, None)])

@@ -5,10 +5,13 @@ import pytest
 
 from tests.comparison import assert_same_rows
 from txrisk.concurrency import map_concurrently
+from txrisk.history import PaymentHistory
 from txrisk.incremental import BatchLog, DatedLog, NoBatchError, UpsertTable
 from txrisk.operators.deliveries import in_deliveries
+from txrisk.operators.reach import MAX_RANGES, Reach
+from txrisk.session import overridden
 from txrisk.sources import folders
-from txrisk.sources.tables import ensure_stage, materialize, small_table
+from txrisk.sources.tables import ensure_stage, materialize, read_table, small_table
 
 
 @pytest.fixture
@@ -107,3 +110,25 @@ def test_deliveries_are_ordered_and_lose_nothing(spark):
     parts = [[at for (at,) in part.collect()] for part in in_deliveries(log, log["at"], 3)]
     assert sum(map(len, parts)) == 300
     assert max(parts[0]) < min(parts[1]) and max(parts[1]) < min(parts[2])
+
+
+def test_a_reach_holds_every_value_in_few_ranges(spark):
+    for step in (1, 2**47):
+        values = spark.range(-20_000, 20_000).selectExpr(f"nullif(id, 7) * {step} AS value")
+        reach = Reach.of(values, "value")
+        assert reach.has_null and len(reach.ranges) <= MAX_RANGES
+        assert values.where(reach.holds("value")).count() == 40_000
+    assert Reach.of(spark.range(0), "id") == Reach((), has_null=False)
+
+
+def test_history_files_out_of_reach_are_not_read(spark, odd_dir, tmp_path):
+    history = PaymentHistory(read_table(spark, odd_dir, "payments"), str(tmp_path))
+    ids = Reach(((-50, -40), (8_990, 99_999)), has_null=False)
+    times = Reach(((1_741_000_000, 1_741_003_600),), has_null=True)
+    with overridden(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        parts = history.with_ids(ids), history.at_times(times)
+    for part, reach, column in zip(parts, (ids, times), ("transaction_id", "event_time")):
+        assert len(list(tmp_path.glob(f"by_{column}/rows/part*"))) == 8
+        assert len(part.inputFiles()) == 2
+        assert_same_rows(part, history.cleaned.where(reach.holds(column)).select(part.columns))
+    assert history.with_ids(Reach(((10**9, 10**10),), False)).isEmpty()

@@ -4,16 +4,17 @@ A batch counts only once it is marked finished. Writing a finished batch again d
 is what makes a replayed micro-batch or merge harmless. A table has one writer at a time.
 """
 
+import hashlib
 from collections.abc import Iterator, Sequence
 from itertools import takewhile
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from txrisk.operators.deliveries import first_deliveries
 from txrisk.operators.skew import lookup
-from txrisk.sources.folders import exists, partition_values
+from txrisk.sources.folders import exists, partition_values, read_text, write_text
 from txrisk.sources.tables import (
     is_finished,
     mark_finished,
@@ -97,36 +98,65 @@ class DatedLog:
         last = next(self._marks.newest_first(), None)
         if last is None:
             raise NoBatchError(self.path)
-        folders = [self.path]
-        if on_dates_of is not None:
-            dates = on_dates_of.select(F.col(self.date_column).cast("string")).distinct().collect()
-            wanted = (f"{self.path}/{self.date_column}={day}" for (day,) in dates)
-            folders = [folder for folder in wanted if exists(self.spark, folder)]
-        schema = self._marks.schema(last).add(_BATCH, "long")
-        rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
-        return rows.where(F.col(_BATCH) <= last).select(*schema.names)
+        schema = self._marks.schema(last)
+        if on_dates_of is None:
+            return self._scan([self.path], schema, last)
+        days = self._stored_days(on_dates_of, F.count("*"))
+        return self._scan([self._folder(day) for day, _ in days], schema, last)
 
     def unseen(self, rows: DataFrame, key: str, batch_no: int) -> DataFrame:
-        """Once each, the rows whose key no earlier batch has stored under the same date."""
-        try:
-            stored = self.read(on_dates_of=rows).where(F.col(_BATCH) < batch_no)
-        except NoBatchError:
+        """Once each, the rows whose key no earlier batch has stored under the same date.
+
+        Only the key column is read, and only the row groups that overlap the keys of the rows.
+        """
+        days = self._stored_days(rows.where(F.isnotnull(key)), F.min(key), F.max(key))
+        if not days:
             return rows.dropDuplicates([key])
-        return first_deliveries(rows, stored, key)
+        names, firsts, lasts = zip(*days)
+        stored = self._scan(list(map(self._folder, names)), rows.select(key).schema, batch_no - 1)
+        return first_deliveries(
+            rows, stored.where(F.col(key).between(min(firsts), max(lasts))), key
+        )
+
+    def _stored_days(self, rows: DataFrame, *aggregates: Column) -> list[Row]:
+        """Aggregates of the rows for each of their dates that has a folder, and for no others."""
+        stored = partition_values(self.spark, self.path, self.date_column)
+        if not stored:
+            return []
+        days = rows.groupBy(F.col(self.date_column).cast("string").alias("day")).agg(*aggregates)
+        return days.where(f"day IN ({', '.join(map(repr, stored))})").collect()
+
+    def _folder(self, day: str) -> str:
+        return f"{self.path}/{self.date_column}={day}"
+
+    def _scan(self, folders: Sequence[str], schema: StructType, last_batch: int) -> DataFrame:
+        schema = StructType([*schema]).add(_BATCH, "long")
+        rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
+        return rows.where(F.col(_BATCH) <= last_batch).select(*schema.names)
 
 
 class UpsertTable:
     """A table with one row per key, kept as a full snapshot plus the rows changed since.
 
     An upsert writes only the changed rows. Every ``snapshot_every`` upserts they are folded into a
-    new snapshot, so a read never merges more than that many batches.
+    new snapshot, so a read never merges more than that many batches. Snapshots can be kept in the
+    order of the ``sort_by`` columns, so that a filter on the first of them skips most of their
+    data.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str], snapshot_every: int = 20
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        snapshot_every: int = 20,
+        sort_by: Sequence[str] = (),
     ):
+        self.spark = spark
+        self.path = path
         self.keys = list(keys)
         self.snapshot_every = snapshot_every
+        self.sort_by = list(sort_by)
         self._snapshots = BatchLog(spark, f"{path}/snapshots")
         self._changes = BatchLog(spark, f"{path}/changes")
 
@@ -134,6 +164,27 @@ class UpsertTable:
         """Whether the batch has been applied."""
         return self._changes.has(batch_no) or self._snapshots.has(batch_no)
 
+    def batch_for(self, *inputs: DataFrame) -> int:
+        """The number that these inputs had before, or the next one from 1 if their rows are new.
+
+        Inputs are told apart by their content, wherever it is stored and however it is ordered.
+        """
+        checksum = F.sum(F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(38, 0)"))
+        content = [tuple(rows.agg(F.count("*"), checksum).first()) for rows in inputs]
+        note = f"{self.path}/inputs/{hashlib.sha256(repr(content).encode()).hexdigest()}"
+        last_note = f"{self.path}/inputs/last"
+
+        def noted(path: str) -> int:
+            return int(read_text(self.spark, path) or 0) if exists(self.spark, path) else 0
+
+        snapshot, later = self._layers(None)
+        batch_no, last_applied = noted(note), max([0, *snapshot, *later])
+        if not batch_no or (batch_no < last_applied and not self.has(batch_no)):
+            batch_no = max(noted(last_note), last_applied) + 1
+            for path in (last_note, note):
+                write_text(self.spark, path, str(batch_no))
+        return batch_no
+
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it stands, or as it stood when batch ``before`` began."""
         snapshot, later = self._layers(before)
@@ -158,13 +209,13 @@ class UpsertTable:
             return
         snapshot, later = self._layers(None)
         if not snapshot:
-            self._snapshots.append(rows, batch_no)
+            self._write_snapshot(rows, batch_no)
             return
         if batch_no < max(snapshot + later):
             raise ValueError(f"batch {batch_no} is older than batch {max(snapshot + later)}")
         self._changes.append(rows, batch_no)
         if len(later) + 1 >= self.snapshot_every:
-            self._snapshots.append(self.read(), batch_no)
+            self._write_snapshot(self.read(), batch_no)
 
     def accumulate(self, increments: DataFrame, batch_no: int) -> None:
         """Add increments to the stored values of every column that is not a key."""
@@ -177,6 +228,11 @@ class UpsertTable:
         sums = [F.sum(name).alias(name) for name in rows.columns if name not in self.keys]
         self.upsert(rows.groupBy(*self.keys).agg(*sums), batch_no)
 
+    def _write_snapshot(self, rows: DataFrame, batch_no: int) -> None:
+        if self.sort_by:
+            rows = rows.repartitionByRange(*self.sort_by).sortWithinPartitions(*self.sort_by)
+        self._snapshots.append(rows, batch_no)
+
     def _layers(self, before: int | None) -> tuple[list[int], list[int]]:
         """The batch of the latest snapshot, if there is one, and the batches of changes since."""
         snapshot = next(self._snapshots.newest_first(before), None)

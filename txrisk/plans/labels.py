@@ -8,9 +8,10 @@ from txrisk.functions.values import is_fraud, is_labelled
 from txrisk.incremental import BatchLog, UpsertTable
 from txrisk.operators.deliveries import first_deliveries, in_deliveries
 from txrisk.operators.payments import VERDICT_COLUMNS, timed_payments, winning_verdicts
+from txrisk.operators.reach import Reach
 from txrisk.operators.skew import lookup
-from txrisk.sources.folders import new_work_folder
-from txrisk.sources.tables import cached, read_table
+from txrisk.sources.folders import cleans_up, new_work_folder
+from txrisk.sources.tables import cached, read_payments, read_table
 
 MERGE_BATCHES = 2
 
@@ -37,7 +38,8 @@ class LabelledHistory:
 
     def merge(self, updates: DataFrame, batch_no: int) -> None:
         """Apply a batch of updates; those for unknown payments go to the side table."""
-        stored = self.table.read(before=batch_no)
+        ids = Reach.of(updates.dropna(subset="transaction_id"), "transaction_id")
+        stored = self.table.read(before=batch_no).where(ids.holds("transaction_id"))
         verdict = F.struct(*VERDICT_COLUMNS)
         verdicts = winning_verdicts(updates).select("transaction_id", verdict.alias("offered"))
         named = updates.select("transaction_id").distinct()
@@ -51,13 +53,17 @@ class LabelledHistory:
             self.table.upsert(relabelled, batch_no)
 
 
+@cleans_up
 def run_label_merge(
-    spark: SparkSession, history_path: str, updates_path: str, output_path: str, batch_no: int = 1
+    spark: SparkSession, history_path: str, updates_path: str, output_path: str
 ) -> DataFrame:
-    """Merge one numbered batch of verdicts into the stored history, creating it on first use."""
-    history = LabelledHistory(spark, output_path)
-    history.create(spark.read.parquet(history_path))
-    history.merge(spark.read.parquet(updates_path), batch_no)
+    """Merge a batch of verdicts into the stored history, creating it on first use.
+
+    A batch that has been merged before changes nothing.
+    """
+    history, updates = LabelledHistory(spark, output_path), spark.read.parquet(updates_path)
+    history.create(read_payments(spark, history_path))
+    history.merge(updates, history.table.batch_for(updates))
     return history.table.read()
 
 

@@ -1,6 +1,7 @@
 """Tables that are built from the history once and then kept current from the feed, batch by batch.
 
 Batch 0 is the history. Each later batch needs a higher number, and repeating one changes nothing.
+The jobs number their input themselves: new rows are the next batch, and known ones a repeat.
 """
 
 from abc import ABC, abstractmethod
@@ -12,16 +13,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txrisk.functions.values import flag, or_zero
+from txrisk.history import PaymentHistory
 from txrisk.incremental import BatchLog, UpsertTable
 from txrisk.operators import features
 from txrisk.operators.deliveries import first_deliveries
-from txrisk.operators.features import MERCHANT_COUNT_1H, USER_COUNT_1H, USER_MEAN_24H
+from txrisk.operators.features import (
+    LONGEST_WINDOW,
+    MERCHANT_COUNT_1H,
+    USER_COUNT_1H,
+    USER_MEAN_24H,
+)
 from txrisk.operators.payments import VERDICT_COLUMNS, clean_payments, timed, winning_verdicts
 from txrisk.operators.profiles import merchant_totals, profile_columns
+from txrisk.operators.reach import Reach
 from txrisk.operators.skew import lookup
 from txrisk.operators.trailing import Trailing, near, with_trailing
-from txrisk.sources.folders import new_work_folder
-from txrisk.sources.tables import materialize, table_paths
+from txrisk.sources.folders import cleans_up, new_work_folder
+from txrisk.sources.tables import materialize, read_payments, table_paths
 
 _ID = "transaction_id"
 _PAYMENT_COLUMNS = (_ID, *features.WINDOW_INPUTS)
@@ -32,11 +40,13 @@ class MaintainedTable(ABC):
     """A table with one row per ``key``, stored beside the feed payments that it has taken in."""
 
     key: ClassVar[str]
+    sort_by: ClassVar[tuple[str, ...]] = ()
 
     def __init__(self, history: DataFrame, path: str):
-        self.history = clean_payments(history)
-        self.table = UpsertTable(history.sparkSession, f"{path}/table", [self.key])
-        self.added = BatchLog(history.sparkSession, f"{path}/added_payments")
+        spark = history.sparkSession
+        self.history = PaymentHistory(history, f"{path}/history")
+        self.table = UpsertTable(spark, f"{path}/table", [self.key], sort_by=self.sort_by)
+        self.added = BatchLog(spark, f"{path}/added_payments")
 
     @abstractmethod
     def initial_rows(self) -> DataFrame:
@@ -53,9 +63,10 @@ class MaintainedTable(ABC):
         if not self.table.has(0):
             self.table.upsert(self.initial_rows(), 0)
 
-        known = self.history.select(_ID)
+        ids = Reach.of(incoming, _ID)
+        known = self.history.with_ids(ids).select(_ID)
         if earlier := [no for no in taken if no < batch_no]:
-            known = known.union(self.added.read(earlier).select(_ID))
+            known = known.union(self.added.read(earlier).where(ids.holds(_ID)).select(_ID))
         delivered = clean_payments(incoming).select(*_PAYMENT_COLUMNS)
         self.added.append(first_deliveries(delivered, known, _ID), batch_no)
         return self.added.read([batch_no])
@@ -71,17 +82,21 @@ class MerchantProfileTable(MaintainedTable):
         self.verdicts = BatchLog(history.sparkSession, f"{path}/verdicts")
 
     def initial_rows(self) -> DataFrame:
-        totals = merchant_totals(self.history.where(F.isnotnull(self.key)))
+        totals = merchant_totals(self.history.cleaned.where(F.isnotnull(self.key)))
         return totals.withColumn("initial_count", F.col("row_count"))
 
     def refresh(self, incoming: DataFrame, updates: DataFrame, batch_no: int) -> None:
         """Count the new payments, and swap the labels that newer verdicts have replaced."""
         added = self.take_in(incoming, batch_no)
         self.verdicts.append(winning_verdicts(updates), batch_no)
+        touched = added.select(_ID).union(self.verdicts.read([batch_no]).select(_ID))
+        ids = Reach.of(touched, _ID)
 
         verdict, is_earlier = F.struct(*VERDICT_COLUMNS), F.col("batch_no") < batch_no
         labels = (
             self.verdicts.read(numbered=True)
+            .where(ids.holds(_ID))
+            .join(touched, _ID, "left_semi")
             .groupBy(_ID)
             .agg(
                 F.max(verdict)["is_fraud"].alias("verdict"),
@@ -90,9 +105,8 @@ class MerchantProfileTable(MaintainedTable):
         )
         labelled = added.join(labels, _ID, "left").withColumnRenamed("verdict", "is_fraud")
 
-        counted = self.history.unionByName(
-            self.added.read(numbered=True).where(is_earlier), allowMissingColumns=True
-        )
+        added_earlier = self.added.read(numbered=True).where(is_earlier & ids.holds(_ID))
+        counted = self.history.with_ids(ids).unionByName(added_earlier, allowMissingColumns=True)
         counted_label = F.coalesce("previous_verdict", "is_fraud")
         corrections = (
             counted.join(labels.where("verdict IS DISTINCT FROM previous_verdict"), _ID)
@@ -106,16 +120,17 @@ class MerchantProfileTable(MaintainedTable):
         increments = materialize(increments.where(F.isnotnull(self.key)), "profile-increments")
         self.table.accumulate(increments, batch_no)
 
-    def profile(self) -> DataFrame:
-        """The current profile; ``is_new`` marks the merchants that the history does not have."""
+    def profile(self, before: int | None = None) -> DataFrame:
+        """The profile now or before a batch; ``is_new`` marks merchants that the history lacks."""
         is_new = flag(F.col("initial_count").isNull())
-        return self.table.read().select(self.key, *profile_columns(), is_new.alias("is_new"))
+        return self.table.read(before).select(self.key, *profile_columns(), is_new.alias("is_new"))
 
 
 class WindowTable(MaintainedTable):
     """The window features of the history's payments, repaired as late payments come in."""
 
     key = _ID
+    sort_by = ("event_time", _ID)
 
     # Each window with a count that rises whenever a payment enters that window.
     _WITNESSES: ClassVar[dict[Trailing, Trailing]] = {
@@ -126,7 +141,8 @@ class WindowTable(MaintainedTable):
     }
 
     def initial_rows(self) -> DataFrame:
-        return with_trailing(self.history.select(*_PAYMENT_COLUMNS), list(self._WITNESSES))
+        payments = self.history.cleaned.select(*_PAYMENT_COLUMNS)
+        return with_trailing(payments, list(self._WITNESSES))
 
     def repair(self, incoming: DataFrame, batch_no: int) -> None:
         """Upsert the rows that have one of the new payments in a window.
@@ -136,7 +152,9 @@ class WindowTable(MaintainedTable):
         """
         windows = list(self._WITNESSES)
         late = self.take_in(incoming, batch_no)
-        candidates = near(self.table.read(before=batch_no), late, windows, also_after=True).select(
+        times = Reach.of(late, "event_time").widened(LONGEST_WINDOW, LONGEST_WINDOW)
+        stored = self.table.read(before=batch_no).where(times.holds("event_time"))
+        candidates = near(stored, late, windows, also_after=True).select(
             *_PAYMENT_COLUMNS, F.struct(*(window.name for window in windows)).alias("stored")
         )
         candidates = materialize(candidates, "repair-candidates")
@@ -148,7 +166,8 @@ class WindowTable(MaintainedTable):
             name: F.when(stale, F.col(name)).otherwise(F.col("stored")[name])
             for name, stale in is_stale.items()
         }
-        recomputed = with_trailing(candidates, windows, context=self.added.read())
+        context = self.added.read().where(times.holds("event_time"))
+        recomputed = with_trailing(candidates, windows, context)
         repaired = recomputed.where(reduce(or_, is_stale.values())).withColumns(values)
         self.table.upsert(repaired.drop("stored"), batch_no)
 
@@ -165,25 +184,30 @@ class UserSnapshotTable(MaintainedTable):
     key = "user_id"
 
     def initial_rows(self) -> DataFrame:
-        payments = timed(self.history, self.key)
-        return self._snapshot(self._activity(payments), payments)
+        payments = timed(self.history.cleaned, self.key)
+        return self._snapshot(self._totalled(self._activity(payments)), payments)
 
     def refresh(self, incoming: DataFrame, batch_no: int) -> None:
         """Upsert the users that have a new payment."""
         new = self._activity(timed(self.take_in(incoming, batch_no), self.key))
         stored = self.table.read(before=batch_no).select(*new.columns)
         old = stored.join(new.select(self.key).distinct(), self.key, "left_semi")
-        payments = self.history.select(*_PAYMENT_COLUMNS).unionByName(self.added.read())
-        self.table.upsert(self._snapshot(old.union(new), timed(payments, self.key)), batch_no)
+        users = materialize(self._totalled(old.union(new)), "touched-users")
+        times = Reach.of(users, "last_event_time").widened(LONGEST_WINDOW)
+        added = self.added.read().where(times.holds("event_time"))
+        payments = self.history.at_times(times).unionByName(added)
+        self.table.upsert(self._snapshot(users, payments), batch_no)
 
     def _activity(self, payments: DataFrame) -> DataFrame:
         return payments.selectExpr(self.key, "event_time AS last_event_time", "1 AS payment_count")
 
-    def _snapshot(self, activity: DataFrame, payments: DataFrame) -> DataFrame:
-        """Total each user's activity, and take the windows at its end from the payments."""
-        users = activity.groupBy(self.key).agg(
+    def _totalled(self, activity: DataFrame) -> DataFrame:
+        return activity.groupBy(self.key).agg(
             F.max("last_event_time").alias("last_event_time"), F.sum("payment_count").alias("total")
         )
+
+    def _snapshot(self, users: DataFrame, payments: DataFrame) -> DataFrame:
+        """Take the windows at the end of each user's activity from the payments."""
         age = F.col("last_event_time") - F.col("event_time")
         return (
             lookup(payments, users, [self.key], "inner")
@@ -198,35 +222,37 @@ class UserSnapshotTable(MaintainedTable):
         )
 
 
+@cleans_up
 def run_profile_refresh(
-    spark: SparkSession,
-    history_path: str,
-    incoming_path: str,
-    updates_path: str,
-    output_path: str,
-    batch_no: int = 1,
+    spark: SparkSession, history_path: str, incoming_path: str, updates_path: str, output_path: str
 ) -> DataFrame:
     """Upsert the stored merchant profile with one batch of feed payments and verdicts."""
-    table = MerchantProfileTable(spark.read.parquet(history_path), output_path)
-    table.refresh(spark.read.parquet(incoming_path), spark.read.parquet(updates_path), batch_no)
-    return table.profile()
+    profile = MerchantProfileTable(read_payments(spark, history_path), output_path)
+    inputs = read_payments(spark, incoming_path), spark.read.parquet(updates_path)
+    profile.refresh(*inputs, profile.table.batch_for(*inputs))
+    return profile.profile()
 
 
+@cleans_up
 def run_window_repair(
-    spark: SparkSession, history_path: str, incoming_path: str, output_path: str, batch_no: int = 1
+    spark: SparkSession, history_path: str, incoming_path: str, output_path: str
 ) -> DataFrame:
     """Repair the stored windows that one batch of feed payments makes stale, and list them."""
-    table = WindowTable(spark.read.parquet(history_path), output_path)
-    table.repair(spark.read.parquet(incoming_path), batch_no)
-    return table.repairs(batch_no)
+    windows = WindowTable(read_payments(spark, history_path), output_path)
+    incoming = read_payments(spark, incoming_path)
+    batch_no = windows.table.batch_for(incoming)
+    windows.repair(incoming, batch_no)
+    return windows.repairs(batch_no)
 
 
+@cleans_up
 def run_snapshot_refresh(
-    spark: SparkSession, history_path: str, incoming_path: str, output_path: str, batch_no: int = 1
+    spark: SparkSession, history_path: str, incoming_path: str, output_path: str
 ) -> DataFrame:
     """Upsert the stored user snapshot with one batch of feed payments."""
-    snapshot = UserSnapshotTable(spark.read.parquet(history_path), output_path)
-    snapshot.refresh(spark.read.parquet(incoming_path), batch_no)
+    snapshot = UserSnapshotTable(read_payments(spark, history_path), output_path)
+    incoming = read_payments(spark, incoming_path)
+    snapshot.refresh(incoming, snapshot.table.batch_for(incoming))
     return snapshot.table.read()
 
 
