@@ -2,6 +2,7 @@ import shlex
 
 import pytest
 
+from tests import by_hand
 from txrisk import catalog, cli
 from txrisk.sources.tables import read_table
 
@@ -45,3 +46,14 @@ def test_a_stream_can_catch_up_once(spark, tiny_dir, tmp_path):
     run(f"live-merchant-profiling --inbox-dir {tmp_path}/in --output-dir {tmp_path}/out --once")
     job = catalog.stream_jobs()["MerchantProfiling"](spark, f"{tmp_path}/in", f"{tmp_path}/out")
     assert job.result().count() > 0
+
+
+def test_a_feed_can_get_a_heartbeat_and_be_closed(spark, tiny_dir, tmp_path):
+    feed = read_table(spark, tiny_dir, "incoming_payments")
+    feed.write.parquet(f"{tmp_path}/in/incoming_payments")
+    command = f"live-user-velocity --inbox-dir {tmp_path}/in --output-dir {tmp_path}/out"
+    run(f"{command} --heartbeat 2025-04-30T12:00")
+    assert spark.read.parquet(f"{tmp_path}/in/incoming_payments").count() == feed.count() + 1
+    run(f"{command} --close --max-batch-bytes 1000000")
+    job = catalog.stream_jobs()["UserVelocity"](spark, f"{tmp_path}/in", f"{tmp_path}/out")
+    assert job.result().count() == len(by_hand.defined(tiny_dir, "stream_user_velocity"))

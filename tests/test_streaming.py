@@ -7,14 +7,24 @@ from pyspark.errors import StreamingQueryException
 from tests import by_hand
 from tests.comparison import assert_same_rows, duckdb_over
 from txrisk import definitions
-from txrisk.schemas import INCOMING_PAYMENTS, LABEL_UPDATES
+from txrisk.models.releases import Registry
+from txrisk.schemas import INCOMING_PAYMENTS, LABEL_UPDATES, PAYMENTS
 from txrisk.sources.tables import read_table, small_table, table_path
-from txrisk.streaming import merchants, payments, requests, users
-from txrisk.streaming.jobs import LABELLED_PAYMENTS, LIVE_PAYMENTS, REQUESTS, VERDICTS
+from txrisk.streaming import merchants, payments, provisional, requests, users
+from txrisk.streaming.jobs import (
+    LABELLED_PAYMENTS,
+    LIVE_PAYMENTS,
+    REQUESTS,
+    VERDICTS,
+    FeedClosedError,
+)
 from txrisk.streaming.replay import new_job, stored_deliveries
 
 START = datetime(2025, 4, 1)
 START_SECONDS = 1743465600
+HOUR, DAY = 3_600, 86_400
+
+ONE_STATE_PARTITION = {"spark.sql.shuffle.partitions": 1}
 
 
 def defined(data_dir, name):
@@ -72,7 +82,7 @@ def test_a_crash_between_writing_and_committing_is_harmless(
     job.deliver(feed, first)
     job.catch_up()
     job.deliver(feed, second)
-    job.heartbeat()
+    job.close()
     crash_after_writing(job, monkeypatch)
     job.catch_up()
     assert_same_rows(job.result(), defined(odd_dir, definition))
@@ -117,7 +127,7 @@ def test_a_late_payment_joins_two_bursts(spark):
     job.deliver(LIVE_PAYMENTS, live_payments(spark, *((no, t, t) for no, t in enumerate(times))))
     job.catch_up()
     job.deliver(LIVE_PAYMENTS, live_payments(spark, (8, 603, 603 + 86400), (9, 604, 605 + 86400)))
-    job.heartbeat()
+    job.close()
     job.catch_up()
     assert_same_rows(job.result(), [(1, START_SECONDS, START_SECONDS + 1206, 9, 3)])
     assert_same_rows(job.untimely.read().select("transaction_id"), [(9,)])
@@ -169,3 +179,83 @@ def test_each_response_comes_from_the_release_that_it_names(result, odd_dir):
     assert len(scored) == checked.is_accepted.sum()
     keys = zip(scored.model_id, scored.request_id)
     assert np.allclose(scored.fraud_probability, [expected[key] for key in keys])
+
+
+def deliver_and_catch_up(job, *timings):
+    job.deliver(LIVE_PAYMENTS, live_payments(job.spark, *timings))
+    job.catch_up(ONE_STATE_PARTITION)
+
+
+def ids_in(rows):
+    return sorted(row["transaction_id"] for row in rows.collect())
+
+
+@pytest.mark.parametrize("job_type", [users.UserVelocity, payments.LabelMatching])
+def test_every_late_payment_reaches_the_result_or_the_overdue_table(spark, job_type):
+    job, now = new_job(spark, job_type), 10 * DAY
+    job.heartbeat(START + timedelta(seconds=now))
+    deliver_and_catch_up(job, (1, now, now))
+    edge = now - (DAY if job_type is payments.LabelMatching else 2 * DAY + 1)
+    times = {2: now - 2 * HOUR, 3: now - 3 * DAY, 4: edge, 5: edge + 1}
+    job.heartbeat(START + timedelta(days=11))
+    deliver_and_catch_up(job, *((no, time, time) for no, time in times.items()))
+    job.deliver(LIVE_PAYMENTS, live_payments(spark, (6, 11 * DAY, 11 * DAY + 5)))
+    job.close()
+    job.catch_up()
+    found, overdue = ids_in(job.result()), ids_in(job.overdue(LIVE_PAYMENTS).read())
+    assert (found, overdue) == ([1, 2, 5, 6], [3, 4])
+
+    after_closing = live_payments(spark, (7, 12 * DAY, 12 * DAY))
+    with pytest.raises(FeedClosedError):
+        job.deliver(LIVE_PAYMENTS, after_closing)
+    after_closing.write.mode("append").parquet(job.inbox(LIVE_PAYMENTS))
+    with pytest.raises(StreamingQueryException, match="after it was closed"):
+        job.catch_up()
+    assert ids_in(job.overdue(LIVE_PAYMENTS).read()) == [3, 4, 7]
+
+
+def test_payments_too_late_for_a_spike_are_kept(spark):
+    job = new_job(spark, merchants.MerchantSpikes, disorder_seconds=2 * DAY)
+    deliver_and_catch_up(job, (1, 10 * DAY, 10 * DAY))
+    deliver_and_catch_up(
+        job, (2, 5 * DAY, 5 * DAY), *((3 * n, 7 * DAY, 7 * DAY) for n in range(21))
+    )
+    assert ids_in(job.overdue(LIVE_PAYMENTS).read()) == [2]
+    assert {row["payment_count"] for row in job.result().collect()} == {21}
+
+
+def test_live_scoring_follows_a_new_release_and_a_longer_history(spark, odd_dir, tmp_path):
+    release = Registry.in_data_dir(spark, odd_dir).newest()
+    paths = {"history_path": f"{tmp_path}/history", "model_path": f"{tmp_path}/models"}
+    job = new_job(spark, payments.PaymentScoring, **paths)
+    query = job.start(ONE_STATE_PARTITION)
+    try:
+        for step in (1, 2):
+            old = {"transaction_id": -step, "merchant_id": 0, "is_fraud": step - 1}
+            small_table(spark, [old], PAYMENTS).write.mode("append").parquet(paths["history_path"])
+            job.registry.publish_next(release)
+            now = 10 * DAY * step
+            job.deliver(LIVE_PAYMENTS, live_payments(spark, (3 * step, now, now)))
+            job.heartbeat(START + timedelta(days=3, seconds=now))
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    decided = job.decisions.read().select("transaction_id", "model_id", "merchant_fraud_rate")
+    assert_same_rows(decided, [(3, 1, 0.0), (6, 2, 0.5)])
+
+
+def test_provisional_decisions_ignore_copies_and_a_crash(spark, odd_dir, monkeypatch):
+    history_path, model_path = table_path(odd_dir, "payments"), table_path(odd_dir, "saved_models")
+    job = new_job(
+        spark, provisional.ProvisionalScoring, history_path=history_path, model_path=model_path
+    )
+    first, second = stored_deliveries(spark, odd_dir, LIVE_PAYMENTS, 2)
+    job.deliver(LIVE_PAYMENTS, first)
+    crash_after_writing(job, monkeypatch)
+    job.deliver(LIVE_PAYMENTS, first.union(second))
+    job.catch_up()
+    reviewed = provisional.run_decision_review(spark, job.output_dir, history_path, model_path)
+    expected = defined(odd_dir, "stream_provisional_decisions").fetchall()
+    assert_same_rows(reviewed, expected)
+    overturned = spark.read.parquet(f"{job.output_dir}/overturned")
+    assert_same_rows(overturned, [row for row in expected if row[-1]])

@@ -36,12 +36,25 @@ def _run_batch(spark: SparkSession, job: Callable, save_to: str | None, **argume
         (overwrite_table(result, save_to) if save_to else result).show(truncate=40)
 
 
-def _run_stream(spark: SparkSession, job: Callable, once: bool, every: str, **arguments) -> None:
+def _run_stream(
+    spark: SparkSession,
+    job: Callable,
+    once: bool,
+    every: str,
+    max_batch_bytes: int,
+    heartbeat: datetime | None,
+    close: bool,
+    **arguments,
+) -> None:
     stream_job = job(spark, **arguments)
-    if once:
-        stream_job.catch_up()
-    else:
-        stream_job.start(processingTime=every).awaitTermination()
+    if heartbeat:
+        stream_job.heartbeat(heartbeat)
+    if close:
+        stream_job.close()
+    if once or close:
+        stream_job.catch_up(max_batch_bytes=max_batch_bytes)
+    elif not heartbeat:
+        stream_job.start(max_batch_bytes=max_batch_bytes, processingTime=every).awaitTermination()
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -55,6 +68,13 @@ def _parser() -> argparse.ArgumentParser:
         command = _add_command(commands, f"live{words}", job, _run_stream)
         command.add_argument("--once", action="store_true", help="catch up, then stop")
         command.add_argument("--every", default="1 minute", help="the time between batches")
+        command.add_argument("--max-batch-bytes", type=int, default=0, help="split up a backlog")
+        command.add_argument("--close", action="store_true", help="end the feeds and catch up")
+        command.add_argument(
+            "--heartbeat",
+            type=datetime.fromisoformat,
+            help="declare the feeds complete up to this UTC time; runs the job only with --once",
+        )
     return parser
 
 

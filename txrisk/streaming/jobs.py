@@ -1,42 +1,53 @@
 """What all streaming jobs share: their feeds, their checkpoint and the way they write."""
 
+import json
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import datetime
 from typing import ClassVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from txrisk.incremental import NoBatchError
+from txrisk.incremental import BatchLog, NoBatchError
 from txrisk.schemas import TABLES
 from txrisk.session import overridden
-from txrisk.sources.folders import make_folder, new_work_folder, temporary_work
+from txrisk.sources import folders
 from txrisk.sources.tables import small_table
 
-END_OF_TIME = datetime(9999, 1, 1)
+_END_OF_TIME = datetime(9999, 1, 1)
+
+# Only the closing of a feed moves a watermark past the year 9000.
+_CLOSED_WATERMARK_MS = (datetime(9000, 1, 1) - datetime(1970, 1, 1)).total_seconds() * 1000
+
+
+class FeedClosedError(RuntimeError):
+    """Raised when rows arrive for a job whose feeds have been closed."""
 
 
 @dataclass(frozen=True)
 class Feed:
-    """A standard table that arrives as files, and the column by which its rows arrive."""
+    """A standard table that arrives as files, its key, and the column by which its rows arrive."""
 
     table: str
+    key: str
     arrival_column: str
 
 
-LABELLED_PAYMENTS = Feed("payments", "transaction_id")
-LIVE_PAYMENTS = Feed("incoming_payments", "arrived_at")
-VERDICTS = Feed("label_updates", "reported_at")
-REQUESTS = Feed("scoring_requests", "received_at")
+LABELLED_PAYMENTS = Feed("payments", "transaction_id", "transaction_id")
+LIVE_PAYMENTS = Feed("incoming_payments", "transaction_id", "arrived_at")
+VERDICTS = Feed("label_updates", "update_id", "reported_at")
+REQUESTS = Feed("scoring_requests", "request_id", "received_at")
 
 
 class StreamJob(ABC):
     """Reads ``inbox_dir/<table>`` for each of its feeds and keeps its tables in ``output_dir``.
 
     The tables ignore a batch that they already hold, so a job can be stopped at any point and
-    resumed from its checkpoint without loss or duplicates.
+    resumed from its checkpoint without loss or duplicates. A watermark bounds the state of a job
+    with a ``clock``; the rows that come too late for it are kept in the ``overdue`` tables.
     """
 
     feeds: ClassVar[tuple[Feed, ...]]
@@ -66,23 +77,35 @@ class StreamJob(ABC):
     def read_output(self) -> DataFrame:
         """The job's main table, with at least the columns of ``result_schema``."""
 
-    def start(self, settings: Mapping[str, object] | None = None, **trigger) -> StreamingQuery:
+    def clock(self, feed: Feed) -> Column | None:
+        """The timestamp by which a watermark judges the feed's raw rows, if one does."""
+        return None
+
+    def start(
+        self, settings: Mapping[str, object] | None = None, max_batch_bytes: int = 0, **trigger
+    ) -> StreamingQuery:
         """Start or resume the job.
 
         ``settings`` apply to this query alone; ``trigger`` is as for ``DataStreamWriter.trigger``.
+        With ``max_batch_bytes`` per feed, a backlog is worked off in several batches.
         """
+        streams = [self._open(feed, max_batch_bytes) for feed in self.feeds]
+        plan = self.transform(*streams)
+        if self._clocked_feeds():
+            plan = self._with_arrivals(plan, streams)
         writer = (
-            self.transform(*map(self._open, self.feeds))
-            .writeStream.outputMode(self.output_mode)
+            plan.writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.output_dir}/checkpoint")
             .foreachBatch(self._on_batch)
         )
         with overridden(self.spark, settings or {}):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
-    def catch_up(self, settings: Mapping[str, object] | None = None) -> None:
+    def catch_up(
+        self, settings: Mapping[str, object] | None = None, max_batch_bytes: int = 0
+    ) -> None:
         """Process everything that has been delivered, then stop."""
-        query = self.start(settings, availableNow=True)
+        query = self.start(settings, max_batch_bytes, availableNow=True)
         try:
             query.awaitTermination()
         finally:
@@ -100,34 +123,83 @@ class StreamJob(ABC):
         """The folder in which the job expects a feed's files."""
         return f"{self.inbox_dir}/{feed.table}"
 
+    def overdue(self, feed: Feed) -> BatchLog:
+        """The feed's rows, redeliveries included, that came after the watermark had passed them."""
+        return BatchLog(self.spark, f"{self.output_dir}/overdue/{feed.table}")
+
     def deliver(self, feed: Feed, rows: DataFrame) -> None:
-        """Add rows to a feed."""
+        """Add rows to a feed that is still open."""
+        if folders.exists(self.spark, self._closed_mark()):
+            raise FeedClosedError(f"the feeds in {self.inbox_dir} are closed")
         rows.write.mode("append").parquet(self.inbox(feed))
 
-    def heartbeat(self, now: datetime = END_OF_TIME) -> None:
+    def heartbeat(self, now: datetime) -> None:
         """Tell a job that waits for the clock that its feeds are complete up to the UTC ``now``.
 
-        That releases what an idle feed would hold back. The default closes the feeds for good.
+        That releases what an idle feed would hold back.
         """
         for feed in self.feeds if self.waits_for_clock else ():
             tick = {feed.arrival_column: now.isoformat()}
             self.deliver(feed, small_table(self.spark, [tick], TABLES[feed.table]))
 
-    def _open(self, feed: Feed) -> DataFrame:
-        make_folder(self.spark, self.inbox(feed))
-        return self.spark.readStream.schema(TABLES[feed.table]).parquet(self.inbox(feed))
+    def close(self) -> None:
+        """End the feeds for good, so that the next run releases all that is held.
+
+        Rows that still arrive raise ``FeedClosedError``, when they are delivered or processed.
+        """
+        if not folders.exists(self.spark, self._closed_mark()):
+            self.heartbeat(_END_OF_TIME)
+            folders.write_text(self.spark, self._closed_mark(), "")
+
+    def _closed_mark(self) -> str:
+        return f"{self.output_dir}/closed"
+
+    def _clocked_feeds(self) -> list[Feed]:
+        return [feed for feed in self.feeds if self.clock(feed) is not None]
+
+    def _open(self, feed: Feed, max_batch_bytes: int) -> DataFrame:
+        folders.make_folder(self.spark, self.inbox(feed))
+        options = {"maxBytesPerTrigger": max_batch_bytes} if max_batch_bytes else {}
+        reader = self.spark.readStream.schema(TABLES[feed.table]).options(**options)
+        return reader.parquet(self.inbox(feed))
+
+    def _with_arrivals(self, output: DataFrame, streams: list[DataFrame]) -> DataFrame:
+        """Let the raw rows bypass the stateful operators, which drop late ones without a trace."""
+        plan = output.select(F.struct("*").alias("output"))
+        for feed, stream in zip(self.feeds, streams):
+            arrivals = stream.where(F.isnotnull(feed.key)).select(F.struct("*").alias(feed.table))
+            plan = plan.unionByName(arrivals, allowMissingColumns=True)
+        return plan
 
     def _on_batch(self, batch: DataFrame, batch_no: int) -> None:
-        with temporary_work(self.spark):
+        with folders.temporary_work(self.spark):
             rows = self._staged(batch) if self.is_stateful else batch
+            if self._clocked_feeds():
+                self._keep_overdue(rows, batch_no)
+                rows = rows.where(F.isnotnull("output")).select("output.*")
             if not rows.isEmpty():
                 self.write_batch(rows, batch_no)
 
+    def _keep_overdue(self, batch: DataFrame, batch_no: int) -> None:
+        """Spark calls a row late by the watermark that it logged for the batch before."""
+        watermark = 0
+        if batch_no:
+            entry = f"{self.output_dir}/checkpoint/offsets/{batch_no - 1}"
+            _, metadata, *_ = folders.read_text(self.spark, entry).splitlines()
+            watermark = json.loads(metadata)["batchWatermarkMs"]
+        for feed in self._clocked_feeds():
+            arrivals = batch.where(F.isnotnull(feed.table)).select(f"{feed.table}.*")
+            late = arrivals.where(F.unix_micros(self.clock(feed)) <= watermark * 1000)
+            if not late.isEmpty():
+                self.overdue(feed).append(late, batch_no)
+                if watermark > _CLOSED_WATERMARK_MS:
+                    raise FeedClosedError(f"{self.inbox(feed)} got rows after it was closed")
+
     def _staged(self, batch: DataFrame) -> DataFrame:
         """Store a batch, so that the state is updated exactly once however often it is read.
 
         It is read back in the job's own session, as a stateful query has no adaptive execution.
         """
-        folder = new_work_folder(self.spark, "micro-batch")
+        folder = folders.new_work_folder(self.spark, "micro-batch")
         batch.write.parquet(folder)
         return self.spark.read.schema(batch.schema.toDDL()).parquet(folder)

@@ -1,16 +1,16 @@
 """Merchants on the streams: their running profile, and alerts when their traffic spikes."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txrisk.functions.values import or_zero
+from txrisk.functions.values import computed_once, or_zero
 from txrisk.incremental import UpsertTable
 from txrisk.operators.features import DEFAULT_LIMITS
-from txrisk.operators.payments import clean_payments, timed_payments
+from txrisk.operators.payments import clean_payments
 from txrisk.operators.profiles import merchant_profile
-from txrisk.streaming.jobs import LABELLED_PAYMENTS, LIVE_PAYMENTS, StreamJob
+from txrisk.streaming.jobs import LABELLED_PAYMENTS, LIVE_PAYMENTS, Feed, StreamJob
 from txrisk.streaming.replay import new_job, replay
-from txrisk.streaming.settling import WATERMARK_DELAY, is_timely
+from txrisk.streaming.settling import timely_clock, watermark_delay
 
 SPIKE_WINDOW = "1 hour"
 SPIKE_SLIDE = "15 minutes"
@@ -52,17 +52,23 @@ class MerchantSpikes(StreamJob):
         merchant_id bigint, window_start bigint, payment_count bigint, amount_sum double
     """
 
-    def __init__(self, spark: SparkSession, inbox_dir: str, output_dir: str):
+    def __init__(
+        self, spark: SparkSession, inbox_dir: str, output_dir: str, disorder_seconds: int = 0
+    ):
         super().__init__(spark, inbox_dir, output_dir)
+        self.disorder_seconds = disorder_seconds
         self.alerts = UpsertTable(spark, f"{output_dir}/alerts", ["merchant_id", "window_start"])
 
+    def clock(self, feed: Feed) -> Column:
+        return F.when(F.isnotnull("merchant_id"), timely_clock())
+
     def transform(self, feed: DataFrame) -> DataFrame:
-        paid_at = F.timestamp_seconds("event_time").alias("paid_at")
         return (
-            timed_payments(feed, "merchant_id")
-            .where(is_timely())
-            .select("transaction_id", "merchant_id", "amount", paid_at)
-            .withWatermark("paid_at", WATERMARK_DELAY)
+            clean_payments(feed)
+            .withColumn("paid_at", computed_once(self.clock(LIVE_PAYMENTS)))
+            .where(F.isnotnull("paid_at"))
+            .select("transaction_id", "merchant_id", "amount", "paid_at")
+            .withWatermark("paid_at", watermark_delay(self.disorder_seconds))
             .dropDuplicates(["transaction_id", "paid_at"])
             .groupBy("merchant_id", F.window("paid_at", SPIKE_WINDOW, SPIKE_SLIDE))
             .agg(F.count("*").alias("payment_count"), or_zero(F.sum("amount")).alias("amount_sum"))

@@ -1,26 +1,24 @@
 """Landing the live payment feed, deciding on its payments and pairing them with their verdicts."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txrisk.functions.times import since_epoch, utc_date
+from txrisk.functions.times import DAY, since_epoch, utc_date
 from txrisk.functions.values import is_labelled
+from txrisk.history import HistoryWatch
 from txrisk.incremental import BatchLog, DatedLog
 from txrisk.models.releases import Registry
 from txrisk.operators.deliveries import first_deliveries, without_known
 from txrisk.operators.features import LONGEST_WINDOW, WINDOW_INPUTS, with_features
-from txrisk.operators.payments import clean_payments, payments_between
-from txrisk.operators.profiles import merchant_profile
-from txrisk.sources.tables import ensure_stage, materialize, table_path
-from txrisk.streaming.jobs import LIVE_PAYMENTS, VERDICTS, StreamJob
+from txrisk.operators.payments import clean_payments
+from txrisk.operators.reach import Reach
+from txrisk.sources.tables import materialize, table_path
+from txrisk.streaming.jobs import LIVE_PAYMENTS, VERDICTS, Feed, StreamJob
 from txrisk.streaming.replay import new_job, replay
 from txrisk.streaming.settling import SettledLog, SettledPaymentsJob
 
 VERDICT_WAIT_DAYS = 7
 
-# How far the files of one feed may be out of arrival order.
-DELIVERY_DISORDER = "1 hour"
-
 _ID = "transaction_id"
 
 
@@ -40,7 +38,7 @@ class PaymentLanding(StreamJob):
 
     def __init__(self, spark: SparkSession, inbox_dir: str, output_dir: str, history_path: str):
         super().__init__(spark, inbox_dir, output_dir)
-        self.history = spark.read.parquet(history_path)
+        self.history = HistoryWatch(spark, history_path, f"{output_dir}/history")
         self.landed = DatedLog(spark, f"{output_dir}/payments", "tx_date")
         self.quarantine = DatedLog(spark, f"{output_dir}/quarantine", "arrival_date")
 
@@ -55,7 +53,8 @@ class PaymentLanding(StreamJob):
         )
 
     def write_batch(self, batch: DataFrame, batch_no: int) -> None:
-        unknown = materialize(first_deliveries(batch, self.history, _ID), "unknown-payments")
+        known = self.history.current().with_ids(Reach.of(batch, _ID))
+        unknown = materialize(first_deliveries(batch, known, _ID), "unknown-payments")
         timed = F.isnotnull("event_time")
         for table, belongs in ((self.quarantine, ~timed), (self.landed, timed)):
             table.append(table.unseen(unknown.where(belongs), _ID, batch_no), batch_no)
@@ -68,7 +67,8 @@ class PaymentScoring(SettledPaymentsJob):
     """Computes all features of each timely payment and writes one final decision for it.
 
     Windows start from the history, which also gives the merchant profile. Payments that the
-    history already holds are dropped.
+    history already holds are dropped. Each batch takes the history and the newest release as they
+    are then, and its decisions name that release.
     """
 
     result_schema = """
@@ -83,25 +83,24 @@ class PaymentScoring(SettledPaymentsJob):
         output_dir: str,
         history_path: str,
         model_path: str,
+        disorder_seconds: int = 0,
     ):
-        super().__init__(spark, inbox_dir, output_dir)
-        self.history = spark.read.parquet(history_path)
-        self.release = Registry(spark, model_path).newest()
+        super().__init__(spark, inbox_dir, output_dir, disorder_seconds)
+        self.history = HistoryWatch(spark, history_path, f"{output_dir}/history")
+        self.registry = Registry(spark, model_path)
         self.decisions = SettledLog(spark, f"{output_dir}/decisions")
 
     def write_settled(self, payments: DataFrame, times: range, batch_no: int) -> None:
-        profile = ensure_stage(
-            self.spark,
-            f"{self.output_dir}/merchant_profile",
-            lambda: merchant_profile(clean_payments(self.history)),
-        )
-        context = payments_between(self.history, times[0] - LONGEST_WINDOW, times[-1])
-        context = context.select(*WINDOW_INPUTS)
+        history, release = self.history.current(), self.registry.newest()
+        reach = Reach(((times[0] - LONGEST_WINDOW, times[-1]),), has_null=False)
+        context = history.at_times(reach).select(*WINDOW_INPUTS)
         if (streamed := self.decisions.context(times, batch_no)) is not None:
             context = context.unionByName(streamed.select(*WINDOW_INPUTS))
 
-        unknown = materialize(without_known(payments, self.history, _ID), "unknown-payments")
-        decided = self.release.decide(with_features(unknown, profile, context))
+        known = history.with_ids(Reach.of(payments, _ID))
+        unknown = materialize(without_known(payments, known, _ID), "unknown-payments")
+        decided = release.decide(with_features(unknown, history.profile, context))
+        decided = decided.withColumn("model_id", F.lit(release.model_id).cast("long"))
         self.decisions.append_settled(decided, times, batch_no)
 
     def read_output(self) -> DataFrame:
@@ -109,7 +108,11 @@ class PaymentScoring(SettledPaymentsJob):
 
 
 class LabelMatching(StreamJob):
-    """Pairs each live payment with every verdict reported within a week, or else with nulls."""
+    """Pairs each live payment with every verdict reported within a week, or else with nulls.
+
+    ``disorder_seconds`` is how far the files of a feed may be out of order without rows being
+    overdue.
+    """
 
     feeds = (LIVE_PAYMENTS, VERDICTS)
     waits_for_clock = True
@@ -118,18 +121,25 @@ class LabelMatching(StreamJob):
         reported_at timestamp_ntz, is_fraud int
     """
 
-    def __init__(self, spark: SparkSession, inbox_dir: str, output_dir: str):
+    def __init__(
+        self, spark: SparkSession, inbox_dir: str, output_dir: str, disorder_seconds: int = DAY
+    ):
         super().__init__(spark, inbox_dir, output_dir)
+        self.disorder_seconds = disorder_seconds
         self.pairs = BatchLog(spark, f"{output_dir}/pairs")
 
+    def clock(self, feed: Feed) -> Column:
+        return F.timestamp_seconds(since_epoch(feed.arrival_column))
+
     def transform(self, payments: DataFrame, updates: DataFrame) -> DataFrame:
-        def once_each(rows: DataFrame, key: str, time: str, clock: str) -> DataFrame:
-            clocked = rows.withColumn(clock, F.timestamp_seconds(since_epoch(time)))
-            return clocked.withWatermark(clock, DELIVERY_DISORDER).dropDuplicates([key, clock])
+        def once_each(rows: DataFrame, feed: Feed, clock: str) -> DataFrame:
+            clocked = rows.withColumn(clock, self.clock(feed))
+            watched = clocked.withWatermark(clock, f"{self.disorder_seconds} seconds")
+            return watched.dropDuplicates([feed.key, clock])
 
         payments = payments.select(_ID, "merchant_id", "arrived_at")
         updates = updates.drop("channel", "note").withColumnRenamed(_ID, "judged_id")
-        verdicts = once_each(updates, "update_id", "reported_at", "reported").where(is_labelled())
+        verdicts = once_each(updates, VERDICTS, "reported").where(is_labelled())
         # The range on the clocks lets Spark expire state. It is a day too wide, since their
         # arithmetic follows daylight saving, so the exact limit is set on the times themselves.
         wait = F.expr(f"INTERVAL {VERDICT_WAIT_DAYS} DAYS")
@@ -139,7 +149,7 @@ class LabelMatching(StreamJob):
             F.col("reported").between(F.col("arrived"), expiry),
             F.least("reported_at", F.col("arrived_at") + wait) == F.col("reported_at"),
         ]
-        pairs = once_each(payments, _ID, "arrived_at", "arrived").join(verdicts, match, "left")
+        pairs = once_each(payments, LIVE_PAYMENTS, "arrived").join(verdicts, match, "left")
         return pairs.drop("judged_id", "arrived", "reported")
 
     def write_batch(self, batch: DataFrame, batch_no: int) -> None:

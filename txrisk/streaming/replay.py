@@ -13,10 +13,10 @@ DELIVERIES = 3
 _ROWS_PER_STATE_PARTITION = 25_000
 
 
-def new_job(spark: SparkSession, job_type: type[StreamJob], **paths: str) -> StreamJob:
+def new_job(spark: SparkSession, job_type: type[StreamJob], **options) -> StreamJob:
     """A job whose inbox and output lie in a new work folder."""
     work = new_work_folder(spark, job_type.__name__)
-    return job_type(spark, f"{work}/inbox", f"{work}/output", **paths)
+    return job_type(spark, f"{work}/inbox", f"{work}/output", **options)
 
 
 def stored_deliveries(
@@ -40,7 +40,7 @@ def replay(job: StreamJob, data_dir: str, deliveries: int = DELIVERIES) -> DataF
             job.deliver(feed, parts[feed][delivery_no])
         is_closing = job.waits_for_clock and delivery_no == deliveries - 1
         if is_closing:
-            job.heartbeat()
+            job.close()
         # Until then, the next delivery releases what is due, without an extra batch for it.
         job.catch_up(sizing | {"spark.sql.streaming.noDataMicroBatches.enabled": is_closing})
     return job.result()

@@ -6,60 +6,78 @@ from itertools import takewhile
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txrisk.functions.times import DAY, since_epoch
-from txrisk.functions.values import computed_once
+from txrisk.functions.times import DAY, parse_time, since_epoch
+from txrisk.functions.values import as_column
 from txrisk.incremental import BatchLog
 from txrisk.operators.features import LONGEST_WINDOW
 from txrisk.operators.payments import clean_payments
 from txrisk.sources.folders import read_text, write_text
-from txrisk.streaming.jobs import LIVE_PAYMENTS, StreamJob
+from txrisk.streaming.jobs import LIVE_PAYMENTS, Feed, StreamJob
 
 # A payment is timely if its event time is at most this far from its arrival, either way.
 TIMELY_SECONDS = DAY
 
-# So a timely payment can be this far behind one that arrived before it, and no further.
-WATERMARK_DELAY = f"{2 * TIMELY_SECONDS + 1} seconds"
 
+def watermark_delay(disorder_seconds: int) -> str:
+    """How far a timely payment can be behind an earlier one, if files are so far out of order."""
+    return f"{2 * TIMELY_SECONDS + 1 + disorder_seconds} seconds"
 
-def is_timely() -> Column:
-    """Whether a cleaned live payment has a believable event time; never null."""
-    distance = F.abs(F.col("event_time") - since_epoch("arrived_at"))
+
+def is_timely(event_time: Column | str = "event_time") -> Column:
+    """Whether a live payment has a believable event time; never null."""
+    distance = F.abs(as_column(event_time) - since_epoch("arrived_at"))
     return F.coalesce(distance <= TIMELY_SECONDS, F.lit(False))
 
 
-def settle(feed: DataFrame) -> DataFrame:
+def timely_clock() -> Column:
+    """The event time of a raw live payment as a timestamp, if it is timely."""
+    event_time = since_epoch(parse_time("tx_timestamp"))
+    return F.timestamp_seconds(F.when(is_timely(event_time), event_time))
+
+
+def due_clock() -> Column:
+    """``timely_clock``, or else the second of arrival."""
+    return F.coalesce(timely_clock(), F.timestamp_seconds(F.floor(since_epoch("arrived_at"))))
+
+
+def settle(feed: DataFrame, disorder_seconds: int = 0) -> DataFrame:
     """Hold each live payment back until no earlier one can still arrive, then emit it once.
 
     The watermarked aggregation is the buffer. It merges redeliveries on the map side, and its key
     is the whole payment, so a busy user or merchant is spread over all state partitions. Untimely
     payments pass through by their arrival time, and so cannot move the watermark.
     """
-    cleaned = clean_payments(feed).withColumn("event_time", computed_once(F.col("event_time")))
-    arrival = F.floor(since_epoch("arrived_at")).cast("long")
-    due = F.timestamp_seconds(F.when(is_timely(), F.col("event_time")).otherwise(arrival))
-    held = cleaned.withColumn("due", due).withWatermark("due", WATERMARK_DELAY)
+    cleaned = clean_payments(feed).withColumn("due", due_clock())
+    held = cleaned.withWatermark("due", watermark_delay(disorder_seconds))
     return held.groupBy(*held.columns).agg(F.count("*").alias("deliveries")).drop("due")
 
 
 class SettledPaymentsJob(StreamJob):
     """A job that sees every timely payment once, each batch later in event time than the last.
 
-    Untimely payments are set aside in the table ``untimely``.
+    Untimely payments are set aside in the table ``untimely``. ``disorder_seconds`` is how far the
+    files may be out of arrival order without any payment becoming overdue.
     """
 
     feeds = (LIVE_PAYMENTS,)
     waits_for_clock = True
 
-    def __init__(self, spark: SparkSession, inbox_dir: str, output_dir: str):
+    def __init__(
+        self, spark: SparkSession, inbox_dir: str, output_dir: str, disorder_seconds: int = 0
+    ):
         super().__init__(spark, inbox_dir, output_dir)
+        self.disorder_seconds = disorder_seconds
         self.untimely = BatchLog(spark, f"{output_dir}/untimely")
 
     @abstractmethod
     def write_settled(self, payments: DataFrame, times: range, batch_no: int) -> None:
         """Process the next cleaned payments, whose event times span ``times``."""
 
+    def clock(self, feed: Feed) -> Column:
+        return due_clock()
+
     def transform(self, feed: DataFrame) -> DataFrame:
-        return settle(feed)
+        return settle(feed, self.disorder_seconds)
 
     def write_batch(self, batch: DataFrame, batch_no: int) -> None:
         payments = batch.where(F.isnotnull("transaction_id"))

@@ -25,8 +25,10 @@ class UserVelocity(SettledPaymentsJob):
         avg_amount_user_24h double, repeat_user_fast int
     """
 
-    def __init__(self, spark: SparkSession, inbox_dir: str, output_dir: str):
-        super().__init__(spark, inbox_dir, output_dir)
+    def __init__(
+        self, spark: SparkSession, inbox_dir: str, output_dir: str, disorder_seconds: int = 0
+    ):
+        super().__init__(spark, inbox_dir, output_dir, disorder_seconds)
         self.velocity = SettledLog(spark, f"{output_dir}/velocity")
 
     def write_settled(self, payments: DataFrame, times: range, batch_no: int) -> None:
@@ -52,8 +54,10 @@ class UserBursts(SettledPaymentsJob):
         merchant_count bigint
     """
 
-    def __init__(self, spark: SparkSession, inbox_dir: str, output_dir: str):
-        super().__init__(spark, inbox_dir, output_dir)
+    def __init__(
+        self, spark: SparkSession, inbox_dir: str, output_dir: str, disorder_seconds: int = 0
+    ):
+        super().__init__(spark, inbox_dir, output_dir, disorder_seconds)
         self.visits = BatchLog(spark, f"{output_dir}/burst_visits")
         self.bursts = UpsertTable(spark, f"{output_dir}/bursts", ["user_id", "start_time"])
 
