@@ -13,6 +13,8 @@ NEED_BOTH_CLASSES = (
     "cross_validate_models",
     "retrain_and_promote_model",
     "raw_payments_to_decisions",
+    "train_export_and_serve",
+    "planted_rule_recovery",
 )
 
 FIXED_ROWS = {
@@ -26,6 +28,7 @@ FIXED_ROWS = {
     "feature_correlations": 91,
     "model_swap_impact": 1,
     "walk_forward_backtest": 3,
+    "model_difference_significance": 6,
 }
 
 
@@ -34,7 +37,7 @@ FIXED_ROWS = {
     [
         pytest.param(name, marks=pytest.mark.job(name, "empty_dir"))
         for name in catalog.standard_jobs()
-        if name not in NEED_BOTH_CLASSES
+        if name not in (*NEED_BOTH_CLASSES, "describe_feature_table")
     ],
 )
 def test_job_runs_on_empty_tables(result, name):
@@ -43,6 +46,15 @@ def test_job_runs_on_empty_tables(result, name):
     assert all(column.null_count == 0 for column in counts)
 
 
+@pytest.mark.job("describe_feature_table", "empty_dir")
+def test_an_empty_feature_table_is_still_described(result):
+    rows = result.to_pylist()
+    assert len(rows) == 26
+    for row in rows:
+        assert (row["row_count"], row["null_count"], row["max_value"]) == (0, 0, None)
+        assert row["distinct_count"] == (None if row["data_type"] == "double" else 0)
+
+
 @pytest.mark.parametrize("name", NEED_BOTH_CLASSES)
 def test_training_says_that_a_class_is_missing(spark, empty_dir, name):
     with pytest.raises(MissingClassError, match="both classes"):

@@ -4,7 +4,9 @@ import numpy as np
 import pytest
 
 from tests import by_hand, odd_tables
+from tests.comparison import assert_same_rows, duckdb_over
 from tests.marks import on_both_data_sets
+from txrisk import definitions
 from txrisk.models.rarity import SIGNALS
 from txrisk.plans import unsupervised
 
@@ -129,3 +131,18 @@ def test_every_new_payment_is_ranked_by_its_anomaly_score(result, data_dir):
 def test_unusual_payments_turn_out_to_be_frauds_more_often(result, sample_dir):
     judged = result.to_pandas().merge(by_hand.defined(sample_dir, "winning_verdicts"))
     assert by_hand.roc_area(judged.anomaly_score, judged.verdict) >= 0.65
+
+
+@pytest.mark.job("describe_feature_table", "odd_dir")
+def test_every_feature_column_is_described(result, odd_dir):
+    database = duckdb_over(odd_dir)
+    database.execute(f"CREATE TABLE features AS {definitions.sql('build_feature_table')}")
+    types = {"BIGINT": "bigint", "INTEGER": "int", "DOUBLE": "double", "VARCHAR": "string"}
+    expected = []
+    for no, (name, kind, *_) in enumerate(database.sql("DESCRIBE features").fetchall()):
+        number = "NULL::DOUBLE" if kind == "VARCHAR" else f"{name}::DOUBLE"
+        variety = "NULL" if kind == "DOUBLE" else f"count(DISTINCT {name})"
+        counts = f"count(*), count(*) - count({name}), {variety}"
+        query = f"SELECT {counts}, min({number}), max({number}), avg({number}) FROM features"
+        expected.append((name, no, types[kind], *database.sql(query).fetchone()))
+    assert_same_rows(result, expected)
