@@ -57,14 +57,16 @@ def test_all_entries_of_a_key_reach_one_shard_in_any_number_of_hops(spark, fan_o
 
     def entries_of(chunk):
         numbers = np.array(re.findall(r"\d+", " ".join(chunk["text"].to_pylist())), np.int64)
-        return shards.as_entries(numbers, -numbers)
+        return shards.as_entries(-numbers, numbers)
 
     def reduce(entries):
         keys, negated = entries.view(np.int64)
         keys, counts = np.unique(keys[keys == -negated], return_counts=True)
         return pa.table({"key": keys, "count": counts})
 
-    documents = documents_of(spark, texts, partitions=4)
-    counted = shards.reduce_by_key(documents, entries_of, reduce, "key long, count long", 20, fan_out)
+    exchange = shards.Exchange(20, fan_out)
+    by_negated = exchange.send(documents_of(spark, texts, partitions=4), entries_of)
+    by_number = exchange.resend(by_negated, lambda entries: entries[::-1])
+    counted = shards.reduce_shards(by_number, reduce, "key long, count long")
     numbers = [int(word[1:]) for text in texts for word in text.split()]
     assert sorted(counted.collect()) == [(key, numbers.count(key)) for key in sorted(set(numbers))]

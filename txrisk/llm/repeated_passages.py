@@ -46,15 +46,10 @@ def remove_repeated_passages(
 
 def _repeated_windows(documents: DataFrame, width: int) -> DataFrame:
     """``(doc_id, starts)``: at least one start of each of a document's windows that are repeats."""
-    found = shards.reduce_by_key(
-        documents,
-        partial(_window_entries, width=width),
-        _later_holders,
-        "doc_id long, starts array<int>",
-        shards.count_shards(documents),
-    )
-    gathered = found.repartition("doc_id").groupBy("doc_id")
-    return gathered.agg(F.flatten(F.collect_list("starts")).alias("starts"))
+    exchange = shards.Exchange.sized_for(documents)
+    by_hash = exchange.send(documents, partial(_window_entries, width=width))
+    by_document = exchange.resend(by_hash, _later_holders)
+    return shards.reduce_shards(by_document, _starts_per_document, "doc_id long, starts array<int>")
 
 
 def _window_entries(chunk: pa.RecordBatch, width: int) -> np.ndarray:
@@ -83,8 +78,8 @@ def _window_entries(chunk: pa.RecordBatch, width: int) -> np.ndarray:
     return shards.as_entries(*(field[is_sent] for field in fields))
 
 
-def _later_holders(entries: np.ndarray) -> pa.Table:
-    """Count the holders of each hash; where there are several, all but the first hold a repeat."""
+def _later_holders(entries: np.ndarray) -> np.ndarray:
+    """Entries ``(doc_id, start)``: where a hash has several holders, all but the first repeat it."""
     hashes, doc_ids, starts, known_repeats = entries.view(np.int64)
     order = np.argsort(hashes)
     run_starts, holders = equal_runs(hashes[order])
@@ -93,12 +88,14 @@ def _later_holders(entries: np.ndarray) -> pa.Table:
     first_holders = np.minimum.reduceat(doc_ids[shared], bounds_of(holders)[:-1])
     is_repeat = known_repeats.astype(bool)
     is_repeat[shared] |= doc_ids[shared] > np.repeat(first_holders, holders)
+    return shards.as_entries(doc_ids[is_repeat], starts[is_repeat])
 
-    repeats = np.flatnonzero(is_repeat)
-    repeats = repeats[np.argsort(doc_ids[repeats], kind="stable")]
-    firsts, counts = equal_runs(doc_ids[repeats])
-    lists = pa.ListArray.from_arrays(bounds_of(counts), starts[repeats].astype(np.int32))
-    return pa.table({"doc_id": doc_ids[repeats[firsts]], "starts": lists})
+
+def _starts_per_document(entries: np.ndarray) -> pa.Table:
+    doc_ids, starts = entries.view(np.int64).take(np.argsort(entries[0]), axis=1)
+    firsts, counts = equal_runs(doc_ids)
+    lists = pa.ListArray.from_arrays(bounds_of(counts), starts.astype(np.int32))
+    return pa.table({"doc_id": doc_ids[firsts], "starts": lists})
 
 
 def _cut_out(texts: pa.Array, repeat_starts: pa.ListArray, width: int) -> list:

@@ -7,6 +7,7 @@ shuffled in compressed packets, one per chunk of text and shard of the key space
 
 from collections.abc import Callable, Iterator
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,48 +17,61 @@ from pyspark.sql import DataFrame
 from txrisk.llm.arrays import equal_runs, mix
 from txrisk.llm.corpus import CHUNK_BYTES, chunks, corpus_size
 
-FAN_OUT = 4096
-
 _PACKETS = "shard long, packet binary"
 
 
-def count_shards(documents: DataFrame) -> int:
-    """So many shards that each gets about the entries of one chunk of text, and no task idles."""
-    _, size = corpus_size(documents)
-    tasks = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return max(tasks, size // CHUNK_BYTES)
+class Exchange(NamedTuple):
+    """Brings the entries of each of ``shard_count`` shards together.
 
+    With more than ``fan_out`` shards the entries travel in several hops, each to a narrower range of
+    shards, which keeps the packets large.
+    """
 
-def reduce_by_key(
-    documents: DataFrame,
-    entries_of: Callable[[pa.RecordBatch], np.ndarray],
-    reduce: Callable[[np.ndarray], pa.Table],
-    schema: str,
-    shard_count: int,
-    fan_out: int = FAN_OUT,
-) -> DataFrame:
-    """Make entries from each chunk of documents, and reduce all entries of each shard together.
+    shard_count: int
+    fan_out: int = 4096
 
-    ``entries_of`` should give a key once per chunk, so that frequent keys do not swell their shard.
-    With more than ``fan_out`` shards the entries travel in several hops, each to a narrower range
-    of shards, which keeps the packets large.
-    """
-    span = 1
-    while span * fan_out < shard_count:
-        span *= fan_out
-    deal = partial(_packets, shard_count=shard_count, span=span)
+    @classmethod
+    def sized_for(cls, documents: DataFrame) -> "Exchange":
+        """So many shards that each gets about the entries of one chunk of text, and no task idles."""
+        _, size = corpus_size(documents)
+        tasks = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return cls(max(tasks, size // CHUNK_BYTES))
+
+    def send(
+        self, documents: DataFrame, entries_of: Callable[[pa.RecordBatch], np.ndarray]
+    ) -> DataFrame:
+        """The packets of the entries that each chunk of documents gives.
+
+        ``entries_of`` should give a key once per chunk, so that frequent keys do not swell a shard.
+        """
 
-    def first_hop(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches):
-            yield from deal(entries_of(chunk)).to_batches()
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for chunk in chunks(batches):
+                yield from self._first_hop(entries_of(chunk)).to_batches()
 
-    # In a fixed order, a task that is run again cuts the same chunks.
-    packets = documents.sortWithinPartitions("doc_id").mapInArrow(first_hop, _PACKETS)
-    while span > 1:
-        span //= fan_out
-        forward = partial(_packets, shard_count=shard_count, span=span)
-        packets = _per_shard(packets, forward, _PACKETS)
-    return _per_shard(packets, reduce, schema)
+        # In a fixed order, a task that is run again cuts the same chunks.
+        return self._delivered(documents.sortWithinPartitions("doc_id").mapInArrow(run, _PACKETS))
+
+    def resend(self, packets: DataFrame, rekey: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+        """The packets of the new entries that all entries of each shard give together."""
+        resent = reduce_shards(packets, lambda entries: self._first_hop(rekey(entries)), _PACKETS)
+        return self._delivered(resent)
+
+    def _spans(self) -> list[int]:
+        """For each hop, among how many shards an entry may be after it."""
+        spans = [1]
+        while spans[0] * self.fan_out < self.shard_count:
+            spans.insert(0, spans[0] * self.fan_out)
+        return spans
+
+    def _first_hop(self, entries: np.ndarray) -> pa.Table:
+        return _packets(entries, self.shard_count, self._spans()[0])
+
+    def _delivered(self, packets: DataFrame) -> DataFrame:
+        for span in self._spans()[1:]:
+            forward = partial(_packets, shard_count=self.shard_count, span=span)
+            packets = reduce_shards(packets, forward, _PACKETS)
+        return packets
 
 
 def as_entries(*fields: np.ndarray) -> np.ndarray:
@@ -65,7 +79,11 @@ def as_entries(*fields: np.ndarray) -> np.ndarray:
     return np.stack(fields, dtype=np.uint64, casting="unsafe")
 
 
-def _per_shard(packets: DataFrame, work: Callable[[np.ndarray], pa.Table], schema: str) -> DataFrame:
+def reduce_shards(
+    packets: DataFrame, work: Callable[[np.ndarray], pa.Table], schema: str
+) -> DataFrame:
+    """The rows that ``work`` makes of all entries of each shard."""
+
     def run(shard: pa.Table) -> pa.Table:
         decompressor = zstandard.ZstdDecompressor()
         parts = [_unpack(packet.as_py(), decompressor) for packet in shard["packet"]]

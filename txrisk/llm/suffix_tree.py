@@ -81,9 +81,9 @@ def fit_suffix_tree(documents: DataFrame, shape: TreeShape = TreeShape()) -> Suf
     of their texts. Other columns are ignored.
     """
     documents = one_row_per_id(id_and_text(documents))
-    shard_count = shards.count_shards(documents)
+    exchange = shards.Exchange.sized_for(documents)
     with scratch_work(documents.sparkSession, "vocabulary") as path:
-        words = _count_grams(documents, np.zeros(1, np.uint64), 0, 1, shard_count)
+        words = _count_grams(documents, np.zeros(1, np.uint64), 0, 1, exchange)
         vocabulary = overwrite_table(words, path)
         total, distinct = vocabulary.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
         gram_floor = max(shape.min_count, math.ceil(total * shape.min_gram_share))
@@ -94,7 +94,7 @@ def fit_suffix_tree(documents: DataFrame, shape: TreeShape = TreeShape()) -> Suf
             contexts = grams[-1].index[grams[-1]["count"] >= context_floor].to_numpy()
             if not len(contexts):
                 break
-            counted = _count_grams(documents, contexts, depth, gram_floor, shard_count)
+            counted = _count_grams(documents, contexts, depth, gram_floor, exchange)
             grams.append(_collected(counted))
 
     root_mass = total + distinct + 1
@@ -164,7 +164,7 @@ class _Tokens:
 
 
 def _count_grams(
-    documents: DataFrame, contexts: np.ndarray, depth: int, floor: int, shard_count: int
+    documents: DataFrame, contexts: np.ndarray, depth: int, floor: int, exchange: shards.Exchange
 ) -> DataFrame:
     """``(gram, context, count)`` for each context and next token seen ``floor`` times or more."""
     known = documents.sparkSession.sparkContext.broadcast(pd.Index(contexts))
@@ -181,7 +181,7 @@ def _count_grams(
         return counted.filter(counts >= floor)
 
     schema = "gram long, context long, count long"
-    return shards.reduce_by_key(documents, entries_of, frequent, schema, shard_count)
+    return shards.reduce_shards(exchange.send(documents, entries_of), frequent, schema)
 
 
 def _summed(grams: np.ndarray, contexts: np.ndarray, counts: np.ndarray) -> tuple:
