@@ -11,7 +11,12 @@ from tests.llm.corpora import (
     stored_rows,
     with_clashing_columns,
 )
-from txrisk.llm.packing import SequenceLimits, pack_documents, place_by_dot_product
+from txrisk.llm.packing import (
+    SequenceLimits,
+    pack_documents,
+    padded_sequences,
+    place_by_dot_product,
+)
 from txrisk.llm.queries import packed_pieces
 from txrisk.llm.tokenizing import DocumentEncoder, tokenizer_file
 
@@ -88,5 +93,14 @@ def test_odd_rows_are_packed_alike_under_any_partitioning(spark, encoder):
     assert results[0].equals(results[1])
 
 
+def test_sequences_are_padded_unless_their_length_is_a_power_of_two(spark, encoder):
+    limits, ((word, _),) = SequenceLimits(tokens=12), ids_of([" a"])
+    pieces = pack_documents(documents_of(spark, [" a" * 7, " a" * 8, " a"]), encoder, limits)
+    sequences = padded_sequences(pieces, limits, pad_id=9).orderBy("sequence_id").collect()
+    tokens = [np.frombuffer(row["tokens"], "<u4").tolist() for row in sequences]
+    assert tokens == [[word] * 8 + [0, word, 0, 9], [word] * 7 + [0]]
+    assert sequences[0]["segments"] == [(0, 9, 9, 1, 0), (9, 2, 2, 2, 0)]
+
+
 def test_an_empty_table_has_no_pieces(spark, encoder):
     assert pack_documents(documents_of(spark, []), encoder).collect() == []

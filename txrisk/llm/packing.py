@@ -87,6 +87,24 @@ def pack_documents(
     return pooled.groupBy("pool").applyInArrow(pack, f"{_PIECES}, sequence_id long, offset long")
 
 
+def padded_sequences(
+    pieces: DataFrame, limits: SequenceLimits = SequenceLimits(), pad_id: int = 0
+) -> DataFrame:
+    """Join the pieces of ``pack_documents`` into ``(sequence_id, tokens, segments)``.
+
+    The tokens are padded to the limit unless their number is a power of two. ``segments`` lists the
+    pieces in order, from which attention and loss masks follow.
+    """
+    segment = F.struct("offset", "length", "loss_tokens", "doc_id", "start").alias("segment")
+    in_order = F.sort_array(F.collect_list(F.struct(segment, "tokens"))).alias("pieces")
+    sequences = pieces.groupBy("sequence_id").agg(in_order, F.sum("length").alias("used"))
+    size = F.when(F.bit_count("used") == 1, F.col("used")).otherwise(limits.tokens) * TOKEN.itemsize
+    joined = F.aggregate("pieces.tokens", F.lit(b""), lambda head, piece: F.concat(head, piece))
+    padded = F.rpad(joined, size.cast("int"), F.lit(np.array(pad_id, TOKEN).tobytes()))
+    segments = F.col("pieces.segment").alias("segments")
+    return sequences.select("sequence_id", padded.alias("tokens"), segments)
+
+
 def place_by_dot_product(demands: np.ndarray, limits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each item its bin, and how much of the first resource was used there before it.
 
