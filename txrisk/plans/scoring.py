@@ -78,6 +78,7 @@ def run_payment_scoring(
     return table.read()
 
 
+@cleans_up
 def run_calibration(
     spark: SparkSession, input_path: str, model_path: str, maps_path: str, key: str = "record_id"
 ) -> DataFrame:
