@@ -144,5 +144,5 @@ def test_every_feature_column_is_described(result, odd_dir):
         variety = "NULL" if kind == "DOUBLE" else f"count(DISTINCT {name})"
         counts = f"count(*), count(*) - count({name}), {variety}"
         query = f"SELECT {counts}, min({number}), max({number}), avg({number}) FROM features"
-        expected.append((name, no, types[kind], *database.sql(query).fetchone()))
+        expected.append((name, no, types[kind], *database.sql(query).fetchall()[0]))
     assert_same_rows(result, expected)
