@@ -33,7 +33,7 @@ def split_ids(encoder, texts):
 def test_segments_give_the_ids_of_whole_texts(spark, monkeypatch, name):
     monkeypatch.setattr(segments, "MAX_REMEMBERED_SEGMENTS", 500)
     draw = random.Random(0)
-    alphabet = "aAeehst'  \n\t.,é×Σж1語😀 \u0085\x1ć<|>"
+    alphabet = "İßµÿÀaAeehst'  \n\t.,é×Σж1語😀 \u0085\x1ć<|>"
     encoder = DocumentEncoder(spark, tokenizer_file(name), end_id=7)
     for _ in range(3):
         texts = [*ODD_TEXTS[1:], *("".join(draw.choices(alphabet, k=30)) for _ in range(500))]

@@ -1,8 +1,8 @@
 """Encoding texts through their distinct segments, so that a frequent word is encoded only once.
 
-A text is cut before white space that follows a visible character, and before punctuation that
-follows a letter. Tokenizers that split by the usual byte-level patterns never join across these
-places, so the ids of the segments, end to end, are the ids of the text.
+A text is cut before white space that follows a visible character, after a lone line feed, and
+between a letter and a full stop or comma. Tokenizers that split by the usual byte-level patterns
+never join across these places, so the ids of the segments, end to end, are the ids of the text.
 """
 
 from collections.abc import Callable, Sequence
@@ -57,12 +57,17 @@ def token_bytes(ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
 
 
 def _cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    ends_visible = (data > 0x20) & (data < 0x7F)
+    is_visible = (data > 0x20) & (data < 0x7F)
+    ends_visible = is_visible.copy()
     # These lead bytes begin the two-byte characters from U+00C0 on, none of which is white space.
     ends_visible[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
-    is_letter = ((data | 0x20) >= ord("a")) & ((data | 0x20) <= ord("z"))
+    ends_letter = ((data | 0x20) >= ord("a")) & ((data | 0x20) <= ord("z"))
+    # From U+00C0 to U+00FF, only the multiplication and division signs are no letters.
+    ends_letter[1:] |= (data[:-1] == 0xC3) & ((data[1:] | 0x20) != 0xB7)
     is_stop = (data == ord(".")) | (data == ord(","))
+
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-1] = (ends_visible[:-1] & is_space(data[1:])) | (is_letter[:-1] & is_stop[1:])
+    is_cut[1:-1] = (ends_visible[:-1] & is_space(data[1:])) | (ends_letter[:-1] & is_stop[1:])
+    is_cut[2:-1] |= ends_visible[:-2] & (data[1:-1] == ord("\n")) & is_visible[2:]
     is_cut[offsets] = True
     return np.flatnonzero(is_cut)

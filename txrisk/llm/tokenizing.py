@@ -1,6 +1,7 @@
 """Token ids from the vocabulary files of the ``tokenizers`` library."""
 
 import os
+import re
 from itertools import chain
 
 import numpy as np
@@ -11,7 +12,9 @@ from tokenizers import Tokenizer
 from txrisk.llm.arrays import bounds_of
 from txrisk.llm.segments import TOKEN, encode_by_segments, token_bytes
 
-_SEGMENTS_PER_CALL = 512
+# The letters of ASCII and Latin-1.
+_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x100))))
+_PLAIN_WORD = re.compile(f" ?[{_LETTERS}]+")
 
 # Made-up text with every kind of place at which texts are cut into segments.
 _PROBE = "It's a test, isn't it.  Two\tgaps \n\nand é 12 345 x.y,z... (end) ?\r\n of the line "
@@ -26,7 +29,8 @@ class DocumentEncoder:
     """Encodes chunks of texts inside tasks, and closes each text with ``end_id``.
 
     No special tokens are added, and their spellings in a text are ordinary text. A tokenizer that
-    gives a probe text the same ids whole and in segments is run on distinct segments only.
+    gives a probe text the same ids whole and in segments is run on distinct segments only. Plain words
+    go straight to its model if its normaliser and pre-tokenizer merely respell them letter by letter.
     """
 
     def __init__(self, spark: SparkSession, tokenizer_path: str, end_id: int):
@@ -35,6 +39,7 @@ class DocumentEncoder:
         tokenizer.no_padding()
         self.end_id = end_id
         self.largest_id = max(end_id, *tokenizer.get_vocab().values())
+        self._respelling = _letter_respelling(tokenizer)
         # A worker unpacks a broadcast once, so its copy of the memo serves all of its tasks.
         self._shared = spark.sparkContext.broadcast((tokenizer, {}))
         ids, _ = encode_by_segments(pa.array([_PROBE]), self._encode_segments, {})
@@ -62,11 +67,31 @@ class DocumentEncoder:
         return np.fromiter(chain.from_iterable(ids), TOKEN), bounds_of(list(map(len, ids)))
 
     def _encode_segments(self, segments: list[str]) -> list[bytes]:
-        tokenizer = self._tokenizer()
-        encoded = []
-        for start in range(0, len(segments), _SEGMENTS_PER_CALL):
-            some = segments[start : start + _SEGMENTS_PER_CALL]
-            encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            bounds = np.searchsorted(encoding.word_ids, np.arange(len(some) + 1))
-            encoded.extend(token_bytes(encoding.ids, bounds).to_numpy(zero_copy_only=False))
-        return encoded
+        tokenizer, respelling = self._tokenizer(), self._respelling
+        tokenize = tokenizer.model.tokenize
+        ids, bounds = [], [0]
+        for segment in segments:
+            if respelling and _PLAIN_WORD.fullmatch(segment):
+                ids += [token.id for token in tokenize(segment.translate(respelling))]
+            else:
+                ids += tokenizer.encode(segment, add_special_tokens=False).ids
+            bounds.append(len(ids))
+        return token_bytes(ids, np.array(bounds)).to_numpy(zero_copy_only=False).tolist()
+
+
+def _letter_respelling(tokenizer: Tokenizer) -> dict[int, str] | None:
+    """What the model is given for each character of a plain word; None if that is not so simple."""
+
+    def pieces(text: str) -> list[str]:
+        text = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+        return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+
+    if tokenizer.pre_tokenizer is None:
+        return None
+    added = tokenizer.get_added_tokens_decoder().values()
+    if any(not token.special and _PLAIN_WORD.fullmatch(token.content + "a") for token in added):
+        return None
+    respelling = {ord(letter): "".join(pieces(letter)) for letter in _LETTERS}
+    respelling[ord(" ")] = "".join(pieces(" a")).removesuffix(respelling[ord("a")])
+    probes = _LETTERS, f" {_LETTERS[::-1]}"
+    return respelling if all(pieces(word) == [word.translate(respelling)] for word in probes) else None
