@@ -46,11 +46,11 @@ def documents_of(spark, texts, partitions=3):
 
 def with_clashing_columns(rows):
     """Add columns with the names that the operators use for their own."""
-    names = (
-        "score lang_pred class_id bucket load home root node shard starts n_words n_removed removed "
-        "spans start length tokens pool prompt offset ids n_tokens gram count others chosen input_0 "
-        "query_id rank curve place key"
-    )
+    names = """
+        score lang_pred class_id bucket load home root node shard starts n_words n_removed removed
+        spans start length tokens pool prompt offset ids n_tokens gram count others chosen input_0
+        query_id rank curve place key
+    """
     return rows.selectExpr("*", *(f"'extra' AS `{name}`" for name in [*names.split(), "a.b"]))
 
 

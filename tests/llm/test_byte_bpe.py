@@ -29,7 +29,9 @@ def tokenizer(spark):
 def library():
     with open(tokenizer_file(RANKS), "rb") as file:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
-    return tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(
+        "test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
 
 
 def test_the_sample_corpus_has_the_ids_of_tiktoken(spark, sample_dir, library):

@@ -54,7 +54,9 @@ def test_every_row_is_answered_whatever_its_id(spark, model):
 
 def test_the_sample_and_the_model_keep_their_bounds(spark):
     spelled = "translate(string(id), '0123456789', 'abcdefghij') AS text"
-    documents = spark.range(3_000).selectExpr("id AS doc_id", spelled, "if(id < 5, 'x', 'y') AS lang")
+    documents = spark.range(3_000).selectExpr(
+        "id AS doc_id", spelled, "if(id < 5, 'x', 'y') AS lang"
+    )
     words, _ = fit_language_model(documents, documents_per_language=100).features[0]
     assert 70 < len(words) < 140
     features = fit_language_model(documents, max_cells=50).features

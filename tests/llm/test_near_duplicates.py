@@ -31,7 +31,8 @@ def classes_by_brute_force(texts):
         for shingle in bag:
             holders[shingle].append(doc_id)
     classes = {doc_id: doc_id for doc_id in bags}
-    for a, b in {pair for ids in set(map(tuple, holders.values())) for pair in combinations(ids, 2)}:
+    groups = set(map(tuple, holders.values()))
+    for a, b in {pair for group in groups for pair in combinations(group, 2)}:
         low, high = sorted((classes[a], classes[b]))
         if low < high and 5 * (bags[a] & bags[b]).total() >= 4 * (bags[a] | bags[b]).total():
             classes = {doc_id: low if old == high else old for doc_id, old in classes.items()}
@@ -58,7 +59,8 @@ def edited(text, edits, seed):
 def test_slots_agree_at_the_rate_of_the_weighted_jaccard_similarity(first, second):
     trials, slots = 400, 64
     weights = np.tile([first, second], (trials, 1))
-    names = np.random.default_rng(1).integers(0, 2**64, (trials, len(first)), np.uint64).repeat(2, 0)
+    names = np.random.default_rng(1).integers(0, 2**64, (trials, len(first)), np.uint64)
+    names = names.repeat(2, axis=0)
     held = weights > 0
     bounds = np.append(0, held.sum(axis=1).cumsum())
     bags = Bags(names[held], weights[held], np.nonzero(held)[0], bounds, weights.sum(axis=1))
@@ -79,7 +81,9 @@ def test_a_signature_does_not_depend_on_the_other_texts_of_its_chunk():
 
 
 def test_the_sample_corpus_has_the_classes_of_brute_force(spark, sample_dir):
-    expected = classes_by_brute_force({row["doc_id"]: row["text"] for row in stored_rows(sample_dir)})
+    expected = classes_by_brute_force(
+        {row["doc_id"]: row["text"] for row in stored_rows(sample_dir)}
+    )
     assert len(set(expected.values())) < len(expected)
     assert sorted(duplicate_classes(spark, sample_dir).collect()) == sorted(expected.items())
 

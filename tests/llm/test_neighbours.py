@@ -38,7 +38,8 @@ def test_the_curve_visits_every_cell_in_unit_steps(dimensions, bits):
 def test_the_sample_embeddings_reach_the_recall(spark, sample_dir):
     rows = sorted(stored_rows(sample_dir, "embeddings"), key=lambda row: row["vec_id"])
     points = np.array([row["embedding"] for row in rows])
-    assert recall(similar_embeddings(spark, sample_dir), points, range(0, len(rows), 20), 20) >= 0.93
+    result = similar_embeddings(spark, sample_dir)
+    assert recall(result, points, range(0, len(rows), 20), 20) >= 0.93
 
 
 def test_clustered_vectors_with_a_hot_copy_need_only_narrow_windows(spark, caplog):

@@ -53,9 +53,11 @@ def test_windows_merge_into_maximal_intervals_and_white_space_stays(spark):
 
 
 def test_odd_rows_have_defined_results(spark):
-    rows = [(1, long_text()), (2, f"new {long_text()} end"), (3, None), (4, "a"), (4, "b"), (None, "c")]
+    rows = [(1, long_text()), (2, f"new {long_text()} end")]
+    rows += [(3, None), (4, "a"), (4, "b"), (None, "c")]
     found = remove_repeated_passages(with_clashing_columns(documents_of(spark, rows)))
-    assert sorted(found.selectExpr("doc_id", "n_words", "n_removed", "left(text, 7)").collect()) == [
+    found = found.selectExpr("doc_id", "n_words", "n_removed", "left(text, 7)")
+    assert sorted(found.collect()) == [
         (1, 800_000, 0, long_text()[:7]),
         (2, 800_002, 800_000, "new end"),
         (3, 0, 0, ""),

@@ -32,7 +32,9 @@ class TreeByHand:
             for history, token in self.events(text):
                 for start in range(len(history) + 1):
                     self.following[history[start:]][token] += 1
-        passing = [context for context in list(self.following) if context and self.diverges(context)]
+        passing = [
+            context for context in list(self.following) if context and self.diverges(context)
+        ]
         self.retained = {context[start:] for context in passing for start in range(len(context))}
 
     def events(self, text):
@@ -56,10 +58,10 @@ class TreeByHand:
         return (1 - sum(stored.values())) / (1 - inherited) * self.probability(context[1:], token)
 
     def diverges(self, context):
-        gain = sum(
-            count * math.log(self.probability(context, token) / self.probability(context[1:], token))
-            for token, count in self.following[context].items()
-        )
+        gain = 0
+        for token, count in self.following[context].items():
+            ratio = self.probability(context, token) / self.probability(context[1:], token)
+            gain += count * math.log(ratio)
         return gain >= self.shape.min_gain * (len(self.stored(context)) + 1)
 
     def score(self, text):
@@ -114,7 +116,9 @@ def test_odd_rows_have_defined_scores(spark):
     documents = with_clashing_columns(documents_of(spark, [*texts, (3, "one"), (None, "nobody")]))
     tree = fit_suffix_tree(documents)
     scores = by_id(score_documents(documents, tree))
-    rows = [{"doc_id": doc_id, "text": text, "held_out": False} for doc_id, text in enumerate(texts)]
+    rows = [
+        {"doc_id": doc_id, "text": text, "held_out": False} for doc_id, text in enumerate(texts)
+    ]
     found = [
         (doc_id, False, row["n_tokens"], row["n_known"], tree.train_tokens, row["base_score"])
         for doc_id, row in scores.items()

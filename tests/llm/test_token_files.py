@@ -69,11 +69,11 @@ def test_plain_memory_maps_read_the_shards_of_odd_rows(spark, tmp_path, end_id,
 
     ids = library_ids(tokenizer_file(VOCABULARY), [text for _, text in rows], end_id)
     expected = list(zip(dict(rows), accumulate(map(len, ids), initial=0), ids))
-    mapped = []
+    mapped, item_types = [], {"tokens": token_type, "offsets": "<u8", "documents": "<i8"}
     for entry in manifest:
         tokens, offsets, doc_ids = (
             np.memmap(folder / f"{entry['shard']}.{suffix}", item_type, "r").tolist()
-            for suffix, item_type in (("tokens", token_type), ("offsets", "<u8"), ("documents", "<i8"))
+            for suffix, item_type in item_types.items()
         )
         for doc_id, start, stop in zip(doc_ids, offsets, offsets[1:]):
             mapped.append((doc_id, entry["base"] + start, tokens[start:stop]))

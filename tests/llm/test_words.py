@@ -35,7 +35,9 @@ def test_rolling_hashes_are_the_polynomials_of_their_spans():
 
 def test_chunks_hold_every_row_once_and_never_cut_a_text():
     texts = ["", "aaaa", "b" * 25, "", "cc", "dddddd", "e"]
-    parts = [part["text"].to_pylist() for part in chunks([pa.record_batch({"text": texts})], size=8)]
+    parts = [
+        part["text"].to_pylist() for part in chunks([pa.record_batch({"text": texts})], size=8)
+    ]
     assert sum(parts, []) == texts
     assert all(len("".join(part[:-1])) <= 8 for part in parts) and len(parts) > 1
 

@@ -1,7 +1,7 @@
 """Preparing text corpora and embeddings for the training of language models.
 
-The operators take documents as ``(doc_id, text)`` with an integer id. Spark partitions, shuffles and
-joins; inside a task, NumPy and Arrow work on a few megabytes of text at a time.
+The operators take documents as ``(doc_id, text)`` with an integer id. Spark partitions, shuffles
+and joins; inside a task, NumPy and Arrow work on a few megabytes of text at a time.
 """
 
 import sys

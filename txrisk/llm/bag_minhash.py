@@ -2,8 +2,8 @@
 
 Weights are counts, so they fall into the levels (0, 1], (1, 2], ... Every shingle has a Poisson
 process of rate 1 per level, and each point of it lands in a random slot of the signature. A slot
-holds the earliest point among the levels that the bag's weights reach. Two bags thus agree in a slot
-with a probability equal to their weighted Jaccard similarity.
+holds the earliest point among the levels that the bag's weights reach. Two bags thus agree in a
+slot with a probability equal to their weighted Jaccard similarity.
 
 The levels are not visited one by one. A range of levels is one process with their joint rate, which
 is split in halves only while it is within the weight and its next point is early enough to matter.
@@ -116,7 +116,7 @@ def _split_into_levels(processes: _Processes, horizons: np.ndarray) -> _Processe
 
 
 def _earliest_points(levels: _Processes, horizons: np.ndarray, slots: int) -> np.ndarray:
-    """Per bag and slot, the earliest point: its time in the upper 32 bits, its name in the lower."""
+    """Per bag and slot, the earliest point: its time in the upper 32 bits, its name below."""
     earliest = np.full(len(horizons) * slots, _EMPTY_SLOT)
     bag, time, seed = levels.bag, levels.time, levels.seed
     while len(bag):

@@ -32,8 +32,8 @@ LONGEST_WORD_IN_SQL = 512
 # Below 2**20, so that the query can order a pair's rank and two places as one integer.
 _ROWS_PER_QUERY = 200_000
 
-# A row is a token over the bytes [start, stop) and knows the token that follows it. In each step the
-# right token of a word's best pair absorbs the left one. A word without such a pair is settled.
+# A row is a token over the bytes [start, stop) and knows the token that follows it. In each step
+# the right token of a word's best pair absorbs the left one. A word without such a pair is settled.
 MERGE_TO_FIXPOINT = """
 WITH RECURSIVE state(word, start, stop, token, following, is_settled) AS (
     SELECT word, start, start + 1, token, following, false FROM byte_tokens
@@ -85,7 +85,7 @@ class ByteBpe:
         self._ranks_and_memo = spark.sparkContext.broadcast((ranks, {}))
 
     def encode(self, documents: DataFrame, round_trip: bool = False) -> DataFrame:
-        """``(doc_id, ids)`` for every row; with ``round_trip`` also the bytes ``decoded`` from them.
+        """``(doc_id, ids)`` for every row; with ``round_trip`` also the ``decoded`` bytes.
 
         A null text is empty and has no ids. There are no special tokens. Repeated rows and rows
         without an id are encoded like any other, and other columns are ignored.

@@ -1,4 +1,4 @@
-"""Transducers that undo the disguises of identifiers and remember where each character came from."""
+"""Transducers that undo the disguises of identifiers and keep track of every character."""
 
 import re
 import unicodedata
@@ -113,6 +113,6 @@ def spelled_digits(names: Mapping[str, str]) -> Transducer:
 
 
 def spelled_separators() -> Transducer:
-    """Forms such as ``[at]``, ``(dot)`` and `` dot `` become ``@`` and ``.``, without the spaces."""
+    """Forms such as ``[at]``, ``(dot)`` and `` dot `` become a bare ``@`` or ``.``."""
     pattern = re.compile(rf"(?=[ \[({{<][ \[({{<@.aAdD])(?:(?P<at>{_AT})|{_DOT})")
     return Transducer(pattern, lambda match: "@" if match["at"] else ".")

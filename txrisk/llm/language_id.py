@@ -33,7 +33,7 @@ _UNSEEN_PENALTY = 0.5
 
 
 class LanguageModel(NamedTuple):
-    """The languages, most common first, and per order the features' hashes and log10 frequencies."""
+    """The languages, most common first, and per order the hashes and log10 frequencies."""
 
     languages: list[str]
     features: dict[int, tuple[pd.Index, np.ndarray]]

@@ -34,8 +34,8 @@ _LEAST_LOAD = 250
 class Similarity:
     """What counts as a near duplicate, and how the search is cut up.
 
-    With these bands, a pair right at the threshold shares no bucket with a chance of 3 in a million.
-    ``block_shingles`` steers only the size of tasks: one compares two blocks at most.
+    With these bands, a pair right at the threshold shares no bucket with a chance of 3 in a
+    million. ``block_shingles`` steers only the size of tasks: one compares two blocks at most.
     """
 
     threshold: float = 0.8
@@ -45,7 +45,9 @@ class Similarity:
     block_shingles: int = 400_000
 
 
-def near_duplicate_classes(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+def near_duplicate_classes(
+    documents: DataFrame, similarity: Similarity = Similarity()
+) -> DataFrame:
     """``(doc_id, class_id)`` per document: the least id that a chain of near duplicates leads to.
 
     Case and white space do not count. A text shorter than a shingle matches only the same words, so
@@ -67,7 +69,7 @@ def near_duplicate_classes(documents: DataFrame, similarity: Similarity = Simila
 
 
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """Of each class of ``near_duplicate_classes``, the row with the least id, in all its columns."""
+    """Of each class of ``near_duplicate_classes``, the whole row with the least id."""
     documents = one_row_per_id(documents)
     classes = near_duplicate_classes(documents, similarity)
     later = classes.where(F.col("doc_id") != F.col("class_id")).select("doc_id")
@@ -136,7 +138,8 @@ def _unsettled(members: DataFrame, similarity: Similarity) -> DataFrame:
     """The members of buckets with several classes that did not all sit in one block of one home.
 
     Each bucket gets its ``blocks``. Of these the first ``mixed_blocks`` are for all but its
-    ``main_class``, whose members need no comparing among themselves. A small bucket has no such class.
+    ``main_class``, whose members need no comparing among themselves. A small bucket has no such
+    class.
     """
     members = members.select("bucket", "doc_id", "load", "home", "home_blocks", "class_id")
     classes = members.groupBy("bucket", "class_id").agg(

@@ -36,8 +36,9 @@ class CurveSearch:
     """The shape of the index and of the search.
 
     The curves are scaled to ``sample_vectors`` vectors, and the window is measured with
-    ``sample_queries`` queries; nothing else reaches the driver. It spans at least ``min_window``
-    vectors to either side. A task compares ``block_vectors`` with about ``block_queries`` at a time.
+    ``sample_queries`` queries; nothing else is collected. The window spans at least ``min_window``
+    vectors to either side. A task compares ``block_vectors`` with about ``block_queries`` at a
+    time.
     """
 
     curves: int = 16
@@ -56,12 +57,13 @@ def nearest_neighbours(
 ) -> DataFrame:
     """``(query_id, rank, vec_id, score)``: the ``k`` best vectors found per query, or all if fewer.
 
-    Both tables hold ``(vec_id, embedding)``, and a query never finds the vector with its own id. The
-    score is the inner product in double precision. Ranks start at 1, and ties go to the smaller id.
+    Both tables hold ``(vec_id, embedding)``, and a query never finds the vector with its own id.
+    The score is the inner product in double precision. Ranks start at 1, and ties go to the smaller
+    id.
 
     A row takes no part if its id is null, if its vector is null, empty or zero or has a null or
-    non-finite component, or if its length is not the most common one. Of rows that share an id, that
-    with the greatest vector counts. Other columns are ignored.
+    non-finite component, or if its length is not the most common one. Of rows that share an id,
+    that with the greatest vector counts. Other columns are ignored.
     """
     spark = vectors.sparkSession
     vectors, queries = _usable(vectors), _usable(queries)
@@ -75,7 +77,8 @@ def nearest_neighbours(
 
     with scratch_work(spark, "neighbours") as path:
         places = materialize(_places(vectors, queries, shape["norm"], search), "places")
-        window = max(k + 1, search.min_window, _measured_window(vectors, queries, places, k, search))
+        needed = _measured_window(vectors, queries, places, k, search)
+        window = max(k + 1, search.min_window, needed)
         logger.info("searching %d of %d vectors to either side", window, shape["rows"])
         found = _search_windows(vectors, queries, places, shape["rows"], window, k, search)
         return overwrite_table(_ranked(found, k), path)
@@ -129,7 +132,8 @@ def _places(
     keys = materialize(keyed(vectors, True).union(keyed(queries, False)), "curve-keys")
     order = ["key", "is_vector", "vec_id"]
     own = F.col("is_vector").cast("long")
-    counted = with_running(slice_evenly(keys, ["curve"], order), ["curve"], order, upto=Running(own))
+    in_ranges = slice_evenly(keys, ["curve"], order)
+    counted = with_running(in_ranges, ["curve"], order, upto=Running(own))
     return counted.select("curve", "is_vector", "vec_id", (F.col("upto") - own).alias("place"))
 
 
@@ -141,7 +145,7 @@ def _query_places(places: DataFrame) -> DataFrame:
 def _measured_window(
     vectors: DataFrame, queries: DataFrame, places: DataFrame, k: int, search: CurveSearch
 ) -> int:
-    """The least window within which the sampled queries find the wanted share of their neighbours."""
+    """The least window in which the sampled queries find enough of their true neighbours."""
     sample = _sample(queries, search.sample_queries).rename_columns(["query_id", "embedding"])
 
     def brute_force(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -154,8 +158,9 @@ def _measured_window(
     wanted = places.where("is_vector").join(F.broadcast(truth), "vec_id")
     pairs = _query_places(places).join(F.broadcast(wanted), ["query_id", "curve"])
     ahead = F.col("place") - F.col("centre")
-    reach = pairs.groupBy("query_id", "vec_id").agg(F.min(F.greatest(ahead + 1, -ahead)).alias("by"))
-    return reach.agg(F.ceil(F.percentile("by", search.recall))).first()[0] or 0
+    least_window = F.min(F.greatest(ahead + 1, -ahead)).alias("window")
+    reach = pairs.groupBy("query_id", "vec_id").agg(least_window)
+    return reach.agg(F.ceil(F.percentile("window", search.recall))).first()[0] or 0
 
 
 def _search_windows(
@@ -228,8 +233,9 @@ def _shortlists(queries: pa.Table, block: pa.Table, windows: list[slice], k: int
 
 
 def _ranked(shortlists: DataFrame, k: int) -> DataFrame:
-    """Merge each query's shortlists. A vector found on several curves gets the same rank each time."""
+    """Merge each query's shortlists. A vector found on several curves is listed once."""
     nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     found = shortlists.select("query_id", F.inline("found"))
-    ranked = found.select("query_id", F.dense_rank().over(nearest_first).alias("rank"), "vec_id", "score")
+    rank = F.dense_rank().over(nearest_first).alias("rank")
+    ranked = found.select("query_id", rank, "vec_id", "score")
     return ranked.where(F.col("rank") <= k).distinct()

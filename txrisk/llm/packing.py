@@ -47,12 +47,13 @@ def pack_documents(
 ) -> DataFrame:
     """Encode the documents and place every id in exactly one piece of one sequence.
 
-    For instruction data, ``prompt`` names a column whose text goes first and bears no loss; ``text``
-    and the end id always bear loss. An example is cut only if it exceeds a limit by itself.
+    For instruction data, ``prompt`` names a column whose text goes first and bears no loss;
+    ``text`` and the end id always bear loss. An example is cut only if it exceeds a limit by
+    itself.
 
-    Returns per piece ``doc_id``, ``start`` within the example, ``length``, ``loss_tokens`` (its last
-    ones), ``doc_tokens``, ``tokens`` as little-endian unsigned 32-bit integers, ``sequence_id`` and
-    the ``offset`` there. Sequence ids are unique but not consecutive.
+    Returns per piece ``doc_id``, ``start`` within the example, ``length``, ``loss_tokens`` (its
+    last ones), ``doc_tokens``, ``tokens`` as little-endian unsigned 32-bit integers,
+    ``sequence_id`` and the ``offset`` there. Sequence ids are unique but not consecutive.
 
     Null texts and prompts are empty, so such an example is just the end id. Ties go to the smaller
     id. Rows without an id are left out, and rows that share one count as one document with the

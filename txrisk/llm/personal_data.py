@@ -27,11 +27,13 @@ _PATTERNS = {
 
 KINDS = tuple(_PATTERNS)
 
-_RESULT = "spans array<struct<kind: string, start: long, end: long, disguised: boolean>>, text string"
+_RESULT = """
+    spans array<struct<kind: string, start: long, end: long, disguised: boolean>>, text string
+"""
 
 
 class Span(NamedTuple):
-    """An identifier in code points, the end exclusive; ``disguised`` if only the rewriting shows it."""
+    """An identifier in code points, the end exclusive; ``disguised`` if it took rewriting."""
 
     kind: str
     start: int

@@ -13,7 +13,6 @@ from txrisk.llm import shards
 from txrisk.llm.arrays import RollingHash, bounds_of, equal_runs, mix, owners_of, ranges
 from txrisk.llm.corpus import id_and_text, map_texts, one_row_per_id, scratch_work
 from txrisk.llm.words import Words, split_words, text_bytes
-from txrisk.operators.skew import lookup
 from txrisk.sources.tables import overwrite_table
 
 WINDOW_WORDS = 13
@@ -26,8 +25,8 @@ def remove_repeated_passages(
 ) -> DataFrame:
     """Remove each word in a window of words that also starts in a document with a smaller id.
 
-    Returns the ``carry`` columns, the ``text`` that is left with its white space, ``n_words`` before
-    the removal, ``n_removed``, and the maximal ``removed`` intervals of word positions, ends
+    Returns the ``carry`` columns, the ``text`` that is left with its white space, ``n_words``
+    before the removal, ``n_removed``, and the maximal ``removed`` intervals of word positions, ends
     exclusive. All windows are judged on the input. Windows are compared by 64-bit hashes, so among
     n windows each has a chance of n / 2**64 to be taken for a repeat.
 
@@ -39,7 +38,7 @@ def remove_repeated_passages(
     with scratch_work(documents.sparkSession, "repeated-windows") as path:
         repeats = overwrite_table(_repeated_windows(id_and_text(documents), window_words), path)
     unused_name = "_" * max(map(len, documents.columns)) + "starts"
-    marked = lookup(documents, repeats.withColumnRenamed("starts", unused_name), ["doc_id"])
+    marked = documents.join(repeats.withColumnRenamed("starts", unused_name), "doc_id", "left")
     cut = partial(_cut_out, width=window_words)
     return map_texts(marked, cut, _RESULT, carry, extra_inputs=[F.col(unused_name)])
 
@@ -79,7 +78,7 @@ def _window_entries(chunk: pa.RecordBatch, width: int) -> np.ndarray:
 
 
 def _later_holders(entries: np.ndarray) -> np.ndarray:
-    """Entries ``(doc_id, start)``: where a hash has several holders, all but the first repeat it."""
+    """Entries ``(doc_id, start)``: of a hash's several holders, all but the first repeat it."""
     hashes, doc_ids, starts, known_repeats = entries.view(np.int64)
     order = np.argsort(hashes)
     run_starts, holders = equal_runs(hashes[order])

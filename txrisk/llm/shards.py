@@ -23,8 +23,8 @@ _PACKETS = "shard long, packet binary"
 class Exchange(NamedTuple):
     """Brings the entries of each of ``shard_count`` shards together.
 
-    With more than ``fan_out`` shards the entries travel in several hops, each to a narrower range of
-    shards, which keeps the packets large.
+    With more than ``fan_out`` shards the entries travel in several hops, each to a narrower range
+    of shards, which keeps the packets large.
     """
 
     shard_count: int
@@ -32,7 +32,7 @@ class Exchange(NamedTuple):
 
     @classmethod
     def sized_for(cls, documents: DataFrame) -> "Exchange":
-        """So many shards that each gets about the entries of one chunk of text, and no task idles."""
+        """So many shards that each gets about the entries of one chunk, and no task idles."""
         _, size = corpus_size(documents)
         tasks = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         return cls(max(tasks, size // CHUNK_BYTES))
@@ -106,10 +106,11 @@ def _packets(entries: np.ndarray, shard_count: int, span: int) -> pa.Table:
 
 
 def _pack(entries: np.ndarray, compressor: zstandard.ZstdCompressor) -> bytes:
-    """The count, the keys as they are, then the other fields compressed byte plane by byte plane."""
+    """The count, the keys as they are, then the other fields in compressed byte planes."""
     count = entries.shape[1]
     planes = entries[1:].view(np.uint8).reshape(-1, count, 8).transpose(0, 2, 1)
-    return count.to_bytes(8, "little") + entries[0].tobytes() + compressor.compress(planes.tobytes())
+    fields = compressor.compress(planes.tobytes())
+    return count.to_bytes(8, "little") + entries[0].tobytes() + fields
 
 
 def _unpack(packet: bytes, decompressor: zstandard.ZstdDecompressor) -> np.ndarray:

@@ -23,8 +23,8 @@ MIN_LANGUAGE_SCORE = 0.5
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents for which one language is likelier than all others together.
 
-    The languages are learnt from the labelled documents, and the labels stay as they are. Null texts
-    and texts without a letter go, and so does everything if no document has a label.
+    The languages are learnt from the labelled documents, and the labels stay as they are. Null
+    texts and texts without a letter go, and so does everything if no document has a label.
     """
     docs = spread(docs)
     judged = identify_languages(_wrapped(docs), fit_language_model(docs), carry=["text", "others"])
@@ -33,7 +33,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_each_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each class of near duplicates; rows without an id go."""
+    """Keep the least id of each class of near duplicates; rows without an id go."""
     return drop_near_duplicates(spread(docs))
 
 
@@ -65,7 +65,7 @@ def _rewritten(docs: DataFrame, rewrite: Callable[[DataFrame], DataFrame]) -> Da
 
 
 def _wrapped(docs: DataFrame) -> DataFrame:
-    """Put all columns but the text into one struct, where no operator's column can clash with them."""
+    """Put all columns but the text into one struct, where no other name can clash with them."""
     others = F.struct(*(quoted(name) for name in docs.columns if name != "text"))
     return docs.select("doc_id", "text", others.alias("others"))
 

@@ -3,8 +3,8 @@
 Tokens are the words with A-Z in lower case, then one end mark, which also serves as the context of
 a text's first word. Words and runs of words are known by their 64-bit hashes.
 
-Every count is exact and covers all training text. The vocabulary has no bound and stays a table. The
-nodes below the root are bounded by the least shares in ``TreeShape``, so they can be broadcast.
+Every count is exact and covers all training text. The vocabulary has no bound and stays a table.
+The nodes below the root are bounded by the least shares in ``TreeShape``, so they can be broadcast.
 """
 
 import math
@@ -39,8 +39,8 @@ class TreeShape:
     """How a tree is grown.
 
     A context is considered if it precedes ``min_context_share`` of all tokens. A next token gets a
-    probability of its own there if the two together make up ``min_gram_share``. Both must also occur
-    ``min_count`` times. No level can thus have more than ``1 / min_gram_share`` entries.
+    probability of its own there if the two together make up ``min_gram_share``. Both must also
+    occur ``min_count`` times. No level can thus have more than ``1 / min_gram_share`` entries.
 
     ``discount`` is taken off each such count, and the mass that is left follows the parent context.
     A context is retained if its count times the divergence from its parent comes to ``min_gain``
@@ -107,9 +107,9 @@ def fit_suffix_tree(documents: DataFrame, shape: TreeShape = TreeShape()) -> Suf
 def score_documents(documents: DataFrame, tree: SuffixTree) -> DataFrame:
     """Score each token in the state of the longest retained context before it.
 
-    Returns ``doc_id``, ``n_tokens``, ``n_known`` (those seen in training), ``base_score`` (the log10
-    probability under the root alone), ``score`` (that under the tree) and the ``mean_depth`` of the
-    states. Null texts, missing and shared ids and other columns are treated as in fitting.
+    Returns ``doc_id``, ``n_tokens``, ``n_known`` (those seen in training), ``base_score`` (the
+    log10 probability under the root alone), ``score`` (that under the tree) and the ``mean_depth``
+    of the states. Null texts, missing and shared ids and other columns are treated as in fitting.
 
     No node holds a rare word, so its count adds the same term to both scores. Only those words are
     joined to the vocabulary, and the frequent ones, which would be hot keys, never are.

@@ -3,7 +3,8 @@
 Each shard holds a range of document ids in three little-endian files without headers:
 
 - ``<shard>.tokens``: the ids of its documents, end to end, as unsigned 16- or 32-bit integers;
-- ``<shard>.offsets``: where each document starts and the last one ends, as unsigned 64-bit integers;
+- ``<shard>.offsets``: where each document starts and the last one ends, as unsigned 64-bit
+  integers;
 - ``<shard>.documents``: the documents' ids, ascending, as signed 64-bit integers.
 
 The Parquet table ``manifest`` lists the shards, each with its ``base``: the tokens before it. Every
@@ -11,6 +12,7 @@ attempt of a task writes under new names, and only the attempt that Spark accept
 manifest, so a lost executor leaves at worst files that nothing refers to.
 """
 
+import re
 import uuid
 from collections.abc import Iterator
 from functools import partial
@@ -66,7 +68,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def map_shard(folder: str, shard: str, token_type: str) -> tuple[np.ndarray, ...]:
     """A shard's document ids, offsets and tokens: mapped if the folder is mounted, else fetched."""
-    file_system, path = fs.FileSystem.from_uri(folder)
+    file_system, path = _open_folder(folder)
     is_mounted = isinstance(file_system, fs.LocalFileSystem)
     open_file = pa.memory_map if is_mounted else file_system.open_input_file
 
@@ -77,6 +79,11 @@ def map_shard(folder: str, shard: str, token_type: str) -> tuple[np.ndarray, ...
     return array("documents", "<i8"), array("offsets", "<u8"), array("tokens", token_type)
 
 
+def _open_folder(folder: str) -> tuple[fs.FileSystem, str]:
+    """Hadoop's ``s3a`` is PyArrow's ``s3``; the other schemes have the same names."""
+    return fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", folder))
+
+
 def _write_shard(
     batches: Iterator[pa.RecordBatch], encoder: DocumentEncoder, folder: str
 ) -> Iterator[pa.RecordBatch]:
@@ -84,7 +91,7 @@ def _write_shard(
     first = next(parts, None)
     if first is None:
         return
-    file_system, path = fs.FileSystem.from_uri(folder)
+    file_system, path = _open_folder(folder)
     first_doc_id = first["doc_id"][0].as_py()
     shard = f"shard-{first_doc_id}-{uuid.uuid4().hex}"
     token_type = "<u2" if encoder.largest_id < 2**16 else "<u4"

@@ -29,8 +29,9 @@ class DocumentEncoder:
     """Encodes chunks of texts inside tasks, and closes each text with ``end_id``.
 
     No special tokens are added, and their spellings in a text are ordinary text. A tokenizer that
-    gives a probe text the same ids whole and in segments is run on distinct segments only. Plain words
-    go straight to its model if its normaliser and pre-tokenizer merely respell them letter by letter.
+    gives a probe text the same ids whole and in segments is run on distinct segments only. Plain
+    words go straight to its model if its normaliser and pre-tokenizer merely respell them letter by
+    letter.
     """
 
     def __init__(self, spark: SparkSession, tokenizer_path: str, end_id: int):
@@ -94,4 +95,5 @@ def _letter_respelling(tokenizer: Tokenizer) -> dict[int, str] | None:
     respelling = {ord(letter): "".join(pieces(letter)) for letter in _LETTERS}
     respelling[ord(" ")] = "".join(pieces(" a")).removesuffix(respelling[ord("a")])
     probes = _LETTERS, f" {_LETTERS[::-1]}"
-    return respelling if all(pieces(word) == [word.translate(respelling)] for word in probes) else None
+    holds = all(pieces(word) == [word.translate(respelling)] for word in probes)
+    return respelling if holds else None

@@ -24,7 +24,7 @@ class Words(NamedTuple):
 
 
 def split_words(texts: pa.Array) -> Words:
-    """The runs of characters other than space, tab, line feed, vertical tab, form feed and return."""
+    """The runs of characters between ASCII white space, which is the space and 0x09 to 0x0D."""
     data, offsets = text_bytes(texts)
     in_word = ~is_space(data)
     continues = np.zeros(len(data) + 1, bool)
