@@ -1,14 +1,12 @@
 import pytest
-from pyspark.sql import functions as F
 
-from tests.llm.corpora import ODD_TEXTS, long_text, prose
-from txrisk.llm.lz_fingerprints import SIGNATURE_SIZE, fingerprint, likeness, phrases
+from tests.llm.corpora import ODD_TEXTS, documents_of, long_text, prose, with_clashing_columns
+from txrisk.llm.lz_fingerprints import SIGNATURE_SIZE, fingerprint_documents, phrases
 
 
 def likenesses(spark, pairs):
-    rows = spark.createDataFrame(pairs, "first string, second string")
-    compared = likeness(fingerprint(F.col("first")), fingerprint(F.col("second")))
-    return [value for (value,) in rows.select(compared).collect()]
+    rows = with_clashing_columns(spark.createDataFrame(pairs, "text string, other string"))
+    return [row["near_other"] for row in fingerprint_documents(rows, ["other"], carry=[]).collect()]
 
 
 def jaccard(first, second):
@@ -37,3 +35,10 @@ def test_odd_texts_have_defined_likenesses(spark):
     *exact, with_another_end = likenesses(spark, pairs)
     assert exact == [1, 1, 0, 1] and 0.2 < with_another_end < 0.8
     assert likenesses(spark, []) == []
+
+
+def test_equal_texts_get_equal_fingerprints_whatever_their_ids(spark):
+    text = prose(0, 500)
+    documents = documents_of(spark, [(1, text), (1, text), (None, text)])
+    first, *others = (row["fingerprint"] for row in fingerprint_documents(documents).collect())
+    assert others == [first, first] and first == sorted(first) and len(first) == SIGNATURE_SIZE

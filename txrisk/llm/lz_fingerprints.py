@@ -3,31 +3,50 @@
 Texts that would compress well together are parsed into many of the same phrases. The Jaccard
 similarity of the phrase sets thus behaves like a compression distance, and the least hashes of each
 set are enough to estimate it.
-
-Both functions work on columns, row by row, so ids, repeated rows and other columns play no part.
 """
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txrisk.llm.arrays import bounds_of
+from txrisk.llm.corpus import map_texts, whole_text
 
 SIGNATURE_SIZE = 128
 
 
-def fingerprint(text: Column, size: int = SIGNATURE_SIZE) -> Column:
-    """The ``size`` least 32-bit hashes of a text's phrases, ascending; none if it is null or empty."""
+def fingerprint_documents(
+    documents: DataFrame,
+    compare_with: Sequence[str] = (),
+    size: int = SIGNATURE_SIZE,
+    carry: Sequence[str] = ("doc_id",),
+) -> DataFrame:
+    """The ``carry`` columns of every row and its ``fingerprint``: the least 32-bit phrase hashes.
 
-    @F.arrow_udf("array<int>")
-    def least_phrase_hashes(texts: pa.Array) -> pa.Array:
-        signatures = [_least_hashes(phrases(text.as_py() or ""), size) for text in texts]
-        values = np.concatenate([np.empty(0, np.int32), *signatures])
-        return pa.ListArray.from_arrays(bounds_of(list(map(len, signatures))), values)
+    Each further text column in ``compare_with`` gets a ``<name>_fingerprint`` of its own, and its
+    likeness to the text as ``near_<name>``. A text that recurs within a chunk is parsed once.
 
-    return least_phrase_hashes(F.make_valid_utf8(text.cast("string")))
+    A null text is empty and has an empty fingerprint. Repeated rows and rows without an id are
+    answered like any other, and other columns are ignored unless carried.
+    """
+    names = ["fingerprint", *(f"{name}_fingerprint" for name in compare_with)]
+
+    def fingerprint_all(*columns: pa.Array) -> list[pa.Array]:
+        texts = pa.concat_arrays(columns).dictionary_encode()
+        found = [_least_hashes(phrases(text.as_py()), size) for text in texts.dictionary]
+        distinct = pa.ListArray.from_arrays(bounds_of(list(map(len, found))), np.concatenate(found))
+        return [distinct.take(codes) for codes in np.split(texts.indices.to_numpy(), len(columns))]
+
+    schema = ", ".join(f"`{name}` array<int>" for name in names)
+    prints = map_texts(documents, fingerprint_all, schema, carry, [*map(whole_text, compare_with)])
+    own, *others = map(F.col, names)
+    return prints.withColumns(
+        {f"near_{name}": likeness(own, other, size) for name, other in zip(compare_with, others)}
+    )
 
 
 def likeness(first: Column, second: Column, size: int = SIGNATURE_SIZE) -> Column:
