@@ -47,7 +47,11 @@ def plain_spans(text):
         ("email", "jane dot doe at mail dot example dot org"),
         ("email", "jane(AT)example.org"),
         ("email", "jаne​＠exаmple．org"),
+        ("email", "jane_at_example_dot_org"),
+        ("email", "&#106;ane&#x40;example&period;or&#103;"),
         ("ip", "192[.]0[.]2[.]seven"),
+        ("ip", "one nine two dot zero dot two dot One-Four"),
+        ("phone", "plus one two zero two five five five zero one four three"),
         ("ip", "１９２ dot 0 dot 2 dot ٧"),
         ("card", "four one one one " + "1111-" * 2 + "one ONE 𝟏 one"),
         ("phone", "＋one (two zero two) five five five‑0143"),
@@ -64,6 +68,7 @@ def test_disguised_identifiers_map_back_to_their_source_characters(transducers,
     [
         "Look at example.org at noon, on the dot of one.",
         "One or two of the nine left at 5.30, for version 1.2.3.",
+        "Two plus two is four, plus 100 000 000 more; see look_at_this.py &#0; &#9999999; R&D;",
         "Someone wrote 4111 1111 1111 1112 and 256.1.1.1 and +1 234.",
     ],
 )

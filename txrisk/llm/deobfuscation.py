@@ -1,5 +1,6 @@
 """Transducers that undo the disguises of identifiers and keep track of every character."""
 
+import html
 import re
 import unicodedata
 from bisect import bisect_right
@@ -26,12 +27,12 @@ _LOOKALIKES = (
     ("‐‑‒–−。", "-----."),
 )
 
-_DOT = r"(?: ?[\[({<] ?(?i:dot|\.) ?[\])}>] ?| (?i:dot) )"
+_DOT = r"(?: ?[\[({<] ?(?i:dot|\.) ?[\])}>] ?| (?i:dot) |_(?i:dot)_)"
 
 # A bare "at" is an everyday word. It counts in capitals, or if a disguised dot follows.
 _AT = (
     r" ?[\[({<] ?(?i:at|@) ?[\])}>] ?| @ | AT "
-    rf"| at (?=[A-Za-z0-9.-]{{1,253}}{_DOT}[A-Za-z]{{2}})"
+    rf"|(?: at |_(?i:at)_)(?=[A-Za-z0-9.-]{{1,253}}{_DOT}[A-Za-z]{{2}})"
 )
 
 
@@ -82,8 +83,14 @@ class Transducer(NamedTuple):
 
 
 def standard_transducers(digit_names: Mapping[str, str] = DIGIT_NAMES) -> list[Transducer]:
-    """Homoglyphs first, since they may hide the names of digits and the words "at" and "dot"."""
-    return [homoglyphs(), spelled_digits(digit_names), spelled_separators()]
+    """Characters first, since they may hide the names of digits and the words "at" and "dot"."""
+    return [character_references(), homoglyphs(), spelled_digits(digit_names), spelled_separators()]
+
+
+def character_references() -> Transducer:
+    """HTML references such as ``&#64;`` and ``&period;`` become the characters they stand for."""
+    pattern = re.compile(r"&(?:#[0-9]{1,7}|#[xX][0-9A-Fa-f]{1,6}|commat|period|plus);")
+    return Transducer(pattern, lambda match: html.unescape(match[0]))
 
 
 def homoglyphs() -> Transducer:
@@ -106,13 +113,19 @@ def homoglyphs() -> Transducer:
 
 
 def spelled_digits(names: Mapping[str, str]) -> Transducer:
-    """Whole words that name a digit, in any case, become that digit."""
-    digits = {name.lower(): digit for name, digit in names.items()}
-    pattern = re.compile(rf"\b(?:{'|'.join(map(re.escape, digits))})\b", re.IGNORECASE)
-    return Transducer(pattern, lambda match: digits.get(match[0].lower(), match[0]))
+    """Whole words that name a digit, in any case, become that digit.
+
+    A run of them becomes one number, and a "plus" before it becomes its sign.
+    """
+    signs = {name.lower(): digit for name, digit in names.items()}
+    digit = rf"(?:{'|'.join(map(re.escape, signs))})\b"
+    gap = rf"[ -](?={digit})"
+    signs["plus"] = "+"
+    pattern = re.compile(rf"\b({digit}|plus(?={gap}))(?:{gap})?", re.IGNORECASE)
+    return Transducer(pattern, lambda match: signs.get(match[1].lower(), match[0]))
 
 
 def spelled_separators() -> Transducer:
     """Forms such as ``[at]``, ``(dot)`` and `` dot `` become a bare ``@`` or ``.``."""
-    pattern = re.compile(rf"(?=[ \[({{<][ \[({{<@.aAdD])(?:(?P<at>{_AT})|{_DOT})")
+    pattern = re.compile(rf"(?=[ _\[({{<][ \[({{<@.aAdD])(?:(?P<at>{_AT})|{_DOT})")
     return Transducer(pattern, lambda match: "@" if match["at"] else ".")
