@@ -4,6 +4,7 @@ from types import SimpleNamespace
 import pytest
 
 from tests.comparison import assert_same_rows
+from txrisk import incremental
 from txrisk.concurrency import map_concurrently
 from txrisk.history import PaymentHistory
 from txrisk.incremental import BatchLog, DatedLog, NoBatchError, UpsertTable
@@ -67,6 +68,42 @@ def test_a_log_ignores_replayed_and_half_written_batches(spark, counts, tmp_path
     assert_same_rows(log.read(), [("a", 1), ("b", 2)])
 
 
+def test_a_log_finds_its_newest_batches_without_listing(spark, counts, tmp_path, monkeypatch):
+    monkeypatch.setattr(incremental, "NOTED_BATCHES", 3)
+    log = BatchLog(spark, str(tmp_path))
+    for batch_no in (1, 2, 5, 9, 7, 0):
+        log.mark_finished(batch_no, counts().schema)
+    assert list(log.newest_first()) == [9, 7, 5, 2, 1, 0]
+    with monkeypatch.context() as unlisted:
+        unlisted.setattr(incremental, "partition_values", None)
+        log.mark_finished(10, counts().schema)
+        assert next(log.newest_first(before=9)) == 7
+
+    # Made up: a note that was cut off by a crash.
+    folders.write_text(spark, str(tmp_path / "_newest"), "[11, 1")
+    assert list(log.newest_first()) == [10, 9, 7, 5, 2, 1, 0]
+
+
+def test_a_dated_log_finds_repeats_of_any_age_in_few_folders(spark, tmp_path, monkeypatch):
+    def delivery(*keys):
+        rows = [{"key": key, "day": date(2025, 3, 1)} for key in keys]
+        return small_table(spark, rows, "key long, day date")
+
+    monkeypatch.setattr(incremental, "MERGED_BATCHES", (4, 2))
+    log = DatedLog(spark, str(tmp_path), "day")
+    for batch_no in range(7):
+        log.append(log.unseen(delivery(batch_no, batch_no // 2), "key", batch_no), batch_no)
+    unseen = log.unseen(delivery(*range(9)), "key", 7)
+    assert {file.split("/")[-2] for file in unseen.inputFiles()} == {"0-3", "4-5", "batch_no=6"}
+    assert_same_rows(unseen.select("key"), [(7,), (8,)])
+    assert_same_rows(log.unseen(delivery(2, 3), "key", 3).select("key"), [(3,)])
+    assert_same_rows(log.read().select("key", "batch_no"), [(no, no) for no in range(7)])
+
+    log.append(delivery(), 7)
+    assert log.read_batch(7, on_dates_of=unseen).isEmpty()
+    assert_same_rows(log.read_batch(5, on_dates_of=unseen), [(5, date(2025, 3, 1), 5)])
+
+
 def test_a_dated_log_looks_for_repeats_on_their_own_dates_only(spark, tmp_path):
     def on_days(*pairs):
         rows = [{"key": key, "day": date(2025, 3, day)} for key, day in pairs]

@@ -5,9 +5,12 @@ is what makes a replayed micro-batch or merge harmless. A table has one writer a
 """
 
 import hashlib
+import json
 from collections.abc import Iterator, Sequence
-from itertools import takewhile
+from functools import partial
+from itertools import islice, takewhile
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -16,6 +19,7 @@ from txrisk.operators.deliveries import first_deliveries
 from txrisk.operators.skew import lookup
 from txrisk.sources.folders import exists, partition_values, read_text, write_text
 from txrisk.sources.tables import (
+    ensure_stage,
     is_finished,
     mark_finished,
     overwrite_partitions,
@@ -25,13 +29,21 @@ from txrisk.sources.tables import (
 
 _BATCH = "batch_no"
 
+NOTED_BATCHES = 64
+
+# So many batches of a date have their keys merged into one sorted copy.
+MERGED_BATCHES = (256, 16)
+
 
 class NoBatchError(LookupError):
     """Raised, with the path, on reading a table before its first batch is finished."""
 
 
 class BatchLog:
-    """An append-only table with one folder per batch."""
+    """An append-only table with one folder per batch.
+
+    The newest batch numbers are noted, so the folders are listed only to reach further back.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -43,8 +55,7 @@ class BatchLog:
 
     def newest_first(self, before: int | None = None) -> Iterator[int]:
         """The numbers of the finished batches, or of those below ``before``."""
-        numbers = sorted(map(int, partition_values(self.spark, self.path, _BATCH)), reverse=True)
-        return (no for no in numbers if (before is None or no < before) and self.has(no))
+        return (no for no in self._numbers() if (before is None or no < before) and self.has(no))
 
     def append(self, rows: DataFrame, batch_no: int) -> None:
         """Add the rows as the given batch, unless that batch is finished already."""
@@ -54,6 +65,8 @@ class BatchLog:
 
     def mark_finished(self, batch_no: int, schema: StructType) -> None:
         """Record that a batch has been written in full."""
+        newest = sorted({batch_no, *islice(self._numbers(), NOTED_BATCHES)}, reverse=True)
+        write_text(self.spark, f"{self.path}/_newest", json.dumps(newest[:NOTED_BATCHES]))
         mark_finished(self.spark, self._folder(batch_no), schema)
 
     def schema(self, batch_no: int) -> StructType:
@@ -70,6 +83,17 @@ class BatchLog:
         rows = reader.parquet(*map(self._folder, batches))
         return rows.select(*schema.names, *([_BATCH] if numbered else []))
 
+    def _numbers(self) -> Iterator[int]:
+        """Falling numbers, among them all finished batches. A missing or torn note is skipped."""
+        note = f"{self.path}/_newest"
+        try:
+            noted = json.loads(read_text(self.spark, note)) if exists(self.spark, note) else []
+        except (json.JSONDecodeError, Py4JJavaError):
+            noted = []
+        yield from noted
+        listed = map(int, partition_values(self.spark, self.path, _BATCH))
+        yield from sorted((no for no in listed if not noted or no < noted[-1]), reverse=True)
+
     def _folder(self, batch_no: int) -> str:
         return f"{self.path}/{_BATCH}={batch_no}"
 
@@ -104,20 +128,49 @@ class DatedLog:
         days = self._stored_days(on_dates_of, F.count("*"))
         return self._scan([self._folder(day) for day, _ in days], schema, last)
 
+    def read_batch(self, batch_no: int, on_dates_of: DataFrame) -> DataFrame:
+        """The rows of one finished batch on the dates of other rows; no other batch is listed."""
+        days = self._stored_days(on_dates_of, F.count("*"))
+        folders = [self._batch_folder(day, batch_no) for day, _ in days]
+        written = [folder for folder in folders if exists(self.spark, folder)]
+        return self._scan(written, self._marks.schema(batch_no), batch_no)
+
     def unseen(self, rows: DataFrame, key: str, batch_no: int) -> DataFrame:
         """Once each, the rows whose key no earlier batch has stored under the same date.
 
-        Only the key column is read, and only the row groups that overlap the keys of the rows.
+        Only the key column is read, and only the row groups that overlap the keys of the rows. The
+        keys of older batches come from a few merged copies, however many batches a date has.
         """
         days = self._stored_days(rows.where(F.isnotnull(key)), F.min(key), F.max(key))
         if not days:
             return rows.dropDuplicates([key])
         names, firsts, lasts = zip(*days)
-        stored = self._scan(list(map(self._folder, names)), rows.select(key).schema, batch_no - 1)
+        schema = rows.select(key).schema
+        folders = [path for day in names for path in self._key_folders(day, schema, batch_no)]
+        stored = self.spark.read.schema(schema).parquet(*folders)
         return first_deliveries(
             rows, stored.where(F.col(key).between(min(firsts), max(lasts))), key
         )
 
+    def _key_folders(self, day: str, schema: StructType, before: int) -> Iterator[str]:
+        """Folders with the keys of a date's earlier batches. Merged copies are made when due."""
+        (key,) = schema.names
+
+        def merged(run: list[int]) -> DataFrame:
+            folders = (self._batch_folder(day, no) for no in run)
+            keys = self.spark.read.schema(schema).parquet(*folders)
+            return keys.repartitionByRange(key).sortWithinPartitions(key)
+
+        stored = map(int, partition_values(self.spark, self._folder(day), _BATCH))
+        numbers = sorted(no for no in stored if no < before)
+        for span in MERGED_BATCHES:
+            while len(numbers) >= span:
+                run, numbers = numbers[:span], numbers[span:]
+                path = f"{self.path}/_keys/{key}/{day}/{run[0]}-{run[-1]}"
+                ensure_stage(self.spark, path, partial(merged, run))
+                yield path
+        yield from (self._batch_folder(day, no) for no in numbers)
+
     def _stored_days(self, rows: DataFrame, *aggregates: Column) -> list[Row]:
         """Aggregates of the rows for each of their dates that has a folder, and for no others."""
         stored = partition_values(self.spark, self.path, self.date_column)
@@ -129,6 +182,9 @@ class DatedLog:
     def _folder(self, day: str) -> str:
         return f"{self.path}/{self.date_column}={day}"
 
+    def _batch_folder(self, day: str, batch_no: int) -> str:
+        return f"{self._folder(day)}/{_BATCH}={batch_no}"
+
     def _scan(self, folders: Sequence[str], schema: StructType, last_batch: int) -> DataFrame:
         schema = StructType([*schema]).add(_BATCH, "long")
         rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)

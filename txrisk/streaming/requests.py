@@ -65,7 +65,7 @@ class MonitoredScoring(RequestScoring):
     def write_batch(self, batch: DataFrame, batch_no: int) -> None:
         super().write_batch(batch, batch_no)
         hour_start = wall_clock(period_no(since_epoch("received_at"), HOUR) * HOUR)
-        answered = self.responses.read(on_dates_of=batch).where(F.col("batch_no") == batch_no)
+        answered = self.responses.read_batch(batch_no, on_dates_of=batch)
         increments = answered.groupBy(hour_start.alias("hour_start"), "caller").agg(
             F.count("*").alias("request_count"),
             F.count_if(F.isnull("fraud_probability")).alias("rejected_count"),
