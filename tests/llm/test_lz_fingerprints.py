@@ -1,7 +1,9 @@
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from tests.llm.corpora import ODD_TEXTS, documents_of, long_text, prose, with_clashing_columns
-from txrisk.llm.lz_fingerprints import SIGNATURE_SIZE, fingerprint_documents, phrases
+from txrisk.llm.lz_fingerprints import SIGNATURE_SIZE, fingerprint_documents, phrase_hashes
 
 
 def likenesses(spark, pairs):
@@ -9,12 +11,36 @@ def likenesses(spark, pairs):
     return [row["near_other"] for row in fingerprint_documents(rows, ["other"], carry=[]).collect()]
 
 
+def phrases(text):
+    found, start = [], 0
+    for end in range(1, len(text) + 1):
+        if text[start:end] not in found:
+            found.append(text[start:end])
+            start = end
+    return found
+
+
 def jaccard(first, second):
-    return len(phrases(first) & phrases(second)) / len(phrases(first) | phrases(second))
+    first, second = set(phrases(first)), set(phrases(second))
+    return len(first & second) / len(first | second)
 
 
 def test_each_phrase_extends_an_earlier_one():
-    assert phrases("aababcabcdab") == {"a", "ab", "abc", "abcd"}
+    assert phrases("aababcabcdab") == ["a", "ab", "abc", "abcd"]
+    whole, shifted = phrase_hashes(["aababcabcdab", "xaababc"])
+    assert len(set(whole)) == 4 and list(whole[:3]) == list(shifted[1:])
+
+
+@settings(deadline=None, database=None, derandomize=True, max_examples=300)
+@given(st.text("ab\0😀", max_size=40), st.lists(st.text("ab\0😀", max_size=40), max_size=6))
+def test_texts_that_begin_alike_get_the_phrases_of_their_own_parse(beginning, ends):
+    texts = [*(beginning + end for end in ends), beginning, "", *sorted(ends)]
+    pairs = {
+        pair
+        for text, hashes in zip(texts, phrase_hashes(texts), strict=True)
+        for pair in zip(phrases(text), hashes.tolist(), strict=True)
+    }
+    assert len(pairs) == len(dict(pairs)) == len({value for _, value in pairs})
 
 
 def test_small_phrase_sets_are_compared_exactly(spark):

@@ -3,8 +3,7 @@
 import numpy as np
 
 HASH_BASE = np.uint64(0x9E3779B97F4A7C15)
-
-_INVERSE_BASE = np.uint64(pow(int(HASH_BASE), -1, 2**64))
+INVERSE_BASE = np.uint64(pow(int(HASH_BASE), -1, 2**64))
 
 # The multipliers of the SplitMix64 finaliser.
 _MIX_FIRST = np.uint64(0xBF58476D1CE4E5B9)
@@ -58,7 +57,7 @@ class RollingHash:
         self._powers = np.ones(len(symbols) + 1, np.uint64)
         np.cumprod(np.full(len(symbols), HASH_BASE), out=self._powers[1:])
         self._sums = np.zeros(len(symbols) + 1, np.uint64)
-        np.cumsum(symbols * np.cumprod(np.full(len(symbols), _INVERSE_BASE)), out=self._sums[1:])
+        np.cumsum(symbols * np.cumprod(np.full(len(symbols), INVERSE_BASE)), out=self._sums[1:])
 
     def of(self, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
         """The hashes of the spans from ``starts`` up to, but not including, ``stops``."""

@@ -5,15 +5,16 @@ similarity of the phrase sets thus behaves like a compression distance, and the
 set are enough to estimate it.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-import xxhash
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txrisk.llm.arrays import bounds_of
+from txrisk.llm.arrays import HASH_BASE, INVERSE_BASE, bounds_of, equal_runs, mix
 from txrisk.llm.corpus import map_texts, whole_text
 
 SIGNATURE_SIZE = 128
@@ -28,7 +29,8 @@ def fingerprint_documents(
     """The ``carry`` columns of every row and its ``fingerprint``: the least 32-bit phrase hashes.
 
     Each further text column in ``compare_with`` gets a ``<name>_fingerprint`` of its own, and its
-    likeness to the text as ``near_<name>``. A text that recurs within a chunk is parsed once.
+    likeness to the text as ``near_<name>``. Where texts of a chunk begin alike, as copies and
+    revisions do, that beginning is parsed once.
 
     A null text is empty and has an empty fingerprint. Repeated rows and rows without an id are
     answered like any other, and other columns are ignored unless carried.
@@ -36,10 +38,11 @@ def fingerprint_documents(
     names = ["fingerprint", *(f"{name}_fingerprint" for name in compare_with)]
 
     def fingerprint_all(*columns: pa.Array) -> list[pa.Array]:
-        texts = pa.concat_arrays(columns).dictionary_encode()
-        found = [_least_hashes(phrases(text.as_py()), size) for text in texts.dictionary]
+        texts = pa.chunked_array(columns).unique().sort()
+        found = [_least(hashes, size) for hashes in phrase_hashes(texts.to_pylist())]
         distinct = pa.ListArray.from_arrays(bounds_of(list(map(len, found))), np.concatenate(found))
-        return [distinct.take(codes) for codes in np.split(texts.indices.to_numpy(), len(columns))]
+        codes = pc.index_in(pa.chunked_array(columns), texts).to_numpy()
+        return [distinct.take(part) for part in np.split(codes, len(columns))]
 
     schema = ", ".join(f"`{name}` array<int>" for name in names)
     prints = map_texts(documents, fingerprint_all, schema, carry, [*map(whole_text, compare_with)])
@@ -60,19 +63,42 @@ def likeness(first: Column, second: Column, size: int = SIGNATURE_SIZE) -> Colum
     return F.when(first == second, 1.0).otherwise(F.try_divide(shared, sample_size))
 
 
-def phrases(text: str) -> set[str]:
-    """The dictionary of an LZ78 parse: each phrase is the shortest next stretch not seen before."""
-    dictionary = set()
+def phrase_hashes(texts: Sequence[str]) -> Iterator[np.ndarray]:
+    """For each text, a 32-bit hash of each of its phrases, in order.
+
+    The parse is LZ78: a phrase is the shortest next stretch that is not a phrase yet. The phrases
+    within the beginning that a text shares with the one before it are taken over from there.
+    """
+    longest = max(map(len, texts), default=0)
+    powers, inverses = (np.cumprod(np.full(longest, base)) for base in (HASH_BASE, INVERSE_BASE))
+    dictionary, bounds, previous = {}, bounds_of([]), np.empty(0, np.uint32)
+    for text in texts:
+        symbols = np.frombuffer(text.encode("utf-32-le"), "<u4") + 1
+        kept = bounds.searchsorted(_common_length(previous, symbols), "right") - 1
+        dictionary = _extended(dict.fromkeys(islice(dictionary, kept)), text[bounds[kept] :])
+        bounds = bounds_of(np.fromiter(map(len, dictionary), np.int64, len(dictionary)))
+        starts, end = bounds[:-1], bounds[-1]
+        polynomials = np.add.reduceat(symbols[:end] * powers[:end], starts) * inverses[starts]
+        yield mix(polynomials).astype(np.int32)
+        previous = symbols
+
+
+def _extended(dictionary: dict[str, None], text: str) -> dict[str, None]:
     phrase = ""
     for character in text:
         phrase += character
         if phrase not in dictionary:
-            dictionary.add(phrase)
+            dictionary[phrase] = None
             phrase = ""
     return dictionary
 
 
-def _least_hashes(dictionary: set[str], size: int) -> np.ndarray:
-    digests = b"".join(map(xxhash.xxh32_digest, map(str.encode, dictionary)))
-    hashes = np.sort(np.frombuffer(digests, "<i4"))
-    return np.delete(hashes, np.flatnonzero(hashes[1:] == hashes[:-1]))[:size].copy()
+def _common_length(first: np.ndarray, second: np.ndarray) -> int:
+    differs = first[: len(second)] != second[: len(first)]
+    return differs.argmax() if differs.any() else len(differs)
+
+
+def _least(hashes: np.ndarray, size: int) -> np.ndarray:
+    hashes = np.sort(hashes)
+    firsts, _ = equal_runs(hashes)
+    return hashes[firsts[:size]]
