@@ -1,6 +1,5 @@
 import random
 from collections import Counter, defaultdict
-from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -26,13 +25,12 @@ def bag_of(text):
 
 def classes_by_brute_force(texts):
     bags = {doc_id: bag_of(text) for doc_id, text in texts.items()}
-    holders = defaultdict(list)
+    holders = defaultdict(set)
     for doc_id, bag in bags.items():
         for shingle in bag:
-            holders[shingle].append(doc_id)
+            holders[shingle].add(doc_id)
     classes = {doc_id: doc_id for doc_id in bags}
-    groups = set(map(tuple, holders.values()))
-    for a, b in {pair for group in groups for pair in combinations(group, 2)}:
+    for a, b in ((a, b) for a in bags for b in set().union(*map(holders.get, bags[a])) if a < b):
         low, high = sorted((classes[a], classes[b]))
         if low < high and 5 * (bags[a] & bags[b]).total() >= 4 * (bags[a] | bags[b]).total():
             classes = {doc_id: low if old == high else old for doc_id, old in classes.items()}
@@ -101,6 +99,20 @@ def test_groups_larger_than_a_block_lose_no_link(spark):
     assert sorted(found.collect()) == sorted(classes_by_brute_force(dict(enumerate(texts))).items())
 
 
+def test_a_large_group_keeps_the_members_that_hang_on_a_single_link(spark):
+    base = prose("base", 200)
+    core = [edited(base, 2, seed) for seed in range(400)]
+    fringe = [edited(text, 4, -1 - seed) for seed, text in enumerate(core[:20])]
+    strays = [edited(base, 9, 1_000 + seed) for seed in range(12)]
+    texts = [*core, *fringe, *strays]
+    random.Random(0).shuffle(texts)
+
+    expected = classes_by_brute_force(dict(enumerate(texts)))
+    assert len(set(expected.values())) > 10
+    found = near_duplicate_classes(documents_of(spark, texts))
+    assert sorted(found.collect()) == sorted(expected.items())
+
+
 def test_counts_matter_and_the_threshold_itself_is_enough(spark):
     words = prose("edge", 104).split()
     texts = ["la " * 104, "la " * 84, "la " * 60, " ".join(words), " ".join(words[:83])]

@@ -10,7 +10,7 @@ Verifying means computing the exact multiset overlap. It yields merged classes a
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -29,6 +29,15 @@ from txrisk.sources.tables import materialize, overwrite_table
 # A document counts as at least so many shingles, which also bounds the documents of a block.
 _LEAST_LOAD = 250
 
+# A home of more documents is dealt into many small blocks, which spread evenly over the tasks.
+_LARGE_HOME = 200
+_SMALL_BLOCK = 20
+
+# A pool's blocks are so many times smaller than a bucket's.
+_POOL_SPLIT = 8
+
+_MEMBER = ("doc_id", "load", "home", "home_blocks", "class_id")
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -107,7 +116,9 @@ def _shared_buckets(sketches: DataFrame) -> DataFrame:
 def _verified_roots(members: DataFrame, documents: DataFrame, similarity: Similarity) -> DataFrame:
     """``(node, root)`` for the documents that are linked to one with a smaller id."""
     homes = members.groupBy("doc_id", "load").agg(F.min("least_id").alias("home"))
-    sizes = homes.groupBy("home").agg(_blocks(F.sum("load"), similarity).alias("home_blocks"))
+    small_blocks = F.when(F.count("*") > _LARGE_HOME, F.ceil(F.count("*") / _SMALL_BLOCK))
+    home_blocks = F.greatest(_blocks(F.sum("load"), similarity), small_blocks)
+    sizes = homes.groupBy("home").agg(home_blocks.alias("home_blocks"))
     homes = lookup(homes, sizes, ["home"]).drop("load")
     candidates = materialize(documents.join(homes, "doc_id"), "candidates")
 
@@ -120,7 +131,8 @@ def _verified_roots(members: DataFrame, documents: DataFrame, similarity: Simila
     known = _with_class(candidates.drop("text"), roots, "doc_id")
     unsettled = materialize(_unsettled(members.join(known, "doc_id"), similarity), "unsettled")
     texts = candidates.select("doc_id", "text")
-    tiles = _tiles(_without_loners(unsettled, texts, similarity)).join(texts, "doc_id")
+    unsettled = _pooled(_without_loners(unsettled, texts, similarity), similarity)
+    tiles = _tiles(unsettled).join(texts, "doc_id")
     links = materialize(_links(tiles, ["bucket", "low", "high"], similarity), "links")
     return roots if links.isEmpty() else component_minima(roots.union(links))
 
@@ -139,24 +151,28 @@ def _unsettled(members: DataFrame, similarity: Similarity) -> DataFrame:
 
     Each bucket gets its ``blocks``. Of these the first ``mixed_blocks`` are for all but its
     ``main_class``, whose members need no comparing among themselves. A small bucket has no such
-    class.
+    class. The fewer the others are, the cheaper they are to copy, and the finer that class is cut.
     """
-    members = members.select("bucket", "doc_id", "load", "home", "home_blocks", "class_id")
+    members = members.select("bucket", *_MEMBER)
     classes = members.groupBy("bucket", "class_id").agg(
         F.sum("load").alias("load"),
+        F.count("*").alias("members"),
         F.min("home").alias("first_home"),
         F.max("home").alias("last_home"),
         F.max("home_blocks").alias("home_blocks"),
     )
-    is_large = F.sum("load") > similarity.block_shingles
+    is_large = (F.sum("load") > similarity.block_shingles) | (F.max("members") > _LARGE_HOME)
     main_load = F.when(is_large, F.max("load")).otherwise(0)
-    mixed_blocks = _blocks(F.sum("load") - main_load, similarity)
+    mixed_load = F.sum("load") - main_load
+    mixed_blocks = _blocks(mixed_load, similarity)
+    fine_blocks = F.ceil(main_load / F.greatest(mixed_load, F.lit(_SMALL_BLOCK * _LEAST_LOAD)))
+    main_blocks = F.greatest(_blocks(main_load, similarity), fine_blocks)
     sat_apart = (F.min("first_home") < F.max("last_home")) | (F.max("home_blocks") > 1)
     buckets = classes.groupBy("bucket").agg(
         ((F.count("*") > 1) & sat_apart).alias("is_unsettled"),
         F.when(is_large, F.max_by("class_id", F.struct("load", "class_id"))).alias("main_class"),
         mixed_blocks.alias("mixed_blocks"),
-        (mixed_blocks + _blocks(main_load, similarity)).alias("blocks"),
+        (mixed_blocks + main_blocks).alias("blocks"),
     )
     return lookup(members, buckets.where("is_unsettled").drop("is_unsettled"), ["bucket"], "inner")
 
@@ -193,6 +209,28 @@ def _without_loners(members: DataFrame, texts: DataFrame, similarity: Similarity
     return _unsettled(materialize(rest, "sociable"), similarity)
 
 
+def _pooled(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """Merge the buckets that have the same main class, if all their other members fit one block.
+
+    A large class fills a bucket in every band, and its texts would be shuffled for each of them.
+    """
+    others = members.where(F.col("class_id") != F.col("main_class"))
+    if others.isEmpty():
+        return members
+    pools = (
+        others.dropDuplicates(["main_class", "doc_id", "load"])
+        .groupBy("main_class")
+        .agg(F.sum("load").alias("load"))
+        .where(F.col("load") <= similarity.block_shingles)
+        .select("main_class", F.xxhash64("main_class").alias("pool"))
+    )
+    members = materialize(lookup(members, pools, ["main_class"]), "pooled")
+    pooled = members.where(F.isnotnull("pool")).select(F.col("pool").alias("bucket"), *_MEMBER)
+    finer = replace(similarity, block_shingles=max(similarity.block_shingles // _POOL_SPLIT, 1))
+    rest = members.where(F.isnull("pool")).drop("pool")
+    return rest.unionByName(_unsettled(pooled.distinct(), finer))
+
+
 def _tiles(members: DataFrame) -> DataFrame:
     """Copy members to tiles ``(bucket, low, high)``, so that any two of different classes meet."""
     spot, mixed, blocks = F.xxhash64("doc_id"), F.col("mixed_blocks"), F.col("blocks")
