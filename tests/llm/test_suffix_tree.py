@@ -18,6 +18,7 @@ from tests.llm.corpora import (
 )
 from txrisk import definitions
 from txrisk.llm.queries import text_likelihoods
+from txrisk.llm.shards import Exchange
 from txrisk.llm.suffix_tree import TreeShape, fit_suffix_tree, score_documents
 
 END = b" "
@@ -100,6 +101,16 @@ def test_scores_equal_those_of_a_tree_built_by_hand(spark):
         assert scores[doc_id]["score"] == pytest.approx(by_hand.score(text))
 
 
+def test_counts_that_take_several_hops_give_the_same_tree(spark, monkeypatch):
+    training, shape = [patterned(seed) for seed in range(80)], TreeShape(max_depth=1)
+    by_hand = TreeByHand(training, shape)
+    monkeypatch.setattr(Exchange, "sized_for", lambda documents: Exchange(9, fan_out=3))
+    tree = fit_suffix_tree(documents_of(spark, training, partitions=8), shape)
+    assert tree.train_tokens == by_hand.following[()].total()
+    stored = [share for context in by_hand.retained for share in by_hand.stored(context).values()]
+    assert sorted(10 ** tree.levels[0].next_token) == pytest.approx(sorted(stored))
+
+
 def test_the_sample_matches_the_unigram_definition_and_the_tree_beats_it(spark, sample_dir):
     rows = [
         row | {"held_out": zlib.crc32(b"%d" % row["doc_id"]) % 7 == 2}

@@ -72,3 +72,20 @@ def test_all_entries_of_a_key_reach_one_shard_in_any_number_of_hops(spark, fan_o
     counted = shards.reduce_shards(by_number, reduce, "key long, count long")
     numbers = [int(word[1:]) for text in texts for word in text.split()]
     assert sorted(counted.collect()) == [(key, numbers.count(key)) for key in sorted(set(numbers))]
+
+
+def test_a_key_of_every_chunk_is_combined_on_its_way(spark):
+    def entries_of(chunk):
+        return shards.as_entries(*np.array([[7], [len(chunk)], [1]]))
+
+    def combine(entries):
+        keys, counts, crowds = entries
+        return shards.as_entries(keys[:1], [counts.sum()], [max(crowds.max(), len(keys))])
+
+    def reduce(entries):
+        return pa.table(list(combine(entries).view(np.int64)), names=["key", "count", "crowd"])
+
+    copies = spark.range(27, numPartitions=27).selectExpr("id AS doc_id", "'the same' AS text")
+    packets = shards.Exchange(27, fan_out=3).send(copies, entries_of, combine)
+    (row,) = shards.reduce_shards(packets, reduce, "key long, count long, crowd long").collect()
+    assert (row["key"], row["count"]) == (7, 27) and row["crowd"] <= 9

@@ -6,7 +6,7 @@ shuffled in compressed packets, one per chunk of text and shard of the key space
 """
 
 from collections.abc import Callable, Iterator
-from functools import partial
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -19,6 +19,12 @@ from txrisk.llm.corpus import CHUNK_BYTES, chunks, corpus_size
 
 _PACKETS = "shard long, packet binary"
 
+_OfEntries = Callable[[np.ndarray], np.ndarray]
+
+
+def _unchanged(entries: np.ndarray) -> np.ndarray:
+    return entries
+
 
 class Exchange(NamedTuple):
     """Brings the entries of each of ``shard_count`` shards together.
@@ -37,25 +43,47 @@ class Exchange(NamedTuple):
         tasks = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         return cls(max(tasks, size // CHUNK_BYTES))
 
+    def shard_of(self, keys: np.ndarray) -> np.ndarray:
+        """The shard of each of these unsigned 64-bit keys."""
+        return mix(keys) % self.shard_count
+
     def send(
-        self, documents: DataFrame, entries_of: Callable[[pa.RecordBatch], np.ndarray]
+        self,
+        documents: DataFrame,
+        entries_of: Callable[[pa.RecordBatch], np.ndarray],
+        combine: _OfEntries = _unchanged,
+        addressed: bool = False,
     ) -> DataFrame:
         """The packets of the entries that each chunk of documents gives.
 
-        ``entries_of`` should give a key once per chunk, so that frequent keys do not swell a shard.
+        ``entries_of`` should give a key once per chunk, and ``combine``, which runs between two
+        hops, should leave it once. No task then gets a key much more than ``fan_out`` times. If the
+        entries are ``addressed``, their last field names the shard in place of their key.
         """
+        shards_of = itemgetter(-1) if addressed else self._by_key
+        first_span, *later_spans = self._spans()
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for chunk in chunks(batches):
-                yield from self._first_hop(entries_of(chunk)).to_batches()
+                sender = chunk["doc_id"][0].as_py()
+                yield from _packets(entries_of(chunk), shards_of, first_span, sender).to_batches()
 
         # In a fixed order, a task that is run again cuts the same chunks.
-        return self._delivered(documents.sortWithinPartitions("doc_id").mapInArrow(run, _PACKETS))
+        packets = documents.sortWithinPartitions("doc_id").mapInArrow(run, _PACKETS)
+        for span in later_spans:
+            packets = _hop(packets, combine, shards_of, span)
+        return packets
 
-    def resend(self, packets: DataFrame, rekey: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+    def resend(self, packets: DataFrame, rekey: _OfEntries) -> DataFrame:
         """The packets of the new entries that all entries of each shard give together."""
-        resent = reduce_shards(packets, lambda entries: self._first_hop(rekey(entries)), _PACKETS)
-        return self._delivered(resent)
+        first_span, *later_spans = self._spans()
+        packets = _hop(packets, rekey, self._by_key, first_span)
+        for span in later_spans:
+            packets = _hop(packets, _unchanged, self._by_key, span)
+        return packets
+
+    def _by_key(self, entries: np.ndarray) -> np.ndarray:
+        return self.shard_of(entries[0])
 
     def _spans(self) -> list[int]:
         """For each hop, among how many shards an entry may be after it."""
@@ -64,15 +92,6 @@ class Exchange(NamedTuple):
             spans.insert(0, spans[0] * self.fan_out)
         return spans
 
-    def _first_hop(self, entries: np.ndarray) -> pa.Table:
-        return _packets(entries, self.shard_count, self._spans()[0])
-
-    def _delivered(self, packets: DataFrame) -> DataFrame:
-        for span in self._spans()[1:]:
-            forward = partial(_packets, shard_count=self.shard_count, span=span)
-            packets = reduce_shards(packets, forward, _PACKETS)
-        return packets
-
 
 def as_entries(*fields: np.ndarray) -> np.ndarray:
     """Integer arrays of equal length as one matrix of entries."""
@@ -85,23 +104,37 @@ def reduce_shards(
     """The rows that ``work`` makes of all entries of each shard."""
 
     def run(shard: pa.Table) -> pa.Table:
-        decompressor = zstandard.ZstdDecompressor()
-        parts = [_unpack(packet.as_py(), decompressor) for packet in shard["packet"]]
-        return work(np.concatenate(parts, axis=1))
+        return work(_opened(shard))
 
     return packets.groupBy("shard").applyInArrow(run, schema)
 
 
-def _packets(entries: np.ndarray, shard_count: int, span: int) -> pa.Table:
-    """Address each entry to one of the ``span`` neighbouring shards among which its own lies."""
-    scrambled = mix(entries[0])
-    target = (scrambled % shard_count // span).astype(np.min_scalar_type(shard_count))
-    order = np.argsort(target, kind="stable")
+def _hop(packets: DataFrame, change: _OfEntries, shards_of: _OfEntries, span: int) -> DataFrame:
+    def forward(shard: pa.Table) -> pa.Table:
+        return _packets(change(_opened(shard)), shards_of, span, shard["shard"][0].as_py())
+
+    return packets.groupBy("shard").applyInArrow(forward, _PACKETS)
+
+
+def _opened(shard: pa.Table) -> np.ndarray:
+    decompressor = zstandard.ZstdDecompressor()
+    parts = [_unpack(packet.as_py(), decompressor) for packet in shard["packet"]]
+    return np.concatenate(parts, axis=1)
+
+
+def _packets(entries: np.ndarray, shards_of: _OfEntries, span: int, sender: int) -> pa.Table:
+    """Address each entry to one of the ``span`` neighbouring shards among which its own lies.
+
+    The sender decides which one, so a key that every sender has is spread over all of them.
+    """
+    target = shards_of(entries) // span
+    order = np.argsort(target.astype(np.min_scalar_type(target.max(initial=0))), kind="stable")
     entries, target = entries.take(order, axis=1), target[order].astype(np.int64)
     starts, lengths = equal_runs(target)
     compressor = zstandard.ZstdCompressor(level=1)
     packets = [_pack(entries[:, at : at + n], compressor) for at, n in zip(starts, lengths)]
-    shards = target[starts] * span + int(scrambled.sum()) % span
+    salt = mix(np.array([sender], np.int64).view(np.uint64)).item()
+    shards = target[starts] * span + salt % span
     return pa.table({"shard": shards, "packet": pa.array(packets, pa.binary())})
 
 

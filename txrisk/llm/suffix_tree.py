@@ -174,6 +174,9 @@ def _count_grams(
         _, found, grams = tokens.in_contexts(np.arange(len(tokens.hashes)), depth, known.value)
         return shards.as_entries(*_summed(grams, found, np.ones_like(found)))
 
+    def combine(entries: np.ndarray) -> np.ndarray:
+        return shards.as_entries(*_summed(*entries))
+
     def frequent(entries: np.ndarray) -> pa.Table:
         grams, found, counts = _summed(*entries.view(np.int64))
         context_hashes = known.value.to_numpy().view(np.int64)[found]
@@ -181,7 +184,7 @@ def _count_grams(
         return counted.filter(counts >= floor)
 
     schema = "gram long, context long, count long"
-    return shards.reduce_shards(exchange.send(documents, entries_of), frequent, schema)
+    return shards.reduce_shards(exchange.send(documents, entries_of, combine), frequent, schema)
 
 
 def _summed(grams: np.ndarray, contexts: np.ndarray, counts: np.ndarray) -> tuple:
