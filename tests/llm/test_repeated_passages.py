@@ -1,6 +1,7 @@
 import random
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 
@@ -14,8 +15,10 @@ from tests.llm.corpora import (
     with_clashing_columns,
 )
 from txrisk import definitions
+from txrisk.llm.arrays import HASH_BASE
 from txrisk.llm.queries import words_left_after_repeats
 from txrisk.llm.repeated_passages import remove_repeated_passages
+from txrisk.llm.shards import Exchange
 
 
 def assert_matches_definition(spark, data_dir):
@@ -52,6 +55,33 @@ def test_windows_merge_into_maximal_intervals_and_white_space_stays(spark):
         assert found[1]["removed"] == [{"start": 1, "end": 8}, {"start": 9, "end": 12}]
 
 
+def test_several_hops_find_the_repeats_of_a_brute_force(spark, monkeypatch):
+    texts = [f"{prose(seed, 30, vocabulary=4)} {prose('common', 9)}" for seed in range(40)]
+    seen, expected = set(), []
+    for words in map(str.split, texts):
+        windows = [tuple(words[start : start + 5]) for start in range(len(words) - 4)]
+        gone = {at + n for at, window in enumerate(windows) if window in seen for n in range(5)}
+        expected.append([word for place, word in enumerate(words) if place not in gone])
+        seen.update(windows)
+
+    monkeypatch.setattr(Exchange, "sized_for", lambda documents: Exchange(20, fan_out=3))
+    found = by_id(remove_repeated_passages(documents_of(spark, texts, partitions=8), 5))
+    assert [found[doc_id]["text"].split() for doc_id in range(len(texts))] == expected
+
+
+def test_windows_that_share_only_one_hash_are_no_repeats(spark, monkeypatch):
+    # Each word is made to hash to its own number, which gives both windows the same polynomial.
+    def own_numbers(words):
+        return np.array(list(map(int, words.to_pylist())), np.uint64)
+
+    monkeypatch.setattr("txrisk.llm.words.hash_strings", own_numbers)
+    monkeypatch.setattr(Exchange, "sized_for", lambda documents: Exchange(1_000))
+    text = f"if(id = 0, '2 5', '1 {int(HASH_BASE) + 5}') AS text"
+    documents = spark.range(3, numPartitions=3).selectExpr("id AS doc_id", text)
+    found = by_id(remove_repeated_passages(documents, 2))
+    assert [found[doc_id]["n_removed"] for doc_id in range(3)] == [0, 0, 2]
+
+
 def test_odd_rows_have_defined_results(spark):
     rows = [(1, long_text()), (2, f"new {long_text()} end")]
     rows += [(3, None), (4, "a"), (4, "b"), (None, "c")]

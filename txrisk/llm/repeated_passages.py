@@ -17,6 +17,9 @@ from txrisk.sources.tables import overwrite_table
 
 WINDOW_WORDS = 13
 
+# Takes the place of the hash of a window that is already known to be a repeat.
+_KNOWN_REPEAT = 0
+
 _RESULT = "text string, n_words long, n_removed long, removed array<struct<start: long, end: long>>"
 
 
@@ -27,8 +30,9 @@ def remove_repeated_passages(
 
     Returns the ``carry`` columns, the ``text`` that is left with its white space, ``n_words``
     before the removal, ``n_removed``, and the maximal ``removed`` intervals of word positions, ends
-    exclusive. All windows are judged on the input. Windows are compared by 64-bit hashes, so among
-    n windows each has a chance of n / 2**64 to be taken for a repeat.
+    exclusive. All windows are judged on the input. Each has two hashes: one picks its shard, and
+    the other is compared there. As shards do not grow with the corpus, the chance of a window to be
+    taken for a repeat stays near 1e-13 at any size.
 
     A null text is empty. A text shorter than a window stays, as does a passage that repeats only
     within its first document. Rows without an id are left out, and rows that share one count as
@@ -46,23 +50,29 @@ def remove_repeated_passages(
 def _repeated_windows(documents: DataFrame, width: int) -> DataFrame:
     """``(doc_id, starts)``: at least one start of each of a document's windows that are repeats."""
     exchange = shards.Exchange.sized_for(documents)
-    by_hash = exchange.send(documents, partial(_window_entries, width=width))
-    by_document = exchange.resend(by_hash, _later_holders)
+    by_hash = exchange.send(
+        documents,
+        partial(_window_entries, width=width, exchange=exchange),
+        combine=lambda entries: _marked(entries, _is_repeat(entries), exchange),
+        addressed=True,
+    )
+    by_document = exchange.resend(by_hash, _repeats_by_document)
     return shards.reduce_shards(by_document, _starts_per_document, "doc_id long, starts array<int>")
 
 
-def _window_entries(chunk: pa.RecordBatch, width: int) -> np.ndarray:
-    """Entries ``(key, doc_id, start, is_repeat)`` for the windows of a chunk.
+def _window_entries(chunk: pa.RecordBatch, width: int, exchange: shards.Exchange) -> np.ndarray:
+    """Entries ``(hash, doc_id, start, shard)`` for the windows of a chunk.
 
     A hash leaves the chunk once, for its first document. In the chunk's later documents it is known
-    to be a repeat, and those entries are keyed by document, so that a common passage is no hot key.
+    to be a repeat.
     """
     words = split_words(chunk["text"])
     window_counts = np.maximum(np.diff(words.bounds) - width + 1, 0)
     starts = ranges(words.bounds[:-1], window_counts)
-    hashes = RollingHash(words.hashes()).of(starts, starts + width)
+    symbols = words.hashes()
+    hashes = RollingHash(symbols).of(starts, starts + width)
+    addresses = exchange.shard_of(RollingHash(mix(symbols)).of(starts, starts + width))
     owners = owners_of(window_counts)
-    doc_ids = chunk["doc_id"].to_numpy()[owners]
 
     order = np.argsort(hashes)
     run_starts, run_lengths = equal_runs(hashes[order])
@@ -72,21 +82,36 @@ def _window_entries(chunk: pa.RecordBatch, width: int) -> np.ndarray:
     is_sent = is_repeat.copy()
     is_sent[firsts] = True
 
-    hashes[is_repeat] = mix(doc_ids[is_repeat].view(np.uint64))
-    fields = hashes, doc_ids, starts - words.bounds[owners], is_repeat
-    return shards.as_entries(*(field[is_sent] for field in fields))
+    fields = hashes, chunk["doc_id"].to_numpy()[owners], starts - words.bounds[owners], addresses
+    entries = shards.as_entries(*(field[is_sent] for field in fields))
+    return _marked(entries, is_repeat[is_sent], exchange)
+
+
+def _marked(entries: np.ndarray, is_repeat: np.ndarray, exchange: shards.Exchange) -> np.ndarray:
+    """Send the known repeats to their documents' shards, so that a common passage is no hot key."""
+    hashes, doc_ids, _, addresses = entries
+    hashes[is_repeat] = _KNOWN_REPEAT
+    addresses[is_repeat] = exchange.shard_of(doc_ids[is_repeat])
+    return entries
 
 
-def _later_holders(entries: np.ndarray) -> np.ndarray:
-    """Entries ``(doc_id, start)``: of a hash's several holders, all but the first repeat it."""
-    hashes, doc_ids, starts, known_repeats = entries.view(np.int64)
+def _is_repeat(entries: np.ndarray) -> np.ndarray:
+    """Of a hash's several holders, all but the first repeat it."""
+    hashes, doc_ids, _, _ = entries.view(np.int64)
     order = np.argsort(hashes)
     run_starts, holders = equal_runs(hashes[order])
     shared = order[ranges(run_starts[holders > 1], holders[holders > 1])]
     holders = holders[holders > 1]
     first_holders = np.minimum.reduceat(doc_ids[shared], bounds_of(holders)[:-1])
-    is_repeat = known_repeats.astype(bool)
+    is_repeat = hashes == _KNOWN_REPEAT
     is_repeat[shared] |= doc_ids[shared] > np.repeat(first_holders, holders)
+    return is_repeat
+
+
+def _repeats_by_document(entries: np.ndarray) -> np.ndarray:
+    """Entries ``(doc_id, start)`` for the repeats among the windows of a shard."""
+    _, doc_ids, starts, _ = entries
+    is_repeat = _is_repeat(entries)
     return shards.as_entries(doc_ids[is_repeat], starts[is_repeat])
 
 
