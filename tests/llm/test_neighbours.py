@@ -2,6 +2,7 @@ import logging
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpora import stored_rows, with_clashing_columns
@@ -56,6 +57,25 @@ def test_clustered_vectors_with_a_hot_copy_need_only_narrow_windows(spark, caplo
     assert window < vector_count / 50
 
 
+def test_vectors_without_clusters_reach_the_recall_in_several_narrow_sweeps(spark, caplog):
+    points = np.random.default_rng(0).normal(size=(3_000, 32))
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    vectors = spark.createDataFrame(pa.table({"vec_id": range(3_000), "embedding": list(points)}))
+    search = CurveSearch(window_step=32, sample_queries=100)
+    with caplog.at_level(logging.INFO, "txrisk.llm.neighbours"):
+        result = nearest_neighbours(vectors, vectors.where("vec_id % 10 = 0"), 10, search)
+    assert recall(result, points, range(0, len(points), 10), 10) >= 0.93
+    windows = [record.args[0] for record in caplog.records]
+    assert len(windows) > 1
+    assert all(window <= 32 * sweep for sweep, window in enumerate(windows, start=1))
+
+
+@pytest.mark.parametrize("setting", [{"recall": 0}, {"recall": 1.1}, {"window_step": 0}])
+def test_a_search_without_a_sound_goal_is_refused(setting):
+    with pytest.raises(ValueError):
+        CurveSearch(**setting)
+
+
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     rows = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (3, [2.0, 1.0]), (2, [2.0, -1.0]), (1, [-1e30, 0.0])]
     rows += enumerate([None, [], [0.0, -0.0], [1.0, None], [np.nan, 1.0], [np.inf, 1.0], [1.0]], 4)

@@ -6,15 +6,19 @@ sorted in between. A query's candidates are the vectors within a window around i
 they are ranked by their exact inner products.
 
 How wide the window must be depends on the data, so it is measured: a few queries are answered by
-brute force, and the window is set to reach the wanted share of their true neighbours.
+brute force, and the window is set to reach the wanted share of their true neighbours. For vectors
+without clusters that width would grow in step with the table. Fresh curves find more neighbours per
+candidate than a wider window does, so the search then makes several sweeps, each along new curves.
 """
 
 import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -37,20 +41,26 @@ class CurveSearch:
 
     The curves are scaled to ``sample_vectors`` vectors, and the window is measured with
     ``sample_queries`` queries; nothing else is collected. The window spans at least ``min_window``
-    vectors to either side. A task compares ``block_vectors`` with about ``block_queries`` at a
-    time.
+    vectors to either side, and in the n-th sweep at most n times ``window_step``. Sweeps go on
+    until the ``recall`` is reached. A task compares ``block_vectors`` with about ``block_queries``
+    at a time.
     """
 
     curves: int = 16
     dimensions: int = 12
     recall: float = 0.96
     min_window: int = 32
+    window_step: int = 4_096
     sample_vectors: int = 4_096
     sample_queries: int = 256
     block_vectors: int = 4_096
     block_queries: int = 1_024
     seed: int = 0
 
+    def __post_init__(self):
+        if not 0 < self.recall <= 1 or self.window_step < 1:
+            raise ValueError("the recall must lie in (0, 1] and the window step must be positive")
+
 
 def nearest_neighbours(
     vectors: DataFrame, queries: DataFrame, k: int = 20, search: CurveSearch = CurveSearch()
@@ -76,12 +86,23 @@ def nearest_neighbours(
     vectors, queries = (rows.where(length == shape["length"]) for rows in (vectors, queries))
 
     with scratch_work(spark, "neighbours") as path:
-        places = materialize(_places(vectors, queries, shape["norm"], search), "places")
-        needed = _measured_window(vectors, queries, places, k, search)
-        window = max(k + 1, search.min_window, needed)
-        logger.info("searching %d of %d vectors to either side", window, shape["rows"])
-        found = _search_windows(vectors, queries, places, shape["rows"], window, k, search)
-        return overwrite_table(_ranked(found, k), path)
+        missed = _true_neighbours(vectors, _sample(queries, search.sample_queries), k)
+        may_miss = int((1 - search.recall) * len(missed))
+        best = small_table(spark, [], _NEIGHBOURS)
+        for sweep in count():
+            with scratch_work(spark, "sweep") as interim_path:
+                places = _places(vectors, queries, shape["norm"], search, search.seed + sweep)
+                missed = _with_least_windows(missed, places)
+                needed = missed["window"][may_miss].as_py() if len(missed) else 0
+                widest = (sweep + 1) * search.window_step
+                window = max(k + 1, search.min_window, min(needed, widest))
+                logger.info("searching %d of %d vectors to either side", window, shape["rows"])
+                found = _search_windows(vectors, queries, places, shape["rows"], window, k, search)
+                best = _ranked(_pairs(found).unionByName(best.drop("rank")), k)
+                if needed <= window:
+                    return overwrite_table(best, path)
+                best = overwrite_table(best, interim_path)
+                missed = missed.filter(pc.field("window") > window)
 
 
 def _usable(rows: DataFrame) -> DataFrame:
@@ -114,11 +135,11 @@ def _on_sphere(points: np.ndarray, largest_norm: float | None) -> np.ndarray:
 
 
 def _places(
-    vectors: DataFrame, queries: DataFrame, largest_norm: float, search: CurveSearch
+    vectors: DataFrame, queries: DataFrame, largest_norm: float, search: CurveSearch, seed: int
 ) -> DataFrame:
     """``(curve, is_vector, vec_id, place)``, where the place counts the vectors before a row."""
     sample = _on_sphere(_matrix(_sample(vectors, search.sample_vectors)["embedding"]), largest_norm)
-    curves = fit_curves(sample, search.curves, search.dimensions, search.seed)
+    curves = fit_curves(sample, search.curves, search.dimensions, seed)
 
     def keyed(rows: DataFrame, is_vector: bool) -> DataFrame:
         @F.arrow_udf("array<long>")
@@ -134,7 +155,8 @@ def _places(
     own = F.col("is_vector").cast("long")
     in_ranges = slice_evenly(keys, ["curve"], order)
     counted = with_running(in_ranges, ["curve"], order, upto=Running(own))
-    return counted.select("curve", "is_vector", "vec_id", (F.col("upto") - own).alias("place"))
+    places = counted.select("curve", "is_vector", "vec_id", (F.col("upto") - own).alias("place"))
+    return materialize(places, "places")
 
 
 def _query_places(places: DataFrame) -> DataFrame:
@@ -142,25 +164,29 @@ def _query_places(places: DataFrame) -> DataFrame:
     return asking.select("curve", F.col("vec_id").alias("query_id"), F.col("place").alias("centre"))
 
 
-def _measured_window(
-    vectors: DataFrame, queries: DataFrame, places: DataFrame, k: int, search: CurveSearch
-) -> int:
-    """The least window in which the sampled queries find enough of their true neighbours."""
-    sample = _sample(queries, search.sample_queries).rename_columns(["query_id", "embedding"])
+def _true_neighbours(vectors: DataFrame, sample: pa.Table, k: int) -> pa.Table:
+    """``(query_id, vec_id)``: the exact answers to a few queries."""
+    sample = sample.rename_columns(["query_id", "embedding"])
 
     def brute_force(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             everything = [slice(None)] * len(sample)
             yield from _shortlists(sample, pa.table(batch), everything, k).to_batches()
 
-    truth = _ranked(vectors.mapInArrow(brute_force, _SHORTLISTS), k).select("query_id", "vec_id")
+    found = _pairs(vectors.mapInArrow(brute_force, _SHORTLISTS))
+    return _ranked(found, k).select("query_id", "vec_id").toArrow()
+
+
+def _with_least_windows(neighbours: pa.Table, places: DataFrame) -> pa.Table:
+    """Each sampled pair with the least ``window`` that finds it on any curve, the widest first."""
+    sampled = places.sparkSession.createDataFrame(neighbours.select(["query_id", "vec_id"]))
     # At most sample_queries * k * curves rows are broadcast.
-    wanted = places.where("is_vector").join(F.broadcast(truth), "vec_id")
+    wanted = places.where("is_vector").join(F.broadcast(sampled), "vec_id")
     pairs = _query_places(places).join(F.broadcast(wanted), ["query_id", "curve"])
     ahead = F.col("place") - F.col("centre")
     least_window = F.min(F.greatest(ahead + 1, -ahead)).alias("window")
     reach = pairs.groupBy("query_id", "vec_id").agg(least_window)
-    return reach.agg(F.ceil(F.percentile("window", search.recall))).first()[0] or 0
+    return reach.toArrow().sort_by([("window", "descending")])
 
 
 def _search_windows(
@@ -232,10 +258,13 @@ def _shortlists(queries: pa.Table, block: pa.Table, windows: list[slice], k: int
     return pa.table({"query_id": query_ids, "found": lists})
 
 
-def _ranked(shortlists: DataFrame, k: int) -> DataFrame:
-    """Merge each query's shortlists. A vector found on several curves is listed once."""
+def _pairs(shortlists: DataFrame) -> DataFrame:
+    return shortlists.select("query_id", F.inline("found"))
+
+
+def _ranked(found: DataFrame, k: int) -> DataFrame:
+    """Each query's ``k`` best pairs. A vector found on several curves is listed once."""
     nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    found = shortlists.select("query_id", F.inline("found"))
     rank = F.dense_rank().over(nearest_first).alias("rank")
     ranked = found.select("query_id", rank, "vec_id", "score")
     return ranked.where(F.col("rank") <= k).distinct()
