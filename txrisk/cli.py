@@ -4,7 +4,7 @@ import argparse
 import inspect
 import logging
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
 
 from pyspark.sql import SparkSession
@@ -20,7 +20,18 @@ _PATHS = ("_path", "_dir", "save_to")
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name."""
-    parser = _parser()
+    parser = argparse.ArgumentParser(prog="txrisk", description="Transaction risk jobs on Spark.")
+    dispatch(parser, argv, catalog.path_jobs() | catalog.standard_jobs(), catalog.stream_jobs())
+
+
+def dispatch(
+    parser: argparse.ArgumentParser,
+    argv: Sequence[str] | None,
+    batch_jobs: Mapping[str, Callable],
+    stream_jobs: Mapping[str, Callable],
+) -> None:
+    """Give the parser a command for each job, and run the one that the arguments name."""
+    _add_commands(parser, batch_jobs, stream_jobs)
     options = vars(parser.parse_args(argv))
     paths = [value.rstrip("/") for key, value in options.items() if key.endswith(_PATHS) and value]
     if len(set(paths)) < len(paths):
@@ -57,13 +68,16 @@ def _run_stream(
         stream_job.start(max_batch_bytes=max_batch_bytes, processingTime=every).awaitTermination()
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="txrisk", description="Transaction risk jobs on Spark.")
+def _add_commands(
+    parser: argparse.ArgumentParser,
+    batch_jobs: Mapping[str, Callable],
+    stream_jobs: Mapping[str, Callable],
+) -> None:
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for name, job in (catalog.path_jobs() | catalog.standard_jobs()).items():
+    for name, job in batch_jobs.items():
         command = _add_command(commands, name, job, _run_batch)
         command.add_argument("--save-to", help="also write the result here, as Parquet")
-    for name, job in catalog.stream_jobs().items():
+    for name, job in stream_jobs.items():
         words = re.sub("(?=[A-Z])", "_", name).lower()
         command = _add_command(commands, f"live{words}", job, _run_stream)
         command.add_argument("--once", action="store_true", help="catch up, then stop")
@@ -75,7 +89,6 @@ def _parser() -> argparse.ArgumentParser:
             type=datetime.fromisoformat,
             help="declare the feeds complete up to this UTC time; runs the job only with --once",
         )
-    return parser
 
 
 def _add_command(commands, name: str, job: Callable, runner: Callable) -> argparse.ArgumentParser:
