@@ -9,6 +9,7 @@
 Verifying means computing the exact multiset overlap. It yields merged classes and never pairs.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import partial
@@ -36,6 +37,8 @@ _SMALL_BLOCK = 20
 # A pool's blocks are so many times smaller than a bucket's.
 _POOL_SPLIT = 8
 
+_MAX_BAND_SLOTS = 8
+
 _MEMBER = ("doc_id", "load", "home", "home_blocks", "class_id")
 
 
@@ -53,6 +56,16 @@ class Similarity:
     band_slots: int = 5
     block_shingles: int = 400_000
 
+    @classmethod
+    def at(cls, threshold: float, shingle_words: int = 5) -> "Similarity":
+        """Another threshold, with bands that miss a pair there as rarely as the usual ones do."""
+        if not 0 < threshold < 1:
+            raise ValueError("the threshold must lie between 0 and 1")
+        usual_match = cls.threshold**cls.band_slots
+        band_slots = min(max(round(math.log(usual_match, threshold)), 1), _MAX_BAND_SLOTS)
+        bands = math.ceil(cls.bands * math.log(1 - usual_match, 1 - threshold**band_slots))
+        return cls(threshold, shingle_words, bands, band_slots)
+
 
 def near_duplicate_classes(
     documents: DataFrame, similarity: Similarity = Similarity()
