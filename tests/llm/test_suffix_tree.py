@@ -65,13 +65,18 @@ class TreeByHand:
             gain += count * math.log(ratio)
         return gain >= self.shape.min_gain * (len(self.stored(context)) + 1)
 
-    def score(self, text):
-        total = 0
+    def states(self, text):
         for context, token in self.events(text):
             while context and context not in self.retained:
                 context = context[1:]
-            total += math.log10(self.probability(context, token))
-        return total
+            yield context, token
+
+    def score(self, text):
+        return sum(math.log10(self.probability(*state)) for state in self.states(text))
+
+
+def values_of(level, column):
+    return level.toArrow()[column].drop_null().to_pylist()
 
 
 def patterned(seed):
@@ -95,7 +100,7 @@ def test_scores_equal_those_of_a_tree_built_by_hand(spark):
         assert sum(by_hand.probability(context, token) for token in tokens) == pytest.approx(1)
 
     tree = fit_suffix_tree(documents_of(spark, training))
-    assert sum(len(level.back_off) for level in tree.levels) == len(by_hand.retained)
+    assert sum(len(values_of(level, "back_off")) for level in tree.levels) == len(by_hand.retained)
     scores = by_id(score_documents(documents_of(spark, training + fresh), tree))
     for doc_id, text in enumerate(training + fresh):
         assert scores[doc_id]["score"] == pytest.approx(by_hand.score(text))
@@ -108,7 +113,26 @@ def test_counts_that_take_several_hops_give_the_same_tree(spark, monkeypatch):
     tree = fit_suffix_tree(documents_of(spark, training, partitions=8), shape)
     assert tree.train_tokens == by_hand.following[()].total()
     stored = [share for context in by_hand.retained for share in by_hand.stored(context).values()]
-    assert sorted(10 ** tree.levels[0].next_token) == pytest.approx(sorted(stored))
+    assert sorted(values_of(tree.levels[1], "probability")) == pytest.approx(sorted(stored))
+
+
+def test_a_phrase_seen_three_times_is_learnt_among_millions_of_tokens(spark):
+    tree = fit_suffix_tree(documents_of(spark, ["a " * 100_000] * 70 + ["p q r s"] * 3))
+    (scored,) = score_documents(documents_of(spark, ["p q r s"]), tree).collect()
+    assert scored["score"] == pytest.approx(math.log10(2.25 / 73 * (2.25 / 3) ** 4))
+
+
+def test_scores_do_not_depend_on_how_much_is_broadcast(spark):
+    training = [patterned(seed) for seed in range(80)]
+    texts = [*training, "p a b y new", "", "q a b y"]
+    by_hand = TreeByHand(training, TreeShape())
+    tree = fit_suffix_tree(documents_of(spark, training))
+    for broadcast_grams in (0, 50):
+        scores = by_id(score_documents(documents_of(spark, texts), tree, broadcast_grams))
+        for doc_id, text in enumerate(texts):
+            depths = [len(context) for context, _ in by_hand.states(text)]
+            assert scores[doc_id]["score"] == pytest.approx(by_hand.score(text))
+            assert scores[doc_id]["mean_depth"] == pytest.approx(sum(depths) / len(depths))
 
 
 def test_the_sample_matches_the_unigram_definition_and_the_tree_beats_it(spark, sample_dir):

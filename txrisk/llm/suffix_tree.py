@@ -3,24 +3,26 @@
 Tokens are the words with A-Z in lower case, then one end mark, which also serves as the context of
 a text's first word. Words and runs of words are known by their 64-bit hashes.
 
-Every count is exact and covers all training text. The vocabulary has no bound and stays a table.
-The nodes below the root are bounded by the least shares in ``TreeShape``, so they can be broadcast.
+Every count is exact and covers all training text. No level has a bound: each stays a table.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
-from typing import NamedTuple
+from functools import reduce
+from itertools import islice
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txrisk.llm import shards
-from txrisk.llm.arrays import HASH_BASE, RollingHash, bounds_of, equal_runs, owners_of, ranges
+from txrisk.llm.arrays import HASH_BASE, bounds_of, equal_runs, owners_of, ranges
 from txrisk.llm.corpus import id_and_text, map_texts, one_row_per_id, scratch_work
 from txrisk.llm.words import split_words
 from txrisk.sources.tables import materialize, overwrite_table
@@ -28,19 +30,16 @@ from txrisk.sources.tables import materialize, overwrite_table
 # No word is a space, so none has the hash of the end mark.
 _END = np.uint64(xxhash.xxh3_64_intdigest(b" "))
 
-_PARTLY_SCORED = """
-    n_tokens long, n_frequent long, base_score double, score double, mean_depth double,
-    rare array<long>
-"""
+# What each occurrence of a gram adds to the sums of its text.
+_TERMS = ("known", "base", "lift", "depth")
 
 
 @dataclass(frozen=True)
 class TreeShape:
     """How a tree is grown.
 
-    A context is considered if it precedes ``min_context_share`` of all tokens. A next token gets a
-    probability of its own there if the two together make up ``min_gram_share``. Both must also
-    occur ``min_count`` times. No level can thus have more than ``1 / min_gram_share`` entries.
+    A next token gets a probability of its own in a context if the two occur together ``min_count``
+    times, however large the corpus is.
 
     ``discount`` is taken off each such count, and the mass that is left follows the parent context.
     A context is retained if its count times the divergence from its parent comes to ``min_gain``
@@ -48,29 +47,23 @@ class TreeShape:
     """
 
     max_depth: int = 3
-    min_context_share: float = 1e-5
-    min_gram_share: float = 5e-7
     min_count: int = 3
     discount: float = 0.75
     min_gain: float = 1.0
 
 
-class Level(NamedTuple):
-    """The contexts of one length, as log10 values by hash."""
-
-    back_off: pd.Series
-    next_token: pd.Series
-
-
 @dataclass(frozen=True)
 class SuffixTree:
-    """A fitted tree. The root gives a token of count c the probability (c + 1) / ``root_mass``."""
+    """A fitted tree. The root gives a token of count c the probability (c + 1) / ``root_mass``.
+
+    ``levels[d]`` has each ``gram`` of a token and the d before it, with its ``count``. If those d
+    are a retained context, it has the token's ``probability`` there, and its ``ratio`` to what
+    backing off would give. If the gram is itself a retained context, it has a ``back_off`` factor.
+    """
 
     train_tokens: int
     root_mass: int
-    frequent_words: pd.Series
-    rare_words: DataFrame
-    levels: list[Level]
+    levels: list[DataFrame]
 
 
 def fit_suffix_tree(documents: DataFrame, shape: TreeShape = TreeShape()) -> SuffixTree:
@@ -82,105 +75,95 @@ def fit_suffix_tree(documents: DataFrame, shape: TreeShape = TreeShape()) -> Suf
     """
     documents = one_row_per_id(id_and_text(documents))
     exchange = shards.Exchange.sized_for(documents)
-    with scratch_work(documents.sparkSession, "vocabulary") as path:
-        words = _count_grams(documents, np.zeros(1, np.uint64), 0, 1, exchange)
-        vocabulary = overwrite_table(words, path)
-        total, distinct = vocabulary.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-        gram_floor = max(shape.min_count, math.ceil(total * shape.min_gram_share))
-        context_floor = max(gram_floor, total * shape.min_context_share)
-
-        grams = [_collected(vocabulary.where(F.col("count") >= gram_floor))]
+    with scratch_work(documents.sparkSession, "suffix-tree") as path:
+        words = materialize(_count_grams(documents, 0, 1, exchange), "vocabulary")
+        total, distinct = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
+        root_mass = total + distinct + 1
+        share = (F.col("count") + 1) / root_mass
+        root = {"suffix": F.lit(0).cast("long"), "probability": share, "ratio": F.lit(1.0)}
+
+        grams = [words.withColumns(root)]
         for depth in range(1, shape.max_depth + 1):
-            contexts = grams[-1].index[grams[-1]["count"] >= context_floor].to_numpy()
-            if not len(contexts):
+            counted = _count_grams(documents, depth, shape.min_count, exchange)
+            counted = materialize(counted, "grams")
+            if counted.isEmpty():
                 break
-            counted = _count_grams(documents, contexts, depth, gram_floor, exchange)
-            grams.append(_collected(counted))
+            grams.append(materialize(_smoothed(counted, grams[-1], shape), "smoothed"))
+        return SuffixTree(total, root_mass, _retained_levels(grams, shape, path))
 
-    root_mass = total + distinct + 1
-    grams[0]["probability"] = (grams[0]["count"] + 1) / root_mass
-    rare_words = vocabulary.where(F.col("count") < gram_floor).select("gram", "count")
-    levels = _retained_levels(grams, shape)
-    return SuffixTree(total, root_mass, grams[0]["count"], rare_words, levels)
 
-
-def score_documents(documents: DataFrame, tree: SuffixTree) -> DataFrame:
+def score_documents(
+    documents: DataFrame, tree: SuffixTree, broadcast_grams: int = 500_000
+) -> DataFrame:
     """Score each token in the state of the longest retained context before it.
 
     Returns ``doc_id``, ``n_tokens``, ``n_known`` (those seen in training), ``base_score`` (the
     log10 probability under the root alone), ``score`` (that under the tree) and the ``mean_depth``
     of the states. Null texts, missing and shared ids and other columns are treated as in fitting.
 
-    No node holds a rare word, so its count adds the same term to both scores. Only those words are
-    joined to the vocabulary, and the frequent ones, which would be hot keys, never are.
+    The most frequent grams would be hot keys, so up to ``broadcast_grams`` of each level are
+    broadcast. All others are joined to the tree, and the scores do not depend on that number.
     """
     spark = documents.sparkSession
-    tables = spark.sparkContext.broadcast((tree.frequent_words, list(map(tuple, tree.levels))))
-    root_mass = tree.root_mass
-    partly_scored = map_texts(
-        one_row_per_id(id_and_text(documents)),
-        lambda texts: _score_texts(texts, root_mass, *tables.value),
-        _PARTLY_SCORED,
-        carry=["doc_id"],
-    )
+    documents = one_row_per_id(id_and_text(documents))
+    terms = [_terms(level, depth) for depth, level in enumerate(tree.levels)]
+    is_hot = F.col("count") * broadcast_grams >= tree.train_tokens
+    hot = spark.sparkContext.broadcast([_collected(level.where(is_hot)) for level in terms])
+    rare = [level.where(~is_hot) for level in terms]
+
+    # One long level is shuffled at a time, which saves disk. Rare words are few and join the pairs.
+    passes = [slice(0, 2), *(slice(depth, depth + 1) for depth in range(2, len(terms)))]
     with scratch_work(spark, "text-scores") as path:
-        partly_scored = materialize(partly_scored, "partly-scored")
-        rare_terms = (
-            partly_scored.select("doc_id", F.explode("rare").alias("gram"))
-            .join(tree.rare_words, "gram")
-            .groupBy("doc_id")
-            .agg(F.count("*").alias("seen"), F.sum(F.log10(F.col("count") + 1)).alias("term"))
-        )
-        seen, term = F.coalesce("seen", F.lit(0)), F.coalesce("term", F.lit(0.0))
-        scored = partly_scored.join(rare_terms, "doc_id", "left").select(
+        parts = _hot_sums(documents, hot)
+        for depths in passes:
+            part = materialize(_rare_sums(documents, rare, hot, depths), "rare-sums")
+            parts = parts.unionByName(part, allowMissingColumns=True)
+        base_score = F.col("base") - F.col("n_tokens") * math.log10(tree.root_mass)
+        scored = _per_document(parts, "n_tokens", *_TERMS).select(
             "doc_id",
             "n_tokens",
-            (F.col("n_frequent") + seen).alias("n_known"),
-            (F.col("base_score") + term).alias("base_score"),
-            (F.col("score") + term).alias("score"),
-            "mean_depth",
+            F.col("known").cast("long").alias("n_known"),
+            base_score.alias("base_score"),
+            (base_score + F.col("lift")).alias("score"),
+            (F.col("depth") / F.col("n_tokens")).alias("mean_depth"),
         )
         return overwrite_table(scored, path)
 
 
 class _Tokens:
-    """The tokens of a chunk of texts, with the hashes of what precedes each."""
+    """The tokens of a chunk of texts."""
 
     def __init__(self, texts: pa.Array):
         words = split_words(pc.ascii_lower(texts))
         self.counts = np.diff(words.bounds) + 1
-        self.longest_context = ranges(np.ones_like(self.counts), self.counts)
-        stream = np.insert(words.hashes(), words.bounds, _END)
-        self.hashes = stream[1:]
-        self._rolling = RollingHash(stream)
+        self._hashes = np.insert(words.hashes(), words.bounds[1:], _END)
 
-    def in_contexts(self, places: np.ndarray, depth: int, contexts: pd.Index) -> tuple:
-        """Those places that follow one of the contexts, which one, and the hashes of the grams."""
-        places = places[self.longest_context[places] >= depth]
-        before = self._rolling.of(places + 1 - depth, places + 1)
-        found = contexts.get_indexer(before)
-        hits = np.flatnonzero(found >= 0)
-        return places[hits], found[hits], before[hits] * HASH_BASE + self.hashes[places[hits]]
+    def grams(self, max_depth: int) -> Iterator[tuple]:
+        """For each depth: which tokens have so long a context, its hash, and that of the gram."""
+        longest_context = ranges(np.ones_like(self.counts), self.counts)
+        contexts = np.zeros_like(self._hashes)
+        for depth in range(max_depth + 1):
+            grams = contexts * HASH_BASE + self._hashes
+            yield longest_context >= depth, contexts, grams
+            contexts = np.roll(grams, 1)
 
 
 def _count_grams(
-    documents: DataFrame, contexts: np.ndarray, depth: int, floor: int, exchange: shards.Exchange
+    documents: DataFrame, depth: int, floor: int, exchange: shards.Exchange
 ) -> DataFrame:
     """``(gram, context, count)`` for each context and next token seen ``floor`` times or more."""
-    known = documents.sparkSession.sparkContext.broadcast(pd.Index(contexts))
 
     def entries_of(chunk: pa.RecordBatch) -> np.ndarray:
-        tokens = _Tokens(chunk["text"])
-        _, found, grams = tokens.in_contexts(np.arange(len(tokens.hashes)), depth, known.value)
-        return shards.as_entries(*_summed(grams, found, np.ones_like(found)))
+        *_, (fits, contexts, grams) = _Tokens(chunk["text"]).grams(depth)
+        ones = np.ones(fits.sum(), np.int64)
+        return shards.as_entries(*_summed(grams[fits], contexts[fits], ones))
 
     def combine(entries: np.ndarray) -> np.ndarray:
         return shards.as_entries(*_summed(*entries))
 
     def frequent(entries: np.ndarray) -> pa.Table:
-        grams, found, counts = _summed(*entries.view(np.int64))
-        context_hashes = known.value.to_numpy().view(np.int64)[found]
-        counted = pa.table({"gram": grams, "context": context_hashes, "count": counts})
+        grams, contexts, counts = _summed(*entries.view(np.int64))
+        counted = pa.table({"gram": grams, "context": contexts, "count": counts})
         return counted.filter(counts >= floor)
 
     schema = "gram long, context long, count long"
@@ -193,62 +176,122 @@ def _summed(grams: np.ndarray, contexts: np.ndarray, counts: np.ndarray) -> tupl
     return grams[order[starts]], contexts[order[starts]], np.add.reduceat(counts[order], starts)
 
 
-def _collected(grams: DataFrame) -> pd.DataFrame:
-    table = grams.toArrow().to_pandas().astype({"gram": np.uint64, "context": np.uint64})
-    return table.set_index("gram").sort_index()
+def _smoothed(grams: DataFrame, shorter: DataFrame, shape: TreeShape) -> DataFrame:
+    """Give each gram its ``probability``, its ``suffix`` and what is ``inherited`` from that.
 
+    A gram's context and its suffix occur at least as often as it does, so both are in ``shorter``.
+    """
 
-def _retained_levels(grams: list[pd.DataFrame], shape: TreeShape) -> list[Level]:
-    """Smooth and test every context, then keep those that pass together with all their suffixes."""
-    grams[0]["suffix"] = np.uint64(0)
-    nodes = [_smooth(longer, shorter, shape) for shorter, longer in zip(grams, grams[1:])]
-    levels, needed = [], np.empty(0, np.uint64)
-    for level_nodes, level_grams in zip(reversed(nodes), reversed(grams)):
-        retained = level_nodes[level_nodes["diverges"] | level_nodes.index.isin(needed)]
-        needed = retained["parent"].to_numpy()
-        stored = level_grams["probability"][level_grams["context"].isin(retained.index)]
-        if len(retained):
-            levels.insert(0, Level(np.log10(retained["back_off"]), np.log10(stored)))
+    @F.arrow_udf("long")
+    def suffix_of(gram: pa.Array, context: pa.Array, parent: pa.Array) -> pa.Array:
+        shift = pc.multiply(pc.subtract(parent, context), HASH_BASE.view(np.int64))
+        return pc.add(gram, shift)
+
+    contexts = shorter.selectExpr("gram AS context", "count AS context_count", "suffix AS parent")
+    return (
+        grams.join(contexts, "context")
+        .withColumn("probability", (F.col("count") - shape.discount) / F.col("context_count"))
+        .withColumn("suffix", suffix_of("gram", "context", "parent"))
+        .join(shorter.selectExpr("gram AS suffix", "probability AS inherited"), "suffix", "left")
+    )
+
+
+def _tested_contexts(grams: DataFrame, shape: TreeShape) -> DataFrame:
+    """``(context, parent, back_off, diverges)`` for every context of these grams."""
+    sums = grams.groupBy("context", "parent", "context_count").agg(
+        ((1 - F.sum("probability")) / (1 - F.sum("inherited"))).alias("back_off"),
+        F.sum(F.col("count") * F.log(F.col("probability") / F.col("inherited"))).alias("gain"),
+        F.sum("count").alias("count"),
+        F.count("*").alias("stored"),
+    )
+    gain = F.col("gain") + (F.col("context_count") - F.col("count")) * F.log("back_off")
+    diverges = gain >= shape.min_gain * (F.col("stored") + 1)
+    return sums.select("context", "parent", "back_off", diverges.alias("diverges"))
+
+
+def _retained_levels(grams: list[DataFrame], shape: TreeShape, path: str) -> list[DataFrame]:
+    """Test every context, keep those that pass with all their suffixes, and store the levels."""
+    levels = []
+    longer = grams[0].selectExpr("context", "suffix AS parent", "1D AS back_off").limit(0)
+    for depth, level in reversed(list(enumerate(grams))):
+        level = level.join(longer.selectExpr("context AS gram", "back_off"), "gram", "left")
+        if depth:
+            needed = longer.selectExpr("parent AS context", "true AS needed").distinct()
+            tested = _tested_contexts(grams[depth], shape).join(needed, "context", "left")
+            longer = materialize(tested.where("diverges OR needed"), "contexts")
+            factors = longer.selectExpr("context", "back_off AS factor")
+            level = (
+                level.join(factors, "context", "left")
+                .withColumn("probability", F.when(F.isnotnull("factor"), F.col("probability")))
+                .withColumn("ratio", F.col("probability") / (F.col("factor") * F.col("inherited")))
+            )
+        level = level.select("gram", "count", "probability", "ratio", "back_off")
+        levels.insert(0, overwrite_table(level, f"{path}/{depth}"))
     return levels
 
 
-def _smooth(grams: pd.DataFrame, shorter: pd.DataFrame, shape: TreeShape) -> pd.DataFrame:
-    """Give the grams a ``suffix`` and a ``probability``, and return their contexts as nodes.
+def _terms(level: DataFrame, depth: int) -> DataFrame:
+    """The ``_TERMS`` of each gram, which make a score a plain sum over the grams of the text.
 
-    A gram's context and its suffix occur at least as often as it does, so both are in ``shorter``.
+    A retained context adds its back-off for the token after it. A stored gram replaces that and the
+    inherited probability by its own. A text's end mark stands in for the context of its first word.
     """
-    contexts = shorter.reindex(grams["context"])
-    last_words = grams.index.to_numpy() - grams["context"].to_numpy() * HASH_BASE
-    grams["suffix"] = contexts["suffix"].to_numpy() * HASH_BASE + last_words
-    grams["probability"] = (grams["count"] - shape.discount) / contexts["count"].to_numpy()
-    inherited = shorter["probability"].reindex(grams["suffix"]).to_numpy()
-    gain = grams["count"] * np.log(grams["probability"] / inherited)
-    sums = grams.assign(inherited=inherited, gain=gain, stored=1).groupby("context").sum()
-
-    nodes = shorter.reindex(sums.index)
-    back_off = (1 - sums["probability"]) / (1 - sums["inherited"])
-    gain = sums["gain"] + (nodes["count"] - sums["count"]) * np.log(back_off)
-    diverges = gain >= shape.min_gain * (sums["stored"] + 1)
-    return pd.DataFrame({"parent": nodes["suffix"], "back_off": back_off, "diverges": diverges})
-
-
-def _score_texts(texts: pa.Array, root_mass: int, frequent_words: pd.Series, levels: list) -> list:
-    """The sums over each text with rare words taken for unseen ones, and those words."""
-    tokens = _Tokens(texts)
-    found = frequent_words.index.get_indexer(tokens.hashes)
-    base = np.log10((np.append(frequent_words.to_numpy(), 0) + 1) / root_mass)[found]
-
-    scores, depths = base.copy(), np.zeros(len(base))
-    places = np.arange(len(base))
-    for depth, (back_off, next_token) in enumerate(levels, start=1):
-        places, states, grams = tokens.in_contexts(places, depth, back_off.index)
-        stored = next_token.index.get_indexer(grams)
-        backed_off = scores[places] + back_off.to_numpy()[states]
-        scores[places] = np.where(stored >= 0, next_token.to_numpy()[stored], backed_off)
-        depths[places] = depth
-
-    owners = owners_of(tokens.counts)
-    base, scores, depths = (np.bincount(owners, values) for values in (base, scores, depths))
-    rare_counts = np.bincount(owners[found < 0], minlength=len(texts))
-    rare = pa.ListArray.from_arrays(bounds_of(rare_counts), tokens.hashes[found < 0].view(np.int64))
-    return [tokens.counts, tokens.counts - rare_counts, base, scores, depths / tokens.counts, rare]
+    is_word = F.lit(depth == 0).cast("double")
+    as_gram = F.coalesce(F.log10("ratio"), F.lit(0.0))
+    as_context = F.coalesce(F.log10("back_off"), F.lit(0.0))
+    return level.select(
+        "gram",
+        "count",
+        is_word.alias("known"),
+        (is_word * F.log10(F.col("count") + 1)).alias("base"),
+        (as_gram + as_context).alias("lift"),
+        F.isnotnull("back_off").cast("double").alias("depth"),
+    )
+
+
+def _collected(terms: DataFrame) -> pd.DataFrame:
+    table = terms.select("gram", *_TERMS).toArrow().to_pandas()
+    return table.astype({"gram": np.uint64}).set_index("gram")
+
+
+def _hot_sums(documents: DataFrame, hot: Broadcast) -> DataFrame:
+    """Each document's ``n_tokens``, and its sums over the broadcast grams."""
+
+    def sums_of(texts: pa.Array) -> list:
+        tokens = _Tokens(texts)
+        owners, sums = owners_of(tokens.counts), np.zeros((len(_TERMS), len(texts)))
+        for table, (fits, _, grams) in zip(hot.value, tokens.grams(len(hot.value) - 1)):
+            found = table.index.get_indexer(grams)
+            hits = np.flatnonzero(fits & (found >= 0))
+            holders, found = owners[hits], found[hits]
+            for total, name in zip(sums, _TERMS):
+                total += np.bincount(holders, table[name].to_numpy()[found], len(texts))
+        return [tokens.counts, *sums]
+
+    schema = ", ".join(["n_tokens long", *(f"{name} double" for name in _TERMS)])
+    return map_texts(documents, sums_of, schema, carry=["doc_id"])
+
+
+def _rare_sums(
+    documents: DataFrame, rare: list[DataFrame], hot: Broadcast, depths: slice
+) -> DataFrame:
+    """The documents' sums over those grams of some levels that are not broadcast."""
+
+    def grams_of(texts: pa.Array) -> list:
+        tokens, wanted, hashes = _Tokens(texts), [], []
+        levels = islice(zip(hot.value, tokens.grams(depths.stop - 1)), depths.start, None)
+        for table, (fits, _, grams) in levels:
+            wanted.append(fits & (table.index.get_indexer(grams) < 0))
+            hashes.append(grams)
+        places = np.flatnonzero(np.column_stack(wanted))
+        bounds = np.searchsorted(places, bounds_of(tokens.counts) * len(wanted))
+        return [pa.ListArray.from_arrays(bounds, np.column_stack(hashes).take(places).view("i8"))]
+
+    grams = map_texts(documents, grams_of, "grams array<long>", carry=["doc_id"])
+    grams = grams.select("doc_id", F.explode("grams").alias("gram"))
+    terms = reduce(DataFrame.union, rare[depths]).where("known > 0 OR lift != 0 OR depth > 0")
+    return _per_document(grams.join(terms.hint("shuffle_hash"), "gram"), *_TERMS)
+
+
+def _per_document(rows: DataFrame, *names: str) -> DataFrame:
+    return rows.groupBy("doc_id").agg(*(F.sum(name).alias(name) for name in names))
