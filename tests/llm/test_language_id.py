@@ -52,15 +52,24 @@ def test_every_row_is_answered_whatever_its_id(spark, model):
     assert [row["lang_pred"] for row in found.collect()] == ["en"] * 3
 
 
-def test_the_sample_and_the_model_keep_their_bounds(spark):
+def test_the_sample_keeps_its_bound(spark):
     spelled = "translate(string(id), '0123456789', 'abcdefghij') AS text"
     documents = spark.range(3_000).selectExpr(
         "id AS doc_id", spelled, "if(id < 5, 'x', 'y') AS lang"
     )
     words, _ = fit_language_model(documents, documents_per_language=100).features[0]
     assert 70 < len(words) < 140
-    features = fit_language_model(documents, max_cells=50).features
-    assert sum(table.size for _, table in features.values()) <= 50
+
+
+def test_every_word_of_a_hundred_languages_is_kept_and_stored_once(spark):
+    # Made-up languages, each with 500 words of its own.
+    spelled = "translate(string(id), '0123456789', 'abcdefghij') AS text"
+    documents = spark.range(50_000).selectExpr("id AS doc_id", spelled, "string(id % 100) AS lang")
+    model = fit_language_model(documents)
+    words, table = model.features[0]
+    assert len(words) == 50_000
+    assert sum(len(values) for _, values in table.known) == 50_000
+    assert identify_languages(documents, model, ["lang"]).where("lang != lang_pred").isEmpty()
 
 
 def test_empty_tables_train_and_predict(spark, model):

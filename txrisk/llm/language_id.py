@@ -32,25 +32,39 @@ _WORD = 0
 _UNSEEN_PENALTY = 0.5
 
 
+class Frequencies(NamedTuple):
+    """Per language, the ascending numbers of the features it has and their log10 frequencies."""
+
+    known: list[tuple[np.ndarray, np.ndarray]]
+    unseen: float
+
+    def of(self, features: np.ndarray) -> Iterator[np.ndarray]:
+        """The log10 frequencies of these features in one language after the other."""
+        wanted, places = np.unique(features, return_inverse=True)
+        for numbers, values in self.known:
+            row = np.full(len(wanted), self.unseen, np.float32)
+            if len(numbers):
+                nearest = np.minimum(np.searchsorted(numbers, wanted), len(numbers) - 1)
+                row = np.where(numbers[nearest] == wanted, values[nearest], row)
+            yield row[places]
+
+
 class LanguageModel(NamedTuple):
     """The languages, most common first, and per order the hashes and log10 frequencies."""
 
     languages: list[str]
-    features: dict[int, tuple[pd.Index, np.ndarray]]
+    features: dict[int, tuple[pd.Index, Frequencies]]
 
 
 def fit_language_model(
-    documents: DataFrame,
-    documents_per_language: int = 5_000,
-    longest_gram: int = 4,
-    max_cells: int = 4_000_000,
+    documents: DataFrame, documents_per_language: int = 5_000, longest_gram: int = 4
 ) -> LanguageModel:
     """Learn frequencies from the rows ``(doc_id, text, lang)`` that have a text and a language.
 
     A language with more than ``documents_per_language`` rows is represented by about that many,
-    drawn by a hash of the id. The model keeps the most frequent features, so many that features
-    times languages stay within ``max_cells``. Repeated rows count each time, and other columns are
-    ignored. More than ``MAX_LANGUAGES`` labels are refused.
+    drawn by a hash of the id. The model keeps every feature of that sample, for just the languages
+    that have it. Repeated rows count each time, and other columns are ignored. More than
+    ``MAX_LANGUAGES`` labels are refused.
     """
     labelled = documents.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
     labelled = labelled.select("doc_id", whole_text().alias("text"), F.col("lang").cast("string"))
@@ -67,10 +81,8 @@ def fit_language_model(
         totals = counts.groupBy("lang", "order").agg(F.sum("count").alias("total"))
         frequency = F.log10(F.col("count") / F.col("total")).alias("frequency")
         features = lookup(counts, totals, ["lang", "order"])
-        features = features.select("order", "feature", "lang", frequency)
-        ranked = features.orderBy(F.desc("frequency"), "order", "feature", "lang")
-        kept = ranked.limit(max_cells // len(sizes)).toArrow()
-    return LanguageModel(list(sizes), _feature_tables(kept, list(sizes)))
+        features = features.select("order", "feature", "lang", frequency).toArrow()
+    return LanguageModel(list(sizes), _feature_tables(features, list(sizes)))
 
 
 def identify_languages(
@@ -145,10 +157,12 @@ def _feature_tables(features: pa.Table, languages: list[str]) -> dict:
             starts = np.arange(len(names)) * order
             hashes = _character_hashes("".join(names.to_pylist())).of(starts, starts + order)
         distinct, places = np.unique(hashes, return_inverse=True)
-        known = rows["frequency"].to_numpy()
-        table = np.full((len(languages), len(distinct)), known.min() - _UNSEEN_PENALTY, np.float32)
-        table[pc.index_in(rows["lang"], pa.array(languages)).to_numpy(), places] = known
-        tables[order] = pd.Index(distinct), table
+        values = rows["frequency"].to_numpy()
+        owners = pc.index_in(rows["lang"], pa.array(languages)).to_numpy()
+        bounds = bounds_of(np.bincount(owners, minlength=len(languages)))
+        parts = np.split(np.lexsort((places, owners)), bounds[1:-1])
+        known = [(places[part], values[part].astype(np.float32)) for part in parts]
+        tables[order] = pd.Index(distinct), Frequencies(known, values.min() - _UNSEEN_PENALTY)
     return tables
 
 
@@ -175,7 +189,8 @@ def _scores(words: pa.Array, model: LanguageModel) -> np.ndarray:
     if _WORD in model.features:
         index, table = model.features[_WORD]
         found = index.get_indexer(hash_strings(words))
-        scores[:, found >= 0] = table[:, found[found >= 0]]
+        for language, frequencies in enumerate(table.of(found[found >= 0])):
+            scores[language, found >= 0] = frequencies
         unseen = unseen[found < 0]
 
     spellings = words.take(unseen)
@@ -189,8 +204,8 @@ def _scores(words: pa.Array, model: LanguageModel) -> np.ndarray:
         found = index.get_indexer(rolling.of(starts, starts + order))
         holders, found = owners_of(gram_counts)[found >= 0], found[found >= 0]
         hits = np.bincount(holders, minlength=len(unseen))
-        for language, frequencies in enumerate(table):
-            sums = np.bincount(holders, frequencies[found], len(unseen))
+        for language, frequencies in enumerate(table.of(found)):
+            sums = np.bincount(holders, frequencies, len(unseen))
             scores[language, unseen] = sums / np.maximum(hits, 1)
         unseen, firsts, lengths = unseen[hits == 0], firsts[hits == 0], lengths[hits == 0]
     return scores
