@@ -15,14 +15,17 @@ Result = TypeVar("Result")
 
 
 def map_concurrently(
-    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]
+    spark: SparkSession,
+    work: Callable[[Item], Result],
+    items: Iterable[Item],
+    at_once: int = MAX_CONCURRENT_JOBS,
 ) -> list[Result]:
     """Apply ``work`` to the items in threads that inherit the caller's context and job group.
 
     An iterative fit is a long series of short jobs that leaves executors idle in between, so
     several fits together take little longer than one.
     """
-    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         futures = [
             pool.submit(copy_context().run, inheritable_thread_target(spark)(work), item)
             for item in items

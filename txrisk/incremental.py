@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from txrisk.operators.deliveries import first_deliveries
-from txrisk.operators.skew import lookup
+from txrisk.operators.skew import broadcast_guard, lookup
 from txrisk.sources.folders import exists, partition_values, read_text, write_text
 from txrisk.sources.tables import (
     ensure_stage,
@@ -248,7 +248,8 @@ class UpsertTable:
         if not later:
             return rows
         changed = self._changes.read(later, numbered=True)
-        unchanged = lookup(rows, changed.select(self.keys), self.keys, "left_anti")
+        guarded = broadcast_guard(changed)
+        unchanged = lookup(rows, guarded(changed.select(self.keys)), self.keys, "left_anti")
         if len(later) > 1:
             age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc(_BATCH)))
             changed = changed.withColumn("_age", age).where("_age = 1")
@@ -278,7 +279,8 @@ class UpsertTable:
         snapshot, _ = self._layers(batch_no)
         rows = increments
         if snapshot:
-            keys = increments.select(self.keys)
+            guarded = broadcast_guard(increments)
+            keys = guarded(increments.select(self.keys))
             touched = lookup(self.read(before=batch_no), keys, self.keys, "left_semi")
             rows = touched.unionByName(increments, allowMissingColumns=True)
         sums = [F.sum(name).alias(name) for name in rows.columns if name not in self.keys]

@@ -3,22 +3,28 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from txrisk.operators.skew import broadcast_guard
+
 _SIZE_TOLERANCE = 0.01
 
 
-def without_known(rows: DataFrame, known: DataFrame, key: str) -> DataFrame:
+def without_known(
+    rows: DataFrame, known: DataFrame, key: str, source: DataFrame | None = None
+) -> DataFrame:
     """Of rows with distinct keys, those whose key is not among the ``known`` rows.
 
     The known side is usually far the larger. Narrowing it to the keys of the rows first lets Spark
-    scan it without a shuffle whenever the rows are few enough to broadcast.
+    scan it without a shuffle whenever the rows are few enough to broadcast. That is judged by
+    their ``source``, if the rows are a part of something that is cheaper to count.
     """
-    repeats = known.select(key).join(rows.select(key), key, "left_semi")
-    return rows.join(repeats, key, "left_anti").select(*rows.columns)
+    guarded = broadcast_guard(rows if source is None else source)
+    repeats = known.select(key).join(guarded(rows.select(key)), key, "left_semi")
+    return rows.join(guarded(repeats), key, "left_anti").select(*rows.columns)
 
 
 def first_deliveries(delivered: DataFrame, known: DataFrame, key: str) -> DataFrame:
     """One row for each key that was delivered, however often, and is not among the known ones."""
-    return without_known(delivered.dropDuplicates([key]), known, key)
+    return without_known(delivered.dropDuplicates([key]), known, key, delivered)
 
 
 def in_deliveries(log: DataFrame, position: Column, count: int) -> list[DataFrame]:

@@ -1,6 +1,6 @@
 """Tools for keys that hold a large share of all rows."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from txrisk.functions.values import quoted
 
 MAX_LISTED_KEYS = 20_000
+MAX_BROADCAST_ROWS = 200_000
 
 # A key of exactly the busy size shows up at least this often in the sample, on average. One of
 # three times that size goes unnoticed with a chance below 1e-9.
@@ -90,6 +91,16 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(table.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
+def broadcast_guard(rows: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A function for join sides no longer than ``rows``; it has them shuffled if those are many.
+
+    Spark chooses a broadcast by compressed size. Keys compress so well that millions of them pass,
+    and their hash table then takes hundreds of megabytes in every process.
+    """
+    are_many = rows.count() > MAX_BROADCAST_ROWS
+    return lambda side: side.hint("merge") if are_many else side
+
+
 def _is_listed(key_sql: Iterable[str], hashes: Iterable[int]) -> Column:
     listed = ", ".join(f"{value}L" for value in hashes)
     return F.expr(f"xxhash64({', '.join(key_sql)}) IN ({listed})")

@@ -39,6 +39,9 @@ BUSY_ROWS_FOR_VALUES = 2_000
 # Counting blocks are this many windows long, so that only one row in twelve is needed twice.
 _WINDOWS_PER_COUNT_BLOCK = 12
 
+# The length, in 64-bit words, of the bit table by which rows are narrowed down.
+NEAR_WORDS = 1 << 18
+
 _FRAME_AGGREGATES = {"sum": F.sum, "mean": F.avg, "max": F.max}
 
 
@@ -133,17 +136,27 @@ def near(
 ) -> DataFrame:
     """Narrow ``rows`` down to those that may lie in a window of one of ``others``.
 
-    Rows are matched by key and by coarse period, so every row in reach is kept, and a few more.
-    ``also_after`` reaches the same distance forwards too.
+    Rows are matched by a hash of key and coarse period, so every row in reach is kept, and some
+    more. The hashes are bits in a table of bounded size, which can be broadcast however many the
+    others are. ``also_after`` reaches the same distance forwards too.
     """
     shifts = (-1, 0, 1) if also_after else (-1, 0)
+    word = F.pmod(F.shiftright("_cell", 6), F.lit(NEAR_WORDS))
+    bit = F.expr("shiftleft(1L, int(_cell & 63))")
     marked = rows.withColumn(TIME, computed_once(F.col(TIME))).withColumn("_near", F.lit(False))
     for key, group in _by_key(windows).items():
+        # Equal values hash alike only if they are of one type.
+        value = F.col(key).cast(rows.select(key).union(others.select(key)).schema[0].dataType)
         period = period_no(TIME, _reach(group))
-        reached = F.explode(F.array(*(period + shift for shift in shifts))).alias("_period")
-        cells = others.select(key, reached).distinct().withColumn("_found", F.lit(True))
-        marked = lookup(marked.withColumn("_period", period), cells, [key, "_period"])
-        marked = marked.withColumn("_near", F.col("_near") | F.col("_found")).drop("_found")
+        reached = F.explode(F.array(*(F.xxhash64(value, period + shift) for shift in shifts)))
+        cells = others.select(reached.alias("_cell"))
+        words = cells.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+        marked = (
+            marked.withColumn("_cell", F.xxhash64(value, period))
+            .join(F.broadcast(words), word == F.col("_word"), "left")
+            .withColumn("_near", F.col("_near") | (F.col("_bits").bitwiseAND(bit) != 0))
+            .drop("_word", "_bits")
+        )
     return marked.where("_near").select(*rows.columns)
 
 

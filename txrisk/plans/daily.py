@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from txrisk.concurrency import map_concurrently
 from txrisk.models.releases import Registry, Release
 from txrisk.operators.features import window_reach, with_features
+from txrisk.operators.skew import broadcast_guard
 from txrisk.plans.maintenance import MerchantProfileTable
 from txrisk.sources.folders import cleans_up, new_work_folder, partition_values
 from txrisk.sources.tables import (
@@ -19,6 +20,9 @@ from txrisk.sources.tables import (
     small_table,
 )
 
+# Each day in progress holds its own broadcast tables, such as the merchant profile of that day.
+DAYS_AT_ONCE = 2
+
 _ID = "transaction_id"
 _DECISIONS = """
     transaction_id bigint, run_date date, tx_count_user_1h bigint, tx_count_merchant_1h bigint,
@@ -80,7 +84,8 @@ class DailyCycle:
         """Write or replace the decisions of a day that has been taken in."""
         batch_no, release = day.toordinal(), self.deployed_release(day)
         delivered = self.incoming.where(F.col("day") == day).select(_ID, "country", "device_type")
-        payments = self.merchants.added.read([batch_no]).join(delivered.distinct(), _ID)
+        guarded = broadcast_guard(delivered)
+        payments = self.merchants.added.read([batch_no]).join(guarded(delivered.distinct()), _ID)
         payments = materialize(payments, "daily-payments")
 
         times = window_reach(payments)
@@ -123,7 +128,7 @@ def run_daily_cycle(
     for previous, day in zip([None, *days], days):
         cycle.refresh(day, previous)
     due = [day for day in days if day >= first_date and (rerun or not cycle.is_decided(day))]
-    map_concurrently(spark, cycle.decide, due)
+    map_concurrently(spark, cycle.decide, due, DAYS_AT_ONCE)
     return cycle.decisions()
 
 

@@ -60,7 +60,7 @@ class ProvisionalScoring(StreamJob):
     def write_batch(self, batch: DataFrame, batch_no: int) -> None:
         history = self.history.current()
         known = history.with_ids(Reach.of(batch, _ID))
-        new = without_known(self.decisions.unseen(batch, _ID, batch_no), known, _ID)
+        new = without_known(self.decisions.unseen(batch, _ID, batch_no), known, _ID, batch)
         new = materialize(new, "new-payments")
 
         times = window_reach(new)
