@@ -1,5 +1,7 @@
 """Reprocessing stored tables with the streaming jobs, as when a job is rebuilt or tried out."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 
 from txrisk.functions.times import epoch_seconds
@@ -10,7 +12,8 @@ from txrisk.streaming.jobs import Feed, StreamJob
 
 DELIVERIES = 3
 
-_ROWS_PER_STATE_PARTITION = 25_000
+_MIN_ROWS_PER_STATE_PARTITION = 25_000
+_MAX_ROWS_PER_STATE_PARTITION = 2_000_000
 
 
 def new_job(spark: SparkSession, job_type: type[StreamJob], **options) -> StreamJob:
@@ -46,8 +49,18 @@ def replay(job: StreamJob, data_dir: str, deliveries: int = DELIVERIES) -> DataF
     return job.result()
 
 
+def state_partitions(rows: int, cores: int) -> int:
+    """Up to one state partition per core, and further ones only when those are full.
+
+    Spark never merges small ones, and each task reports a metric for every partition's stores, so
+    the reports of a batch grow with the square of this number.
+    """
+    waves = max(1, math.ceil(rows / cores / _MAX_ROWS_PER_STATE_PARTITION))
+    return min(waves * cores, 1 + rows // _MIN_ROWS_PER_STATE_PARTITION)
+
+
 def _state_sizing(job: StreamJob, data_dir: str) -> dict[str, int]:
-    """No more state partitions than the tables can fill, as Spark never merges small ones."""
     setting = "spark.sql.shuffle.partitions"
     rows = sum(read_table(job.spark, data_dir, feed.table).count() for feed in job.feeds)
-    return {setting: min(int(job.spark.conf.get(setting)), 1 + rows // _ROWS_PER_STATE_PARTITION)}
+    wanted = state_partitions(rows, job.spark.sparkContext.defaultParallelism)
+    return {setting: min(int(job.spark.conf.get(setting)), wanted)}
