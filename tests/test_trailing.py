@@ -168,3 +168,18 @@ def test_novelty_is_the_same_for_busy_users(spark, odd_dir):
     expected = duckdb_over(odd_dir).sql(definitions.sql("user_novelty_features"))
     result = with_novelty(clean_payments(read_table(spark, odd_dir, "payments")), busy_rows=40)
     assert_same_rows(result.select(*expected.columns), expected)
+
+
+def test_novelty_sorts_a_bounded_number_of_rows_per_task(spark, monkeypatch):
+    monkeypatch.setattr("txrisk.sources.tables.ROWS_PER_SORT", 500)
+    count = 500 * max(24, 3 * spark.sparkContext.defaultParallelism)
+    payments = spark.range(count).selectExpr(
+        "id DIV 2 AS user_id",
+        "id AS event_time",
+        "1L AS merchant_id",
+        "'US' AS country",
+        "'web' AS device_type",
+    )
+    rows = with_novelty(payments).selectExpr("*", "spark_partition_id() AS task").toPandas()
+    assert len(rows) == count and (rows.prior_count == rows.event_time % 2).all()
+    assert rows.task.value_counts().max() < 750

@@ -7,7 +7,7 @@ from txrisk.functions.times import DAY, period_no
 from txrisk.functions.values import flag, or_zero
 from txrisk.operators.running import BUSY_ROWS, SLICE, Running, with_running
 from txrisk.operators.skew import find_busy_keys, lookup
-from txrisk.sources.tables import materialize
+from txrisk.sources.tables import in_small_sorts, materialize
 
 # Each count with the column in which the user's earlier payments must agree with this one.
 FAMILIARITY = {
@@ -29,7 +29,7 @@ def with_novelty(payments: DataFrame, busy_rows: int = BUSY_ROWS) -> DataFrame:
     that value. Ordinary users take one shuffle; busy ones are totalled per second and joined back.
     """
     (busy,) = find_busy_keys(payments, {("user_id",): busy_rows})
-    counted = _in_place(payments.where(~busy.condition))
+    counted = _in_place(payments.where(~busy.condition), payments.count())
     if busy:
         crowded = materialize(payments.where(busy.condition), "busy-users")
         counted = counted.unionByName(_by_seconds(crowded))
@@ -45,14 +45,15 @@ def with_novelty(payments: DataFrame, busy_rows: int = BUSY_ROWS) -> DataFrame:
     return counted.select(*payments.columns, *placed)
 
 
-def _in_place(payments: DataFrame) -> DataFrame:
+def _in_place(payments: DataFrame, row_count: int) -> DataFrame:
     def past(group: list[str]) -> WindowSpec:
         timeline = Window.partitionBy(*group).orderBy(F.asc_nulls_last(_TIME))
         return timeline.rangeBetween(Window.unboundedPreceding, -1)
 
     counts = {name: F.count("*").over(past(group)) for name, group in _GROUPS.items()}
     last_time = F.max(_TIME).over(past(["user_id"]))
-    return payments.repartition("user_id").withColumns(counts | {"_last_time": last_time})
+    by_user = in_small_sorts(payments.repartition("user_id"), row_count, "user_id")
+    return by_user.withColumns(counts | {"_last_time": last_time})
 
 
 def _by_seconds(payments: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import json
 import logging
+import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
@@ -14,6 +15,7 @@ from txrisk.schemas import FEATURES, SHORT_NAMES, TABLES
 from txrisk.sources import folders
 
 PREVIEW_ROWS = 5
+ROWS_PER_SORT = 400_000
 
 _SCHEMA_FILE = "_schema.json"
 _FINISHED_FILE = "_finished"
@@ -68,6 +70,17 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.hint("rebalance") if scan.rdd.getNumPartitions() < cores else scan
 
 
+def in_small_sorts(rows: DataFrame, row_count: int, *keys: str) -> DataFrame:
+    """Ahead of a window over the keys, deal a large table into tasks of about ``ROWS_PER_SORT``.
+
+    Spark sizes tasks by compressed bytes, which take many times the room once they are sorted. A
+    table with no more than that many rows per core is returned as it is.
+    """
+    tasks = math.ceil(row_count / ROWS_PER_SORT)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(math.ceil(tasks / cores) * cores, *keys) if tasks > cores else rows
+
+
 def overwrite_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the Parquet table at ``path`` and return a scan of the written files."""
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
