@@ -134,3 +134,14 @@ def test_payloads_beyond_the_limits_of_the_parser_are_judged_exactly(spark):
     checked = check_requests(log).orderBy("request_id").collect()
     assert [row.verdict for row in checked] == list(verdicts.values())
     assert checked[0].feature_values[0] == 1 / 3
+
+
+def test_an_export_is_cut_into_files_of_bounded_length(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("txrisk.sources.csv_files.MAX_ROWS_PER_FILE", 4)
+    payments = [{"transaction_id": no} for no in range(10)]
+    data_dir = odd_tables.write_tables(tmp_path, payments=payments)
+    exported = ingestion.run_csv_export(spark, table_path(data_dir, "payments"), f"{tmp_path}/csv")
+    files = [path.read_text().splitlines() for path in tmp_path.glob("csv/*.csv")]
+    assert sorted(len(lines) - 1 for lines in files) == [2, 4, 4]
+    assert all(lines[0].startswith("transaction_id,user_id,") for lines in files)
+    assert sorted(row["transaction_id"] for row in exported.collect()) == list(range(10))

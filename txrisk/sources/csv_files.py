@@ -19,6 +19,9 @@ DROP_COLUMNS = (
     "is_fraud",
 )
 
+# A file whose fields may span lines cannot be split, so one task reads all of it.
+MAX_ROWS_PER_FILE = 250_000
+
 _EXPORT_SCHEMA = """
     transaction_id bigint, user_id {key_type}, merchant_id {key_type}, amount double,
     country string, device_type string, timestamp string, is_fraud int
@@ -72,7 +75,8 @@ def write_drop(payments: DataFrame, path: str) -> None:
             "timestamp": parse_time(F.col("tx_timestamp").cast("string")).cast("string"),
         }
     )
-    cleaned.select(*DROP_COLUMNS).write.mode("overwrite").options(**_DIALECT).csv(path)
+    writer = cleaned.select(*DROP_COLUMNS).write.mode("overwrite")
+    writer.options(**_DIALECT, maxRecordsPerFile=MAX_ROWS_PER_FILE).csv(path)
 
 
 def read_written_drop(spark: SparkSession, path: str, key_type: str = "bigint") -> DataFrame:
