@@ -64,6 +64,21 @@ def test_busy_keys_add_no_scan_and_no_join_of_all_payments(spark, odd_dir, plan_
     assert_same_rows(features, duckdb_over(odd_dir).sql(definitions.sql("build_feature_table")))
 
 
+@pytest.mark.parametrize("busy_rows", [40, 200_000], ids=["busy merchants", "none busy"])
+def test_window_tasks_multiply_with_the_rows(spark, odd_dir, plan_of, monkeypatch, busy_rows):
+    payments = read_table(spark, odd_dir, "payments")
+    tasks = max(16, 2 * spark.sparkContext.defaultParallelism)
+    monkeypatch.setattr(trailing, "BUSY_ROWS_FOR_COUNTS", busy_rows)
+    usual = plan_of(feature_table(payments))
+    monkeypatch.setattr("txrisk.sources.tables.ROWS_PER_SORT", payments.count() // tasks)
+    features = feature_table(payments)
+    plan = plan_of(features)
+    sized = re.findall(r"hashpartitioning\((\w+)#.*, (\d+)\), REPARTITION_BY_NUM", plan)
+    assert sorted(key for key, count in sized if int(count) >= tasks) == ["merchant_id", "user_id"]
+    assert plan.count("Exchange hashpartitioning") == usual.count("Exchange hashpartitioning")
+    assert_same_rows(features, duckdb_over(odd_dir).sql(definitions.sql("build_feature_table")))
+
+
 def test_the_profile_reads_three_columns(spark, tiny_dir, plan_of):
     profile = merchant_profile(clean_payments(read_table(spark, tiny_dir, "payments")))
     assert "struct<merchant_id:bigint,amount:double,is_fraud:int>" in plan_of(profile, "formatted")

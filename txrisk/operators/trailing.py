@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from txrisk.functions.times import period_no
 from txrisk.functions.values import computed_once, or_zero, quoted
 from txrisk.operators.skew import BusyKeys, find_busy_keys, lookup
-from txrisk.sources.tables import materialize
+from txrisk.sources.tables import in_small_sorts, materialize
 
 TIME = "event_time"
 
@@ -84,21 +84,22 @@ def with_trailing(
         is_crowded = reduce(or_, (busy.condition for busy in busy_keys.values()))
         crowded = materialize(events.where(is_crowded), "busy-rows")
 
-    result = events
+    result, row_count = events, events.count()
     for key, group in by_key.items():
         if key not in busy_keys:
-            result = _in_place(result, group)
+            result = _in_place(result, group, row_count)
             continue
         is_busy = busy_keys[key].condition
         if key in busy_blocks:
-            result = _counted_in_shards(result, crowded.where(is_busy), group, busy_blocks[key])
+            busy = crowded.where(is_busy)
+            result = _counted_in_shards(result, busy, group, busy_blocks[key], row_count)
             continue
         if result is not events:
             # Dividing these rows would otherwise compute the windows before this key twice.
             result = materialize(result, "windows")
         busy = (crowded if result is events else result).where(is_busy)
         by_seconds = lookup(busy, trailing_by_second(busy, group), [TIME, key])
-        result = _in_place(result.where(~is_busy), group).unionByName(by_seconds)
+        result = _in_place(result.where(~is_busy), group, row_count).unionByName(by_seconds)
     return result.where("_wanted").select(*rows.columns, *(window.name for window in windows))
 
 
@@ -202,15 +203,20 @@ def _find_busy(
     )
 
 
-def _in_place(rows: DataFrame, windows: Sequence[Trailing]) -> DataFrame:
+def _in_place(rows: DataFrame, windows: Sequence[Trailing], row_count: int) -> DataFrame:
     if _only_counts(windows):
-        return _swept(rows, windows, _count_block_seconds(windows), weight=F.lit(1))
+        return _swept(rows, windows, _count_block_seconds(windows), F.lit(1), row_count)
     timeline = Window.partitionBy(windows[0].key).orderBy(TIME)
-    return rows.withColumns({window.name: _over_frame(window, timeline) for window in windows})
+    placed = in_small_sorts(rows, row_count, windows[0].key)
+    return placed.withColumns({window.name: _over_frame(window, timeline) for window in windows})
 
 
 def _counted_in_shards(
-    rows: DataFrame, busy_events: DataFrame, windows: Sequence[Trailing], busy_blocks: BusyKeys
+    rows: DataFrame,
+    busy_events: DataFrame,
+    windows: Sequence[Trailing],
+    busy_blocks: BusyKeys,
+    row_count: int,
 ) -> DataFrame:
     """Count in place. In a sharded block the rows weigh nothing, and its seconds weigh for them."""
     key, shards = windows[0].key, F.col("_shards")
@@ -235,7 +241,8 @@ def _counted_in_shards(
 
     timeline = Window.partitionBy(key, "_block", "_shard").orderBy(TIME)
     counts = {w.name: _count_by_difference("_rows", timeline, w.seconds) for w in windows}
-    counted = dealt.unionByName(seconds, allowMissingColumns=True).withColumns(counts)
+    weighed = dealt.unionByName(seconds, allowMissingColumns=True)
+    counted = in_small_sorts(weighed, row_count, key, "_block", "_shard").withColumns(counts)
     return counted.where(~F.col("_carried")).select(*rows.columns, *counts)
 
 
@@ -264,7 +271,11 @@ def _in_blocks(rows: DataFrame, block_seconds: int, reach: int) -> DataFrame:
 
 
 def _swept(
-    rows: DataFrame, windows: Sequence[Trailing], block_seconds: int, weight: Column | str = "_rows"
+    rows: DataFrame,
+    windows: Sequence[Trailing],
+    block_seconds: int,
+    weight: Column | str = "_rows",
+    row_count: int = 0,
 ) -> DataFrame:
     """Compute windows block by block. Any but counts must be exactly one block long."""
     block = Window.partitionBy(windows[0].key, "_block")
@@ -277,6 +288,7 @@ def _swept(
         for window in windows
     }
     blocks = _in_blocks(rows, block_seconds, _reach(windows))
+    blocks = in_small_sorts(blocks, row_count, windows[0].key, "_block")
     swept = blocks.withColumn("_offset", F.pmod(TIME, F.lit(block_seconds))).withColumns(columns)
     return swept.where(~F.col("_carried")).drop("_block", "_carried", "_offset")
 
