@@ -4,7 +4,8 @@ A window is then bounded in two orders at once, by event time and by arrival. An
 filters its small frames. For a busy key, a window is covered by a few aligned cells of 1, 2, 4, ...
 seconds, and each cell keeps running totals in order of arrival, so the work grows with the
 logarithm of the window's length and not with the rows in it. Nothing is subtracted, so no precision
-is lost.
+is lost. A payment visits dozens of cells, so it is shuffled first, to the one or two blocks of time
+that hold them, and repeated only there. The cells of a block too large for a task are spread out.
 """
 
 from collections.abc import Sequence
@@ -16,9 +17,10 @@ from pyspark.sql import functions as F
 from txrisk.operators.running import Running, slice_busy_groups, with_running
 from txrisk.operators.skew import find_busy_keys
 from txrisk.operators.trailing import TIME, Trailing, near
-from txrisk.sources.tables import materialize
+from txrisk.sources.tables import in_small_sorts, materialize
 
 BUSY_ROWS = 2_000
+CROWDED_BLOCK_ROWS = 100_000
 
 _ID = "transaction_id"
 _TOTALS = ("rows", "amounts", "amount_sum")
@@ -75,41 +77,76 @@ def _from_frames(events: DataFrame, windows: Sequence[Trailing]) -> DataFrame:
 
 
 def _from_cells(events: DataFrame, windows: Sequence[Trailing]) -> DataFrame:
-    level, turn = F.col("level"), F.col("turn")
-    cell = [windows[0].key, "level", "cell"]
-
-    def at_levels(rows: DataFrame, seconds: int) -> DataFrame:
-        top = F.when(F.isnull(TIME), 0).otherwise((seconds + 1).bit_length() - 1)
-        return rows.withColumn("level", F.explode(F.sequence(F.lit(0), top)))
-
-    def cell_of(time: Column) -> Column:
-        return F.call_function("shiftright", time, level)
-
-    entries = (
-        at_levels(events, max(window.seconds for window in windows))
-        .withColumn("cell", cell_of(F.col(TIME)))
-        .groupBy(*cell, turn)
-        .agg(F.count("*"), F.count("amount"), F.sum("amount"))
-        .toDF(*cell, "turn", *_TOTALS)
-    )
-    for window in windows:
-        # Of the cells inside a window, those that no cell of the next level covers lie at its ends.
-        first, stop = cell_of(F.col(TIME) - window.seconds - 1) + 1, cell_of(F.col(TIME) + 1)
-        ends = F.array(F.when(first % 2 != 0, first), F.when(stop % 2 != 0, stop - 1))
-        cover = F.when(F.isnull(TIME), F.array(TIME)).when(first < stop, F.array_compact(ends))
-        readings = at_levels(events.where(turn.isNotNull()), window.seconds)
-        readings = readings.withColumn("cell", F.explode(cover))
-        readings = readings.select(*cell, turn, F.lit(window.name).alias("reader"))
-        entries = entries.unionByName(readings, allowMissingColumns=True)
-
-    order = ["turn", "reader"]
-    sliced = slice_busy_groups(entries, cell, order)
-    totals = with_running(sliced, cell, order, **{name: Running(name) for name in _TOTALS})
-
-    def statistic(window: Trailing) -> Column:
-        is_own = F.col("reader") == window.name
+    levels = (max(window.seconds for window in windows) + 1).bit_length()
+    block, order = (windows[0].key, "block"), ["turn", "reader"]
+    cell = [*block, "level", "cell"]
+
+    copies = materialize(_in_blocks(events, windows, levels), "arrival-blocks")
+    (crowded,) = find_busy_keys(copies, {block: CROWDED_BLOCK_ROWS})
+    ordinary = copies.where(~crowded.condition).repartition(*block)
+    placed = in_small_sorts(ordinary, copies.count() * levels, *block)
+    so_far = Window.partitionBy(*cell).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    sums = {name: F.sum(name).over(so_far) for name in _TOTALS}
+    totals = _in_cells(placed, windows, levels).withColumns(sums)
+    if crowded:
+        visits = _in_cells(copies.where(crowded.condition), windows, levels)
+        sliced = slice_busy_groups(visits, cell, order)
+        running = with_running(sliced, cell, order, **{name: Running(name) for name in _TOTALS})
+        totals = totals.unionByName(running.select(*totals.columns))
+
+    def statistic(window_no: int, window: Trailing) -> Column:
+        is_own = F.col("reader") == window_no
         rows, amounts, amount_sum = (F.sum(F.when(is_own, F.col(name))) for name in _TOTALS)
         return rows if window.statistic == "count" else F.try_divide(amount_sum, amounts)
 
-    read = totals.where(F.isnotnull("reader")).groupBy(turn[_ID].alias(_ID))
-    return read.agg(*(statistic(window).alias(window.name) for window in windows))
+    read = totals.where(F.isnotnull("reader")).groupBy(F.col("turn")[_ID].alias(_ID))
+    return read.agg(*(statistic(no, w).alias(w.name) for no, w in enumerate(windows)))
+
+
+def _in_blocks(events: DataFrame, windows: Sequence[Trailing], levels: int) -> DataFrame:
+    """The ``_TOTALS`` of each arrival, and of each second of the context, by ``block`` of time.
+
+    A block is longer than any window. An arrival is also put into the one where its windows begin.
+    """
+    key, has_turn = windows[0].key, F.isnotnull("turn")
+    seconds = events.where(~has_turn).groupBy(key, TIME, "turn")
+    context = seconds.agg(F.count("*"), F.count("amount"), F.sum("amount"))
+    own_totals = F.lit(1), F.isnotnull("amount").cast("int"), "amount"
+    arrivals = events.where(has_turn).select(key, TIME, "turn", *own_totals)
+    reach = F.when(has_turn, max(window.seconds for window in windows)).otherwise(0)
+    blocks = F.array(F.shiftright(TIME, levels), F.shiftright(F.col(TIME) - reach, levels))
+    totals = context.union(arrivals).toDF(key, TIME, "turn", *_TOTALS)
+    return totals.withColumn("block", F.explode(F.array_distinct(blocks)))
+
+
+def _in_cells(copies: DataFrame, windows: Sequence[Trailing], levels: int) -> DataFrame:
+    """A row for each ``cell`` of its block that a row adds to, or that a window of it reads.
+
+    ``reader`` is the number of that window; only the rows without one keep their totals.
+    """
+    time, level, has_turn = F.col(TIME), F.col("level"), F.isnotnull("turn")
+
+    def cell_of(second: Column) -> Column:
+        return F.call_function("shiftright", second, level)
+
+    def visit(cell: Column, is_made: Column, reader: int | None) -> list[Column]:
+        return [cell, is_made, F.lit(reader).cast("int")]
+
+    visits = visit(cell_of(time), F.lit(True), None)
+    for no, window in enumerate(windows):
+        # Of the cells inside a window, those that no cell of the next level covers lie at its ends.
+        first, stop = cell_of(time - window.seconds - 1) + 1, cell_of(time + 1)
+        at_start, at_end = ((first < stop) & (end % 2 != 0) for end in (first, stop))
+        visits += visit(first, has_turn & (time.isNull() | at_start), no)
+        visits += visit(stop - 1, has_turn & at_end, no)
+
+    top = F.when(time.isNull(), 0).otherwise(levels - 1)
+    stacked = F.stack(F.lit(1 + 2 * len(windows)), *visits).alias("cell", "is_made", "reader")
+    block_of_cell = F.call_function("shiftright", F.col("cell"), levels - level)
+    return (
+        copies.withColumn("level", F.explode(F.sequence(F.lit(0), top)))
+        .select("*", stacked)
+        .where(F.col("is_made") & block_of_cell.eqNullSafe(F.col("block")))
+        .withColumns({name: F.when(F.isnull("reader"), F.col(name)) for name in _TOTALS})
+        .drop(TIME, "is_made")
+    )
