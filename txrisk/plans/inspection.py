@@ -1,13 +1,15 @@
 """A first look at a stored table: its schema, some rows, and figures for each column."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import FractionalType, NumericType, StructField
+from pyspark.sql.types import FractionalType, IntegralType, NumericType, StructField
 
 from txrisk.functions.values import quoted
 from txrisk.plans.features import run_feature_build
 from txrisk.sources.folders import new_work_folder
-from txrisk.sources.tables import preview, table_path
+from txrisk.sources.tables import preview, small_table, table_path
 
 
 def run_table_description(spark: SparkSession, input_path: str) -> DataFrame:
@@ -21,12 +23,8 @@ def run_table_description(spark: SparkSession, input_path: str) -> DataFrame:
     columns = table.agg(F.array(*(_figures(*field) for field in fields)).alias("columns"))
 
     countable = [no for no, field in fields if not isinstance(field.dataType, FractionalType)]
-    texts = (
-        F.when(F.lit(no in countable), F.col(quoted(f.name)).cast("string")) for no, f in fields
-    )
-    values = table.select(F.posexplode(F.array(*texts)).alias("column_no", "value"))
-    variety = values.dropna().distinct().groupBy("column_no").count()
-    distinct_count = F.when(F.col("column_no").isin(countable), F.coalesce("count", F.lit(0)))
+    nothing = small_table(spark, [], "column_no int, distinct_count bigint")
+    variety = reduce(DataFrame.union, (_variety(table, *fields[no]) for no in countable), nothing)
     return (
         columns.select(F.inline("columns"))
         .join(variety, "column_no", "left")
@@ -36,7 +34,7 @@ def run_table_description(spark: SparkSession, input_path: str) -> DataFrame:
             "data_type",
             "row_count",
             "null_count",
-            distinct_count.alias("distinct_count"),
+            "distinct_count",
             "min_value",
             "max_value",
             "mean_value",
@@ -51,6 +49,13 @@ def describe_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_table_description(spark, path)
 
 
+def _variety(table: DataFrame, column_no: int, field: StructField) -> DataFrame:
+    """One column's distinct count from a scan of its own, so that no task holds other columns."""
+    column = F.col(quoted(field.name))
+    value = column if isinstance(field.dataType, IntegralType) else column.cast("string")
+    return table.agg(F.lit(column_no), F.count_distinct(value))
+
+
 def _figures(column_no: int, field: StructField) -> Column:
     column = F.col(quoted(field.name))
     number = (column if isinstance(field.dataType, NumericType) else F.lit(None)).cast("double")
