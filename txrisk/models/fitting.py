@@ -1,4 +1,4 @@
-"""Fitting releases with MLlib."""
+"""Fitting releases, whose models are also stages of MLlib."""
 
 import math
 from collections.abc import Mapping
@@ -7,18 +7,19 @@ from functools import partial
 from typing import ClassVar
 
 from pyspark.ml.classification import GBTClassifier, LogisticRegression
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txrisk.concurrency import map_concurrently
 from txrisk.functions.draws import DEFAULT_SEED, portable_draw
 from txrisk.functions.values import is_fraud, is_labelled
-from txrisk.models import mllib
+from txrisk.models import boosting, mllib
 from txrisk.models.linear import LinearModel
 from txrisk.models.releases import LINEAR, TREES, Release
 from txrisk.models.scaler import SCALED, Scaler
 from txrisk.models.trees import TreeEnsemble
+from txrisk.schemas import FEATURES
 from txrisk.sources.folders import new_work_folder, temporary_work
 from txrisk.sources.tables import cached
 
@@ -29,6 +30,9 @@ _MIN_ROWS_PER_TASK = 20_000
 _MAX_ROWS_PER_TASK = 1_000_000
 _MAX_SMALL_TASKS = 32
 
+# MLlib's boosting caches each row as several objects. More rows than this are packed into bytes.
+MAX_UNPACKED_ROWS = 400_000
+
 
 class MissingClassError(ValueError):
     """Raised when records to learn from or to test on are not of both classes."""
@@ -117,15 +121,15 @@ class LinearLearner:
     max_iterations: int = 30
     tolerance: float = 1e-6
 
-    def fit(self, vectors: DataFrame, stage_path: str | None = None) -> LinearModel:
-        """Fit on ``features``, ``is_fraud`` and ``class_weight``; save the stage if asked to."""
+    def fit(self, prepared: DataFrame, stage_path: str | None = None) -> LinearModel:
+        """Fit on the rows of ``Preparation.transform``; save the stage if asked to."""
         model = LogisticRegression(
             labelCol="is_fraud",
             weightCol="class_weight",
             regParam=self.l2_strength,
             maxIter=self.max_iterations,
             tol=self.tolerance,
-        ).fit(vectors)
+        ).fit(_vectors(prepared))
         if stage_path:
             model.write().overwrite().save(stage_path)
         return mllib.convert_linear(model)
@@ -144,9 +148,10 @@ class TreeLearner:
     bins: int = 32
     seed: int = DEFAULT_SEED
 
-    def fit(self, vectors: DataFrame, stage_path: str | None = None) -> TreeEnsemble:
-        """Fit on ``features`` and ``is_fraud``; keep MLlib's stage if asked to."""
-        model = GBTClassifier(
+    def fit(self, prepared: DataFrame, stage_path: str | None = None) -> TreeEnsemble:
+        """Fit on the rows of ``Preparation.transform``; keep MLlib's stage if asked to."""
+        spark, row_count = prepared.sparkSession, prepared.count()
+        classifier = GBTClassifier(
             labelCol="is_fraud",
             maxIter=self.tree_count,
             maxDepth=self.max_depth,
@@ -154,9 +159,13 @@ class TreeLearner:
             subsamplingRate=self.row_subsample,
             maxBins=self.bins,
             seed=self.seed,
-        ).fit(vectors)
+        )
+        if row_count <= MAX_UNPACKED_ROWS:
+            model = classifier.fit(_vectors(prepared))
+        else:
+            trees = boosting.boost(prepared, row_count, list(SCALED.values()), classifier)
+            model = mllib.tree_stage(spark, trees, classifier)
         # MLlib exposes the nodes only in their saved form.
-        spark = vectors.sparkSession
         with temporary_work(spark):
             path = stage_path or new_work_folder(spark, "trees")
             model.write().overwrite().save(path)
@@ -190,12 +199,11 @@ def fit_release(
     preparation = Preparation(Scaler.from_moments(moments), ClassCounts(*of_all).prior)
 
     placed = records.where(training).repartition(_task_count(counts.labelled), key)
-    assembler = VectorAssembler(inputCols=list(SCALED.values()), outputCol="features")
-    assembled = assembler.transform(preparation.transform(placed.sortWithinPartitions(key)))
     spark = records.sparkSession
-    with cached(assembled.select("features", "is_fraud", "class_weight")) as vectors:
+    with cached(placed.sortWithinPartitions(key).select("is_fraud", *FEATURES)) as rows:
+        prepared = preparation.transform(rows)
         steps = [
-            partial(learner.fit, vectors, stages_path and f"{stages_path}/{name}")
+            partial(learner.fit, prepared, stages_path and f"{stages_path}/{name}")
             for name, learner in learners.items()
         ]
         if stages_path:
@@ -204,6 +212,11 @@ def fit_release(
     return Release(preparation.scaler, dict(zip(learners, models)), train_rows=counts.labelled)
 
 
+def _vectors(prepared: DataFrame) -> DataFrame:
+    features = array_to_vector(F.array(*SCALED.values())).alias("features")
+    return prepared.select(features, "is_fraud", "class_weight")
+
+
 def _task_count(rows: int) -> int:
     """MLlib seeds its subsamples by partition, so this must depend on nothing but the rows."""
     small_tasks = min(_MAX_SMALL_TASKS, math.ceil(rows / _MIN_ROWS_PER_TASK))

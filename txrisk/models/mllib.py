@@ -2,11 +2,12 @@
 
 from collections import defaultdict
 
-from pyspark.ml.classification import GBTClassificationModel, LogisticRegressionModel
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, LogisticRegressionModel
 from pyspark.ml.feature import StandardScalerModel, VectorAssembler
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import Row, SparkSession
 
+from txrisk.models.boosting import GrownTree
 from txrisk.models.linear import LinearModel
 from txrisk.models.scaler import Scaler
 from txrisk.models.trees import Node, Tree, TreeEnsemble
@@ -30,6 +31,33 @@ def save_scaling_stages(spark: SparkSession, scaler: Scaler, folder: str) -> Non
     write_text(spark, f"{folder}/scaler.json", scaler.to_json())
 
 
+def tree_stage(
+    spark: SparkSession, trees: list[GrownTree], settings: GBTClassifier
+) -> GBTClassificationModel:
+    """MLlib's stage for trees that were grown with these settings."""
+    spark_package, array = spark._jvm.org.apache.spark, settings._new_java_array
+    double, nodes = spark.sparkContext._gateway.jvm.double, spark_package.ml.tree
+    leaf, fork, split = nodes.LeafNode, nodes.InternalNode, nodes.ContinuousSplit
+    model = spark_package.ml.regression.DecisionTreeRegressionModel
+    statistics = spark_package.mllib.tree.impurity.VarianceCalculator
+
+    def convert(tree: GrownTree, node_no: int = 1):
+        node = tree.nodes[node_no]
+        moments = statistics(array(node.moments.tolist(), double), int(node.moments[0]))
+        if node.feature_no is None:
+            return leaf(node.value, moments.calculate(), moments)
+        children = convert(tree, 2 * node_no), convert(tree, 2 * node_no + 1)
+        rule = split(node.feature_no, node.threshold)
+        return fork(node.value, moments.calculate(), node.gain, *children, rule, moments)
+
+    members = [model(f"tree_{no}", convert(tree), len(FEATURES)) for no, tree in enumerate(trees)]
+    weights = array([tree.weight for tree in trees], double)
+    ensemble = spark_package.ml.classification.GBTClassificationModel(
+        settings.uid, array(members, model), weights, len(FEATURES), 2
+    )
+    return settings._copyValues(GBTClassificationModel(ensemble))
+
+
 def convert_scaler(model: StandardScalerModel) -> Scaler:
     """The scaler that does what a fitted ``StandardScaler`` does."""
     mean = _by_feature(model.mean) if model.getWithMean() else dict.fromkeys(FEATURES, 0.0)
