@@ -3,7 +3,9 @@ import pandas as pd
 import pytest
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 
+from tests import by_hand
 from tests.comparison import assert_same_rows
+from txrisk import catalog
 from txrisk.models import fitting
 from txrisk.models.releases import TREES
 from txrisk.schemas import FEATURES
@@ -51,3 +53,15 @@ def test_a_large_table_is_packed_and_every_row_counts(spark, monkeypatch):
     learner = fitting.TreeLearner(tree_count=2, row_subsample=1.0)
     first, _ = fitting.fit_release(records, "id", {TREES: learner}).models[TREES].trees
     assert [node.node_value for node in first.nodes.values()] == [(14 - 500_000) / 500_000]
+
+
+@pytest.fixture
+def packed_result(spark, odd_dir, monkeypatch):
+    always_pack(monkeypatch)
+    return lambda name: catalog.standard_jobs()[name](spark, odd_dir).toPandas()
+
+
+def test_planted_rules_are_learnt_from_packed_rows(packed_result):
+    rows = packed_result("planted_rule_recovery")
+    harmless = rows.gbt_probability[rows.fraud_chance == 0].mean()
+    assert harmless <= 0.15 < rows.gbt_probability[rows.rule_label == 1].mean()
