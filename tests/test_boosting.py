@@ -65,3 +65,9 @@ def test_planted_rules_are_learnt_from_packed_rows(packed_result):
     rows = packed_result("planted_rule_recovery")
     harmless = rows.gbt_probability[rows.fraud_chance == 0].mean()
     assert harmless <= 0.15 < rows.gbt_probability[rows.rule_label == 1].mean()
+
+
+def test_every_fold_is_validated_on_packed_rows(packed_result):
+    report = packed_result("cross_validate_models")
+    assert len(report) == len(report.groupby(["candidate", "fold_no"])) == 15
+    assert (report.roc_auc >= 0.72).all()
