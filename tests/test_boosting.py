@@ -61,6 +61,11 @@ def packed_result(spark, odd_dir, monkeypatch):
     return lambda name: catalog.standard_jobs()[name](spark, odd_dir).toPandas()
 
 
+def test_leak_free_training_learns_from_packed_rows(packed_result):
+    rows = packed_result("train_leak_free_models")
+    assert by_hand.roc_area(rows.gbt_probability, rows.is_fraud) >= 0.72
+
+
 def test_planted_rules_are_learnt_from_packed_rows(packed_result):
     rows = packed_result("planted_rule_recovery")
     harmless = rows.gbt_probability[rows.fraud_chance == 0].mean()
