@@ -17,6 +17,7 @@ from tests.llm.corpora import (
     with_clashing_columns,
 )
 from txrisk import definitions
+from txrisk.llm import shards, sieve
 from txrisk.llm.queries import text_likelihoods
 from txrisk.llm.shards import Exchange
 from txrisk.llm.suffix_tree import TreeShape, fit_suffix_tree, score_documents
@@ -166,3 +167,27 @@ def test_empty_tables_train_and_score(spark):
     tree = fit_suffix_tree(documents_of(spark, []))
     assert score_documents(documents_of(spark, []), tree).collect() == []
     assert score_documents(documents_of(spark, ["a b"]), tree).collect() == [(0, 3, 0, 0, 0, 0)]
+
+
+def test_grams_with_a_rare_part_are_not_shuffled_for_counting(spark, monkeypatch):
+    shuffled, reduce_shards = [], shards.reduce_shards
+
+    def counting(packets, work, schema):
+        sizes = reduce_shards(packets, lambda found: pa.table({"n": [len(found[0])]}), "n long")
+        shuffled.append(sum(size for (size,) in sizes.collect()))
+        return reduce_shards(packets, work, schema)
+
+    monkeypatch.setattr(shards, "reduce_shards", counting)
+    texts = [" ".join(map(str, range(5000))), *["p q r"] * 3]
+    tree = fit_suffix_tree(documents_of(spark, texts), TreeShape(max_depth=2))
+    assert values_of(tree.levels[2], "count") == [3, 3, 3]
+    assert shuffled[2] <= 9
+
+
+def test_an_overfull_sieve_changes_no_score(spark, monkeypatch):
+    monkeypatch.setattr(sieve, "MAX_WORD_BITS", 1)
+    texts, shape = [patterned(seed) for seed in range(80)], TreeShape(max_depth=2)
+    by_hand, documents = TreeByHand(texts, shape), documents_of(spark, texts)
+    scores = by_id(score_documents(documents, fit_suffix_tree(documents, shape), 50))
+    for doc_id, text in enumerate(texts):
+        assert scores[doc_id]["score"] == pytest.approx(by_hand.score(text))

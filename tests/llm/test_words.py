@@ -10,7 +10,7 @@ from tests.llm.corpora import ODD_TEXTS, documents_of, prose
 from txrisk.llm import shards
 from txrisk.llm.arrays import HASH_BASE, RollingHash
 from txrisk.llm.corpus import chunks, id_and_text, one_row_per_id
-from txrisk.llm.words import split_words
+from txrisk.llm.words import hash_words, split_words
 
 
 @settings(deadline=None, database=None)
@@ -89,3 +89,11 @@ def test_a_key_of_every_chunk_is_combined_on_its_way(spark):
     packets = shards.Exchange(27, fan_out=3).send(copies, entries_of, combine)
     (row,) = shards.reduce_shards(packets, reduce, "key long, count long, crowd long").collect()
     assert (row["key"], row["count"]) == (7, 27) and row["crowd"] <= 9
+
+
+def test_words_of_any_length_share_a_hash_only_if_they_are_equal():
+    words = ["a" * at + odd + "a" * rest for at in range(70) for rest in range(9) for odd in "b\0é"]
+    hashes, bounds = hash_words(pa.array([" ".join(words), "", "\n".join(reversed(words))]))
+    assert bounds.tolist() == [0, len(words), len(words), 2 * len(words)]
+    assert (hashes == hashes[::-1]).all() and len(set(hashes)) == len(words)
+    assert hash_words(pa.array([""]))[0].tolist() == []

@@ -4,10 +4,12 @@ Tokens are the words with A-Z in lower case, then one end mark, which also serve
 a text's first word. Words and runs of words are known by their 64-bit hashes.
 
 Every count is exact and covers all training text. No level has a bound: each stays a table.
+Bloom filters only spare the shuffles those grams that cannot be in the tree, and change no result.
 """
 
 import math
 from collections.abc import Iterator
+from contextlib import nullcontext
 from dataclasses import dataclass
 from functools import reduce
 from itertools import islice
@@ -21,18 +23,23 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from txrisk.functions.values import or_zero
 from txrisk.llm import shards
 from txrisk.llm.arrays import HASH_BASE, bounds_of, equal_runs, owners_of, ranges
 from txrisk.llm.corpus import id_and_text, map_texts, one_row_per_id, scratch_work
-from txrisk.llm.words import split_words
+from txrisk.llm.sieve import broadcast_sieve
+from txrisk.llm.words import hash_words
 from txrisk.sources.tables import materialize, overwrite_table
 
-# No word is a space, so none has the hash of the end mark.
+# No word is a space, so that stands for the end mark.
 _END = np.uint64(xxhash.xxh3_64_intdigest(b" "))
 
 # What each occurrence of a gram adds to the sums of its text.
 _TERMS = ("known", "base", "lift", "depth")
 
+# Levels share a scoring pass while it shuffles no more grams per token than this, which saves disk.
+_GRAMS_PER_TOKEN = 0.6
+
 
 @dataclass(frozen=True)
 class TreeShape:
@@ -76,7 +83,7 @@ def fit_suffix_tree(documents: DataFrame, shape: TreeShape = TreeShape()) -> Suf
     documents = one_row_per_id(id_and_text(documents))
     exchange = shards.Exchange.sized_for(documents)
     with scratch_work(documents.sparkSession, "suffix-tree") as path:
-        words = materialize(_count_grams(documents, 0, 1, exchange), "vocabulary")
+        words = _count_grams(documents, 0, 1, exchange)
         total, distinct = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
         root_mass = total + distinct + 1
         share = (F.col("count") + 1) / root_mass
@@ -84,8 +91,10 @@ def fit_suffix_tree(documents: DataFrame, shape: TreeShape = TreeShape()) -> Suf
 
         grams = [words.withColumns(root)]
         for depth in range(1, shape.max_depth + 1):
-            counted = _count_grams(documents, depth, shape.min_count, exchange)
-            counted = materialize(counted, "grams")
+            frequent = grams[-1].where(F.col("count") >= shape.min_count)
+            # Nearly all tokens are frequent words, so sieving their pairs would not pay.
+            with broadcast_sieve(frequent, "gram") if depth > 1 else nullcontext() as shorter:
+                counted = _count_grams(documents, depth, shape.min_count, exchange, shorter)
             if counted.isEmpty():
                 break
             grams.append(materialize(_smoothed(counted, grams[-1], shape), "smoothed"))
@@ -106,20 +115,19 @@ def score_documents(
     """
     spark = documents.sparkSession
     documents = one_row_per_id(id_and_text(documents))
-    terms = [_terms(level, depth) for depth, level in enumerate(tree.levels)]
+    levels = [_terms(level, depth) for depth, level in enumerate(tree.levels)]
+    terms = reduce(DataFrame.union, levels)
     is_hot = F.col("count") * broadcast_grams >= tree.train_tokens
-    hot = spark.sparkContext.broadcast([_collected(level.where(is_hot)) for level in terms])
-    rare = [level.where(~is_hot) for level in terms]
-
-    # One long level is shuffled at a time, which saves disk. Rare words are few and join the pairs.
-    passes = [slice(0, 2), *(slice(depth, depth + 1) for depth in range(2, len(terms)))]
-    with scratch_work(spark, "text-scores") as path:
-        parts = _hot_sums(documents, hot)
-        for depths in passes:
-            part = materialize(_rare_sums(documents, rare, hot, depths), "rare-sums")
-            parts = parts.unionByName(part, allowMissingColumns=True)
+    hot = spark.sparkContext.broadcast([_collected(level.where(is_hot)) for level in levels])
+    rare = terms.where(~is_hot)
+
+    with scratch_work(spark, "text-scores") as path, broadcast_sieve(terms, "gram") as sieve:
+        parts = [
+            materialize(_level_sums(documents, hot, rare, sieve, depths), "sums")
+            for depths in _passes(tree, rare, sieve.value.error_rate())
+        ]
         base_score = F.col("base") - F.col("n_tokens") * math.log10(tree.root_mass)
-        scored = _per_document(parts, "n_tokens", *_TERMS).select(
+        scored = _per_document(reduce(DataFrame.union, parts), "n_tokens", *_TERMS).select(
             "doc_id",
             "n_tokens",
             F.col("known").cast("long").alias("n_known"),
@@ -134,9 +142,9 @@ class _Tokens:
     """The tokens of a chunk of texts."""
 
     def __init__(self, texts: pa.Array):
-        words = split_words(pc.ascii_lower(texts))
-        self.counts = np.diff(words.bounds) + 1
-        self._hashes = np.insert(words.hashes(), words.bounds[1:], _END)
+        hashes, bounds = hash_words(pc.ascii_lower(texts))
+        self.counts = np.diff(bounds) + 1
+        self._hashes = np.insert(hashes, bounds[1:], _END)
 
     def grams(self, max_depth: int) -> Iterator[tuple]:
         """For each depth: which tokens have so long a context, its hash, and that of the gram."""
@@ -149,14 +157,25 @@ class _Tokens:
 
 
 def _count_grams(
-    documents: DataFrame, depth: int, floor: int, exchange: shards.Exchange
+    documents: DataFrame,
+    depth: int,
+    floor: int,
+    exchange: shards.Exchange,
+    shorter: Broadcast | None = None,
 ) -> DataFrame:
-    """``(gram, context, count)`` for each context and next token seen ``floor`` times or more."""
+    """Store ``(gram, context, count)`` for each context and token seen ``floor`` times or more.
+
+    The context and the suffix of such a gram are seen as often, so both pass the sieve ``shorter``.
+    """
 
     def entries_of(chunk: pa.RecordBatch) -> np.ndarray:
         *_, (fits, contexts, grams) = _Tokens(chunk["text"]).grams(depth)
-        ones = np.ones(fits.sum(), np.int64)
-        return shards.as_entries(*_summed(grams[fits], contexts[fits], ones))
+        if shorter is not None:
+            # A gram's suffix is the context of the next one.
+            passes = shorter.value.may_hold(contexts)
+            fits &= passes & np.roll(passes, -1)
+        places = np.flatnonzero(fits)
+        return shards.as_entries(*_summed(grams[places], contexts[places], np.ones_like(places)))
 
     def combine(entries: np.ndarray) -> np.ndarray:
         return shards.as_entries(*_summed(*entries))
@@ -167,7 +186,8 @@ def _count_grams(
         return counted.filter(counts >= floor)
 
     schema = "gram long, context long, count long"
-    return shards.reduce_shards(exchange.send(documents, entries_of, combine), frequent, schema)
+    packets = exchange.send(documents, entries_of, combine)
+    return materialize(shards.reduce_shards(packets, frequent, schema), "grams")
 
 
 def _summed(grams: np.ndarray, contexts: np.ndarray, counts: np.ndarray) -> tuple:
@@ -240,13 +260,14 @@ def _terms(level: DataFrame, depth: int) -> DataFrame:
     as_gram = F.coalesce(F.log10("ratio"), F.lit(0.0))
     as_context = F.coalesce(F.log10("back_off"), F.lit(0.0))
     return level.select(
+        F.lit(depth).alias("level"),
         "gram",
         "count",
         is_word.alias("known"),
         (is_word * F.log10(F.col("count") + 1)).alias("base"),
         (as_gram + as_context).alias("lift"),
         F.isnotnull("back_off").cast("double").alias("depth"),
-    )
+    ).where("known > 0 OR lift != 0 OR depth > 0")
 
 
 def _collected(terms: DataFrame) -> pd.DataFrame:
@@ -254,43 +275,55 @@ def _collected(terms: DataFrame) -> pd.DataFrame:
     return table.astype({"gram": np.uint64}).set_index("gram")
 
 
-def _hot_sums(documents: DataFrame, hot: Broadcast) -> DataFrame:
-    """Each document's ``n_tokens``, and its sums over the broadcast grams."""
-
-    def sums_of(texts: pa.Array) -> list:
-        tokens = _Tokens(texts)
-        owners, sums = owners_of(tokens.counts), np.zeros((len(_TERMS), len(texts)))
-        for table, (fits, _, grams) in zip(hot.value, tokens.grams(len(hot.value) - 1)):
-            found = table.index.get_indexer(grams)
-            hits = np.flatnonzero(fits & (found >= 0))
-            holders, found = owners[hits], found[hits]
-            for total, name in zip(sums, _TERMS):
-                total += np.bincount(holders, table[name].to_numpy()[found], len(texts))
-        return [tokens.counts, *sums]
-
-    schema = ", ".join(["n_tokens long", *(f"{name} double" for name in _TERMS)])
-    return map_texts(documents, sums_of, schema, carry=["doc_id"])
+def _passes(tree: SuffixTree, rare: DataFrame, error_rate: float) -> Iterator[range]:
+    """Runs of levels to score together, judged by how often their rare grams were seen."""
+    occurrences = dict(rare.groupBy("level").sum("count").collect())
+    start, load = 0, 0.0
+    for depth in range(len(tree.levels)):
+        share = occurrences.get(depth, 0) / tree.root_mass + (error_rate if depth else 0.0)
+        if depth > start and load + share > _GRAMS_PER_TOKEN:
+            yield range(start, depth)
+            start, load = depth, 0.0
+        load += share
+    yield range(start, len(tree.levels))
 
 
-def _rare_sums(
-    documents: DataFrame, rare: list[DataFrame], hot: Broadcast, depths: slice
+def _level_sums(
+    documents: DataFrame, hot: Broadcast, rare: DataFrame, sieve: Broadcast, depths: range
 ) -> DataFrame:
-    """The documents' sums over those grams of some levels that are not broadcast."""
+    """The documents' sums over the grams of some levels. The root's level adds ``n_tokens``."""
 
-    def grams_of(texts: pa.Array) -> list:
-        tokens, wanted, hashes = _Tokens(texts), [], []
+    def sums_and_rest(texts: pa.Array) -> list:
+        tokens, holders, rest = _Tokens(texts), [], []
+        owners, sums = owners_of(tokens.counts), np.zeros((len(_TERMS), len(texts)))
         levels = islice(zip(hot.value, tokens.grams(depths.stop - 1)), depths.start, None)
         for table, (fits, _, grams) in levels:
-            wanted.append(fits & (table.index.get_indexer(grams) < 0))
-            hashes.append(grams)
-        places = np.flatnonzero(np.column_stack(wanted))
-        bounds = np.searchsorted(places, bounds_of(tokens.counts) * len(wanted))
-        return [pa.ListArray.from_arrays(bounds, np.column_stack(hashes).take(places).view("i8"))]
-
-    grams = map_texts(documents, grams_of, "grams array<long>", carry=["doc_id"])
-    grams = grams.select("doc_id", F.explode("grams").alias("gram"))
-    terms = reduce(DataFrame.union, rare[depths]).where("known > 0 OR lift != 0 OR depth > 0")
-    return _per_document(grams.join(terms.hint("shuffle_hash"), "gram"), *_TERMS)
+            places = np.flatnonzero(fits & sieve.value.may_hold(grams))
+            found = table.index.get_indexer(grams[places])
+            hits, misses = np.flatnonzero(found >= 0), places[found < 0]
+            hit_owners, found = owners[places[hits]], found[hits]
+            for total, name in zip(sums, _TERMS):
+                total += np.bincount(hit_owners, table[name].to_numpy()[found], len(texts))
+            holders.append(owners[misses])
+            rest.append(grams[misses])
+        holders, rest = np.concatenate(holders), np.concatenate(rest).view(np.int64)
+        bounds = bounds_of(np.bincount(holders, minlength=len(texts)))
+        rest = pa.ListArray.from_arrays(bounds, rest[np.argsort(holders, kind="stable")])
+        return [tokens.counts * (0 in depths), *sums, rest]
+
+    schema = ", ".join(["n_tokens long", *(f"{name} double" for name in _TERMS)])
+    texts = map_texts(documents, sums_and_rest, f"{schema}, rest array<long>", carry=["doc_id"])
+    # The sums over the broadcast grams ride on a document's first row. If it has no other gram, the
+    # hash of its id serves as one that is not in the tree, where null would be a hot key.
+    grams = texts.select("*", F.posexplode_outer("rest").alias("place", "gram")).select(
+        "doc_id",
+        F.coalesce("gram", F.xxhash64("doc_id")).alias("gram"),
+        F.when(or_zero("place") == 0, F.struct("n_tokens", *_TERMS)).alias("hot"),
+    )
+    terms = rare.where(F.col("level").isin(*depths)).hint("shuffle_hash")
+    added = ((or_zero(f"hot.{name}") + or_zero(name)).alias(name) for name in _TERMS)
+    joined = grams.join(terms, "gram", "left").select("doc_id", "hot.n_tokens", *added)
+    return _per_document(joined, "n_tokens", *_TERMS)
 
 
 def _per_document(rows: DataFrame, *names: str) -> DataFrame:

@@ -6,7 +6,10 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
-from txrisk.llm.arrays import bounds_of
+from txrisk.llm.arrays import HASH_BASE, bounds_of, mix
+
+# Words of up to this many bytes are hashed together, eight bytes at a time.
+_SHORT_WORD_BYTES = 64
 
 
 class Words(NamedTuple):
@@ -27,15 +30,40 @@ def split_words(texts: pa.Array) -> Words:
     """The runs of characters between ASCII white space, which is the space and 0x09 to 0x0D."""
     data, offsets = text_bytes(texts)
     in_word = ~is_space(data)
-    continues = np.zeros(len(data) + 1, bool)
-    continues[1:-1] = in_word[1:] & in_word[:-1]
-    continues[offsets] = False
-    starts = np.flatnonzero(in_word & ~continues[:-1])
-    stops = np.flatnonzero(in_word & ~continues[1:]) + 1
+    starts, stops = _word_spans(in_word, offsets)
     distinct, codes = distinct_strings(data[in_word], bounds_of(stops - starts))
     return Words(distinct, codes, np.searchsorted(starts, offsets), starts, stops)
 
 
+def hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of each word of ``split_words``, and the bounds between the texts.
+
+    This skips the search for the distinct words, and its hashes are not those of ``Words``.
+    """
+    data, offsets = text_bytes(texts)
+    starts, stops = _word_spans(~is_space(data), offsets)
+    lengths = (stops - starts).view(np.uint64)
+    eights = np.ndarray(len(data), "<u8", np.pad(data, (0, 8)), strides=(1,))
+
+    def piece(words: np.ndarray | slice, at: int) -> np.ndarray:
+        return eights[starts[words] + at] << 64 - 8 * np.minimum(lengths[words] - at, 8)
+
+    hashes = mix(lengths * HASH_BASE ^ piece(slice(None), 0))
+    longer = np.flatnonzero(lengths > 8)
+    for at in range(8, _SHORT_WORD_BYTES, 8):
+        hashes[longer] = mix(hashes[longer] ^ piece(longer, at))
+        longer = longer[lengths[longer] > at + 8]
+    hashes[longer] = [xxhash.xxh3_64_intdigest(data[starts[no] : stops[no]]) for no in longer]
+    return hashes, np.searchsorted(starts, offsets)
+
+
+def _word_spans(in_word: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    continues = np.zeros(len(in_word) + 1, bool)
+    continues[1:-1] = in_word[1:] & in_word[:-1]
+    continues[offsets] = False
+    return np.flatnonzero(in_word & ~continues[:-1]), np.flatnonzero(in_word & ~continues[1:]) + 1
+
+
 def is_space(data: np.ndarray) -> np.ndarray:
     """Which bytes are ASCII white space."""
     return (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))
