@@ -3,6 +3,7 @@
 Unlike ``rand``, they do not change with partitioning, row order or a retried task.
 """
 
+import math
 from collections.abc import Mapping
 from itertools import accumulate
 
@@ -18,11 +19,19 @@ _DRAW_BITS = 52
 
 def portable_draw(key: Column | str, purpose: str, seed: int = DEFAULT_SEED) -> Column:
     """Uniform in [0, 1), from the MD5 of ``seed:purpose:key``, so any engine can repeat it."""
-    digest = F.md5(F.concat(F.lit(f"{seed}:{purpose}:"), as_column(key).cast("string")))
+    digest = _digest(key, purpose, seed)
     leading_bits = F.conv(F.substring(digest, 1, _DRAW_BITS // 4), 16, 10).cast("long")
     return leading_bits / float(2**_DRAW_BITS)
 
 
+def is_drawn(key: Column | str, purpose: str, share: float, seed: int = DEFAULT_SEED) -> Column:
+    """Whether ``portable_draw`` is below ``share``, told from the digest without converting it."""
+    bound = math.ceil(share * 2**_DRAW_BITS)
+    if not 0 <= bound < 2**_DRAW_BITS:
+        return portable_draw(key, purpose, seed) < share
+    return _digest(key, purpose, seed) < f"{bound:0{_DRAW_BITS // 4}x}"
+
+
 def draw(key: Column | str, purpose: str, seed: int = DEFAULT_SEED) -> Column:
     """Uniform in [0, 1) and independent between purposes; much cheaper than ``portable_draw``."""
     hashed = F.xxhash64(F.lit(f"{seed}:{purpose}"), key)
@@ -39,3 +48,7 @@ def weighted_choice(uniform: Column, weights: Mapping[str, float]) -> Column:
     *borders, total = accumulate(weights.values())
     place = sum(((uniform >= border / total).cast("int") for border in borders), F.lit(0))
     return F.lit(list(weights))[place]
+
+
+def _digest(key: Column | str, purpose: str, seed: int) -> Column:
+    return F.md5(F.concat(F.lit(f"{seed}:{purpose}:"), as_column(key).cast("string")))

@@ -11,6 +11,7 @@ splits of equal gain, where rounding errors decide for MLlib, is the first one a
 import math
 import sys
 from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from itertools import islice
 from operator import add
 from typing import NamedTuple
@@ -84,10 +85,18 @@ class GrownTree(NamedTuple):
         return outputs.take(self.leaves_of(block))
 
 
-def boost(
+class PackedBins(NamedTuple):
+    """Cached blocks of records, and for each feature the edges between its bins."""
+
+    blocks: RDD
+    edges: list[np.ndarray]
+
+
+@contextmanager
+def packed(
     rows: DataFrame, row_count: int, features: Sequence[str], settings: GBTClassifier
-) -> list[GrownTree]:
-    """Grow the trees that ``settings`` describes on all rows, whose features must be finite.
+) -> Iterator[PackedBins]:
+    """Keep all rows, whose features must be finite, for the length of a ``with`` block.
 
     As in MLlib, the subsamples depend on the partitions of the rows and their order within them.
     """
@@ -95,17 +104,23 @@ def boost(
     cores = rows.sparkSession.sparkContext.defaultParallelism
     waves = math.ceil(row_count / _MAX_ROWS_PER_TASK / cores)
     tasks = min(waves * cores, math.ceil(row_count / _MIN_ROWS_PER_TASK))
-    blocks = _blocks(rows, features, edges, settings, tasks).persist(StorageLevel.MEMORY_AND_DISK)
+    blocks = _blocks(rows, features, edges, settings, tasks)
+    blocks.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        trees = []
-        for tree_no in range(settings.getMaxIter()):
-            weight = settings.getStepSize() if tree_no else 1.0
-            trees.append(_next_tree(blocks, edges, trees, weight, settings.getMaxDepth()))
-        return trees
+        yield PackedBins(blocks, edges)
     finally:
         blocks.unpersist()
 
 
+def boost(rows: PackedBins, settings: GBTClassifier) -> list[GrownTree]:
+    """Grow trees on all rows. Only depth and step size may differ from the packing's settings."""
+    trees = []
+    for tree_no in range(settings.getMaxIter()):
+        weight = settings.getStepSize() if tree_no else 1.0
+        trees.append(_next_tree(rows.blocks, rows.edges, trees, weight, settings.getMaxDepth()))
+    return trees
+
+
 def _bin_edges(values: DataFrame, row_count: int, settings: GBTClassifier) -> list[np.ndarray]:
     """For each column, the edges between about equally filled bins."""
     spark, bins = values.sparkSession, settings.getMaxBins()

@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Mapping
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass
 from functools import partial
 from typing import ClassVar
@@ -12,9 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txrisk.concurrency import map_concurrently
-from txrisk.functions.draws import DEFAULT_SEED, portable_draw
+from txrisk.functions.draws import DEFAULT_SEED, is_drawn, portable_draw
 from txrisk.functions.values import is_fraud, is_labelled
-from txrisk.models import boosting, mllib
+from txrisk.models import boosting, logistic, mllib
 from txrisk.models.linear import LinearModel
 from txrisk.models.releases import LINEAR, TREES, Release
 from txrisk.models.scaler import SCALED, Scaler
@@ -30,7 +31,7 @@ _MIN_ROWS_PER_TASK = 20_000
 _MAX_ROWS_PER_TASK = 1_000_000
 _MAX_SMALL_TASKS = 32
 
-# MLlib's boosting caches each row as several objects. More rows than this are packed into bytes.
+# MLlib turns each row into several objects. More rows than this are packed into bytes instead.
 MAX_UNPACKED_ROWS = 400_000
 
 
@@ -45,7 +46,7 @@ def split_draw(key: str) -> Column:
 
 def is_training(key: str) -> Column:
     """Whether a record is in the training set. This depends on its key alone."""
-    return split_draw(key) < TRAINING_SHARE
+    return is_drawn(key, "split", TRAINING_SHARE)
 
 
 def fold_no(key: str, folds: int) -> Column:
@@ -121,18 +122,34 @@ class LinearLearner:
     max_iterations: int = 30
     tolerance: float = 1e-6
 
-    def fit(self, prepared: DataFrame, stage_path: str | None = None) -> LinearModel:
-        """Fit on the rows of ``Preparation.transform``; save the stage if asked to."""
-        model = LogisticRegression(
+    def pack(self, prepared: DataFrame, row_count: int) -> AbstractContextManager:
+        """Keep the rows of ``Preparation.transform`` in the compact form that ``fit`` takes."""
+        return logistic.packed(prepared, list(SCALED.values()), self._settings())
+
+    def fit(
+        self,
+        prepared: DataFrame,
+        stage_path: str | None = None,
+        packed: logistic.PackedColumns | None = None,
+    ) -> LinearModel:
+        """Fit on the prepared rows, or on their packed form; save the stage if asked to."""
+        settings = self._settings()
+        if packed is None:
+            model = settings.fit(_vectors(prepared))
+        else:
+            model = mllib.linear_stage(*logistic.regress(packed, settings), settings)
+        if stage_path:
+            model.write().overwrite().save(stage_path)
+        return mllib.convert_linear(model)
+
+    def _settings(self) -> LogisticRegression:
+        return LogisticRegression(
             labelCol="is_fraud",
             weightCol="class_weight",
             regParam=self.l2_strength,
             maxIter=self.max_iterations,
             tol=self.tolerance,
-        ).fit(_vectors(prepared))
-        if stage_path:
-            model.write().overwrite().save(stage_path)
-        return mllib.convert_linear(model)
+        )
 
 
 @dataclass(frozen=True)
@@ -148,10 +165,30 @@ class TreeLearner:
     bins: int = 32
     seed: int = DEFAULT_SEED
 
-    def fit(self, prepared: DataFrame, stage_path: str | None = None) -> TreeEnsemble:
-        """Fit on the rows of ``Preparation.transform``; keep MLlib's stage if asked to."""
-        spark, row_count = prepared.sparkSession, prepared.count()
-        classifier = GBTClassifier(
+    def pack(self, prepared: DataFrame, row_count: int) -> AbstractContextManager:
+        """Keep the rows of ``Preparation.transform`` in the compact form that ``fit`` takes."""
+        return boosting.packed(prepared, row_count, list(SCALED.values()), self._settings())
+
+    def fit(
+        self,
+        prepared: DataFrame,
+        stage_path: str | None = None,
+        packed: boosting.PackedBins | None = None,
+    ) -> TreeEnsemble:
+        """Fit on the prepared rows, or on their packed form; keep MLlib's stage if asked to."""
+        spark, settings = prepared.sparkSession, self._settings()
+        if packed is None:
+            model = settings.fit(_vectors(prepared))
+        else:
+            model = mllib.tree_stage(spark, boosting.boost(packed, settings), settings)
+        # MLlib exposes the nodes only in their saved form.
+        with temporary_work(spark):
+            path = stage_path or new_work_folder(spark, "trees")
+            model.write().overwrite().save(path)
+            return mllib.load_trees(spark, path, model.treeWeights)
+
+    def _settings(self) -> GBTClassifier:
+        return GBTClassifier(
             labelCol="is_fraud",
             maxIter=self.tree_count,
             maxDepth=self.max_depth,
@@ -160,16 +197,6 @@ class TreeLearner:
             maxBins=self.bins,
             seed=self.seed,
         )
-        if row_count <= MAX_UNPACKED_ROWS:
-            model = classifier.fit(_vectors(prepared))
-        else:
-            trees = boosting.boost(prepared, row_count, list(SCALED.values()), classifier)
-            model = mllib.tree_stage(spark, trees, classifier)
-        # MLlib exposes the nodes only in their saved form.
-        with temporary_work(spark):
-            path = stage_path or new_work_folder(spark, "trees")
-            model.write().overwrite().save(path)
-            return mllib.load_trees(spark, path, model.treeWeights)
 
 
 Learners = Mapping[str, LinearLearner | TreeLearner]
@@ -202,10 +229,14 @@ def fit_release(
     spark = records.sparkSession
     with cached(placed.sortWithinPartitions(key).select("is_fraud", *FEATURES)) as rows:
         prepared = preparation.transform(rows)
-        steps = [
-            partial(learner.fit, prepared, stages_path and f"{stages_path}/{name}")
-            for name, learner in learners.items()
-        ]
+        is_large = counts.labelled > MAX_UNPACKED_ROWS
+
+        def fit(name: str) -> LinearModel | TreeEnsemble:
+            learner = learners[name]
+            with learner.pack(prepared, counts.labelled) if is_large else nullcontext() as packed:
+                return learner.fit(prepared, stages_path and f"{stages_path}/{name}", packed)
+
+        steps = [partial(fit, name) for name in learners]
         if stages_path:
             steps.append(partial(mllib.save_scaling_stages, spark, preparation.scaler, stages_path))
         models = map_concurrently(spark, lambda step: step(), steps)

@@ -1,8 +1,14 @@
 """Between a release's parts and MLlib's stages, whose vectors are in feature order."""
 
 from collections import defaultdict
-
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, LogisticRegressionModel
+from collections.abc import Iterable
+
+from pyspark.ml.classification import (
+    GBTClassificationModel,
+    GBTClassifier,
+    LogisticRegression,
+    LogisticRegressionModel,
+)
 from pyspark.ml.feature import StandardScalerModel, VectorAssembler
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import Row, SparkSession
@@ -31,6 +37,19 @@ def save_scaling_stages(spark: SparkSession, scaler: Scaler, folder: str) -> Non
     write_text(spark, f"{folder}/scaler.json", scaler.to_json())
 
 
+def linear_stage(
+    intercept: float, coefficients: Iterable[float], settings: LogisticRegression
+) -> LogisticRegressionModel:
+    """MLlib's stage for terms that were fitted with these settings."""
+    stage = LogisticRegressionModel._create_from_java_class(
+        "org.apache.spark.ml.classification.LogisticRegressionModel",
+        settings.uid,
+        Vectors.dense(coefficients),
+        intercept,
+    )
+    return settings._copyValues(stage)
+
+
 def tree_stage(
     spark: SparkSession, trees: list[GrownTree], settings: GBTClassifier
 ) -> GBTClassificationModel:

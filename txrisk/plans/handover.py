@@ -45,13 +45,15 @@ def planted_rule_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     planted = planted.withColumn("is_fraud", F.col("rule_label")).withColumnsRenamed(SHORT_NAMES)
     overwrite_table(planted, f"{work}/transactions")
     scored = run_model_trial(spark, f"{work}/transactions", work)
+    reported = "id", "fraud_chance", "fired_rule", "rule_label", *_PROBABILITIES
+    scored = overwrite_table(scored.select(*reported, "is_fraud"), f"{work}/held_out_scores")
 
     flagged = [F.avg(decision(name)).alias(f"flagged_by_{name}") for name in _PROBABILITIES]
     per_rule = scored.where(is_fraud()).groupBy("fired_rule").agg(
         F.count("*").alias("frauds"), *flagged
     )
     overwrite_table(per_rule, f"{work}/rule_recall").orderBy("fired_rule").show()
-    return scored.select("id", "fraud_chance", "fired_rule", "rule_label", *_PROBABILITIES)
+    return scored.select(*reported)
 
 
 def train_export_and_serve(spark: SparkSession, data_dir: str) -> DataFrame:
