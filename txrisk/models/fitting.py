@@ -1,6 +1,7 @@
 """Fitting releases, whose models are also stages of MLlib."""
 
 import math
+from collections import ChainMap, defaultdict
 from collections.abc import Mapping
 from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass
@@ -122,6 +123,11 @@ class LinearLearner:
     max_iterations: int = 30
     tolerance: float = 1e-6
 
+    @property
+    def packing(self) -> tuple:
+        """Learners that are equal in this can share their packed rows."""
+        return (self.kind,)
+
     def pack(self, prepared: DataFrame, row_count: int) -> AbstractContextManager:
         """Keep the rows of ``Preparation.transform`` in the compact form that ``fit`` takes."""
         return logistic.packed(prepared, list(SCALED.values()), self._settings())
@@ -165,6 +171,11 @@ class TreeLearner:
     bins: int = 32
     seed: int = DEFAULT_SEED
 
+    @property
+    def packing(self) -> tuple:
+        """Learners that are equal in this can share their packed rows."""
+        return self.kind, self.tree_count, self.row_subsample, self.bins, self.seed
+
     def pack(self, prepared: DataFrame, row_count: int) -> AbstractContextManager:
         """Keep the rows of ``Preparation.transform`` in the compact form that ``fit`` takes."""
         return boosting.packed(prepared, row_count, list(SCALED.values()), self._settings())
@@ -229,18 +240,32 @@ def fit_release(
     spark = records.sparkSession
     with cached(placed.sortWithinPartitions(key).select("is_fraud", *FEATURES)) as rows:
         prepared = preparation.transform(rows)
-        is_large = counts.labelled > MAX_UNPACKED_ROWS
+        alike = defaultdict(dict)
+        for name, learner in learners.items():
+            alike[learner.packing][name] = learner
+        steps = [
+            partial(_fit_alike, group, prepared, counts.labelled, stages_path)
+            for group in alike.values()
+        ]
+        if stages_path:
+            steps.append(partial(mllib.save_scaling_stages, spark, preparation.scaler, stages_path))
+        fitted = ChainMap(*map_concurrently(spark, lambda step: step(), steps)[: len(alike)])
+    models = {name: fitted[name] for name in learners}
+    return Release(preparation.scaler, models, train_rows=counts.labelled)
+
+
+def _fit_alike(
+    learners: Learners, prepared: DataFrame, row_count: int, stages_path: str | None
+) -> dict[str, LinearModel | TreeEnsemble]:
+    """Fit learners of equal ``packing`` side by side. A large table is packed once for them all."""
+    first = next(iter(learners.values()))
+    is_large = row_count > MAX_UNPACKED_ROWS
+    with first.pack(prepared, row_count) if is_large else nullcontext() as packed:
 
         def fit(name: str) -> LinearModel | TreeEnsemble:
-            learner = learners[name]
-            with learner.pack(prepared, counts.labelled) if is_large else nullcontext() as packed:
-                return learner.fit(prepared, stages_path and f"{stages_path}/{name}", packed)
+            return learners[name].fit(prepared, stages_path and f"{stages_path}/{name}", packed)
 
-        steps = [partial(fit, name) for name in learners]
-        if stages_path:
-            steps.append(partial(mllib.save_scaling_stages, spark, preparation.scaler, stages_path))
-        models = map_concurrently(spark, lambda step: step(), steps)
-    return Release(preparation.scaler, dict(zip(learners, models)), train_rows=counts.labelled)
+        return dict(zip(learners, map_concurrently(prepared.sparkSession, fit, learners)))
 
 
 def _vectors(prepared: DataFrame) -> DataFrame:

@@ -26,13 +26,21 @@ _FRAUD_CUTS = 250
 _SPARE_CUTS = 10_000
 
 
+def rounded_score(probability: Column) -> Column:
+    """``round`` to ``SCORE_DECIMALS``, which is slow and so left to scores near a halfway point."""
+    units = probability * 10.0**SCORE_DECIMALS
+    is_clear = probability.between(0, 1) & (F.abs(units - F.rint(units)) < 0.499)
+    nearest = F.rint(units) / 10.0**SCORE_DECIMALS
+    return F.when(is_clear, nearest).otherwise(F.round(probability, SCORE_DECIMALS))
+
+
 def score_counts(scored: DataFrame, groups: Sequence[str], **conditions: Column) -> DataFrame:
     """The ``records`` and ``frauds`` at each distinct rounded ``probability``, as ``cutoff``.
 
     ``conditions`` names further counts to take. The result is stored, because a curve reads it
     twice and scoring is the costly part.
     """
-    cutoff = F.round("probability", SCORE_DECIMALS).alias("cutoff")
+    cutoff = rounded_score(F.col("probability")).alias("cutoff")
     counts = scored.groupBy(*groups, cutoff).agg(
         *_class_counts(),
         *(F.count_if(condition).alias(name) for name, condition in conditions.items()),
