@@ -55,6 +55,20 @@ def test_a_large_table_is_packed_and_every_row_counts(spark, monkeypatch):
     assert [node.node_value for node in first.nodes.values()] == [(14 - 500_000) / 500_000]
 
 
+def test_a_record_reaches_python_as_two_words(spark, monkeypatch):
+    always_pack(monkeypatch)
+    records, handed_over = noisy_records(spark, 1_000), []
+    map_in_arrow = type(records).mapInArrow
+
+    def noting_the_types(rows, *arguments):
+        handed_over.append([kind for _, kind in rows.dtypes])
+        return map_in_arrow(rows, *arguments)
+
+    monkeypatch.setattr(type(records), "mapInArrow", noting_the_types)
+    fitting.fit_release(records, "record_id", {TREES: fitting.TreeLearner(max_depth=1)})
+    assert handed_over == [["bigint", "bigint"]]
+
+
 @pytest.fixture
 def packed_result(spark, odd_dir, monkeypatch):
     always_pack(monkeypatch)

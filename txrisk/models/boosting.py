@@ -12,6 +12,7 @@ import math
 import sys
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from functools import reduce
 from itertools import islice
 from operator import add
 from typing import NamedTuple
@@ -20,9 +21,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark import RDD, StorageLevel, cloudpickle
 from pyspark.ml.classification import GBTClassifier
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from txrisk.functions.values import computed_once, quoted
+
 # The executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -31,6 +34,9 @@ _BATCHES_PER_BLOCK = 16
 _MIN_ROWS_PER_TASK = 250_000
 _MAX_ROWS_PER_TASK = 4_000_000
 
+# A search among more edges is a step of its own, so that its method is small enough to compile.
+_INLINE_EDGES = 2
+
 # Features are summed together while their bins have no more combinations than this.
 _JOINT_BINS = 2048
 
@@ -105,7 +111,8 @@ def packed(
     waves = math.ceil(row_count / _MAX_ROWS_PER_TASK / cores)
     tasks = min(waves * cores, math.ceil(row_count / _MIN_ROWS_PER_TASK))
     blocks = _blocks(rows, features, edges, settings, tasks)
-    blocks.persist(StorageLevel.MEMORY_AND_DISK)
+    # The blocks are bytes already; stored serialised, they would be decompressed in every pass.
+    blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER)
     try:
         yield PackedBins(blocks, edges)
     finally:
@@ -158,28 +165,58 @@ def _blocks(
     tasks: int,
 ) -> RDD:
     """Byte matrices with a column per record: its bins, its label and a subsample bit per tree."""
-    seed, share = settings.getSeed(), settings.getSubsamplingRate()
-    is_drawn = [
-        (F.rand(seed + tree_no + 1) < share).alias(f"drawn_{tree_no}")
-        for tree_no in range(settings.getMaxIter())
-    ]
-    label_at = len(features)
-    height = label_at + 1 + math.ceil(len(is_drawn) / 8)
+    words = _as_words(rows, features, edges, settings)
+    height = 8 * len(words.columns)
 
-    def binned(batch: pa.RecordBatch) -> np.ndarray:
-        columns = [column.to_numpy(zero_copy_only=False) for column in batch.columns]
-        draws = np.packbits(columns[label_at + 1 :], axis=0, bitorder="little")
-        parts = [*map(np.searchsorted, edges, columns), columns[label_at], draws]
-        return np.vstack([part.astype(np.uint8) for part in parts])
+    def as_bytes(batch: pa.RecordBatch) -> np.ndarray:
+        records = np.column_stack([column.to_numpy() for column in batch.columns])
+        return np.ascontiguousarray(records.astype("<i8", copy=False).view(np.uint8).T)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        matrices = map(binned, batches)
+        matrices = map(as_bytes, batches)
         while parts := list(islice(matrices, _BATCHES_PER_BLOCK)):
             yield pa.record_batch({"block": [np.hstack(parts).tobytes()]})
 
-    inputs = rows.select(*features, settings.getLabelCol(), *is_drawn)
-    packed = inputs.mapInArrow(pack, "block binary").repartition(tasks)
-    return packed.rdd.map(lambda row: np.frombuffer(row["block"], np.uint8).reshape(height, -1))
+    blocks = words.mapInArrow(pack, "block binary").repartition(tasks)
+    return blocks.rdd.map(lambda row: np.frombuffer(row["block"], np.uint8).reshape(height, -1))
+
+
+def _as_words(
+    rows: DataFrame, features: Sequence[str], edges: list[np.ndarray], settings: GBTClassifier
+) -> DataFrame:
+    """Each record's bins, label and subsample bits, as the bytes of little-endian 64-bit words.
+
+    Spark hands rows to Python field by field, so a few words cost far less than their sources.
+    """
+    seed, share = settings.getSeed(), settings.getSubsamplingRate()
+    bits = [
+        F.when(F.rand(seed + tree_no + 1) < share, 1 << tree_no % 8).otherwise(0)
+        for tree_no in range(settings.getMaxIter())
+    ]
+    parts = []
+    for name, of_feature in zip(features, edges):
+        bin_no = F.expr(_bin_sql(quoted(name), of_feature.tolist()))
+        is_long = len(of_feature) > _INLINE_EDGES
+        rows = rows.withColumn(name, computed_once(bin_no) if is_long else bin_no)
+        parts.append(F.col(quoted(name)))
+    parts += [F.col(settings.getLabelCol()), *(reduce(add, byte) for byte in _in_eights(bits))]
+    shifted = [F.shiftleft(part.cast("long"), no % 8 * 8) for no, part in enumerate(parts)]
+    words = (reduce(lambda low, high: low.bitwiseOR(high), word) for word in _in_eights(shifted))
+    return rows.select(*(word.alias(f"word_{no}") for no, word in enumerate(words)))
+
+
+def _bin_sql(value: str, edges: list[float], first_bin: int = 0) -> str:
+    """A binary search for the number of edges below the value."""
+    if not edges:
+        return str(first_bin)
+    middle = len(edges) // 2
+    lower = _bin_sql(value, edges[:middle], first_bin)
+    upper = _bin_sql(value, edges[middle + 1 :], first_bin + middle + 1)
+    return f"IF({value} <= double('{edges[middle]}'), {lower}, {upper})"
+
+
+def _in_eights(columns: list[Column]) -> list[list[Column]]:
+    return [columns[start : start + 8] for start in range(0, len(columns), 8)]
 
 
 def _next_tree(
