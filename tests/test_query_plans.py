@@ -101,6 +101,18 @@ def test_a_hot_merchant_is_split_when_the_profile_is_too_large_to_broadcast(spar
     assert "skew=true" in plan_of(joined)
 
 
+@pytest.mark.parametrize(("limit", "is_broadcast"), [(1_000_000, True), (3, False)])
+def test_only_a_huge_profile_has_the_history_shuffled_again(
+    spark, odd_dir, plan_of, monkeypatch, limit, is_broadcast
+):
+    monkeypatch.setattr("txrisk.operators.profiles.MAX_BROADCAST_MERCHANTS", limit)
+    session = session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"})
+    features = feature_table(read_table(session, odd_dir, "payments"))
+    (join,) = re.findall(r"(\w+Join) \[coalesce\(merchant_id", plan_of(features))
+    assert (join == "BroadcastHashJoin") == is_broadcast
+    assert_same_rows(features, duckdb_over(odd_dir).sql(definitions.sql("build_feature_table")))
+
+
 def test_top_merchants_are_limited_before_the_shuffle(spark, tiny_dir, plan_of):
     plan = plan_of(reports.top_risky_merchants(spark, tiny_dir))
     assert re.search(r"WindowGroupLimit .* Partial", plan)

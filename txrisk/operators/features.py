@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from txrisk.functions.times import DAY, HOUR
 from txrisk.functions.values import flag
 from txrisk.operators.payments import clean_payments, new_payments, payments_within
-from txrisk.operators.profiles import merchant_profile, with_merchant_profile
+from txrisk.operators.profiles import for_whole_history, merchant_profile, with_merchant_profile
 from txrisk.operators.reach import Reach
 from txrisk.operators.trailing import Trailing, with_trailing
 
@@ -51,7 +51,7 @@ def feature_table(
     if missing:
         raise ValueError(f"the payments lack the columns {', '.join(missing)}")
     cleaned = clean_payments(payments, time_column)
-    return with_features(cleaned, merchant_profile(cleaned), limits=limits)
+    return with_features(cleaned, for_whole_history(merchant_profile(cleaned)), limits=limits)
 
 
 def incoming_features(

@@ -22,6 +22,9 @@ TOTALS = {
     "amount_sum": (F.sum, "amount"),
 }
 
+# A profile of this many merchants takes about 100 MB as a hash table.
+MAX_BROADCAST_MERCHANTS = 1_000_000
+
 
 def merchant_totals(payments: DataFrame, *also_by: str) -> DataFrame:
     """The ``TOTALS`` of cleaned payments per merchant; a null merchant has a row too."""
@@ -47,6 +50,14 @@ def merchant_profile(payments: DataFrame) -> DataFrame:
     return merchant_totals(payments).select("merchant_id", *profile_columns())
 
 
+def for_whole_history(profile: DataFrame) -> DataFrame:
+    """A profile that is to be joined to all the payments behind it, broadcast unless it is huge.
+
+    Spark broadcasts only a few megabytes, and beyond that shuffles and sorts every payment again.
+    """
+    return F.broadcast(profile) if profile.count() <= MAX_BROADCAST_MERCHANTS else profile
+
+
 def with_merchant_profile(payments: DataFrame, profile: DataFrame) -> DataFrame:
     """Add the merchant's statistics to each payment; null for a null or unknown merchant."""
     unprofiled = payments.drop(*(name for name in profile.columns if name != "merchant_id"))

@@ -14,7 +14,7 @@ from txrisk.models.scaler import SCALED, Scaler
 from txrisk.operators.curves import curve_areas
 from txrisk.operators.features import with_features
 from txrisk.operators.payments import clean_payments
-from txrisk.operators.profiles import merchant_profile
+from txrisk.operators.profiles import for_whole_history, merchant_profile
 from txrisk.schemas import FEATURES
 from txrisk.sources.folders import cleans_up, new_work_folder, read_text, write_text
 from txrisk.sources.tables import (
@@ -78,7 +78,7 @@ def run_leak_free_training(spark: SparkSession, input_path: str, output_path: st
     profile = overwrite_table(
         merchant_profile(payments.where(is_training(key))), f"{output_path}/merchant_profile"
     )
-    features = with_features(payments, profile).where(is_labelled())
+    features = with_features(payments, for_whole_history(profile)).where(is_labelled())
     features = features.select(key, "is_fraud", *FEATURES, is_training(key).alias("is_training"))
     features = materialize(features, "leak-free-features")
 
